@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.feeds import LOG_ORDER, SALES
-from tillflow.operators.lookup import lookup_join
+from tillflow.operators.lookup import lookup_join, rows_with_ids
 from tillflow.operators.validation import latest_events, valid_rows
 from tillflow.session import materialize
 from tillflow.sources.lake import Lake
@@ -33,13 +33,10 @@ def merge_corrections(lake: Lake, messages: DataFrame) -> None:
     interrupted merge leaves the table as it was.
     """
     table = current_sales_table(lake)
-    stored = table.read().selectExpr("sales_id", "struct(event_time, event_date) AS stored")
-    applied = materialize(
-        latest_events(messages, SALES, LOG_ORDER)
-        .join(stored, "sales_id", "left")
-        .where("stored.event_time IS NULL OR event_time >= stored.event_time")
-        .select(*SALES.fields, "stored")
-    )
+    source = materialize(latest_events(messages, SALES, LOG_ORDER).select(*SALES.fields))
+    matched = rows_with_ids(table.read(), source, "sales_id")
+    stored = materialize(matched.selectExpr("sales_id", "struct(event_time, event_date) AS stored"))
+    applied = lookup_join(source, stored, ["sales_id"]).where("stored.event_time IS NULL OR event_time >= stored.event_time")
     leaving = applied.where("stored IS NOT NULL").select("sales_id", "stored.event_date")
     arriving = valid_rows(applied, SALES).selectExpr(
         *SALES.fields, "IF(stored IS NULL, 'inserted', 'updated') AS merge_action", "to_date(event_time) AS event_date"

@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillflow.session import materialize
 
+BROADCAST_ID_LIMIT = 1_000_000
+
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a derived ``table`` that has at most one row per key.
@@ -19,6 +22,18 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
+def rows_with_ids(stored: DataFrame, batch: DataFrame, key: str, broadcast_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
+    """The rows of a large ``stored`` table whose integer ``key`` occurs in ``batch``, which is read twice.
+
+    Ids are issued in rising order, so the batch's range of ids lets the scan skip most of the table. The batch is
+    counted too: up to ``broadcast_limit`` ids are broadcast, which spares the table a shuffle.
+    """
+    ids = batch.select(key)
+    count, lowest, highest = ids.agg(F.count(key), F.min(key), F.max(key)).first()
+    in_range = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    return in_range.join(F.broadcast(ids) if count <= broadcast_limit else ids, key, "left_semi").select(*stored.columns)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates over each row's group without gathering the group in one task. Keys must not be null."""
     rows = materialize(rows)

@@ -23,6 +23,8 @@ _TEXT_FORMATS = {
     "timestamp": r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z",
     "date": r"\A\d{4}-\d\d-\d\d\z",
 }
+# Spark reads any JSON value into a text field. Only text of this shape can have been something else.
+_MAYBE_NOT_TEXT = r"\A(-?\d[\d.eE+-]*\z|true\z|false\z|[{\[])"
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -47,8 +49,8 @@ def parse_payloads(raw: DataFrame, fields: Columns, keep: Iterable[str] = ()) ->
     well-formed JSON object has every field null. Undeclared fields are ignored.
     """
     keep = list(keep)
-    typed = [f"{_typed(f'payload.{name}', kind)} AS {name}" for name, kind in fields.items()]
-    return read_json_objects(raw, sql_type(_as_sent(fields)), keep).selectExpr(*keep, *typed)
+    typed = [f"{_typed(name, kind)} AS {name}" for name, kind in fields.items()]
+    return read_json_objects(raw, sql_type(_as_sent(fields)), [*keep, "msg_value"]).selectExpr(*keep, *typed)
 
 
 def read_json_objects(raw: DataFrame, object_type: str, keep: Iterable[str] = ()) -> DataFrame:
@@ -67,21 +69,21 @@ def read_json_objects(raw: DataFrame, object_type: str, keep: Iterable[str] = ()
 
 
 def _as_sent(kind: str | Columns) -> str | Columns:
-    """The type to read a field in, so that Spark does not turn a number into text or into a time."""
-    if not isinstance(kind, str):
-        return {name: _as_sent(field) for name, field in kind.items()}
-    if kind in _TEXT_FORMATS:
-        return "string"
-    return "variant" if kind == "string" else kind
+    """The type to read a field in. Times and dates are read as text, or Spark would take a number for one."""
+    if isinstance(kind, str):
+        return "string" if kind in _TEXT_FORMATS else kind
+    return {name: _as_sent(field) for name, field in kind.items()}
 
 
 def _typed(path: str, kind: str | Columns) -> str:
-    """SQL that takes the field at ``path`` from the type it was read in to the declared one."""
+    """SQL that takes the payload's field at ``path`` from the type it was read in to the declared one."""
+    value = f"payload.{path}"
     if not isinstance(kind, str):
         members = ", ".join(f"'{name}', {_typed(f'{path}.{name}', field)}" for name, field in kind.items())
-        return f"IF({path} IS NULL, NULL, named_struct({members}))"
+        return f"IF({value} IS NULL, NULL, named_struct({members}))"
     if kind in _TEXT_FORMATS:
-        return f"IF({path} RLIKE r'{_TEXT_FORMATS[kind]}', TRY_CAST({path} AS {kind}), NULL)"
+        return f"IF({value} RLIKE r'{_TEXT_FORMATS[kind]}', TRY_CAST({value} AS {kind}), NULL)"
     if kind == "string":
-        return f"IF(schema_of_variant({path}) = 'STRING', CAST({path} AS string), NULL)"
-    return path
+        sent_as = f"schema_of_variant(try_variant_get(try_parse_json(msg_value), '$.{path}'))"
+        return f"IF({value} RLIKE r'{_MAYBE_NOT_TEXT}', IF({sent_as} != 'STRING', NULL, {value}), {value})"
+    return value

@@ -12,24 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Per-id stream state outgrows the heap; a busy seller's sessions should be merged before they are shuffled; and a hot
-# join key is worth an extra shuffle to split.
 DEFAULTS = {
+    # State that is kept per id outgrows the heap. Counting its rows would cost a read for every write.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A busy seller's sessions are merged before the shuffle, and a hot join key is split even at the price of another.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Hadoop's local file system keeps checksums of its own, and the default checkpoint manager starts a process for
-# every rename on it.
 SINGLE_MACHINE_DEFAULTS = {
+    # The local file system keeps checksums of its own, and the default manager starts a process for every rename on it.
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # Local folders are listed faster without a job, and local tasks are cheap enough to use all cores on little data.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 

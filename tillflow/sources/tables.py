@@ -93,6 +93,11 @@ class BatchTable(Table):
     def read_batch(self, batch_id: int) -> DataFrame:
         return self._read_folders([f"{self.path}/batch_id={batch_id}"] if self.has(batch_id) else []).drop("batch_id")
 
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The table as it was when the batch began, however often that is replayed."""
+        earlier = self.read() if batch_id > 0 else no_rows(self.spark, self._stored)
+        return earlier.where(f"batch_id < {batch_id:d}").drop("batch_id")
+
     def next_batch(self) -> int:
         return _after_last(self._folder.partition_values("batch_id"), self.has)
 

@@ -1,22 +1,25 @@
 """Letting each sale through once, across batches and restarts.
 
-Spark's own streaming deduplication keeps an arbitrary one of the copies within a batch and shuffles them all. Here
-the first arrival is a ``min`` in a streaming aggregate instead, which is exact and is combined on the map side.
+Spark's own streaming deduplication keeps an arbitrary one of the copies within a batch, and sends all of them to one
+task. These jobs pick each batch's first arrivals with a group limit and check them against ids kept in Parquet, which
+a scheduled run does not have to load back into a state store either.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.feeds import SALES
-from tillflow.functions.dates import HOUR, duration_text
+from tillflow.functions.dates import HOUR
+from tillflow.operators.latest import earliest_per_key
+from tillflow.operators.lookup import lookup_join, rows_with_ids
 from tillflow.operators.validation import valid_rows
 from tillflow.sources.lake import Lake
-from tillflow.sources.tables import BatchTable
+from tillflow.sources.tables import BatchTable, SnapshotTable
 from tillflow.streaming.runner import start_batches
 
 
@@ -24,42 +27,48 @@ def first_arrivals_table(lake: Lake) -> BatchTable:
     return lake.table(BatchTable, "slv.sales_first_arrivals", SALES.payload)
 
 
+def start_first_arrivals(lake: Lake, events: DataFrame) -> StreamingQuery:
+    """Append the first valid event of every sale. The table is its own memory, so no event is too late."""
+    table = first_arrivals_table(lake)
+
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        seen = rows_with_ids(table.read_before(batch_id).select("sales_id"), batch, "sales_id")
+        table.append(lookup_join(_first_per_sale(batch), seen, ["sales_id"], "left_anti"), batch_id)
+
+    return start_batches(valid_rows(events, SALES), lake.checkpoint("sales_first_arrivals"), append_unseen, table.has)
+
+
 def resend_filter_table(lake: Lake) -> BatchTable:
     return lake.table(BatchTable, "slv.sales_without_resends", SALES.payload)
 
 
-def start_first_arrivals(lake: Lake, events: DataFrame) -> StreamingQuery:
-    """Append the first valid event of every sale. Ids are remembered for good, and no event is too late."""
-    table = first_arrivals_table(lake)
-    firsts = _first_of_new_groups(valid_rows(events, SALES)).select("first.*")
-    return start_batches(firsts, lake.checkpoint("sales_first_arrivals"), table.append, table.has, "update")
+def recent_ids_table(lake: Lake, batch_id: int) -> SnapshotTable:
+    """The ids remembered after a batch. Two tables take turns, so a replayed batch finds the one it started from."""
+    columns = {"sales_id": "bigint", "last_seen": "timestamp"}
+    return lake.table(SnapshotTable, f"slv.recent_sales_ids_{batch_id % 2}", columns)
 
 
 def start_resend_filter(lake: Lake, events: DataFrame, memory: timedelta = 2 * HOUR) -> StreamingQuery:
-    """Append valid events, except those that follow another of the same sale within ``memory`` of ingestion time.
+    """Append each batch's first valid event of a sale, unless that sale was seen less than ``memory`` before it.
 
-    Time is cut into periods of that length, and an event passes if it is its sale's first in its own period and the
-    one before. A period's ids leave the state once its end is ``memory`` old, so a later repeat passes again.
+    The clock is ``ingestion_time``. An id is forgotten as soon as it is ``memory`` old, so the state never holds more
+    than the ids of that span, and a later repeat passes again.
     """
     table = resend_filter_table(lake)
-    arrivals = valid_rows(events, SALES).withWatermark("ingestion_time", "0 seconds")
-    two_periods = F.window("ingestion_time", duration_text(2 * memory), duration_text(memory))
-    in_second_period = F.col("first.ingestion_time") >= F.col("window.start") + F.lit(memory)
-    passed = _first_of_new_groups(arrivals, two_periods).where(in_second_period).select("first.*")
-    return start_batches(passed, lake.checkpoint("sales_without_resends"), table.append, table.has, "update")
 
+    def append_unless_recent(batch: DataFrame, batch_id: int) -> None:
+        recent = recent_ids_table(lake, batch_id - 1).read()
+        seen = recent.unionByName(batch.selectExpr("sales_id", "ingestion_time AS last_seen"))
+        horizon = seen.agg(F.max("last_seen") - F.lit(memory)).scalar()
+        remembered = seen.where(F.col("last_seen") > horizon).groupBy("sales_id").agg(F.max("last_seen").alias("last_seen"))
+        recent_ids_table(lake, batch_id).replace(remembered)
 
-def _first_of_new_groups(events: DataFrame, *scope: Column) -> DataFrame:
-    """The ``first`` arrival per sale and scope, emitted only by the batch that opens the group.
+        is_resend = F.col("ingestion_time") < F.col("last_seen") + F.lit(memory)
+        table.append(_first_per_sale(batch).join(recent, "sales_id", "left").where(~is_resend.eqNullSafe(True)), batch_id)
 
-    In a stream ``current_timestamp`` is one value per batch, and the same again when that batch is replayed.
-    """
-    return (
-        events.withColumn("batch_time", F.current_timestamp())
-        .groupBy("sales_id", *scope)
-        .agg(
-            F.min(F.struct("ingestion_time", "event_id", *SALES.fields)).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-    )
+    checkpoint = lake.checkpoint("sales_without_resends")
+    return start_batches(valid_rows(events, SALES), checkpoint, append_unless_recent, table.has)
+
+
+def _first_per_sale(events: DataFrame) -> DataFrame:
+    return earliest_per_key(events, ["sales_id"], ["ingestion_time", "event_id"])

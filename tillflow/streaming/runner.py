@@ -20,7 +20,6 @@ def start_batches(
     checkpoint: str,
     apply: Callable[[DataFrame, int], None],
     is_applied: Callable[[int], bool],
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply`` with every new micro-batch and its id, except for a replayed one that ``is_applied`` already.
 
@@ -31,14 +30,11 @@ def start_batches(
         raise ValueError(f"The target was written from another checkpoint than {checkpoint}")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if is_applied(batch_id):
-            # A stateful stream saves its state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if not is_applied(batch_id):
             apply(batch, batch_id)
 
-    writer = rows.writeStream.foreachBatch(apply_once).outputMode(output_mode)
-    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    writer = rows.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
 
 
 def drain(queries: StreamingQuery | Iterable[StreamingQuery], timeout: timedelta = DEFAULT_TIMEOUT) -> None:

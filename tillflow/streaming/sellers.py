@@ -80,7 +80,7 @@ def start_commission_matching(
         .withWatermark("expense_time", duration_text(lateness))
     )
     matches = F.expr(
-        "employee_id = seller_id AND searched_slice = sale_slice "
+        "searched_slice = sale_slice AND employee_id = seller_id "
         f"AND sale_time >= expense_time - INTERVAL {duration_text(reach)} AND sale_time <= expense_time"
     )
     return commission_table(lake).start_appending(commissions.join(sold, matches), lake.checkpoint("commission_matches"))

@@ -13,7 +13,7 @@ from tillflow.functions.dates import week_start
 from tillflow.functions.money import profit_columns
 from tillflow.operators.combine import stack, stack_feeds
 from tillflow.operators.latest import latest_per_key
-from tillflow.operators.lookup import lookup_join
+from tillflow.operators.lookup import lookup_join, rows_with_ids
 from tillflow.operators.messages import parse_payloads
 from tillflow.operators.summaries import ledger_entries
 from tillflow.operators.validation import is_invalid
@@ -64,8 +64,7 @@ def start_weekly_profit(lake: Lake, sale_events: DataFrame, expense_events: Data
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         log.append(latest_per_key(batch, _FACT_KEY, EVENT_ORDER), batch_id)
-        logged = log.read()
-        deltas = _weekly_deltas(logged.where(f"batch_id = {batch_id}"), logged.where(f"batch_id < {batch_id}"))
+        deltas = _weekly_deltas(log.read_batch(batch_id), log.read_before(batch_id))
         _add_to(weeks, deltas, ["week_start_date", "region_id"], with_profit, batch_id)
 
     return start_batches(versions, lake.checkpoint("weekly_profit"), merge, weeks.has)
@@ -74,7 +73,7 @@ def start_weekly_profit(lake: Lake, sale_events: DataFrame, expense_events: Data
 def _weekly_deltas(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
     """What each fresh version adds to its week, and takes from the week of the version that it displaces."""
     version = F.struct(*EVENT_ORDER, "region_id", "sales_amount", "expense_amount", "is_fact")
-    standing = latest_per_key(earlier.join(fresh, _FACT_KEY, "left_semi"), _FACT_KEY, EVENT_ORDER)
+    standing = latest_per_key(rows_with_ids(earlier, fresh, "fact_id"), _FACT_KEY, EVENT_ORDER)
     return (
         lookup_join(fresh.withColumn("new", version), standing.select(*_FACT_KEY, version.alias("old")), _FACT_KEY)
         .where("old IS NULL OR new > old")
