@@ -36,7 +36,8 @@ def merge_corrections(lake: Lake, messages: DataFrame) -> None:
     source = materialize(latest_events(messages, SALES, LOG_ORDER).select(*SALES.fields))
     matched = rows_with_ids(table.read(), source, "sales_id")
     stored = materialize(matched.selectExpr("sales_id", "struct(event_time, event_date) AS stored"))
-    applied = lookup_join(source, stored, ["sales_id"]).where("stored.event_time IS NULL OR event_time >= stored.event_time")
+    is_not_older = "stored.event_time IS NULL OR event_time >= stored.event_time"
+    applied = lookup_join(source, stored, ["sales_id"]).where(is_not_older)
     leaving = applied.where("stored IS NOT NULL").select("sales_id", "stored.event_date")
     arriving = valid_rows(applied, SALES).selectExpr(
         *SALES.fields, "IF(stored IS NULL, 'inserted', 'updated') AS merge_action", "to_date(event_time) AS event_date"
@@ -44,4 +45,4 @@ def merge_corrections(lake: Lake, messages: DataFrame) -> None:
 
     dates = table.partitions_of(leaving.unionByName(arriving, allowMissingColumns=True))
     staying = lookup_join(table.read(dates), leaving.select("sales_id"), ["sales_id"], "left_anti")
-    table.replace_partitions(dates, staying.unionByName(arriving), table.next_version())
+    table.replace_partitions(dates, staying.unionByName(arriving), table.next_number())

@@ -61,7 +61,7 @@ def publish_days(lake: Lake, ledger: DataFrame, before: date) -> None:
     """Publish profit per region for all days ``before`` a date, in place of whatever was published."""
     table = published_days_table(lake)
     days = daily_totals(ledger).where(F.col("event_date") < before)
-    table.replace_partitions(table.partitions(), _with_profit(days), table.next_version())
+    table.replace_partitions(table.partitions(), _with_profit(days), table.next_number())
 
 
 def restate_days(lake: Lake, ledger: DataFrame, before: date) -> DataFrame:
@@ -82,9 +82,9 @@ def restate_days(lake: Lake, ledger: DataFrame, before: date) -> DataFrame:
 
     dates = table.partitions_of(changes)
     if dates:
-        restated = compared.where(F.col("event_date").isin(dates)).where("restated_revenue > 0 OR restated_expenses > 0")
+        restated = compared.where(F.col("event_date").isin(dates)).where("restated_revenue + restated_expenses > 0")
         days = restated.selectExpr(*keys, "restated_revenue AS total_revenue", "restated_expenses AS total_expenses")
-        table.replace_partitions(dates, _with_profit(days), table.next_version())
+        table.replace_partitions(dates, _with_profit(days), table.next_number())
     return changes.selectExpr(
         *keys,
         "published_revenue",

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.feeds import EMPLOYEES, EXPENSES, FACT_FEEDS, FEEDS, REGIONS, SALES, Feed
+from tillflow.feeds import EMPLOYEES, FACT_FEEDS, FEEDS, REGIONS, Feed
 from tillflow.jobs.finance import replace_week_snapshot
 from tillflow.session import in_parallel
 from tillflow.sources.lake import Lake
@@ -25,9 +26,9 @@ from tillflow.streaming.ingest import (
 )
 from tillflow.streaming.refine import Refinery, RunIdentity, fact_table
 from tillflow.streaming.runner import DEFAULT_TIMEOUT, drain
-from tillflow.streaming.summaries import DAILY_PROFIT, HOURLY_EXPENSES, HOURLY_PROFIT, HOURLY_SALES, Summary
+from tillflow.streaming.summaries import Summary
 
-WINDOWED_SUMMARIES = (HOURLY_SALES, HOURLY_EXPENSES, HOURLY_PROFIT, DAILY_PROFIT)
+STAGES = ("ingest", "refine", "employees", "summaries", "week")
 
 
 @dataclass(frozen=True)
@@ -50,11 +51,17 @@ class HourlyJob:
     deduplicate_profit: bool = False
     bounded_state: bool = False
 
-    def run(self) -> None:
-        """Run all stages. One that fails raises, and nothing that depends on it is started."""
-        self.ingest()
-        self.refine()
-        in_parallel(self.lake.spark, [self.update_employees, self.summarize, self.snapshot_week])
+    def run(self, stages: Collection[str] = STAGES) -> None:
+        """Run the stages in order. One that fails raises, and nothing that depends on it is started."""
+        if unknown := set(stages) - set(STAGES):
+            raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
+        phases = [
+            {"ingest": self.ingest},
+            {"refine": self.refine},
+            {"employees": self.update_employees, "summaries": self.summarize, "week": self.snapshot_week},
+        ]
+        for phase in phases:
+            in_parallel(self.lake.spark, [stage for name, stage in phase.items() if name in stages])
 
     def ingest(self, feeds: Sequence[Feed] = FEEDS) -> None:
         """Topics to raw tables."""
@@ -69,9 +76,9 @@ class HourlyJob:
         start = start_history if self.full_history else start_dimension
         drain(start(self.lake, change_log_table(self.lake).stream()), self.timeout)
 
-    def summarize(self, tables: Sequence[Summary] = WINDOWED_SUMMARIES) -> None:
-        """Facts and regions to the hourly and daily summaries."""
-        drain(self._start_summaries(tables), self.timeout)
+    def summarize(self, tables: Sequence[Summary] = summaries.TUMBLING) -> None:
+        """Facts and regions to the hourly and daily summaries, with a note of how many facts came too late."""
+        in_parallel(self.lake.spark, [partial(self._update_summary, summary) for summary in tables])
 
     def snapshot_week(self) -> None:
         """Facts and regions to the week-to-date snapshot."""
@@ -84,17 +91,24 @@ class HourlyJob:
             return start_region_load(self.lake, raw)
         if feed is EMPLOYEES:
             return start_change_landing(self.lake, raw)
-        options = (self.keep_null_keys, self.quarantine_unknown, self.calendar_weeks)
-        return Refinery(self.lake, feed, self.identity, *options).start(raw)
-
-    def _start_summaries(self, tables: Sequence[Summary]) -> Iterator[StreamingQuery]:
-        sales, expenses = fact_table(self.lake, SALES).stream(), fact_table(self.lake, EXPENSES).stream()
+        refinery = Refinery(
+            self.lake, feed, self.identity, self.keep_null_keys, self.quarantine_unknown, self.calendar_weeks
+        )
+        return refinery.start(raw)
+
+    def _update_summary(self, summary: Summary) -> None:
+        run = self._start_summary(summary)
+        drain(run, self.timeout)
+        if summary in summaries.DEDUPLICATED:
+            summary.record_late_rows(self.lake, run)
+
+    def _start_summary(self, summary: Summary) -> StreamingQuery:
+        sales, expenses = (fact_table(self.lake, feed) for feed in FACT_FEEDS)
         cities = stored_cities(self.lake)
-        for summary in tables:
-            if summary is HOURLY_SALES:
-                yield summaries.start_hourly_sales(self.lake, sales, cities, self.bounded_state)
-            elif summary is HOURLY_EXPENSES:
-                yield summaries.start_hourly_expenses(self.lake, expenses, cities, self.bounded_state)
-            else:
-                options = (self.deduplicate_profit, self.bounded_state)
-                yield summaries.start_profit(self.lake, summary, sales, expenses, cities, *options)
+        if summary is summaries.HOURLY_SALES:
+            return summaries.start_hourly_sales(self.lake, sales.stream(), cities, self.bounded_state)
+        if summary is summaries.HOURLY_EXPENSES:
+            return summaries.start_hourly_expenses(self.lake, expenses.stream(), cities, self.bounded_state)
+        return summaries.start_profit(
+            self.lake, summary, sales.stream(), expenses.stream(), cities, self.deduplicate_profit, self.bounded_state
+        )

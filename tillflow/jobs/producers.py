@@ -15,7 +15,7 @@ from tillflow.operators.messages import encode_events
 from tillflow.schemas import ID_COUNTER
 from tillflow.session import in_parallel, materialize
 from tillflow.sources.lake import Lake
-from tillflow.sources.tables import BatchTable
+from tillflow.sources.tables import SnapshotTable
 from tillflow.sources.topics import Publisher
 
 COUNTED_FEEDS = (SALES, EXPENSES, EMPLOYEES)
@@ -23,22 +23,12 @@ COUNTED_FEEDS = (SALES, EXPENSES, EMPLOYEES)
 
 def publish(spark: SparkSession, events: Mapping[Feed, DataFrame], topics: Publisher, env: str) -> None:
     """Publish every event, valid or not, on its feed's topic in the environment ``env``."""
-    in_parallel(spark, [partial(topics.publish, encode_events(rows, feed, env), feed, env) for feed, rows in events.items()])
+    messages = {feed: encode_events(rows, feed, env) for feed, rows in events.items()}
+    in_parallel(spark, [partial(topics.publish, rows, feed, env) for feed, rows in messages.items()])
 
 
-def counter_table(lake: Lake) -> BatchTable:
-    """Every save is a whole copy of the few counters under the next batch id; the last complete one is current."""
-    return lake.table(BatchTable, "brz.id_counters", ID_COUNTER)
-
-
-def read_counters(lake: Lake) -> DataFrame:
-    table = counter_table(lake)
-    return table.read_batch(table.next_batch() - 1)
-
-
-def save_counters(lake: Lake, counters: DataFrame) -> None:
-    table = counter_table(lake)
-    table.append(counters, table.next_batch())
+def counter_table(lake: Lake) -> SnapshotTable:
+    return lake.table(SnapshotTable, "brz.id_counters", ID_COUNTER)
 
 
 def highest_ids(events: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -50,7 +40,8 @@ def highest_ids(events: Mapping[Feed, DataFrame]) -> DataFrame:
 def update_counters(lake: Lake, events: Mapping[Feed, DataFrame]) -> None:
     """Upsert each feed's highest id into the counter table, stamped with the lake's clock."""
     source = materialize(highest_ids(events).withColumn("updated_at", F.lit(instant(lake.as_of))))
-    save_counters(lake, keyed_upsert(read_counters(lake), source, ["topic"]))
+    table = counter_table(lake)
+    table.replace(keyed_upsert(table.read(), source, ["topic"]))
 
 
 def resume_points(counters: DataFrame, feeds: Sequence[Feed] = COUNTED_FEEDS) -> DataFrame:

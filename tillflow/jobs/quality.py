@@ -63,7 +63,7 @@ def repair_sales(lake: Lake, quarantined: DataFrame, changes: DataFrame, prices:
         "region_id": F.coalesce("region_id", "employee.region_id"),
         "sales_amount": F.coalesce("sales_amount", F.expr("unit_price * quantity")),
     }
-    repaired = F.expr("CASE WHEN region_id IS NOT NULL THEN 'amount' WHEN sales_amount IS NULL THEN 'both' ELSE 'region' END")
+    repaired = F.when(F.isnotnull("region_id"), "amount").when(F.isnotnull("sales_amount"), "region").otherwise("both")
     attempts = materialize(
         with_employee_at_the_time(quarantined.select(*SALES.fields), changes, ["region_id"])
         .join(prices, "product_id", "left")

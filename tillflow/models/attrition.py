@@ -1,7 +1,7 @@
 """Who is likely to leave: a constant-hazard model of exits by length of service, salary and department.
 
 Every state of every employee is a spell at risk that ends in an exit or not. Spark sums the spells' time and exits
-in cells of similar employees, of which there can be at most about a hundred thousand, and the rates are fitted to those.
+in cells of similar employees, at most about a hundred thousand of them, and the rates are fitted to those.
 """
 
 from __future__ import annotations
@@ -73,7 +73,8 @@ def score_attrition(changes: DataFrame, at: datetime, horizon: timedelta = 42 *
         .selectExpr("employee_id", "true AS has_left")
         .distinct()
     )
-    scored = history.active_employees(known).select("employee_id", fit_hazard(known, at).risk(at, horizon).alias("risk"))
+    risk = fit_hazard(known, at).risk(at, horizon)
+    scored = history.active_employees(known).select("employee_id", risk.alias("risk"))
     return lookup_join(scored, leavers, ["employee_id"]).fillna(False, ["has_left"])
 
 

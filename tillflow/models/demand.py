@@ -72,8 +72,9 @@ def fit_calendar(days: DataFrame) -> CalendarModel:
 def demand_factors(sales: DataFrame) -> DataFrame:
     """One row per term: its learned ``factor`` and the number of days that it applies to."""
     model = fit_calendar(daily_orders(sales))
-    terms = [F.struct(F.lit(term), F.lit(model.factors[term]), F.lit(model.day_counts[term]).cast("bigint")) for term in TERMS]
-    return sales.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*terms))).toDF("term", "factor", "day_count")
+    terms = [F.struct(F.lit(term), F.lit(model.factors[term]), F.lit(model.day_counts[term])) for term in TERMS]
+    rows = F.array(*terms).cast("array<struct<term: string, factor: double, day_count: bigint>>")
+    return sales.sparkSession.tvf.inline(rows)
 
 
 def forecast_orders(sales: DataFrame, origin: date, horizon: int = 14, half_life: int = 42) -> DataFrame:
@@ -94,7 +95,7 @@ def forecast_orders(sales: DataFrame, origin: date, horizon: int = 14, half_life
         return F.array(*[total(F.when(day == origin + timedelta(days=offset), orders)) for offset in offsets])
 
     known_days = F.sequence(F.lit(model.first_day).cast("date"), F.lit(origin - timedelta(days=1)))
-    company = F.aggregate(known_days, F.lit(0.0), lambda sofar, past: sofar + weight(past) * model.expected_orders(past))
+    company = F.aggregate(known_days, F.lit(0.0), lambda sum_, past: sum_ + weight(past) * model.expected_orders(past))
     return (
         days.groupBy("region_id")
         .agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.history import workforce_on
@@ -16,7 +16,7 @@ def project_headcount(changes: DataFrame, opening: date, closing: date, periods:
     ``opening`` day to the end of the ``closing`` day. Employees without a region are left out.
     """
 
-    def region_on(day: date, name: str):
+    def region_on(day: date, name: str) -> Column:
         return F.max(F.when(F.col("as_of_date") == day, F.col("region_id"))).alias(name)
 
     moves = materialize(

@@ -28,7 +28,8 @@ def segment_sellers(sales: DataFrame, segments: int = 5, seed: int = 0) -> DataF
         )
     )
     traits = [F.log("total_orders"), F.log("aov"), F.col("bulk_share")]
-    count, *moments = sellers.agg(F.count("*"), *[F.array(F.avg(trait), F.stddev_pop(trait)) for trait in traits]).first()
+    mean_and_spread = [F.array(F.avg(trait), F.stddev_pop(trait)) for trait in traits]
+    count, *moments = sellers.agg(F.count("*"), *mean_and_spread).first()
     if count == 0:
         return sellers.withColumn("segment", F.lit(1))
 

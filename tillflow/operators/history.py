@@ -16,10 +16,12 @@ from tillflow.functions.dates import HOUR, time_slice
 from tillflow.functions.text import surrogate_key
 from tillflow.operators.latest import earliest_per_key, latest_per_key
 from tillflow.operators.lookup import lookup_join
-from tillflow.operators.timeline import as_of_join, with_neighbours
+from tillflow.operators.timeline import as_of_lookup, with_neighbours
 from tillflow.schemas import EMPLOYEE
 
 VERSION_KEY = ("employee_id", "event_time", "operation")
+# Copies of one message can differ where one of them was damaged. What is stored then comes from the more complete one.
+STATE_ORDER = (*EVENT_ORDER, "operation", *EMPLOYEE)
 
 
 def flatten_changes(events: DataFrame) -> DataFrame:
@@ -39,19 +41,20 @@ def employee_states(changes: DataFrame) -> DataFrame:
     return applicable_changes(changes).selectExpr("employee_id", *attributes, "operation", *EVENT_ORDER)
 
 
-def with_adjacent_changes(changes: DataFrame, columns: Sequence[str], keep: Column | None = None) -> DataFrame:
+def with_adjacent_changes(changes: DataFrame, columns: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """Add the ``columns`` of the same employee's ``previous`` and ``next`` change."""
-    return with_neighbours(changes, ["employee_id"], EVENT_ORDER, time_slice("event_time", HOUR), columns, keep)
+    return with_neighbours(changes, ["employee_id"], order, time_slice("event_time", HOUR), columns)
 
 
 def last_states(changes: DataFrame) -> DataFrame:
     """Each employee's state after their last change, exits included."""
-    return latest_per_key(employee_states(changes), ["employee_id"], EVENT_ORDER)
+    return latest_per_key(employee_states(changes), ["employee_id"], STATE_ORDER)
 
 
 def active_employees(changes: DataFrame) -> DataFrame:
     """The id and attributes of everyone whose last change is not an exit."""
-    return last_states(changes).where("operation != 'D'").select("employee_id", *EMPLOYEE)
+    last = latest_per_key(employee_states(changes), ["employee_id"], EVENT_ORDER)
+    return last.where("operation != 'D'").select("employee_id", *EMPLOYEE)
 
 
 def states_per_period(changes: DataFrame, period_end: Column) -> DataFrame:
@@ -75,7 +78,8 @@ def workforce_on(changes: DataFrame, days: Sequence[date]) -> DataFrame:
     held_on = F.filter(
         wanted, lambda day: (day >= F.col("from_date")) & F.coalesce(day < F.col("until_date"), F.lit(True))
     )
-    return states_per_period(changes, next_wanted).select(F.explode(held_on).alias("as_of_date"), "employee_id", *EMPLOYEE)
+    states = states_per_period(changes, next_wanted)
+    return states.select(F.explode(held_on).alias("as_of_date"), "employee_id", *EMPLOYEE)
 
 
 def with_employee_at_the_time(facts: DataFrame, changes: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -89,7 +93,7 @@ def with_employee_at_the_time(facts: DataFrame, changes: DataFrame, fields: Sequ
     states = employee_states(changes).withColumns(
         {"is_active": active} | {name: F.when(active, value) for name, value in shown.items()}
     )
-    return as_of_join(facts, states, ["employee_id"], EVENT_ORDER, ["is_active", *shown], "employee")
+    return as_of_lookup(facts, states, "employee_id", EVENT_ORDER, ["is_active", *shown], "employee")
 
 
 def link_states(states: DataFrame) -> DataFrame:
@@ -97,7 +101,8 @@ def link_states(states: DataFrame) -> DataFrame:
 
     Resent changes count once, so the result depends neither on arrival order nor on how changes were batched.
     """
-    linked = with_adjacent_changes(latest_per_key(states, VERSION_KEY, EVENT_ORDER), ["event_time", "operation"])
+    once = latest_per_key(states, VERSION_KEY, STATE_ORDER)
+    linked = with_adjacent_changes(once, ["event_time", "operation"], STATE_ORDER)
     return linked.selectExpr(
         *states.columns, "next.event_time AS valid_to", "next IS NULL AS is_curr", "next.operation <=> 'D' AS is_del"
     )
@@ -126,7 +131,7 @@ def full_history(changes: DataFrame) -> DataFrame:
 
 def first_hires(changes: DataFrame) -> DataFrame:
     """Each employee's state after their earliest insert."""
-    return earliest_per_key(employee_states(changes).where("operation = 'I'"), ["employee_id"], EVENT_ORDER)
+    return earliest_per_key(employee_states(changes).where("operation = 'I'"), ["employee_id"], STATE_ORDER)
 
 
 def open_versions(states: DataFrame) -> DataFrame:

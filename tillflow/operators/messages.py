@@ -56,16 +56,17 @@ def parse_payloads(raw: DataFrame, fields: Columns, keep: Iterable[str] = ()) ->
 def read_json_objects(raw: DataFrame, object_type: str, keep: Iterable[str] = ()) -> DataFrame:
     """The ``keep`` columns and ``payload``: ``msg_value`` as a struct or map, null unless it is one JSON object.
 
-    Spark stops reading at an object's closing brace, so the value is put inside an outer object whose last field
-    is only reached if nothing trails it. Spark also reports a wrong type and a nested syntax error alike; the few
-    values it reports are parsed once more to tell the two apart. Unpacking through a generator keeps later filters
-    from repeating the parse for every field that they test.
+    Spark stops reading at an object's closing brace, so the value is put in an array, inside an outer object whose
+    last field is only reached if nothing trails it. Spark also reports a wrong type and a nested syntax error alike;
+    the few values it reports are parsed once more to tell the two apart. Unpacking through a generator keeps later
+    filters from repeating the parse for every field that they test.
     """
     keep = list(keep)
-    enclosed = F.concat(F.lit('{"payload":'), "msg_value", F.lit(',"complete":true}'))
-    parsed = F.from_json(enclosed, f"payload {object_type}, complete boolean, flawed string", _STRICT_JSON)
-    well_formed = "complete AND (flawed IS NULL OR try_parse_json(flawed) IS NOT NULL)"
-    return raw.select(*keep, F.inline(F.array(parsed))).selectExpr(*keep, f"IF({well_formed}, payload, NULL) AS payload")
+    enclosed = F.concat(F.lit('{"sent":['), "msg_value", F.lit('],"complete":true}'))
+    parsed = F.from_json(enclosed, f"sent array<{object_type}>, complete boolean, flawed string", _STRICT_JSON)
+    well_formed = "complete AND size(sent) = 1 AND (flawed IS NULL OR try_parse_json(flawed) IS NOT NULL)"
+    unpacked = raw.select(*keep, F.inline(F.array(parsed)))
+    return unpacked.selectExpr(*keep, f"IF({well_formed}, get(sent, 0), NULL) AS payload")
 
 
 def _as_sent(kind: str | Columns) -> str | Columns:

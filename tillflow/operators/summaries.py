@@ -55,7 +55,9 @@ def order_totals() -> list[Column]:
     return [F.count("*").alias("total_orders"), F.sum("sales_amount").alias("total_revenue")]
 
 
-def per_window(facts: DataFrame, measures: Sequence[Column], width: timedelta, slide: timedelta | None = None) -> DataFrame:
+def per_window(
+    facts: DataFrame, measures: Sequence[Column], width: timedelta, slide: timedelta | None = None
+) -> DataFrame:
     """Aggregate per event-time window and region. Facts without a time are in no window."""
     window = F.window("event_time", duration_text(width), duration_text(slide or width))
     return facts.groupBy(window, "region_id").agg(*measures).select(*window_bounds(), "*").drop("window")

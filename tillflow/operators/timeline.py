@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.dates import HOUR, time_slice
+from tillflow.operators.lookup import lookup_join
+from tillflow.session import materialize
 
 
 def with_neighbours(
@@ -90,12 +92,44 @@ def as_of_join(
     )
     opened = sliced.withColumn("_opening", F.when(F.col("_ends_slice"), F.last(name, True).over(earlier_ends)))
 
-    from_end = Window.partitionBy(*keys, "_slice").orderBy(F.desc("_ends_slice")).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        opened.withColumn(name, F.coalesce(name, F.first("_opening").over(from_end)))
-        .where("_is_row")
-        .select(*rows.columns, name)
-    )
+    from_end = Window.partitionBy(*keys, "_slice").orderBy(F.desc("_ends_slice"))
+    opening = F.first("_opening").over(from_end.rowsBetween(Window.unboundedPreceding, 0))
+    return opened.withColumn(name, F.coalesce(name, opening)).where("_is_row").select(*rows.columns, name)
+
+
+def as_of_lookup(
+    rows: DataFrame,
+    states: DataFrame,
+    key: str,
+    order: Sequence[str],
+    columns: Sequence[str],
+    name: str,
+    few: int = 128,
+) -> DataFrame:
+    """What ``as_of_join`` returns, at less cost where most keys have only a ``few`` states, as in a dimension.
+
+    Their rows find the span that they lie in by one join on the key, which adaptive execution broadcasts or splits.
+    The states are counted first, and only the keys that have more are put on a timeline.
+    """
+    states = states.dropna(subset=[key, order[0]])
+    busy_keys = materialize(states.groupBy(key).count().where(F.col("count") > few).select(key))
+    if busy_keys.isEmpty():
+        return _join_spans(rows, states, key, order, columns, name)
+    calm = [lookup_join(side, busy_keys, [key], "left_anti") for side in (rows, states)]
+    busy = [lookup_join(side, busy_keys, [key], "left_semi") for side in (rows, states)]
+    joined = _join_spans(*calm, key, order, columns, name).unionByName(as_of_join(*busy, [key], order, columns, name))
+    return joined.select(*rows.columns, name)
+
+
+def _join_spans(
+    rows: DataFrame, states: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], name: str
+) -> DataFrame:
+    time = F.col(order[0])
+    until = F.lead(time).over(Window.partitionBy(key).orderBy(*order))
+    spans = states.select(key, time, until, F.struct(*columns)).toDF("_key", "_since", "_until", name)
+    is_within = (time >= F.col("_since")) & (F.isnull("_until") | (time < F.col("_until")))
+    matched = rows.join(spans.hint("rebalance"), (F.col(key) == F.col("_key")) & is_within, "left")
+    return matched.select(*rows.columns, name)
 
 
 def _slice_or_spread(rows: DataFrame, time: str, width: timedelta) -> Column:

@@ -32,6 +32,12 @@ def stream_employee_dimension(
     return employees.read_dimension(lake)
 
 
+@query
+def earliest_insert_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Each employee's first archived insert, with the attributes that they were hired with."""
+    return history.first_hires(Dataset(spark, folder).changes())
+
+
 @query
 def scd2_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     """The opening dimension: one current version from each employee's first archived insert."""
@@ -41,7 +47,25 @@ def scd2_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
 @query
 def scd2_apply_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The opening dimension after the employee topic as one batch, without storing it: a dry run of a merge."""
-    return history.apply_changes(scd2_bootstrap(spark, folder), parse_changes(Dataset(spark, folder).raw(EMPLOYEES)))
+    return history.apply_changes(scd2_bootstrap(spark, folder), _topic_changes(spark, folder))
+
+
+@query
+def scd2_expire(spark: SparkSession, folder: str) -> DataFrame:
+    """The versions of the opening dimension that the employee topic's updates would end."""
+    return _closed_by_topic(spark, folder).where("NOT is_del")
+
+
+@query
+def scd2_soft_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """The versions of the opening dimension that the employee topic's exits would mark as deleted."""
+    return _closed_by_topic(spark, folder).where("is_del")
+
+
+@query
+def scd2_new_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The versions that the employee topic would open as one batch."""
+    return history.open_versions(history.last_states(_topic_changes(spark, folder)))
 
 
 @query
@@ -62,7 +86,9 @@ def employee_history_late_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @query
-def stream_current_employees(spark: SparkSession, folder: str, *, cuts: Sequence[str] = defaults.TOPIC_CUTS) -> DataFrame:
+def stream_current_employees(
+    spark: SparkSession, folder: str, *, cuts: Sequence[str] = defaults.TOPIC_CUTS
+) -> DataFrame:
     """Mirror the employee topic into a table of current staff over several runs and return it."""
     lake = Lake.scratch(spark, "staff")
     for (raw,) in replay_in_runs(lake, "msg_time", cuts, employees=Dataset(spark, folder).raw(EMPLOYEES)):
@@ -139,3 +165,12 @@ def payroll_reconciliation(
     """Who was not paid, was paid twice, or was paid without being employed."""
     data = Dataset(spark, folder)
     return payroll.reconcile(data.facts(EXPENSES, since=min(pay_dates, default=None)), data.changes(), pay_dates)
+
+
+def _topic_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return parse_changes(Dataset(spark, folder).raw(EMPLOYEES))
+
+
+def _closed_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    last_states = history.last_states(_topic_changes(spark, folder))
+    return history.close_versions(scd2_bootstrap(spark, folder), last_states).where("NOT is_curr")

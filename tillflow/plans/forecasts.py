@@ -38,13 +38,17 @@ def seller_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @query
-def expense_type_model(spark: SparkSession, folder: str, *, cutoff: datetime = defaults.EXPENSE_TYPE_CUTOFF) -> DataFrame:
+def expense_type_model(
+    spark: SparkSession, folder: str, *, cutoff: datetime = defaults.EXPENSE_TYPE_CUTOFF
+) -> DataFrame:
     """A proposed type for every unlabelled or new expense."""
     return propose_types(Dataset(spark, folder).facts(EXPENSES), cutoff)
 
 
 @query
-def attrition_risk_model(spark: SparkSession, folder: str, *, cutoff: datetime = defaults.ATTRITION_CUTOFF) -> DataFrame:
+def attrition_risk_model(
+    spark: SparkSession, folder: str, *, cutoff: datetime = defaults.ATTRITION_CUTOFF
+) -> DataFrame:
     """Each active employee's risk of leaving within six weeks."""
     return score_attrition(Dataset(spark, folder).changes(), cutoff)
 

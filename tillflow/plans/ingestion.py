@@ -57,6 +57,12 @@ def parse_expenses(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).messages(EXPENSES)
 
 
+@query
+def flatten_cdc(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archived employee change with its two images as flat columns."""
+    return Dataset(spark, folder).changes()
+
+
 @query
 def conform_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the region messages into the lookup table and return its ids and cities."""
@@ -99,6 +105,6 @@ def high_water_union(spark: SparkSession, folder: str) -> DataFrame:
 def high_water_upsert(spark: SparkSession, folder: str, *, as_of: datetime = defaults.CLOSING_CLOCK) -> DataFrame:
     """Merge the archives' highest ids into a copy of the counter table and return it."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "counters", as_of=as_of)
-    producers.save_counters(lake, data.id_counters())
+    producers.counter_table(lake).replace(data.id_counters())
     producers.update_counters(lake, {feed: data.events(feed) for feed in producers.COUNTED_FEEDS})
-    return producers.read_counters(lake)
+    return producers.counter_table(lake).read()

@@ -65,6 +65,27 @@ def week_over_week_profit(spark: SparkSession, folder: str, *, as_of: datetime =
     return profit.week_over_week(Dataset(spark, folder).ledger(since=last_monday), as_of)
 
 
+@query
+def ledger_union(spark: SparkSession, folder: str) -> DataFrame:
+    """All sales and expense facts as rows of one ledger."""
+    return Dataset(spark, folder).ledger()
+
+
+@query
+def week_to_date_filter(spark: SparkSession, folder: str, *, as_of: datetime = defaults.WEEKLY_CLOCK) -> DataFrame:
+    """The ledger rows behind this week's snapshot."""
+    monday, _ = week_so_far(as_of)
+    ledger = Dataset(spark, folder).ledger(since=monday).withColumn("event_date", F.to_date("event_time"))
+    return profit.this_week(ledger, as_of)
+
+
+@query
+def batch_region_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The city and all-time profit of every known region."""
+    data = Dataset(spark, folder)
+    return with_city(profit.by_region(data.ledger()), data.cities())
+
+
 @query
 def ledger_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export and return the date-partitioned ledger of sales and expenses."""
@@ -74,7 +95,9 @@ def ledger_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @query
-def daily_profit_restatement(spark: SparkSession, folder: str, *, published_on: date = defaults.PUBLISHED_ON) -> DataFrame:
+def daily_profit_restatement(
+    spark: SparkSession, folder: str, *, published_on: date = defaults.PUBLISHED_ON
+) -> DataFrame:
     """Publish daily profit as it was known on one day, restate it from all events and return what moved."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "restatement")
     had_arrived = F.col("ingestion_time") < instant(published_on)

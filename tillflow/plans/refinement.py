@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +12,12 @@ from tillflow.jobs import corrections, quality
 from tillflow.operators import validation
 from tillflow.plans import defaults
 from tillflow.plans.registry import query
+from tillflow.reports.expenses import label_spellings
 from tillflow.sources.dataset import Dataset
 from tillflow.sources.lake import Lake
 from tillflow.sources.replay import replay_in_runs
 from tillflow.streaming.drills import stop_after_facts
-from tillflow.streaming.refine import Refinery, fact_table
+from tillflow.streaming.refine import Refinery, RunIdentity, fact_table, quality_table
 from tillflow.streaming.runner import drain
 
 
@@ -61,6 +63,22 @@ def valid_expenses(spark: SparkSession, folder: str) -> DataFrame:
     return validation.with_normal_labels(Dataset(spark, folder).facts(EXPENSES), EXPENSES).select(*EXPENSES.fields)
 
 
+@query
+def normalize_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of an expense type in the archive, with the label that it becomes."""
+    return label_spellings(Dataset(spark, folder).events(EXPENSES))
+
+
+@query
+def run_audit_record(
+    spark: SparkSession, folder: str, *, run: RunIdentity = RunIdentity(), as_of: datetime = defaults.HOURLY_CLOCK
+) -> DataFrame:
+    """Refine the sales topic as one scheduled run and return the quality record that it leaves."""
+    lake = Lake.scratch(spark, "refine", as_of=as_of)
+    drain(Refinery(lake, SALES, run).start(Dataset(spark, folder).raw_stream(SALES)))
+    return quality_table(lake, SALES).read()
+
+
 @query
 def batch_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, null ids, negative amounts and valid rows of the whole sales archive."""

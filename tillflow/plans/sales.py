@@ -19,6 +19,12 @@ def retail_calendar_tags(spark: SparkSession, folder: str) -> DataFrame:
     return sales.calendar_tags(Dataset(spark, folder).facts(SALES))
 
 
+@query
+def calendar_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day with sales: its orders, revenue, weekday, week of the month, and this and last week's Monday."""
+    return sales.trading_days(Dataset(spark, folder).facts(SALES))
+
+
 @query
 def price_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every sales line at its catalog price, credited to its seller's current region."""

@@ -1,7 +1,8 @@
 WITH RECURSIVE moves AS (
     SELECT a.region_id AS origin, b.region_id AS destination
     FROM (SELECT * FROM spells WHERE operation != 'D' AND event_time < '2025-11-01' AND next_time >= '2025-11-01') a
-    FULL JOIN (SELECT * FROM spells WHERE operation != 'D' AND event_time < '2025-12-01' AND next_time >= '2025-12-01') b
+    FULL JOIN (SELECT * FROM spells
+               WHERE operation != 'D' AND event_time < '2025-12-01' AND next_time >= '2025-12-01') b
     USING (employee_id)
 ),
 places AS (

@@ -1,17 +1,8 @@
-WITH hires AS (
-    SELECT * FROM changes WHERE operation = 'I' QUALIFY change_no = min(change_no) OVER (PARTITION BY employee_id)
-),
-latest AS (
-    SELECT * FROM change_messages
-    WHERE employee_id IS NOT NULL AND event_time IS NOT NULL AND operation IN ('I', 'U', 'D')
-    QUALIFY row_number() OVER (
-        PARTITION BY employee_id ORDER BY event_time DESC, ingestion_time DESC NULLS LAST, event_id DESC NULLS LAST) = 1
-)
-SELECT surrogate_key, hires.employee_id, employee_name, role, department, region_id, joining_date, salary,
-       hires.event_time::DATE AS start_date, latest.event_time::DATE AS end_date, latest.operation IS NULL AS is_curr,
-       latest.operation IS NOT DISTINCT FROM 'D' AS is_del
-FROM hires LEFT JOIN latest ON latest.employee_id = hires.employee_id AND latest.operation != 'I'
+SELECT surrogate_key, h.employee_id, employee_name, role, department, region_id, joining_date, salary,
+       h.event_time::DATE AS start_date, m.event_time::DATE AS end_date, m.operation IS NULL AS is_curr,
+       m.operation IS NOT DISTINCT FROM 'D' AS is_del
+FROM first_hires h LEFT JOIN last_change_messages m ON m.employee_id = h.employee_id AND m.operation != 'I'
 UNION ALL
 SELECT sha256(concat_ws('||', employee_id, event_time, operation)), employee_id, unnest(after_image),
        event_time::DATE, NULL, true, false
-FROM latest WHERE operation != 'D'
+FROM last_change_messages WHERE operation != 'D'

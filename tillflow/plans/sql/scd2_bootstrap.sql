@@ -1,4 +1,3 @@
 SELECT surrogate_key, employee_id, employee_name, role, department, region_id, joining_date, salary,
        event_time::DATE AS start_date, NULL::DATE AS end_date, true AS is_curr, false AS is_del
-FROM changes WHERE operation = 'I'
-QUALIFY change_no = min(change_no) OVER (PARTITION BY employee_id)
+FROM first_hires

@@ -92,7 +92,8 @@ ledger AS (
     SELECT 'expense', expense_id, employee_id, region_id, event_time, 0, expense_amount FROM expenses
 ),
 cities AS (
-    SELECT region_id, array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN string_split(region_name, ' ')], ' ') AS city
+    SELECT region_id,
+           array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN string_split(region_name, ' ')], ' ') AS city
     FROM region_events
     QUALIFY row_number() OVER (
         PARTITION BY region_id ORDER BY event_time DESC NULLS LAST, ingestion_time DESC, event_id DESC) = 1
@@ -104,6 +105,19 @@ changes AS (
            row_number() OVER (PARTITION BY employee_id ORDER BY event_time, ingestion_time, event_id) AS change_no
     FROM change_rows WHERE employee_id IS NOT NULL AND event_time IS NOT NULL AND operation IN ('I', 'U', 'D')
 ),
+first_hires AS (
+    SELECT * FROM changes WHERE operation = 'I' QUALIFY change_no = min(change_no) OVER (PARTITION BY employee_id)
+),
+last_change_messages AS (
+    SELECT * FROM change_messages
+    WHERE employee_id IS NOT NULL AND event_time IS NOT NULL AND operation IN ('I', 'U', 'D')
+    QUALIFY row_number() OVER (
+        PARTITION BY employee_id
+        ORDER BY event_time DESC, ingestion_time DESC NULLS LAST, event_id DESC NULLS LAST, operation DESC,
+                 after_image.employee_name DESC NULLS LAST, after_image.role DESC NULLS LAST,
+                 after_image.department DESC NULLS LAST, after_image.region_id DESC NULLS LAST,
+                 after_image.joining_date DESC NULLS LAST, after_image.salary DESC NULLS LAST) = 1
+),
 spells AS (
     SELECT *, lead(event_time, 1, 'infinity') OVER (PARTITION BY employee_id ORDER BY change_no) AS next_time
     FROM changes

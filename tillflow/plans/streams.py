@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.feeds import EXPENSES, FACT_FEEDS, REGIONS, SALES, FactFeed
 from tillflow.jobs.hourly import HourlyJob
+from tillflow.operators.validation import latest_events
 from tillflow.plans import defaults
 from tillflow.plans.registry import query
+from tillflow.session import state_bounded_by
 from tillflow.sources.dataset import Dataset
 from tillflow.sources.lake import Lake
-from tillflow.sources.replay import arrival_periods, replay, replay_in_runs, replay_topics
-from tillflow.sources.topics import FileTopics
+from tillflow.sources.replay import append_in_runs, replay, replay_in_runs, replay_topics, split_by_arrival
 from tillflow.streaming import dedup, sellers, summaries, totals
-from tillflow.streaming.refine import backfill_facts, fact_table
+from tillflow.streaming.refine import fact_rows, fact_table
 from tillflow.streaming.runner import drain
 from tillflow.streaming.summaries import DAILY_PROFIT, HOURLY_EXPENSES, HOURLY_PROFIT, HOURLY_SALES, SLIDING_REVENUE
 
@@ -24,8 +25,9 @@ from tillflow.streaming.summaries import DAILY_PROFIT, HOURLY_EXPENSES, HOURLY_P
 @query
 def medallion_run(spark: SparkSession, folder: str, *, as_of: datetime = defaults.HOURLY_CLOCK) -> DataFrame:
     """Run the whole hourly job once over the four topics and return its daily profit table."""
-    lake = Lake.scratch(spark, "hourly", as_of=as_of)
-    HourlyJob(lake, FileTopics(folder)).run()
+    data, lake = Dataset(spark, folder), Lake.scratch(spark, "hourly", as_of=as_of)
+    with state_bounded_by(data.raw(SALES).union(data.raw(EXPENSES))):
+        HourlyJob(lake, data.topics).run()
     return DAILY_PROFIT.table(lake).read()
 
 
@@ -48,7 +50,8 @@ def medallion_incremental_runs(
 def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the sales facts and return the final hours of the sales summary."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "summary")
-    drain(summaries.start_hourly_sales(lake, *_fact_streams(lake, data, SALES), data.cities()))
+    with state_bounded_by(data.events(SALES)):
+        drain(summaries.start_hourly_sales(lake, *_fact_streams(lake, data, SALES), data.cities()))
     return HOURLY_SALES.table(lake).read()
 
 
@@ -56,7 +59,8 @@ def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_expenses(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the expense facts and return the final hours of the expense summary."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "summary")
-    drain(summaries.start_hourly_expenses(lake, *_fact_streams(lake, data, EXPENSES), data.cities()))
+    with state_bounded_by(data.events(EXPENSES)):
+        drain(summaries.start_hourly_expenses(lake, *_fact_streams(lake, data, EXPENSES), data.cities()))
     return HOURLY_EXPENSES.table(lake).read()
 
 
@@ -88,11 +92,13 @@ def stream_sliding_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_data(spark: SparkSession, folder: str, *, cuts: Sequence[str] = defaults.LATE_DATA_CUTS) -> DataFrame:
     """Summarize hourly sales over several runs, ignoring repeats and facts that come too late; return the hours."""
     events, lake = Dataset(spark, folder).events(SALES), Lake.scratch(spark, "late")
-    for batch_id, period in enumerate(arrival_periods("ingestion_time", cuts)):
-        backfill_facts(lake, SALES, events.where(period), batch_id)
-        run = summaries.start_hourly_sales(lake, fact_table(lake, SALES).stream(), cities=None)
-        drain(run)
-        HOURLY_SALES.record_late_rows(lake, run)
+    arrivals = split_by_arrival(events, "ingestion_time", cuts)
+    batches = [fact_rows(lake, SALES, latest_events(arrived, SALES)) for arrived in arrivals]
+    with state_bounded_by(events):
+        for (facts,) in append_in_runs(spark, {fact_table(lake, SALES): batches}):
+            run = summaries.start_hourly_sales(lake, facts, cities=None)
+            drain(run)
+            HOURLY_SALES.record_late_rows(lake, run)
     return HOURLY_SALES.table(lake).read().select("window_start", "region_id", "total_orders", "total_revenue")
 
 
@@ -120,8 +126,9 @@ def stream_weekly_profit_upsert(
 ) -> DataFrame:
     """Stream sales, expenses and their corrections over several runs and return the live weekly profit table."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "weekly")
-    for events in replay_in_runs(lake, "ingestion_time", cuts, sales=data.events(SALES), expenses=data.events(EXPENSES)):
-        drain(totals.start_weekly_profit(lake, *events))
+    archives = {feed.entity: data.events(feed) for feed in FACT_FEEDS}
+    for sales, expenses in replay_in_runs(lake, "ingestion_time", cuts, **archives):
+        drain(totals.start_weekly_profit(lake, sales, expenses))
     return totals.weekly_profit_table(lake).read().drop("facts")
 
 
@@ -138,7 +145,8 @@ def stream_quality_alerts(spark: SparkSession, folder: str, *, cuts: Sequence[st
 def stream_seller_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the sales facts and return every seller's closed selling sessions."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "sessions")
-    drain(sellers.start_sessions(lake, *_fact_streams(lake, data, SALES)))
+    with state_bounded_by(data.events(SALES)):
+        drain(sellers.start_sessions(lake, *_fact_streams(lake, data, SALES)))
     return sellers.session_table(lake).read()
 
 
@@ -147,7 +155,7 @@ def stream_commission_match(spark: SparkSession, folder: str) -> DataFrame:
     """Join the streams of commissions and sales and return each commission with its employee's recent sales."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "commissions")
     drain(sellers.start_commission_matching(lake, *_fact_streams(lake, data, *FACT_FEEDS)))
-    return sellers.commission_table(lake).read()
+    return sellers.commission_table(lake).read().drop("batch_id")
 
 
 def _fact_streams(lake: Lake, data: Dataset, *feeds: FactFeed) -> list[DataFrame]:

@@ -41,6 +41,12 @@ def adjust_costs(
     )
 
 
+def label_spellings(expenses: DataFrame) -> DataFrame:
+    """Every way in which a type is spelled, with the label that it is normalized to and how often it is used."""
+    spellings = expenses.groupBy(F.col("expense_type").alias("spelling")).agg(F.count("*").alias("expense_count"))
+    return spellings.select("spelling", normalize_label("spelling").alias("expense_type"), "expense_count")
+
+
 def expense_mix(expenses: DataFrame, sales: DataFrame) -> DataFrame:
     """Each region's monthly spend by type, as a share of its spend and of its revenue."""
     market = ["month_start", "region_id"]

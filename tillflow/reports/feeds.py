@@ -52,17 +52,26 @@ def offset_gaps(raw: Mapping[Feed, DataFrame]) -> DataFrame:
 def schema_drift(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     """Every top-level field that well-formed payloads carry: whether it is declared, how often it is there, and when.
 
-    Each payload is also counted once under a null name, which gives the feed's total from the same pass.
+    Payloads are first counted by shape, so it is the few shapes that are taken apart into fields. Each is also counted
+    once under a null name, which gives the feed's total from the same pass.
     """
-    objects = read_json_objects(stack_feeds(raw), "map<string, string>", ["entity", "msg_time"])
+    shapes = (
+        read_json_objects(stack_feeds(raw), "map<string, string>", ["entity", "msg_time"])
+        .groupBy(
+            "entity",
+            F.map_keys("payload").alias("names"),
+            F.map_keys(F.map_filter("payload", lambda _, value: value.isNull())).alias("null_names"),
+        )
+        .agg(F.count("*").alias("sent"), F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen"))
+    )
     fields = (
-        objects.selectExpr("*", "explode(array_append(array_distinct(map_keys(payload)), NULL)) AS field_name")
+        shapes.selectExpr("*", "explode(array_append(array_distinct(names), NULL)) AS field_name")
         .groupBy("entity", "field_name")
         .agg(
-            F.count("*").alias("present"),
-            F.expr("count_if(payload[field_name] IS NULL) AS null_values"),
-            F.min("msg_time").alias("first_seen"),
-            F.max("msg_time").alias("last_seen"),
+            F.sum("sent").alias("present"),
+            F.expr("sum(IF(array_contains(null_names, field_name), sent, 0)) AS null_values"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
     entity, name = F.col("entity"), F.col("field_name")
@@ -141,21 +150,23 @@ def orphan_references(facts: Mapping[FactFeed, DataFrame], dimensions: Mapping[s
     """
 
     def references(feed: FactFeed, rows: DataFrame) -> DataFrame:
-        used = [f"'{name}', {name}_id" for name in dimensions if f"{name}_id" in feed.fields]
-        ids = f"stack({len(used)}, {', '.join(used)}) AS (dimension, missing_id)"
-        return rows.selectExpr(f"'{feed.kind}' AS kind", ids, f"{feed.amount} AS amount", "event_time")
-
-    known = stack(rows.selectExpr(f"'{name}' AS dimension", f"{name}_id AS missing_id") for name, rows in dimensions.items())
-    in_use = (
-        stack(references(feed, rows) for feed, rows in facts.items())
-        .where("missing_id IS NOT NULL")
-        .groupBy("kind", "dimension", "missing_id")
-        .agg(
+        ids = {name: f"{name}_id" for name in dimensions if f"{name}_id" in feed.fields}
+        per_id = rows.groupingSets([[column] for column in ids.values()], *ids.values()).agg(
             F.count("*").alias("facts"),
-            F.sum("amount").alias("total_amount"),
+            F.sum(feed.amount).alias("total_amount"),
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
         )
+        return per_id.select(
+            F.lit(feed.kind).alias("kind"),
+            F.coalesce(*[F.when(F.isnotnull(column), name) for name, column in ids.items()]).alias("dimension"),
+            F.coalesce(*ids.values()).alias("missing_id"),
+            "*",
+        ).drop(*ids.values())
+
+    in_use = stack(references(feed, rows) for feed, rows in facts.items()).where("missing_id IS NOT NULL")
+    known = stack(
+        rows.selectExpr(f"'{name}' AS dimension", f"{name}_id AS missing_id") for name, rows in dimensions.items()
     )
     return lookup_join(in_use, known.distinct(), ["dimension", "missing_id"], "left_anti").select(*in_use.columns)
 

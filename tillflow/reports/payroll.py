@@ -48,11 +48,12 @@ def reconcile(expenses: DataFrame, changes: DataFrame, days: Sequence[date]) ->
     due = workforce_on(changes, days).selectExpr("as_of_date AS pay_date", "employee_id", "true AS is_due")
     paid = (
         expenses.selectExpr("*", "to_date(event_time) AS pay_date", "false AS is_due")
-        .where(F.col("pay_date").isin(list(days)) & F.isnotnull("employee_id") & has_label("expense_type", SALARY_LABEL))
+        .where(F.col("pay_date").isin(list(days)) & has_label("expense_type", SALARY_LABEL))
+        .where("employee_id IS NOT NULL")
         .select(*due.columns, "expense_amount")
     )
-    payments = F.count("expense_amount")
-    finding = F.when(~F.bool_or("is_due"), "not_due").when(payments == 0, "unpaid").when(payments > 1, "paid_repeatedly")
+    payments, is_due = F.count("expense_amount"), F.bool_or("is_due")
+    finding = F.when(~is_due, "not_due").when(payments == 0, "unpaid").when(payments > 1, "paid_repeatedly")
     return (
         paid.unionByName(due, allowMissingColumns=True)
         .groupBy("pay_date", "employee_id")

@@ -6,13 +6,13 @@ depends on the calendar and not on how much is sold.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.clock import week_so_far
-from tillflow.functions.dates import month_start, periods, week_start
+from tillflow.clock import instant, week_so_far
+from tillflow.functions.dates import last_week_start, month_start, periods, week_start
 from tillflow.functions.money import profit_columns, total
 from tillflow.functions.text import normalize_label
 from tillflow.operators.history import with_employee_at_the_time
@@ -20,30 +20,36 @@ from tillflow.operators.summaries import daily_totals, ledger_totals
 from tillflow.session import materialize
 
 
+def by_region(ledger: DataFrame) -> DataFrame:
+    """Each region's revenue, expenses, profit and margin."""
+    return ledger.groupBy("region_id").agg(*ledger_totals()).withColumns(profit_columns())
+
+
+def this_week(facts: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The facts with an ``event_date`` from Monday through the clock's date, both whole."""
+    return facts.where(F.col("event_date").between(*week_so_far(as_of)))
+
+
 def week_to_date(ledger: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Each region's totals over the whole days from Monday through the clock's date. Needs ``event_date``."""
-    monday, today = week_so_far(as_of)
-    totals = ledger.where(F.col("event_date").between(monday, today)).groupBy("region_id").agg(*ledger_totals())
-    return totals.select(F.lit(monday).alias("week_start_date"), "*").withColumns(profit_columns())
+    """Each region's totals over ``this_week``, labelled with its Monday."""
+    now = instant(as_of)
+    return by_region(this_week(ledger, now)).select(week_start(F.lit(now)).alias("week_start_date"), "*")
 
 
 def week_over_week(ledger: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Each region's week-to-date revenue and profit beside those of the same days of last week."""
-    this_week, last_week = week_so_far(as_of), week_so_far(as_of, weeks_back=1)
+    now, day = instant(as_of), F.to_date("event_time")
+    in_this_week, in_last_week = day.between(*week_so_far(now)), day.between(*week_so_far(now, weeks_back=1))
     revenue, gain = F.col("sales_amount"), F.expr("sales_amount - expense_amount")
-
-    def within(days: tuple[date, date]) -> Column:
-        return F.to_date("event_time").between(*days)
-
     return (
-        ledger.where(within(this_week) | within(last_week))
-        .withColumns({"week_start_date": F.lit(this_week[0]), "last_week_start_date": F.lit(last_week[0])})
+        ledger.where(in_this_week | in_last_week)
+        .withColumns({"week_start_date": week_start(F.lit(now)), "last_week_start_date": last_week_start(F.lit(now))})
         .groupBy("region_id", "week_start_date", "last_week_start_date")
         .agg(
-            total(F.when(within(this_week), revenue)).alias("revenue"),
-            total(F.when(within(last_week), revenue)).alias("last_revenue"),
-            total(F.when(within(this_week), gain)).alias("profit"),
-            total(F.when(within(last_week), gain)).alias("last_profit"),
+            total(F.when(in_this_week, revenue)).alias("revenue"),
+            total(F.when(in_last_week, revenue)).alias("last_revenue"),
+            total(F.when(in_this_week, gain)).alias("profit"),
+            total(F.when(in_last_week, gain)).alias("last_profit"),
         )
         .selectExpr(
             "*",

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tillflow.feeds import SALES
 from tillflow.functions import retail
-from tillflow.functions.dates import DAY, month_start, week_start
+from tillflow.functions.dates import (
+    DAY,
+    calendar_columns,
+    calendar_week_of_month,
+    last_week_start,
+    month_start,
+    week_start,
+)
 from tillflow.functions.money import total
 from tillflow.operators.components import connected_components
 from tillflow.operators.history import active_employees, with_employee_at_the_time
@@ -35,6 +42,18 @@ def calendar_tags(sales: DataFrame) -> DataFrame:
     return sales.select("sales_id", time, *[F.when(time.isNotNull(), tag).alias(name) for name, tag in tags.items()])
 
 
+def trading_days(sales: DataFrame) -> DataFrame:
+    """A date dimension of the days with sales, with both numberings of the week of the month."""
+    day = F.to_date("event_time").alias("event_date")
+    days = sales.where("event_time IS NOT NULL").groupBy(day).agg(*order_totals())
+    weeks = {
+        "calendar_week_of_month": calendar_week_of_month("event_date"),
+        "week_start_date": week_start("event_date"),
+        "last_week_start_date": last_week_start("event_date"),
+    }
+    return days.withColumns(calendar_columns("event_date") | weeks)
+
+
 def price_lines(lines: DataFrame, prices: DataFrame, changes: DataFrame) -> DataFrame:
     """Each line at its catalog price, credited to the region where its seller now works; null where unknown."""
     priced = lines.select("sales_id", "employee_id", "product_id", "quantity").join(prices, "product_id", "left")

@@ -20,7 +20,8 @@ IMMUTABLE_FIELDS = ("employee_name", "department", "joining_date")
 
 def roster(changes: DataFrame) -> DataFrame:
     """The current workforce, with ``is_seller`` for those in the selling department."""
-    return history.active_employees(changes).withColumn("is_seller", F.lower("department").eqNullSafe(SELLING_DEPARTMENT))
+    is_seller = F.lower("department").eqNullSafe(SELLING_DEPARTMENT)
+    return history.active_employees(changes).withColumn("is_seller", is_seller)
 
 
 def issued_ids(changes: DataFrame) -> DataFrame:
@@ -104,7 +105,9 @@ def daily_headcount(changes: DataFrame, first: date, last: date) -> DataFrame:
 
 def movement(changes: DataFrame) -> DataFrame:
     """Hires, exits and transfers per month and region, judged by each employee's state before and after a change."""
-    states = history.employee_states(changes).selectExpr("employee_id", "region_id", "operation != 'D' AS active", *EVENT_ORDER)
+    states = history.employee_states(changes).selectExpr(
+        "employee_id", "region_id", "operation != 'D' AS active", *EVENT_ORDER
+    )
     moves = """stack(
         2,
         IF(active, IF(was_active, 'transfers_in', 'hires'), NULL), region_id,

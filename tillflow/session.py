@@ -4,24 +4,31 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 DEFAULTS = {
     # State that is kept per id outgrows the heap. Counting its rows would cost a read for every write.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A busy seller's sessions are merged before the shuffle, and a hot join key is split even at the price of another.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Times are stored as plain integers, whose statistics let a scan skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Where every partition of a join's smaller side measures less than this, the larger side need not be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 SINGLE_MACHINE_DEFAULTS = {
@@ -35,6 +42,10 @@ SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
+_HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_HEAP_BYTES_PER_STATE_ROW = 250
+_HEAP_SHARE_FOR_STATE = 0.25
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Put the session on UTC, which all days and weeks are reckoned in, and fill in settings left unset."""
@@ -49,6 +60,24 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def state_bounded_by(rows: DataFrame) -> Iterator[None]:
+    """For streams that will never see more than ``rows``, as in a replay: keep their state on the heap, which is about
+    twice as fast, if that many entries fit there easily.
+
+    This holds for every stream that the session starts meanwhile. A live stream has no such bound.
+    """
+    spark = rows.sparkSession
+    usual = spark.conf.get(STATE_STORE)
+    room = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() * _HEAP_SHARE_FOR_STATE
+    if _on_one_machine(spark) and rows.count() * _HEAP_BYTES_PER_STATE_ROW < room:
+        spark.conf.set(STATE_STORE, _HEAP_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, usual)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
@@ -73,12 +102,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Submit independent Spark actions together, wait for all of them and raise the first failure."""
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent Spark actions together and wait for all. Return their results or raise the first failure."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]
 
 
 def _on_one_machine(spark: SparkSession) -> bool:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, reached through the Hadoop file system of the session."""
+    """A folder, reached through the Hadoop file system of the session. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
@@ -22,11 +21,16 @@ class Folder:
         """Whether the folder holds ``name``, or without one, whether it exists."""
         return self._files.exists(self._inside(name))
 
-    def partition_values(self, column: str, within: str = "") -> list[str]:
-        """The values of the ``column=value`` folders in this folder, or in its subfolder ``within``."""
+    def names(self, prefix: str, within: str = "") -> list[str]:
+        """The entries that start with ``prefix``, in this folder or in its subfolder ``within``."""
         entries = self._files.listStatus(self._inside(within)) if self.has(within) else []
-        names = (entry.getPath().getName() for entry in entries)
-        return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+        return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
+
+    def rename(self, name: str, new_name: str) -> None:
+        if self.has(new_name):
+            raise FileExistsError(f"{self.path}/{new_name}")
+        if not self._files.rename(self._inside(name), self._inside(new_name)):
+            raise OSError(f"Could not rename {self.path}/{name} to {new_name}")
 
     def read_text(self, name: str) -> str:
         source = self._files.open(self._inside(name))
@@ -35,16 +39,13 @@ class Folder:
         finally:
             source.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Write a new small file so that readers find either all of it or nothing."""
-        draft = self._inside(f"{name}.{uuid.uuid4().hex}")
-        target = self._files.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file, which must not exist yet."""
+        target = self._files.create(self._inside(name), False)
         try:
             target.write(text.encode())
         finally:
             target.close()
-        if not self._files.rename(draft, self._inside(name)):
-            raise OSError(f"Could not publish {self.path}/{name}")
 
-    def _inside(self, name: str):
+    def _inside(self, name: str) -> JavaObject:
         return self._to_path(f"{self.path}/{name}")

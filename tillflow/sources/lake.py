@@ -21,7 +21,7 @@ class Lake:
     """The storage root, checkpoint folder, environment and clock that every job is given.
 
     Tables are named ``<layer>.<table>`` and lie in ``<root>/<env>/<layer>/<table>``. The layers are ``brz`` for raw
-    and rejected rows, ``slv`` for validated ones and ``gld`` for summaries. Without ``as_of`` the clock is the real one.
+    and rejected rows, ``slv`` for validated ones and ``gld`` for summaries. ``as_of`` stands in for the real clock.
     """
 
     spark: SparkSession
@@ -39,8 +39,10 @@ class Lake:
         folder = scratch_folder(spark, purpose)
         return cls(spark, f"{folder}/tables", f"{folder}/checkpoints", env, as_of)
 
-    def table(self, kind: type[AnyTable], name: str, columns: Columns, partition: str | None = None) -> AnyTable:
-        return kind(self.spark, f"{self.root}/{self.env}/{name.replace('.', '/')}", columns, partition)
+    def table(
+        self, kind: type[AnyTable], name: str, columns: Columns, partition: str | None = None, **options: str
+    ) -> AnyTable:
+        return kind(self.spark, name, f"{self.root}/{self.env}/{name.replace('.', '/')}", columns, partition, options)
 
     def checkpoint(self, job: str) -> str:
         return f"{self.checkpoints}/{self.env}/{job}"

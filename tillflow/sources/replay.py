@@ -7,45 +7,61 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.clock import instant
 from tillflow.feeds import Feed
 from tillflow.session import in_parallel
 from tillflow.sources.lake import Lake
-from tillflow.sources.tables import BatchTable
+from tillflow.sources.tables import SMALL_ROW_GROUPS, BatchTable
 from tillflow.sources.topics import Subscriber
 
 Cuts = Sequence[datetime | str]
 
 
-def arrival_periods(clock: str, cuts: Cuts) -> list[Column]:
-    """Conditions that split rows at ascending times of their ``clock`` column, which is never null."""
+def split_by_arrival(rows: DataFrame, clock: str, cuts: Cuts) -> list[DataFrame]:
+    """The rows before, between and after ascending times of their ``clock`` column, which is never null."""
     from_start = [F.lit(True), *[F.col(clock) >= instant(cut) for cut in cuts]]
     before_end = [*[F.col(clock) < instant(cut) for cut in cuts], F.lit(True)]
-    return [start & end for start, end in zip(from_start, before_end)]
+    return [rows.where(start & end) for start, end in zip(from_start, before_end)]
+
+
+def append_in_runs(spark: SparkSession, batches: Mapping[BatchTable, Sequence[DataFrame]]) -> Iterator[list[DataFrame]]:
+    """Give each table its next batch at every step, and yield the tables as streams.
+
+    All batches are written side by side at the start and only come into view one by one. A job that is drained at
+    every step sees each as one micro-batch, even if it is empty.
+    """
+    runs = list(zip(*batches.values()))
+    drafts = iter(in_parallel(spark, [partial(table.draft, rows) for run in runs for table, rows in zip(batches, run)]))
+    for _ in runs:
+        for table in batches:
+            table.publish(next(drafts), table.next_number())
+        yield [table.stream() for table in batches]
 
 
 def replay(lake: Lake, **inputs: DataFrame) -> list[DataFrame]:
     """Append each input to a table of its name, and return those tables as streams in the order of the arguments."""
-    tables = [lake.table(BatchTable, f"replay.{name}", dict(rows.dtypes)) for name, rows in inputs.items()]
-    in_parallel(lake.spark, [partial(table.append, rows, table.next_batch()) for table, rows in zip(tables, inputs.values())])
-    return [table.stream() for table in tables]
+    return next(append_in_runs(lake.spark, {_inbox(lake, name, rows): [rows] for name, rows in inputs.items()}))
 
 
 def replay_in_runs(lake: Lake, clock: str, cuts: Cuts, **inputs: DataFrame) -> Iterator[list[DataFrame]]:
-    """Replay one more period at every step. A job drained at each step sees each period as one batch, even if empty."""
-    for period in arrival_periods(clock, cuts):
-        yield replay(lake, **{name: rows.where(period) for name, rows in inputs.items()})
+    """Like ``replay``, with one more period of arrival in the streams at every step."""
+    periods = {_inbox(lake, name, rows): split_by_arrival(rows, clock, cuts) for name, rows in inputs.items()}
+    return append_in_runs(lake.spark, periods)
 
 
 def replay_topics(lake: Lake, raw: Mapping[Feed, DataFrame], cuts: Cuts, others: Subscriber) -> Iterator[Subscriber]:
-    """Topics that hold one more period of the ``raw`` messages at every step. The remaining feeds come from ``others``."""
+    """Topics with one more period of the ``raw`` messages at every step. The remaining feeds come from ``others``."""
     for streams in replay_in_runs(lake, "msg_time", cuts, **{feed.entity: rows for feed, rows in raw.items()}):
         yield _ReplayedTopics(dict(zip(raw, streams)), others)
 
 
+def _inbox(lake: Lake, name: str, rows: DataFrame) -> BatchTable:
+    return lake.table(BatchTable, f"replay.{name}", dict(rows.dtypes), **SMALL_ROW_GROUPS)
+
+
 @dataclass(frozen=True)
 class _ReplayedTopics:
     streams: Mapping[Feed, DataFrame]

@@ -1,41 +1,52 @@
 """Parquet tables, one class for each way of writing them. A table that was never written reads as empty.
 
-Every table has a single writer, the job that owns it.
+Every table has a single writer, the job that owns it. A batch write goes to a hidden draft folder that is renamed
+once it is complete, so readers never see half of it and a failed one leaves the table as it was. Nothing is deleted
+here: ``obsolete_folders`` tells housekeeping what no reader will ask for again.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.schemas import Columns, ddl, sql_type
 from tillflow.sources.files import Folder
 
+# For rows that cost far more to process than to read, such as JSON text: lets even a small batch use every core.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
+
+_DRAFT = "_draft-"
+
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(0).selectExpr(*[f"CAST(NULL AS {sql_type(kind)}) AS {name}" for name, kind in columns.items()]).limit(0)
+    nulls = [f"CAST(NULL AS {sql_type(kind)}) AS {name}" for name, kind in columns.items()]
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-@dataclass(frozen=True)
-class Table:
+@dataclass(frozen=True, eq=False)
+class Table(ABC):
+    """A folder of Parquet files with declared ``columns``. ``options`` go to the Parquet writer."""
+
     spark: SparkSession
+    name: str
     path: str
     columns: Columns
     partition: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        return self._read_folders([self.path] if self._folder.has() else [])
-
-    def stream(self) -> DataFrame:
-        """The rows appended since the reading query last ran."""
-        self._folder.create()
-        return self.spark.readStream.schema(ddl(self._stored)).parquet(self.path).select(*self.columns)
+        """The table as it is now."""
 
     @cached_property
     def _folder(self) -> Folder:
@@ -49,112 +60,161 @@ class Table:
         if not folders:
             return no_rows(self.spark, self._stored)
         reader = self.spark.read.schema(ddl(self._stored)).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self._stored)
+        return reader.parquet(*[f"{self.path}/{name}" for name in folders]).selectExpr(*self._stored)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a small partition one file, not one per task, and spreads a large one over many tasks."""
-        rows = rows.select(*self.columns)
-        if self.partition is None:
-            return rows.write.mode("overwrite")
-        balanced = rows.hint("rebalance", self.partition)
-        return balanced.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(self.partition)
-
-
-class SnapshotTable(Table):
-    """A table that every run writes anew."""
-
-    def replace(self, rows: DataFrame) -> None:
-        self._writer(rows).parquet(self.path)
+    def _stream_new_files(self) -> DataFrame:
+        self._folder.create()
+        return self.spark.readStream.schema(ddl(self._stored)).parquet(self.path).selectExpr(*self.columns)
 
 
 class StreamTable(Table):
     """A table that a stream appends to through Spark's file sink, which records each batch exactly once."""
 
     def start_appending(self, rows: DataFrame, checkpoint: str) -> StreamingQuery:
-        writer = rows.select(*self.columns).writeStream.option("checkpointLocation", checkpoint)
+        writer = rows.selectExpr(*self.columns).writeStream.options(checkpointLocation=checkpoint, **self.options)
         return writer.trigger(availableNow=True).start(self.path, "parquet", "append", self.partition)
 
+    def read(self) -> DataFrame:
+        return self._read_folders([""] if self._folder.has() else [])
+
+    def stream(self) -> DataFrame:
+        """The rows appended since the reading query last ran."""
+        return self._stream_new_files()
+
 
-class BatchTable(Table):
-    """An append-only table with one ``batch_id`` folder per batch, so that replaying a batch adds nothing.
+class NumberedTable(Table):
+    """A table whose writes are numbered, each with a folder of its own."""
 
-    ``read`` returns ``batch_id`` as a last column.
-    """
+    COUNTER: ClassVar[str] = "version"
+
+    def has(self, number: int) -> bool:
+        return self._folder.has(self._name(number))
+
+    def next_number(self) -> int:
+        return max(self._numbers(), default=-1) + 1
+
+    def draft(self, rows: DataFrame) -> str:
+        """Write rows where no reader looks, and return the name to ``publish`` them by.
+
+        Rebalancing gives a small partition one file, not one per task, and spreads a large one over many tasks.
+        """
+        name, rows = f"{_DRAFT}{uuid.uuid4().hex}", rows.selectExpr(*self.columns)
+        if self.partition:
+            rows = rows.hint("rebalance", self.partition)
+        rows.write.options(**self.options).parquet(f"{self.path}/{name}", partitionBy=self.partition)
+        return name
+
+    def publish(self, draft: str, number: int) -> None:
+        self._folder.rename(draft, self._name(number))
+
+    def obsolete_folders(self) -> list[str]:
+        """The drafts of failed writes and whatever later writes have replaced. Ask while no job writes the table."""
+        return [f"{self.path}/{name}" for name in (*self._folder.names(_DRAFT), *self._replaced())]
+
+    def _replaced(self) -> list[str]:
+        return []
+
+    def _write_once(self, rows: DataFrame, number: int) -> None:
+        if not self.has(number):
+            self.publish(self.draft(rows), number)
+
+    def _read_one(self, number: int) -> DataFrame:
+        return self._read_folders([self._name(number)] if self.has(number) else []).drop(self.COUNTER)
+
+    def _numbers(self) -> list[int]:
+        return sorted(int(name.partition("=")[2]) for name in self._folder.names(f"{self.COUNTER}="))
+
+    def _name(self, number: int) -> str:
+        return f"{self.COUNTER}={number}"
+
+    @property
+    def _stored(self) -> Columns:
+        return self.columns | {self.COUNTER: "bigint"}
+
+
+class BatchTable(NumberedTable):
+    """An append-only table with one folder per batch, so that replaying a batch adds nothing."""
+
+    COUNTER = "batch_id"
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Write a batch unless it is already complete. What an interrupted attempt left behind is written over."""
-        if not self.has(batch_id):
-            writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/batch_id={batch_id}")
+        self._write_once(rows, batch_id)
 
-    def has(self, batch_id: int) -> bool:
-        return self._folder.has(f"batch_id={batch_id}/_SUCCESS")
+    def read(self) -> DataFrame:
+        """All rows, with their ``batch_id`` as a last column."""
+        return self._read_folders([""] if self._folder.has() else [])
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self._read_folders([f"{self.path}/batch_id={batch_id}"] if self.has(batch_id) else []).drop("batch_id")
+        return self._read_one(batch_id)
 
     def read_before(self, batch_id: int) -> DataFrame:
         """The table as it was when the batch began, however often that is replayed."""
         earlier = self.read() if batch_id > 0 else no_rows(self.spark, self._stored)
         return earlier.where(f"batch_id < {batch_id:d}").drop("batch_id")
 
-    def next_batch(self) -> int:
-        return _after_last(self._folder.partition_values("batch_id"), self.has)
+    def stream(self) -> DataFrame:
+        """The rows appended since the reading query last ran."""
+        return self._stream_new_files()
 
-    @property
-    def _stored(self) -> Columns:
-        return self.columns | {"batch_id": "bigint"}
 
+class SnapshotTable(NumberedTable):
+    """A table that every run writes anew. Readers see the last complete version and nothing of the others."""
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Write the next version, or the given one unless it exists, as for the state that a batch leaves behind."""
+        self._write_once(rows, self.next_number() if version is None else version)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        return self._read_one(self.next_number() - 1 if version is None else version)
+
+    def _replaced(self) -> list[str]:
+        """The version before the last stays, because a batch that is replayed starts from it."""
+        return [self._name(version) for version in self._numbers()[:-2]]
 
-class MergeTable(Table):
+
+class MergeTable(NumberedTable):
     """A partitioned table in which a merge replaces some partitions, all at once, and leaves the rest untouched.
 
-    Overwriting Parquet partitions in place shows readers half a merge and loses rows if it is interrupted. So a merge
-    writes its partitions to a new ``version`` folder and finishes with a small index that says which version holds
-    each partition. Readers follow the newest index; a version without one does not count.
+    Overwriting Parquet partitions in place shows readers half a merge and loses rows if it is interrupted. So a
+    version holds only the partitions that its merge wrote, and a small index of the version that holds each partition.
     """
 
     INDEX = "_partitions.json"
     NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The current rows of the whole table, or of the partitions with the given values."""
-        index = self._index()
-        names = index.keys() if partitions is None else index.keys() & self._names(partitions)
-        return self._read_folders([f"{self.path}/version={index[name]}/{self.partition}={name}" for name in names])
-
-    def partitions_of(self, rows: DataFrame) -> list[object]:
-        """The partitions that ``rows`` belong in: calendar dates or hash buckets, so few whatever the row count."""
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
-
-    def replace_partitions(self, partitions: Iterable[object], rows: DataFrame, version: int) -> None:
-        """Put ``rows`` in the place of ``partitions``, which may thereby end up empty, and of any that they lie in."""
-        if self.has(version):
-            raise ValueError(f"{self.path} already has version {version}")
-        replaced = self._names(partitions)
-        index = {name: held_by for name, held_by in self._index().items() if name not in replaced}
-        self._writer(rows).parquet(f"{self.path}/version={version}")
-        index |= dict.fromkeys(self._folder.partition_values(self.partition, f"version={version}"), version)
-        self._folder.publish_text(f"version={version}/{self.INDEX}", json.dumps(index, sort_keys=True))
-
-    def has(self, version: int) -> bool:
-        return self._folder.has(f"version={version}/{self.INDEX}")
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of the whole table, or of the given partitions."""
+        return self._read_folders(self._current_folders(partitions)).drop(self.COUNTER)
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
         return list(self._index())
 
-    def next_version(self) -> int:
-        return _after_last(self._folder.partition_values("version"), self.has)
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong in: calendar dates or hash buckets, so few whatever the row count."""
+        values = rows.select(self.partition).distinct().collect()
+        return [self.NULL_PARTITION if value is None else str(value) for (value,) in values]
 
-    def _index(self) -> dict[str, int]:
-        version = self.next_version() - 1
-        return json.loads(self._folder.read_text(f"version={version}/{self.INDEX}")) if version >= 0 else {}
+    def replace_partitions(self, partitions: Iterable[str], rows: DataFrame, version: int) -> None:
+        """Put ``rows`` in the place of ``partitions``, which may thereby end up empty, and of any that they lie in."""
+        if self.has(version):
+            raise FileExistsError(f"{self.path} already has version {version}")
+        replaced, draft = set(partitions), self.draft(rows)
+        kept = {value: held_by for value, held_by in self._index().items() if value not in replaced}
+        written = {name.partition("=")[2]: version for name in self._folder.names(f"{self.partition}=", draft)}
+        self._folder.write_text(f"{draft}/{self.INDEX}", json.dumps(kept | written, sort_keys=True))
+        self.publish(draft, version)
 
-    def _names(self, partitions: Iterable[object]) -> set[str]:
-        return {self.NULL_PARTITION if value is None else str(value) for value in partitions}
+    def _index(self) -> dict[str, int]:
+        version = self.next_number() - 1
+        return json.loads(self._folder.read_text(f"{self._name(version)}/{self.INDEX}")) if version >= 0 else {}
 
+    def _current_folders(self, partitions: Iterable[str] | None = None) -> list[str]:
+        index = self._index()
+        values = index.keys() if partitions is None else index.keys() & set(partitions)
+        return [f"{self._name(index[value])}/{self.partition}={value}" for value in values]
 
-def _after_last(started: Iterable[str], is_complete: Callable[[int], bool]) -> int:
-    """The number that follows the highest complete one, or 0."""
-    return next((number + 1 for number in sorted(map(int, started), reverse=True) if is_complete(number)), 0)
+    def _replaced(self) -> list[str]:
+        versions = map(self._name, self._numbers())
+        written = {f"{within}/{name}" for within in versions for name in self._folder.names(self.partition, within)}
+        return sorted(written - set(self._current_folders()))

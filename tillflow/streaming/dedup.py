@@ -42,10 +42,9 @@ def resend_filter_table(lake: Lake) -> BatchTable:
     return lake.table(BatchTable, "slv.sales_without_resends", SALES.payload)
 
 
-def recent_ids_table(lake: Lake, batch_id: int) -> SnapshotTable:
-    """The ids remembered after a batch. Two tables take turns, so a replayed batch finds the one it started from."""
-    columns = {"sales_id": "bigint", "last_seen": "timestamp"}
-    return lake.table(SnapshotTable, f"slv.recent_sales_ids_{batch_id % 2}", columns)
+def recent_ids_table(lake: Lake) -> SnapshotTable:
+    """The ids that are remembered after each batch, under its id as the version."""
+    return lake.table(SnapshotTable, "slv.recent_sales_ids", {"sales_id": "bigint", "last_seen": "timestamp"})
 
 
 def start_resend_filter(lake: Lake, events: DataFrame, memory: timedelta = 2 * HOUR) -> StreamingQuery:
@@ -54,17 +53,16 @@ def start_resend_filter(lake: Lake, events: DataFrame, memory: timedelta = 2 * H
     The clock is ``ingestion_time``. An id is forgotten as soon as it is ``memory`` old, so the state never holds more
     than the ids of that span, and a later repeat passes again.
     """
-    table = resend_filter_table(lake)
+    table, state = resend_filter_table(lake), recent_ids_table(lake)
+    last_seen = F.col("last_seen")
+    passes = last_seen.isNull() | (F.col("ingestion_time") >= last_seen + F.lit(memory))
 
     def append_unless_recent(batch: DataFrame, batch_id: int) -> None:
-        recent = recent_ids_table(lake, batch_id - 1).read()
+        recent = state.read(batch_id - 1)
         seen = recent.unionByName(batch.selectExpr("sales_id", "ingestion_time AS last_seen"))
-        horizon = seen.agg(F.max("last_seen") - F.lit(memory)).scalar()
-        remembered = seen.where(F.col("last_seen") > horizon).groupBy("sales_id").agg(F.max("last_seen").alias("last_seen"))
-        recent_ids_table(lake, batch_id).replace(remembered)
-
-        is_resend = F.col("ingestion_time") < F.col("last_seen") + F.lit(memory)
-        table.append(_first_per_sale(batch).join(recent, "sales_id", "left").where(~is_resend.eqNullSafe(True)), batch_id)
+        remembered = seen.where(last_seen > seen.agg(F.max(last_seen) - F.lit(memory)).scalar())
+        state.replace(remembered.groupBy("sales_id").agg(F.max(last_seen).alias("last_seen")), batch_id)
+        table.append(_first_per_sale(batch).join(recent, "sales_id", "left").where(passes), batch_id)
 
     checkpoint = lake.checkpoint("sales_without_resends")
     return start_batches(valid_rows(events, SALES), checkpoint, append_unless_recent, table.has)

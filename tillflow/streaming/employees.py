@@ -32,8 +32,9 @@ def dimension_table(lake: Lake) -> MergeTable:
     """Current versions lie in the shelves ``current-<bucket>``. A closed version never changes again, so it moves
     to ``closed-<batch>``, which no later batch reads or writes.
     """
-    columns = {"surrogate_key": "string", "employee_id": "bigint"} | EMPLOYEE | {"start_date": "date", "end_date": "date"}
-    return lake.table(MergeTable, "slv.employee_dimension", columns | _FLAGS | {"shelf": "string"}, "shelf")
+    validity = {"start_date": "date", "end_date": "date"} | _FLAGS
+    columns = {"surrogate_key": "string", "employee_id": "bigint"} | EMPLOYEE | validity
+    return lake.table(MergeTable, "slv.employee_dimension", columns | {"shelf": "string"}, "shelf")
 
 
 def read_dimension(lake: Lake) -> DataFrame:
@@ -74,8 +75,8 @@ def read_history(lake: Lake) -> DataFrame:
 def open_history(lake: Lake, changes: DataFrame) -> None:
     """Write the history of an archive of changes, as the first version of the table."""
     table = history_table(lake)
-    if table.next_version() > 0:
-        raise ValueError(f"{table.path} is already open; stream further changes into it")
+    if table.next_number() > 0:
+        raise FileExistsError(f"{table.path} is already open; stream further changes into it")
     table.replace_partitions([], _bucketed(history.link_states(history.employee_states(changes))), 0)
 
 

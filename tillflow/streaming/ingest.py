@@ -14,13 +14,13 @@ from tillflow.operators.messages import decode_messages, parse_payloads
 from tillflow.operators.summaries import conform_regions, current_cities
 from tillflow.schemas import EMPLOYEE, LOG_POSITION, PROCESSED, RAW_MESSAGE
 from tillflow.sources.lake import Lake
-from tillflow.sources.tables import StreamTable
+from tillflow.sources.tables import SMALL_ROW_GROUPS, StreamTable
 from tillflow.sources.topics import Subscriber
 from tillflow.streaming.runner import DEFAULT_TIMEOUT, drain
 
 
 def raw_table(lake: Lake, feed: Feed) -> StreamTable:
-    return lake.table(StreamTable, f"brz.{feed.entity}_raw", RAW_MESSAGE | PROCESSED)
+    return lake.table(StreamTable, f"brz.{feed.entity}_raw", RAW_MESSAGE | PROCESSED, **SMALL_ROW_GROUPS)
 
 
 def region_table(lake: Lake) -> StreamTable:

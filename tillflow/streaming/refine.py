@@ -62,6 +62,11 @@ def quality_table(lake: Lake, feed: FactFeed) -> BatchTable:
     return lake.table(BatchTable, f"slv.{feed.entity}_metrics", columns)
 
 
+def fact_rows(lake: Lake, feed: FactFeed, latest: DataFrame, calendar_weeks: bool = False) -> DataFrame:
+    """The valid ones among a batch's ``latest`` events, as rows of the fact table."""
+    return lake.stamp(valid_rows(latest, feed).withColumns(calendar_columns("event_time", calendar_weeks)))
+
+
 def stage_columns(lake: Lake, feed: FactFeed) -> dict[str, Column]:
     """The part of a quality record that says which stage succeeded on which tables."""
     return {
@@ -107,8 +112,7 @@ class Refinery:
             kept.unpersist()
 
     def write_facts(self, kept: DataFrame, batch_id: int) -> None:
-        facts = valid_rows(kept, self.feed).withColumns(calendar_columns("event_time", self.calendar_weeks))
-        fact_table(self.lake, self.feed).append(self.lake.stamp(facts), batch_id)
+        fact_table(self.lake, self.feed).append(fact_rows(self.lake, self.feed, kept, self.calendar_weeks), batch_id)
 
     def write_quarantine(self, kept: DataFrame, batch_id: int) -> None:
         rejected = rejected_rows(kept, self.feed, self.feed.null_amount_is_fault or self.quarantine_unknown)
@@ -129,8 +133,3 @@ class Refinery:
         if self.keep_null_keys:
             return latest_events(messages, self.feed, LOG_ORDER).unionByName(messages.where(F.isnull(self.feed.key)))
         return latest_per_key(messages, [self.feed.key], LOG_ORDER)
-
-
-def backfill_facts(lake: Lake, feed: FactFeed, events: DataFrame, batch_id: int) -> None:
-    """Append the facts among archived ``events`` as one batch, to a fact table that no ``Refinery`` is writing."""
-    Refinery(lake, feed).write_facts(with_normal_labels(latest_events(events, feed), feed), batch_id)

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.feeds import EXPENSES, SALES
 from tillflow.functions.dates import HOUR, duration_text, time_slice
 from tillflow.functions.text import has_label
-from tillflow.operators.summaries import order_totals
+from tillflow.operators.summaries import order_totals, stack_ledger
 from tillflow.sources.lake import Lake
-from tillflow.sources.tables import StreamTable
+from tillflow.sources.tables import BatchTable, SnapshotTable, StreamTable
+from tillflow.streaming.runner import start_batches
 
 
 def session_table(lake: Lake) -> StreamTable:
@@ -43,7 +45,7 @@ def start_sessions(
     return session_table(lake).start_appending(sessions, lake.checkpoint("seller_sessions"))
 
 
-def commission_table(lake: Lake) -> StreamTable:
+def commission_table(lake: Lake) -> BatchTable:
     columns = {
         "expense_id": "bigint",
         "sales_id": "bigint",
@@ -53,34 +55,64 @@ def commission_table(lake: Lake) -> StreamTable:
         "expense_amount": "bigint",
         "sales_amount": "bigint",
     }
-    return lake.table(StreamTable, "gld.commission_matches", columns)
+    return lake.table(BatchTable, "gld.commission_matches", columns)
+
+
+def waiting_table(lake: Lake) -> SnapshotTable:
+    """The sales and commissions that can still find a partner after each batch, under its id as the version."""
+    columns = {
+        "kind": "string",
+        "fact_id": "bigint",
+        "employee_id": "bigint",
+        "event_time": "timestamp",
+        "sales_amount": "bigint",
+        "expense_amount": "bigint",
+    }
+    return lake.table(SnapshotTable, "slv.awaiting_commission_match", columns)
 
 
 def start_commission_matching(
     lake: Lake, sales: DataFrame, expenses: DataFrame, reach: timedelta = 2 * HOUR, lateness: timedelta = 2 * HOUR
 ) -> StreamingQuery:
-    """Append every commission with each sale that its employee made up to ``reach`` before it.
+    """Append every commission with each sale that its employee made up to ``reach`` before it, once.
+
+    A row waits until any partner would have to be more than ``lateness`` behind the newest row. A stream-stream join
+    would pass a whole backlog through its state store and could not split a busy seller. So every batch is joined as
+    a table, together with the waiting rows, and only those that go on waiting are kept.
+    """
+    pairs, waiting = commission_table(lake), waiting_table(lake)
+    commissions = expenses.where(has_label("expense_type", "commission"))
+    entries = stack_ledger(sales, commissions, keep=["employee_id"]).select(*waiting.columns).dropna()
+    time = F.col("event_time")
+    last_partner_time = F.when(F.col("kind") == SALES.kind, time + F.lit(reach)).otherwise(time)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        earlier = waiting.read(batch_id - 1).withColumn("is_new", F.lit(False))
+        rows = batch.withColumn("is_new", F.lit(True)).unionByName(earlier)
+        still_waiting = rows.where(last_partner_time >= rows.agg(F.max(time) - F.lit(lateness)).scalar())
+        waiting.replace(still_waiting, batch_id)
+        pairs.append(_new_pairs(rows, reach), batch_id)
+
+    return start_batches(entries, lake.checkpoint("commission_matches"), match, pairs.has)
+
+
+def _new_pairs(entries: DataFrame, reach: timedelta) -> DataFrame:
+    """The matches with a new row on either side.
 
     The join key is the employee and a slice of time as long as the reach, and a commission looks in its own slice
-    and the one before. A busy seller is thus spread over many tasks and is compared only with nearby rows. The time
-    condition lets Spark drop the rows that can no longer match.
+    and the one before, so it is compared only with nearby sales.
     """
-    sold = (
-        sales.where("event_time IS NOT NULL")
-        .selectExpr("sales_id", "employee_id AS seller_id", "event_time AS sale_time", "sales_amount")
-        .withColumn("sale_slice", time_slice("sale_time", reach))
-        .withWatermark("sale_time", duration_text(lateness))
-    )
-    own_slice = time_slice("expense_time", reach)
-    commissions = (
-        expenses.where(has_label("expense_type", "commission"))
-        .dropna(subset=["employee_id", "event_time"])
-        .selectExpr("expense_id", "employee_id", "event_time AS expense_time", "expense_amount")
-        .withColumn("searched_slice", F.explode(F.array(own_slice - 1, own_slice)))
-        .withWatermark("expense_time", duration_text(lateness))
+    sliced = entries.withColumn("slice", time_slice("event_time", reach))
+    sold = sliced.where(F.col("kind") == SALES.kind).selectExpr(
+        "employee_id", "slice", "fact_id AS sales_id", "event_time AS sale_time", "sales_amount", "is_new AS new_sale"
     )
-    matches = F.expr(
-        "searched_slice = sale_slice AND employee_id = seller_id "
-        f"AND sale_time >= expense_time - INTERVAL {duration_text(reach)} AND sale_time <= expense_time"
+    commissions = sliced.where(F.col("kind") == EXPENSES.kind).selectExpr(
+        "employee_id",
+        "explode(array(slice - 1, slice)) AS slice",
+        "fact_id AS expense_id",
+        "event_time AS expense_time",
+        "expense_amount",
+        "is_new AS new_commission",
     )
-    return commission_table(lake).start_appending(commissions.join(sold, matches), lake.checkpoint("commission_matches"))
+    in_reach = F.col("sale_time").between(F.col("expense_time") - F.lit(reach), F.col("expense_time"))
+    return sold.join(commissions, ["employee_id", "slice"]).where(in_reach).where("new_sale OR new_commission")

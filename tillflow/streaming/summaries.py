@@ -28,7 +28,8 @@ from tillflow.sources.lake import Lake
 from tillflow.sources.tables import BatchTable, StreamTable
 from tillflow.streaming.runner import late_rows
 
-_WINDOW = {"date": "date", "window_start": "timestamp", "window_end": "timestamp", "region_id": "bigint", "city": "string"}
+_WINDOW = {"date": "date", "window_start": "timestamp", "window_end": "timestamp"}
+_REGION = {"region_id": "bigint", "city": "string"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,7 +42,7 @@ class Summary:
     lateness: timedelta
 
     def table(self, lake: Lake) -> StreamTable:
-        return lake.table(StreamTable, f"gld.{self.name}", _WINDOW | self.measures)
+        return lake.table(StreamTable, f"gld.{self.name}", _WINDOW | _REGION | self.measures)
 
     def lateness_table(self, lake: Lake) -> BatchTable:
         return lake.table(BatchTable, f"gld.{self.name}_late_rows", {"late_rows": "bigint"} | PROCESSED)
@@ -93,6 +94,10 @@ SLIDING_REVENUE = Summary(
     lateness=2 * HOUR,
 )
 
+TUMBLING = (HOURLY_SALES, HOURLY_EXPENSES, HOURLY_PROFIT, DAILY_PROFIT)
+# These judge every fact by the watermark before summing it, so they know exactly how many were late.
+DEDUPLICATED = (HOURLY_SALES, HOURLY_EXPENSES)
+
 
 def start_hourly_sales(
     lake: Lake, sales: DataFrame, cities: DataFrame | None, bounded_state: bool = False
@@ -138,8 +143,8 @@ def start_sliding_revenue(lake: Lake, sales: DataFrame, cities: DataFrame | None
     hours = SLIDING_REVENUE.watermarked(sales).groupBy(hour, "region_id").agg(*order_totals())
     hours = hours.withColumn("event_time", F.window_time("window")).drop("window")
     sums = [F.sum(name).alias(name) for name in ("total_orders", "total_revenue")]
-    days = per_window(hours, sums, SLIDING_REVENUE.width, HOUR).withColumn("aov", F.expr("total_revenue / total_orders"))
-    return SLIDING_REVENUE.start_appending(lake, days, cities)
+    days = per_window(hours, sums, SLIDING_REVENUE.width, slide=HOUR)
+    return SLIDING_REVENUE.start_appending(lake, days.withColumn("aov", F.expr("total_revenue / total_orders")), cities)
 
 
 def _count_once(facts: DataFrame, keys: list[str], bounded_state: bool) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.feeds import EVENT_ORDER, EXPENSES, SALES, FactFeed
+from tillflow.feeds import EVENT_ORDER, EXPENSES, FACT_FEEDS, SALES, FactFeed
 from tillflow.functions.dates import week_start
 from tillflow.functions.money import profit_columns
 from tillflow.operators.combine import stack, stack_feeds
@@ -73,7 +73,10 @@ def start_weekly_profit(lake: Lake, sale_events: DataFrame, expense_events: Data
 def _weekly_deltas(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
     """What each fresh version adds to its week, and takes from the week of the version that it displaces."""
     version = F.struct(*EVENT_ORDER, "region_id", "sales_amount", "expense_amount", "is_fact")
-    standing = latest_per_key(rows_with_ids(earlier, fresh, "fact_id"), _FACT_KEY, EVENT_ORDER)
+    # Each kind is looked up on its own, because each has its own range of ids.
+    kinds = [F.col("kind") == feed.kind for feed in FACT_FEEDS]
+    displaced = stack(rows_with_ids(earlier.where(kind), fresh.where(kind), "fact_id") for kind in kinds)
+    standing = latest_per_key(displaced, _FACT_KEY, EVENT_ORDER)
     return (
         lookup_join(fresh.withColumn("new", version), standing.select(*_FACT_KEY, version.alias("old")), _FACT_KEY)
         .where("old IS NULL OR new > old")
