@@ -63,6 +63,15 @@ def test_two_hourly_runs_fill_every_table(run, read, topics, capsys):
     assert "slv/employee_dimension/version=0/" in capsys.readouterr().out
 
 
+def test_a_run_without_new_messages_changes_nothing_but_the_snapshot(lake, run, topics):
+    def files():
+        run("hourly", "--topics", topics)
+        return {name: sorted(table.read().inputFiles()) for name, table in catalog.tables(lake).items()}
+
+    first, second = files(), files()
+    assert [name for name in first if first[name] != second[name]] == ["gld.week_to_date_profit"]
+
+
 def test_stages_can_run_alone_and_feed_the_live_tables(run, read, topics):
     run("hourly", "--topics", topics, "--stage", "refine", "--stage", "ingest")
     run("hourly", "--topics", topics, "--stage", "employees", "--full-history")

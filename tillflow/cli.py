@@ -112,6 +112,7 @@ def _topic_options(parser: ArgumentParser) -> None:
     broker = parser.add_mutually_exclusive_group(required=True)
     broker.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
     broker.add_argument("--topics", metavar="FOLDER", help="a folder of topics kept as Parquet")
+    parser.add_argument("--kafka-option", action="append", nargs=2, default=[], metavar=("NAME", "VALUE"))
 
 
 def _hourly_options(parser: ArgumentParser) -> None:
@@ -155,7 +156,9 @@ def _lake(arguments: Namespace) -> Lake:
 
 
 def _topics(arguments: Namespace) -> KafkaTopics | FileTopics:
-    return KafkaTopics(arguments.kafka) if arguments.kafka else FileTopics(arguments.topics)
+    if arguments.kafka:
+        return KafkaTopics(arguments.kafka, dict(arguments.kafka_option))
+    return FileTopics(arguments.topics)
 
 
 def _deliver(result: DataFrame, arguments: Namespace) -> None:

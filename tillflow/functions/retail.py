@@ -70,13 +70,15 @@ def in_season(time: Column, season: Season) -> Column:
 
 
 def season_factor(time: Column, factors: Mapping[Season, float]) -> Column:
-    """The factor of the season that a time lies in; 1 outside all seasons and without a time."""
-    return _first_match(((in_season(time, season), factor) for season, factor in factors.items()), 1.0)
+    """The factor of the season that a time lies in: 1 outside all seasons, and null without a time."""
+    seasons = ((in_season(time, season), factor) for season, factor in factors.items())
+    return _first_match(seasons, F.when(time.isNotNull(), 1.0))
 
 
 def hour_factor(time: Column) -> Column:
-    hour = F.hour(time)
-    return _first_match(((hour.between(*hours), factor) for hours, factor in HOUR_FACTORS.items()), NIGHT_FACTOR)
+    """The demand in a time's hour relative to the peak; null without a time."""
+    trading_hours = ((F.hour(time).between(*hours), factor) for hours, factor in HOUR_FACTORS.items())
+    return _first_match(trading_hours, F.when(time.isNotNull(), NIGHT_FACTOR))
 
 
 def region_factor(region_id: Column, factors: Mapping[int, float] = REGION_FACTORS) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.dates import HOUR, time_slice
+from tillflow.operators.latest import latest_per_key
 from tillflow.operators.lookup import lookup_join
 from tillflow.session import materialize
 
@@ -65,19 +66,18 @@ def as_of_join(
 
     ``order`` sorts the states; its first column is the time, which both sides have. The struct is null where there
     is no such state, and null keys and times match nothing. Both sides are merged into one timeline, so the work
-    is a sort however many rows and states a key has.
+    is a sort however many rows and states a key has. Of the states that share a time only the last goes into it.
     """
-    time, *tie_breaks = order
-    states = states.dropna(subset=[*keys, time]).select(
-        *keys, time, F.struct(*tie_breaks).alias("_tie_break"), F.struct(*columns).alias(name)
-    )
+    time = order[0]
+    in_force = latest_per_key(states.dropna(subset=[*keys, time]), [*keys, time], order)
     timeline = (
         rows.withColumn("_is_row", F.lit(True))
-        .unionByName(states, allowMissingColumns=True)
+        .unionByName(in_force.select(*keys, time, F.struct(*columns).alias(name)), allowMissingColumns=True)
         .withColumn("_slice", _slice_or_spread(rows, time, slice_width))
     )
 
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time, "_is_row", "_tie_break")
+    # Inside a slice, carry each state forward to the rows after it and to the slice's last entry.
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time, "_is_row")
     sliced = timeline.withColumns(
         {
             name: F.last(name, ignorenulls=True).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)),
@@ -85,6 +85,7 @@ def as_of_join(
         }
     ).where("_is_row OR _ends_slice")
 
+    # Only those last entries meet per key, and each learns the state that its slice opened with.
     earlier_ends = (
         Window.partitionBy(*keys, F.when(~F.col("_ends_slice"), F.col("_slice")))
         .orderBy("_slice")
@@ -92,6 +93,7 @@ def as_of_join(
     )
     opened = sliced.withColumn("_opening", F.when(F.col("_ends_slice"), F.last(name, True).over(earlier_ends)))
 
+    # It hands that state to the rows that came before any state of their own slice.
     from_end = Window.partitionBy(*keys, "_slice").orderBy(F.desc("_ends_slice"))
     opening = F.first("_opening").over(from_end.rowsBetween(Window.unboundedPreceding, 0))
     return opened.withColumn(name, F.coalesce(name, opening)).where("_is_row").select(*rows.columns, name)

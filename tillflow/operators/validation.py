@@ -47,6 +47,11 @@ def latest_events(events: DataFrame, feed: FactFeed, order: Sequence[str] = EVEN
     return latest_per_key(events.where(f"{feed.key} IS NOT NULL"), [feed.key], order)
 
 
+def latest_or_unkeyed(events: DataFrame, feed: FactFeed, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
+    """The ``latest_events``, and every event without an id, which nothing can supersede."""
+    return latest_events(events, feed, order).unionByName(events.where(f"{feed.key} IS NULL"))
+
+
 def current_facts(events: DataFrame, feed: FactFeed, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """The last version of every id, if it is valid. An invalid correction thus withdraws the version before it."""
     return valid_rows(latest_events(events, feed, order), feed)

@@ -101,7 +101,7 @@ def quarantine_expenses(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the invalid sales whose missing region or amount can be derived."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "repair")
-    quarantined = validation.rejected_rows(validation.latest_events(data.events(SALES), SALES), SALES)
+    quarantined = validation.rejected_rows(validation.latest_or_unkeyed(data.events(SALES), SALES), SALES)
     quality.repair_sales(lake, quarantined, data.changes(), data.prices())
     return quality.recovered_sales_table(lake).read().drop("processed_time")
 

@@ -25,7 +25,7 @@ def adjust_costs(
     region_factors: Mapping[int, float] = retail.REGION_FACTORS,
 ) -> DataFrame:
     """Scale logistics costs by season and then all costs by region, truncating after each step."""
-    seasonal = retail.season_factor(F.col("event_time"), season_factors)
+    seasonal = F.when(F.col("expense_type") == "Logistics", retail.season_factor(F.col("event_time"), season_factors))
     after_season = scale_amount(F.col("expense_amount"), F.col("season_factor"))
     return (
         expenses.withColumn("expense_type", normalize_label("expense_type"))
@@ -34,7 +34,7 @@ def adjust_costs(
             "region_id",
             "expense_type",
             "expense_amount",
-            F.when(F.col("expense_type") == "Logistics", seasonal).otherwise(1.0).alias("season_factor"),
+            F.coalesce(seasonal, F.lit(1.0)).alias("season_factor"),
             retail.region_factor(F.col("region_id"), region_factors).alias("region_factor"),
         )
         .withColumn("adjusted_amount", scale_amount(after_season, F.col("region_factor")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.feeds import EVENT_ORDER, LOG_ORDER, SALES, FactFeed, Feed
@@ -14,6 +14,7 @@ from tillflow.operators.combine import stack, stack_feeds
 from tillflow.operators.latest import latest_per_key
 from tillflow.operators.lookup import lookup_join, with_group_totals
 from tillflow.operators.messages import read_json_objects
+from tillflow.operators.summaries import order_totals
 from tillflow.operators.timeline import with_neighbours
 from tillflow.operators.validation import is_invalid, valid_rows
 
@@ -182,15 +183,19 @@ def lateness_losses(sales: DataFrame, delays: Sequence[int] = (30, 60, 120, 720,
     progress = batched.groupBy("batch").agg(F.max("event_time").alias("newest"))
     progress = progress.select("batch", F.max("newest").over(earlier_batches).alias("newest_before"))
 
-    losses = []
-    for minutes in delays:
-        is_late = F.expr(f"event_time <= newest_before - INTERVAL {minutes:d} MINUTES")
-        losses.append(
-            F.struct(
-                F.lit(minutes).alias("delay_minutes"),
-                F.count_if(is_late).alias("late_orders"),
-                total(F.when(is_late, F.col("sales_amount"))).alias("late_revenue"),
-                (F.count_if(is_late) / F.greatest(F.count("*"), F.lit(1))).alias("late_share"),
-            )
+    exceeded = {minutes: f"event_time <= newest_before - INTERVAL {minutes:d} MINUTES" for minutes in delays}
+    longest_exceeded = F.coalesce(*[F.when(F.expr(exceeded[bound]), bound) for bound in sorted(delays, reverse=True)])
+    by_lateness = lookup_join(batched, progress, ["batch"]).groupBy(longest_exceeded.alias("late_by"))
+
+    def loss(minutes: int) -> Column:
+        is_late = F.col("late_by") >= minutes
+        late_orders = total(F.when(is_late, F.col("total_orders")))
+        return F.struct(
+            F.lit(minutes).alias("delay_minutes"),
+            late_orders.alias("late_orders"),
+            total(F.when(is_late, F.col("total_revenue"))).alias("late_revenue"),
+            (late_orders / F.greatest(F.sum("total_orders"), F.lit(1))).alias("late_share"),
         )
-    return lookup_join(batched, progress, ["batch"]).agg(F.array(*losses).alias("losses")).select(F.inline("losses"))
+
+    losses = by_lateness.agg(*order_totals()).agg(F.array(*map(loss, delays)).alias("losses"))
+    return losses.select(F.inline("losses"))

@@ -39,7 +39,7 @@ def calendar_tags(sales: DataFrame) -> DataFrame:
         "festival_factor": retail.season_factor(time, retail.FESTIVAL_FACTORS),
         "hour_factor": retail.hour_factor(time),
     }
-    return sales.select("sales_id", time, *[F.when(time.isNotNull(), tag).alias(name) for name, tag in tags.items()])
+    return sales.select("sales_id", time).withColumns(tags)
 
 
 def trading_days(sales: DataFrame) -> DataFrame:

@@ -25,10 +25,10 @@ DEFAULTS = {
     # A busy seller's sessions are merged before the shuffle, and a hot join key is split even at the price of another.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, as wide payloads would generate, so Spark is made to split it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Times are stored as plain integers, whose statistics let a scan skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Where every partition of a join's smaller side measures less than this, the larger side need not be sorted.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 SINGLE_MACHINE_DEFAULTS = {
@@ -40,6 +40,7 @@ SINGLE_MACHINE_DEFAULTS = {
     # Local folders are listed faster without a job, and local tasks are cheap enough to use all cores on little data.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
 
 _HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"

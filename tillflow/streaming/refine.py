@@ -16,7 +16,7 @@ from tillflow.operators.latest import latest_per_key
 from tillflow.operators.messages import parse_payloads
 from tillflow.operators.validation import (
     count_quality,
-    latest_events,
+    latest_or_unkeyed,
     quality_counts,
     rejected_rows,
     valid_rows,
@@ -131,5 +131,5 @@ class Refinery:
 
     def _deduplicate(self, messages: DataFrame) -> DataFrame:
         if self.keep_null_keys:
-            return latest_events(messages, self.feed, LOG_ORDER).unionByName(messages.where(F.isnull(self.feed.key)))
+            return latest_or_unkeyed(messages, self.feed, LOG_ORDER)
         return latest_per_key(messages, [self.feed.key], LOG_ORDER)
