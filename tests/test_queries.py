@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -31,9 +33,10 @@ WITHOUT_SQL = {
 @pytest.fixture(scope="module")
 def results(spark, request) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]:
     """The results that the selected tests need, several at a time because small queries mostly wait."""
+    sessions = defaultdict(spark.newSession)
 
     def run(name: str, folder: str) -> pa.Table:
-        return QUERIES[name](spark.newSession(), folder).toArrow()
+        return QUERIES[name](sessions[threading.get_ident()], folder).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)

@@ -59,8 +59,10 @@ def test_each_batch_leaves_one_quality_record(lake):
 
     records = quality_table(lake, SALES).read()
     assert values(records, "batch_id", *quality_counts(SALES)) == [(0, 6, 1, 1, 1, 1, 1), (1, 0, 0, 0, 0, 0, 0)]
-    identities = values(records, "job_id", "task_name", "run_id", "job_start_ts", "run_date", "status")
-    assert identities == [(7, "refine", 8, datetime(2026, 1, 5, 11, 59, 58), date(2026, 1, 7), "success")] * 2
+    assert values(records, "batch_id", "job_id", "task_name", "run_id", "job_start_ts", "run_date", "status") == [
+        (0, 7, "refine", 8, datetime(2026, 1, 5, 11, 59, 58), date(2026, 1, 7), "success"),
+        (1, 0, "manual", 0, datetime(2026, 1, 7, 12), date(2026, 1, 7), "success"),
+    ]
 
 
 def test_a_replayed_batch_changes_no_table(lake):

@@ -25,7 +25,7 @@ DEFAULTS = {
     # A busy seller's sessions are merged before the shuffle, and a hot join key is split even at the price of another.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles a longer method, as wide payloads would generate, so Spark is made to split it.
+    # The JVM never compiles a longer method, and the code that parses an employee change comes close.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Times are stored as plain integers, whose statistics let a scan skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -96,11 +96,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor.
+
+    Unlike a checkpoint, a Parquet table can be read by column, and Spark plans later joins by its true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

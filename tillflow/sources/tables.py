@@ -12,13 +12,14 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.schemas import Columns, ddl, sql_type
+from tillflow.session import in_parallel
 from tillflow.sources.files import Folder
 
 # For rows that cost far more to process than to read, such as JSON text: lets even a small batch use every core.
@@ -114,10 +115,6 @@ class NumberedTable(Table):
     def _replaced(self) -> list[str]:
         return []
 
-    def _write_once(self, rows: DataFrame, number: int) -> None:
-        if not self.has(number):
-            self.publish(self.draft(rows), number)
-
     def _read_one(self, number: int) -> DataFrame:
         return self._read_folders([self._name(number)] if self.has(number) else []).drop(self.COUNTER)
 
@@ -138,7 +135,8 @@ class BatchTable(NumberedTable):
     COUNTER = "batch_id"
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._write_once(rows, batch_id)
+        if not self.has(batch_id):
+            self.publish(self.draft(rows), batch_id)
 
     def read(self) -> DataFrame:
         """All rows, with their ``batch_id`` as a last column."""
@@ -160,11 +158,11 @@ class BatchTable(NumberedTable):
 class SnapshotTable(NumberedTable):
     """A table that every run writes anew. Readers see the last complete version and nothing of the others."""
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Write the next version, or the given one unless it exists, as for the state that a batch leaves behind."""
-        self._write_once(rows, self.next_number() if version is None else version)
+    def replace(self, rows: DataFrame) -> None:
+        self.publish(self.draft(rows), self.next_number())
 
     def read(self, version: int | None = None) -> DataFrame:
+        """The last version, or the given one, as for the state that an earlier batch left behind."""
         return self._read_one(self.next_number() - 1 if version is None else version)
 
     def _replaced(self) -> list[str]:
@@ -218,3 +216,14 @@ class MergeTable(NumberedTable):
         versions = map(self._name, self._numbers())
         written = {f"{within}/{name}" for within in versions for name in self._folder.names(self.partition, within)}
         return sorted(written - set(self._current_folders()))
+
+
+def write_in_order(spark: SparkSession, outputs: Mapping[BatchTable | SnapshotTable, DataFrame], batch_id: int) -> None:
+    """Write what a batch has for several tables, skipping those that an earlier attempt completed.
+
+    The rows are written side by side but come into view in the order given, so the last table vouches for all.
+    """
+    missing = [table for table in outputs if not table.has(batch_id)]
+    drafts = in_parallel(spark, [partial(table.draft, outputs[table]) for table in missing])
+    for table, draft in zip(missing, drafts):
+        table.publish(draft, batch_id)

@@ -19,7 +19,7 @@ from tillflow.operators.latest import earliest_per_key
 from tillflow.operators.lookup import lookup_join, rows_with_ids
 from tillflow.operators.validation import valid_rows
 from tillflow.sources.lake import Lake
-from tillflow.sources.tables import BatchTable, SnapshotTable
+from tillflow.sources.tables import BatchTable, SnapshotTable, write_in_order
 from tillflow.streaming.runner import start_batches
 
 
@@ -60,9 +60,10 @@ def start_resend_filter(lake: Lake, events: DataFrame, memory: timedelta = 2 * H
     def append_unless_recent(batch: DataFrame, batch_id: int) -> None:
         recent = state.read(batch_id - 1)
         seen = recent.unionByName(batch.selectExpr("sales_id", "ingestion_time AS last_seen"))
-        remembered = seen.where(last_seen > seen.agg(F.max(last_seen) - F.lit(memory)).scalar())
-        state.replace(remembered.groupBy("sales_id").agg(F.max(last_seen).alias("last_seen")), batch_id)
-        table.append(_first_per_sale(batch).join(recent, "sales_id", "left").where(passes), batch_id)
+        horizon = seen.agg(F.max(last_seen) - F.lit(memory)).scalar()
+        remembered = seen.where(last_seen > horizon).groupBy("sales_id").agg(F.max(last_seen).alias("last_seen"))
+        passed = _first_per_sale(batch).join(recent, "sales_id", "left").where(passes)
+        write_in_order(lake.spark, {state: remembered, table: passed}, batch_id)
 
     checkpoint = lake.checkpoint("sales_without_resends")
     return start_batches(valid_rows(events, SALES), checkpoint, append_unless_recent, table.has)

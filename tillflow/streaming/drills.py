@@ -7,17 +7,25 @@ from pyspark.sql import DataFrame
 
 from tillflow.feeds import FactFeed
 from tillflow.sources.lake import Lake
+from tillflow.sources.tables import BatchTable
 from tillflow.streaming.refine import Refinery
 from tillflow.streaming.runner import drain
 
 _PLANNED_STOP = "Stopped on purpose for a recovery drill"
 
 
-class _InterruptedRefinery(Refinery):
-    def write_quarantine(self, kept: DataFrame, batch_id: int) -> None:
+class _FailingTable(BatchTable):
+    def publish(self, draft: str, number: int) -> None:
         raise RuntimeError(_PLANNED_STOP)
 
 
+class _InterruptedRefinery(Refinery):
+    @property
+    def quarantine(self) -> BatchTable:
+        table = super().quarantine
+        return self.lake.table(_FailingTable, table.name, table.columns)
+
+
 def stop_after_facts(lake: Lake, feed: FactFeed, raw: DataFrame) -> None:
     """Refine until the next batch's facts are written, then fail the stream before the batch completes."""
     try:

@@ -24,7 +24,7 @@ from tillflow.operators.validation import (
 )
 from tillflow.schemas import CALENDAR, LOG_POSITION, PROCESSED
 from tillflow.sources.lake import Lake
-from tillflow.sources.tables import BatchTable
+from tillflow.sources.tables import BatchTable, write_in_order
 from tillflow.streaming.runner import start_batches
 
 
@@ -100,25 +100,32 @@ class Refinery:
     def start(self, raw: DataFrame) -> StreamingQuery:
         messages = parse_payloads(raw, self.feed.fields, LOG_POSITION)
         checkpoint = self.lake.checkpoint(f"refine_{self.feed.entity}")
-        return start_batches(messages, checkpoint, self.refine, quality_table(self.lake, self.feed).has)
+        return start_batches(messages, checkpoint, self._refine, quality_table(self.lake, self.feed).has)
 
-    def refine(self, messages: DataFrame, batch_id: int) -> None:
-        kept = with_normal_labels(self._deduplicate(messages), self.feed).persist()
+    @property
+    def quarantine(self) -> BatchTable:
+        return quarantine_table(self.lake, self.feed)
+
+    def _refine(self, messages: DataFrame, batch_id: int) -> None:
+        lake, feed = self.lake, self.feed
+        kept = with_normal_labels(self._deduplicate(messages), feed).persist()
         try:
-            self.write_facts(kept, batch_id)
-            self.write_quarantine(kept, batch_id)
-            self.write_quality_record(kept, batch_id)
+            rejected = rejected_rows(kept, feed, feed.null_amount_is_fault or self.quarantine_unknown)
+            outputs = {
+                fact_table(lake, feed): fact_rows(lake, feed, kept, self.calendar_weeks),
+                self.quarantine: lake.stamp(rejected).hint("rebalance"),
+                quality_table(lake, feed): self._quality_record(kept),
+            }
+            write_in_order(lake.spark, outputs, batch_id)
         finally:
             kept.unpersist()
 
-    def write_facts(self, kept: DataFrame, batch_id: int) -> None:
-        fact_table(self.lake, self.feed).append(fact_rows(self.lake, self.feed, kept, self.calendar_weeks), batch_id)
-
-    def write_quarantine(self, kept: DataFrame, batch_id: int) -> None:
-        rejected = rejected_rows(kept, self.feed, self.feed.null_amount_is_fault or self.quarantine_unknown)
-        quarantine_table(self.lake, self.feed).append(self.lake.stamp(rejected).hint("rebalance"), batch_id)
+    def _deduplicate(self, messages: DataFrame) -> DataFrame:
+        if self.keep_null_keys:
+            return latest_or_unkeyed(messages, self.feed, LOG_ORDER)
+        return latest_per_key(messages, [self.feed.key], LOG_ORDER)
 
-    def write_quality_record(self, kept: DataFrame, batch_id: int) -> None:
+    def _quality_record(self, kept: DataFrame) -> DataFrame:
         identity = {
             "job_id": F.lit(self.run.job_id).cast("bigint"),
             "task_name": F.lit(self.run.task_name),
@@ -126,10 +133,4 @@ class Refinery:
             "job_start_ts": F.lit(instant(self.run.started or self.lake.as_of).replace(microsecond=0)),
             "run_date": F.lit(instant(self.lake.as_of).date()),
         }
-        record = count_quality(kept, self.feed).withColumns(identity | stage_columns(self.lake, self.feed))
-        quality_table(self.lake, self.feed).append(record, batch_id)
-
-    def _deduplicate(self, messages: DataFrame) -> DataFrame:
-        if self.keep_null_keys:
-            return latest_or_unkeyed(messages, self.feed, LOG_ORDER)
-        return latest_per_key(messages, [self.feed.key], LOG_ORDER)
+        return count_quality(kept, self.feed).withColumns(identity | stage_columns(self.lake, self.feed))

@@ -13,7 +13,7 @@ from tillflow.functions.dates import HOUR, duration_text, time_slice
 from tillflow.functions.text import has_label
 from tillflow.operators.summaries import order_totals, stack_ledger
 from tillflow.sources.lake import Lake
-from tillflow.sources.tables import BatchTable, SnapshotTable, StreamTable
+from tillflow.sources.tables import BatchTable, SnapshotTable, StreamTable, write_in_order
 from tillflow.streaming.runner import start_batches
 
 
@@ -90,8 +90,7 @@ def start_commission_matching(
         earlier = waiting.read(batch_id - 1).withColumn("is_new", F.lit(False))
         rows = batch.withColumn("is_new", F.lit(True)).unionByName(earlier)
         still_waiting = rows.where(last_partner_time >= rows.agg(F.max(time) - F.lit(lateness)).scalar())
-        waiting.replace(still_waiting, batch_id)
-        pairs.append(_new_pairs(rows, reach), batch_id)
+        write_in_order(lake.spark, {waiting: still_waiting, pairs: _new_pairs(rows, reach)}, batch_id)
 
     return start_batches(entries, lake.checkpoint("commission_matches"), match, pairs.has)
 
