@@ -10,6 +10,7 @@ from tillflow import catalog
 from tillflow.cli import main
 from tillflow.feeds import EMPLOYEES, EXPENSES, REGIONS, SALES
 from tillflow.jobs.live import LIVE_TABLES
+from tillflow.jobs.nightly import NIGHTLY_TABLES
 from tillflow.plans import QUERIES
 from tillflow.sources.dataset import Dataset
 from tillflow.sources.topics import FileTopics
@@ -82,6 +83,24 @@ def test_stages_can_run_alone_and_feed_the_live_tables(run, read, topics):
     assert [name for name in LIVE_TABLES if read(name, "count(*)") == [0]] == []
 
 
+def test_a_late_correction_reaches_the_current_sales_and_the_nightly_tables(run, read, topics):
+    def catch_up():
+        run("hourly", "--topics", topics, "--stage", "ingest")
+        run("live", "--table", "slv.current_sales")
+        run("nightly")
+
+    catch_up()
+    assert [name for name in NIGHTLY_TABLES if read(name, "count(*)") == [0]] == []
+    assert read("gld.published_daily_profit", "profit") == [180]
+
+    send(topics, SALES, sale(1, "10:00", 0), sale(3, "13:00", 70))
+    catch_up()
+    assert read("slv.current_sales", "sales_id", "sales_amount") == [(3, 70)]
+    assert read("gld.published_daily_profit", "profit") == [50]
+    assert read("gld.ledger", "kind", "fact_id") == [("expense", 1), ("expense", 2), ("sale", 3)]
+    assert read("brz.id_counters", "topic", "last_id") == [("employees", 1), ("expenses", 2), ("sales", 3)]
+
+
 def test_a_failed_stage_stops_those_that_depend_on_it(run, read, topics):
     send(topics, REGIONS, "lost").write_text("made up: this is not Parquet")
     with pytest.raises(StreamingQueryException):

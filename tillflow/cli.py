@@ -15,6 +15,7 @@ from tillflow.feeds import FEEDS
 from tillflow.jobs import producers
 from tillflow.jobs.hourly import STAGES, HourlyJob
 from tillflow.jobs.live import LIVE_TABLES, update_live_tables
+from tillflow.jobs.nightly import NIGHTLY_TABLES, rebuild_tables
 from tillflow.plans import QUERIES
 from tillflow.sources.dataset import Dataset
 from tillflow.sources.lake import Lake
@@ -50,6 +51,11 @@ def live(arguments: Namespace) -> None:
     update_live_tables(_lake(arguments), arguments.table or LIVE_TABLES, arguments.timeout)
 
 
+def nightly(arguments: Namespace) -> None:
+    """Derive the ledger, the published daily profit and other batch tables anew from all raw messages."""
+    rebuild_tables(_lake(arguments), arguments.table or NIGHTLY_TABLES)
+
+
 def publish(arguments: Namespace) -> None:
     """Publish the archived events of a dataset folder to the topics of an environment."""
     data = Dataset(_session(), arguments.data)
@@ -93,6 +99,7 @@ def _parser() -> ArgumentParser:
 
     add(hourly, _lake_options, _topic_options, _timeout_option, _hourly_options)
     add(live, _lake_options, _timeout_option).add_argument("--table", action="append", choices=LIVE_TABLES)
+    add(nightly, _lake_options).add_argument("--table", action="append", choices=NIGHTLY_TABLES)
     add(publish, _data_option, _topic_options).add_argument("--env", required=True, help="ends each topic's name")
     add(queries)
     add(query, _data_option, _result_options).add_argument("name", choices=QUERIES, metavar="NAME")

@@ -1 +1 @@
-"""Batch jobs that write tables of the lake, and the hourly job that runs every stage in order."""
+"""Jobs that write tables of the lake, and the hourly, live and nightly runs that a scheduler starts."""

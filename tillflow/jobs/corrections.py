@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.feeds import LOG_ORDER, SALES
 from tillflow.operators.lookup import lookup_join, rows_with_ids
+from tillflow.operators.messages import parse_payloads
 from tillflow.operators.validation import latest_events, valid_rows
+from tillflow.schemas import LOG_POSITION
 from tillflow.session import materialize
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import MergeTable
+from tillflow.streaming.runner import start_batches
 
 
 def current_sales_table(lake: Lake) -> MergeTable:
@@ -46,3 +50,9 @@ def merge_corrections(lake: Lake, messages: DataFrame) -> None:
     dates = table.partitions_of(leaving.unionByName(arriving, allowMissingColumns=True))
     staying = lookup_join(table.read(dates), leaving.select("sales_id"), ["sales_id"], "left_anti")
     table.replace_partitions(dates, staying.unionByName(arriving), table.next_number())
+
+
+def start_corrections(lake: Lake, raw: DataFrame) -> StreamingQuery:
+    """Merge every new batch of raw sales messages. A replayed batch is merged again, which changes no sale."""
+    messages = parse_payloads(raw, SALES.fields, LOG_POSITION)
+    return start_batches(messages, lake.checkpoint("current_sales"), lambda batch, _: merge_corrections(lake, batch))

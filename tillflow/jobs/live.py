@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.feeds import EMPLOYEES, EXPENSES, FACT_FEEDS, SALES, FactFeed, Feed
+from tillflow.jobs.corrections import start_corrections
 from tillflow.operators.messages import parse_payloads
 from tillflow.sources.lake import Lake
 from tillflow.streaming.dedup import start_first_arrivals, start_resend_filter
@@ -22,6 +23,7 @@ from tillflow.streaming.totals import start_quality_alerts, start_weekly_profit
 
 LIVE_TABLES: dict[str, Callable[[Lake], StreamingQuery]] = {
     "slv.current_employees": lambda lake: start_staff_mirror(lake, _raw(lake, EMPLOYEES)),
+    "slv.current_sales": lambda lake: start_corrections(lake, _raw(lake, SALES)),
     "slv.sales_first_arrivals": lambda lake: start_first_arrivals(lake, _events(lake, SALES)),
     "slv.sales_without_resends": lambda lake: start_resend_filter(lake, _events(lake, SALES)),
     "gld.commission_matches": lambda lake: start_commission_matching(lake, _facts(lake, SALES), _facts(lake, EXPENSES)),

@@ -190,8 +190,8 @@ class MergeTable(NumberedTable):
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in: calendar dates or hash buckets, so few whatever the row count."""
-        values = rows.select(self.partition).distinct().collect()
-        return [self.NULL_PARTITION if value is None else str(value) for (value,) in values]
+        values = rows.select(self.partition).distinct().selectExpr(f"CAST({self.partition} AS string)")
+        return [self.NULL_PARTITION if value is None else value for (value,) in values.collect()]
 
     def replace_partitions(self, partitions: Iterable[str], rows: DataFrame, version: int) -> None:
         """Put ``rows`` in the place of ``partitions``, which may thereby end up empty, and of any that they lie in."""

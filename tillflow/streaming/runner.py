@@ -19,7 +19,7 @@ def start_batches(
     rows: DataFrame,
     checkpoint: str,
     apply: Callable[[DataFrame, int], None],
-    is_applied: Callable[[int], bool],
+    is_applied: Callable[[int], bool] = lambda batch_id: False,
 ) -> StreamingQuery:
     """Call ``apply`` with every new micro-batch and its id, except for a replayed one that ``is_applied`` already.
 
