@@ -133,6 +133,7 @@ def test_segments_do_not_depend_on_how_sales_are_partitioned(spark, odd):
     assert first == second
 
 
-def test_sellers_who_are_all_alike_share_one_segment(spark):
-    alike = events(spark, SALES, *[sale(n, employee_id=n, quantity=None) for n in range(3)])
-    assert values(segment_sellers(alike), "segment") == [1, 1, 1]
+@pytest.mark.parametrize(("amounts", "expected"), [([5, 5, 5], [1, 1, 1]), ([5, 5, 900], [1, 1, 2])])
+def test_there_are_no_more_segments_than_different_sellers(spark, amounts, expected):
+    sales = [sale(n, amount=amount, employee_id=n, quantity=None) for n, amount in enumerate(amounts)]
+    assert values(segment_sellers(events(spark, SALES, *sales)), "segment") == expected

@@ -36,7 +36,9 @@ def segment_sellers(sales: DataFrame, segments: int = 5, seed: int = 0) -> DataF
     standardized = [(trait - mean) / spread if spread else F.lit(0.0) for trait, (mean, spread) in zip(traits, moments)]
     points = sellers.withColumn("features", array_to_vector(F.array(*standardized)))
     arranged = points.repartition(max(_MIN_TASKS, count // _SELLERS_PER_TASK), "employee_id")
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(arranged.sortWithinPartitions("employee_id"))
+    # The default solver fails where there are fewer distinct sellers than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row")
+    model = k_means.fit(arranged.sortWithinPartitions("employee_id"))
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [sorted(centres).index(centre) + 1 for centre in centres]

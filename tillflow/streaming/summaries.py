@@ -1,7 +1,7 @@
 """Streaming summaries that append each event-time window once, when no more facts can arrive for it.
 
 A window is final once the newest fact lies its lateness bound past the window's end. Facts that come later than
-that stay in the fact tables, where the batch reports find them.
+that, or are dated no later than the epoch, stay in the fact tables, where the batch reports find them.
 """
 
 from __future__ import annotations
