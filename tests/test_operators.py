@@ -24,7 +24,7 @@ PAIR = {"key": "bigint", "value": "bigint"}
 def timed_rows(seed: int, count: int) -> list[tuple]:
     rng = random.Random(seed)
     keys = [None, *[0] * 10, *range(1, 20)]
-    times = [None, *[at("00:00") + timedelta(minutes=20 * step) for step in range(60)]]
+    times = [None, *[at("00:00") + timedelta(seconds=20 * step) for step in range(60)]]
     return [(number, rng.choice(keys), rng.choice(times)) for number in range(count)]
 
 
@@ -37,8 +37,8 @@ def test_null_sorts_first_and_null_keys_are_one_group(spark):
 @pytest.mark.parametrize(
     "join",
     [
-        lambda *sides: as_of_join(*sides, ["key"], ["time", "id"], ["id"], "state", timedelta(minutes=1)),
-        lambda *sides: as_of_join(*sides, ["key"], ["time", "id"], ["id"], "state", timedelta(hours=3)),
+        lambda *sides: as_of_join(*sides, ["key"], ["time", "id"], ["id"], "state", timedelta(seconds=1)),
+        lambda *sides: as_of_join(*sides, ["key"], ["time", "id"], ["id"], "state", timedelta(minutes=3)),
         lambda *sides: as_of_lookup(*sides, "key", ["time", "id"], ["id"], "state", few=1000),
         lambda *sides: as_of_lookup(*sides, "key", ["time", "id"], ["id"], "state", few=4),
     ],

@@ -39,9 +39,9 @@ def predict(expenses: DataFrame, model: DataFrame) -> DataFrame:
 
 def propose_types(expenses: DataFrame, learn_before: datetime) -> DataFrame:
     """Learn from the labelled expenses before a time, and predict a type for all others."""
-    expenses = expenses.withColumn("expense_type", label_or("expense_type", None))
-    is_example = (F.isnotnull("expense_type") & (F.col("event_time") < instant(learn_before))).eqNullSafe(True)
-    predicted = predict(expenses.where(~is_example), train(expenses.where(is_example)))
+    is_example = ((F.trim("expense_type") != "") & (F.col("event_time") < instant(learn_before))).eqNullSafe(True)
+    expenses = expenses.withColumns({"is_example": is_example, "expense_type": label_or("expense_type", None)})
+    predicted = predict(expenses.where("NOT is_example"), train(expenses.where("is_example")))
     return predicted.select("expense_id", "expense_type", "predicted_type")
 
 

@@ -13,11 +13,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.dates import HOUR, time_slice
+from tillflow.functions.dates import time_slice
 from tillflow.operators.latest import latest_per_key
 from tillflow.operators.lookup import lookup_join
 from tillflow.session import materialize
 
+# Narrow enough that the busiest key's slice fits one task, and wide enough that the ends of years of slices do too.
+SLICE_WIDTH = timedelta(minutes=1)
+
 
 def with_neighbours(
     rows: DataFrame,
@@ -60,7 +63,7 @@ def as_of_join(
     order: Sequence[str],
     columns: Sequence[str],
     name: str,
-    slice_width: timedelta = HOUR,
+    slice_width: timedelta = SLICE_WIDTH,
 ) -> DataFrame:
     """Add the struct ``name`` to every row: the ``columns`` of its key's last state at or before the row's time.
 

@@ -25,6 +25,8 @@ DEFAULTS = {
     # A busy seller's sessions are merged before the shuffle, and a hot join key is split even at the price of another.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by bytes, and the rows of one key compress well, so the usual factor of 5 finds it too late.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # The JVM never compiles a longer method, and the code that parses an employee change comes close.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Times are stored as plain integers, whose statistics let a scan skip row groups.
@@ -41,6 +43,7 @@ SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
 }
 
 _HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"

@@ -110,6 +110,8 @@ class Refinery:
         lake, feed = self.lake, self.feed
         kept = with_normal_labels(self._deduplicate(messages), feed).persist()
         try:
+            # Fill the cache first, or each of the three writes would work out the same rows on its own executors.
+            kept.count()
             rejected = rejected_rows(kept, feed, feed.null_amount_is_fault or self.quarantine_unknown)
             outputs = {
                 fact_table(lake, feed): fact_rows(lake, feed, kept, self.calendar_weeks),
