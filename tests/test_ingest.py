@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import timedelta
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_table
-from tests.rows import arrive, at, change, forget_last_commit, frame, raw_messages, region, sale, send, values
+from tests.rows import arrive, at, change, events, forget_last_commit, frame, raw_messages, region, sale, send, values
 from tillflow.feeds import EXPENSES, SALES
+from tillflow.operators.messages import encode_events
 from tillflow.schemas import MESSAGE
 from tillflow.sources.topics import FileTopics, KafkaTopics
 from tillflow.streaming import ingest
@@ -101,3 +102,19 @@ def test_kafka_is_read_from_the_earliest_offset_into_message_columns(spark):
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
     }
+
+
+def test_kafka_is_sent_a_binary_key_and_value_on_the_environments_topic(spark):
+    """The connector is replaced by a stand-in that only records what it is given."""
+    messages = encode_events(events(spark, SALES, sale(7)), SALES, "dev")
+    writer, sent = MagicMock(), []
+    with patch.object(type(messages), "write", property(lambda records: sent.append(records) or writer)):
+        KafkaTopics("broker.example:9092", {"kafka.acks": "all"}).publish(messages, SALES, "dev")
+
+    assert [records.dtypes for records in sent] == [[("key", "binary"), ("value", "binary")]]
+    assert writer.save.call_args.kwargs == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "kafka.acks": "all",
+        "topic": "sales_topic_dev",
+    }
