@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from unittest.mock import MagicMock
 
 import pytest
 
-from tillflow.session import CHECKPOINT_DIR, STATE_STORE, in_parallel, prepare, scratch_folder, state_bounded_by
+from tillflow.plans.streams import stream_hourly_profit
+from tillflow.session import CHECKPOINT_DIR, STATE_STORE, in_parallel, prepare, scratch_folder
 
 
 def cluster_session(checkpoint_dir: str | None) -> MagicMock:
@@ -37,11 +39,13 @@ def test_only_the_time_zone_overrides_what_the_user_set(spark):
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
 
 
-@pytest.mark.parametrize(("rows", "on_disk"), [(1000, False), (10**9, True)])
-def test_state_goes_on_the_heap_only_if_it_is_known_to_fit(spark, rows, on_disk):
-    with state_bounded_by(spark.range(rows)):
-        assert ("RocksDB" in spark.conf.get(STATE_STORE)) == on_disk
-    assert "RocksDB" in spark.conf.get(STATE_STORE)
+def test_even_a_small_stream_keeps_its_state_in_rocksdb(spark, small, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_DIR, str(tmp_path))
+    stream_hourly_profit(session, small)
+    (offsets,) = tmp_path.glob("**/hourly_profit/offsets/0")
+    assert "RocksDB" in json.loads(offsets.read_text().splitlines()[1])["conf"][STATE_STORE]
 
 
 def test_parallel_actions_all_finish_before_a_failure_is_raised(spark):

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.feeds import EXPENSES, FACT_FEEDS, REGIONS, SALES, FactFeed
 from tillflow.jobs.hourly import HourlyJob
-from tillflow.operators.combine import stack
 from tillflow.operators.validation import latest_events
 from tillflow.plans import defaults
 from tillflow.plans.registry import query
-from tillflow.session import state_bounded_by
 from tillflow.sources.dataset import Dataset
 from tillflow.sources.lake import Lake
 from tillflow.sources.replay import append_in_runs, replay, replay_in_runs, replay_topics, split_by_arrival
@@ -28,8 +25,7 @@ from tillflow.streaming.summaries import DAILY_PROFIT, HOURLY_EXPENSES, HOURLY_P
 def medallion_run(spark: SparkSession, folder: str, *, as_of: datetime = defaults.HOURLY_CLOCK) -> DataFrame:
     """Run the whole hourly job once over the four topics and return its daily profit table."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "hourly", as_of=as_of)
-    with state_bounded_by(stack(map(data.raw, FACT_FEEDS))):
-        HourlyJob(lake, data.topics).run()
+    HourlyJob(lake, data.topics).run()
     return DAILY_PROFIT.table(lake).read()
 
 
@@ -40,12 +36,11 @@ def medallion_incremental_runs(
     """Run the stages from topics to hourly profit in several passes, each over new messages only; return the profit."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "hourly")
     raw = {feed: data.raw(feed) for feed in FACT_FEEDS}
-    with state_bounded_by(stack(raw.values())):
-        for topics in replay_topics(lake, raw, cuts, others=data.topics):
-            job = HourlyJob(lake, topics)
-            job.ingest([*FACT_FEEDS, REGIONS])
-            job.refine([*FACT_FEEDS, REGIONS])
-            job.summarize([HOURLY_PROFIT])
+    for topics in replay_topics(lake, raw, cuts, others=data.topics):
+        job = HourlyJob(lake, topics)
+        job.ingest([*FACT_FEEDS, REGIONS])
+        job.refine([*FACT_FEEDS, REGIONS])
+        job.summarize([HOURLY_PROFIT])
     return HOURLY_PROFIT.table(lake).read().drop("date", "window_end", "profit_margin")
 
 
@@ -53,8 +48,8 @@ def medallion_incremental_runs(
 def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the sales facts and return the final hours of the sales summary."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "summary")
-    with _streamed_facts(lake, data, SALES) as (sales,):
-        drain(summaries.start_hourly_sales(lake, sales, data.cities()))
+    (sales,) = _streamed_facts(lake, data, SALES)
+    drain(summaries.start_hourly_sales(lake, sales, data.cities()))
     return HOURLY_SALES.table(lake).read()
 
 
@@ -62,8 +57,8 @@ def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_expenses(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the expense facts and return the final hours of the expense summary."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "summary")
-    with _streamed_facts(lake, data, EXPENSES) as (expenses,):
-        drain(summaries.start_hourly_expenses(lake, expenses, data.cities()))
+    (expenses,) = _streamed_facts(lake, data, EXPENSES)
+    drain(summaries.start_hourly_expenses(lake, expenses, data.cities()))
     return HOURLY_EXPENSES.table(lake).read()
 
 
@@ -71,8 +66,8 @@ def stream_hourly_expenses(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Stream sales and expense facts together and return the final hours of the profit summary."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "summary")
-    with _streamed_facts(lake, data, SALES, EXPENSES) as (sales, expenses):
-        drain(summaries.start_profit(lake, HOURLY_PROFIT, sales, expenses, data.cities()))
+    sales, expenses = _streamed_facts(lake, data, SALES, EXPENSES)
+    drain(summaries.start_profit(lake, HOURLY_PROFIT, sales, expenses, data.cities()))
     return HOURLY_PROFIT.table(lake).read()
 
 
@@ -80,8 +75,8 @@ def stream_hourly_profit(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Stream sales and expense facts together and return the final days of the profit summary."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "summary")
-    with _streamed_facts(lake, data, SALES, EXPENSES) as (sales, expenses):
-        drain(summaries.start_profit(lake, DAILY_PROFIT, sales, expenses, data.cities()))
+    sales, expenses = _streamed_facts(lake, data, SALES, EXPENSES)
+    drain(summaries.start_profit(lake, DAILY_PROFIT, sales, expenses, data.cities()))
     return DAILY_PROFIT.table(lake).read()
 
 
@@ -89,8 +84,8 @@ def stream_daily_profit(spark: SparkSession, folder: str) -> DataFrame:
 def stream_sliding_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the sales facts and return each region's orders and revenue of the last 24 hours, hour by hour."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "summary")
-    with _streamed_facts(lake, data, SALES) as (sales,):
-        drain(summaries.start_sliding_revenue(lake, sales))
+    (sales,) = _streamed_facts(lake, data, SALES)
+    drain(summaries.start_sliding_revenue(lake, sales))
     return SLIDING_REVENUE.table(lake).read().drop("date", "city")
 
 
@@ -100,11 +95,10 @@ def stream_late_data(spark: SparkSession, folder: str, *, cuts: Sequence[str] =
     events, lake = Dataset(spark, folder).events(SALES), Lake.scratch(spark, "late")
     arrivals = split_by_arrival(events, "ingestion_time", cuts)
     batches = [fact_rows(lake, SALES, latest_events(arrived, SALES)) for arrived in arrivals]
-    with state_bounded_by(events):
-        for (facts,) in append_in_runs(spark, {fact_table(lake, SALES): batches}):
-            run = summaries.start_hourly_sales(lake, facts, cities=None)
-            drain(run)
-            HOURLY_SALES.record_late_rows(lake, run)
+    for (facts,) in append_in_runs(spark, {fact_table(lake, SALES): batches}):
+        run = summaries.start_hourly_sales(lake, facts, cities=None)
+        drain(run)
+        HOURLY_SALES.record_late_rows(lake, run)
     return HOURLY_SALES.table(lake).read().select("window_start", "region_id", "total_orders", "total_revenue")
 
 
@@ -151,8 +145,8 @@ def stream_quality_alerts(spark: SparkSession, folder: str, *, cuts: Sequence[st
 def stream_seller_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the sales facts and return every seller's closed selling sessions."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "sessions")
-    with _streamed_facts(lake, data, SALES) as (sales,):
-        drain(sellers.start_sessions(lake, sales))
+    (sales,) = _streamed_facts(lake, data, SALES)
+    drain(sellers.start_sessions(lake, sales))
     return sellers.session_table(lake).read()
 
 
@@ -160,13 +154,11 @@ def stream_seller_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_commission_match(spark: SparkSession, folder: str) -> DataFrame:
     """Join the streams of commissions and sales and return each commission with its employee's recent sales."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "commissions")
-    with _streamed_facts(lake, data, SALES, EXPENSES) as (sales, expenses):
-        drain(sellers.start_commission_matching(lake, sales, expenses))
+    sales, expenses = _streamed_facts(lake, data, SALES, EXPENSES)
+    drain(sellers.start_commission_matching(lake, sales, expenses))
     return sellers.commission_table(lake).read().drop("batch_id")
 
 
-@contextmanager
-def _streamed_facts(lake: Lake, data: Dataset, *feeds: FactFeed) -> Iterator[list[DataFrame]]:
+def _streamed_facts(lake: Lake, data: Dataset, *feeds: FactFeed) -> list[DataFrame]:
     """The archive's facts as one stream per feed, with all of them waiting."""
-    with state_bounded_by(stack(data.events(feed).select("event_id") for feed in feeds)):
-        yield replay(lake, **{feed.entity: data.facts(feed).select(*feed.fields) for feed in feeds})
+    return replay(lake, **{feed.entity: data.facts(feed).select(*feed.fields) for feed in feeds})

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,7 +17,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 DEFAULTS = {
-    # State that is kept per id outgrows the heap. Counting its rows would cost a read for every write.
+    # The state of a backlog can outgrow the heap. Counting its rows would cost a read for every write.
     STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
@@ -46,10 +45,6 @@ SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
 }
 
-_HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-_HEAP_BYTES_PER_STATE_ROW = 250
-_HEAP_SHARE_FOR_STATE = 0.25
-
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Put the session on UTC, which all days and weeks are reckoned in, and fill in settings left unset."""
@@ -64,24 +59,6 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-@contextmanager
-def state_bounded_by(rows: DataFrame) -> Iterator[None]:
-    """For streams that will never see more than ``rows``, as in a replay: keep their state on the heap, which is about
-    twice as fast, if that many entries fit there easily.
-
-    This holds for every stream that the session starts meanwhile. A live stream has no such bound.
-    """
-    spark = rows.sparkSession
-    usual = spark.conf.get(STATE_STORE)
-    room = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() * _HEAP_SHARE_FOR_STATE
-    if _on_one_machine(spark) and rows.count() * _HEAP_BYTES_PER_STATE_ROW < room:
-        spark.conf.set(STATE_STORE, _HEAP_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.set(STATE_STORE, usual)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
