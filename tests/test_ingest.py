@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from dataclasses import replace
 from datetime import timedelta
 from unittest.mock import MagicMock, patch
@@ -14,7 +16,7 @@ from tests.rows import arrive, at, change, events, forget_last_commit, frame, ra
 from tillflow.feeds import EXPENSES, SALES
 from tillflow.operators.messages import encode_events
 from tillflow.schemas import MESSAGE
-from tillflow.sources.topics import FileTopics, KafkaTopics
+from tillflow.sources.topics import ExportedTopics, FileTopics, KafkaTopics
 from tillflow.streaming import ingest
 from tillflow.streaming.refine import Refinery
 from tillflow.streaming.runner import drain
@@ -35,6 +37,24 @@ def test_every_message_is_ingested_once_however_runs_fall(lake, tmp_path):
     assert set(values(raw, "string(processed_time)")) == {"2026-01-07 12:00:00"}
 
 
+def test_a_restored_file_with_an_old_date_is_ingested_once(lake, tmp_path):
+    topics, month_ago = FileTopics(str(tmp_path)), time.time() - 30 * 86_400
+    send(tmp_path, SALES, "new")
+    ingest.ingest(lake, topics, [SALES])
+    os.utime(send(tmp_path, SALES, "restored"), (month_ago, month_ago))
+    for _ in range(2):
+        ingest.ingest(lake, topics, [SALES])
+    assert values(ingest.raw_table(lake, SALES).read(), "msg_value") == ["new", "restored"]
+
+
+def test_a_missing_topic_and_the_export_of_another_environment_are_refused(lake, tmp_path, small):
+    for topics in (FileTopics(str(tmp_path / "missing")), FileTopics(small), ExportedTopics(str(tmp_path), lake.env)):
+        with pytest.raises(FileNotFoundError):
+            ingest.ingest(lake, topics, [SALES])
+    with pytest.raises(ValueError, match="export of prod"):
+        ingest.ingest(lake, ExportedTopics(small), [SALES])
+
+
 def test_environments_share_nothing(lake, tmp_path):
     other = replace(lake, env="dev")
     for each in (lake, other):
@@ -59,6 +79,14 @@ def test_a_stream_that_outlasts_the_timeout_is_stopped(lake):
     assert not endless.isActive
 
 
+def test_a_failure_is_seen_while_an_earlier_stream_still_runs(lake, tmp_path):
+    writer = lake.spark.readStream.format("rate").load().writeStream.format("noop")
+    endless = writer.start(checkpointLocation=lake.checkpoint("endless"))
+    send(tmp_path, SALES, "lost").write_text("made up: this is not Parquet")
+    with pytest.raises(StreamingQueryException):
+        drain([endless, ingest.start_ingestion(lake, FileTopics(str(tmp_path)), SALES)], timedelta(minutes=1))
+
+
 def test_a_new_checkpoint_is_refused_for_a_table_that_has_batches(lake, tmp_path):
     raw = arrive(lake, raw_messages(lake.spark, sale(1)))
     drain(Refinery(lake, SALES).start(raw))

@@ -84,3 +84,10 @@ def test_a_batch_that_stopped_after_its_facts_is_completed_by_the_next_run(lake)
     assert values(facts, "batch_id", "sales_id") == [(0, 1), (1, 1), (1, 3)]
     assert values(quarantine, "batch_id", "sales_id") == [(0, 2)]
     assert values(records, "batch_id", "output_records") == [(0, 1), (1, 2)]
+
+
+def test_a_drill_that_stops_nothing_says_so(lake):
+    raw = arrive(lake, raw_messages(lake.spark, sale(1)))
+    drain(Refinery(lake, SALES).start(raw))
+    with pytest.raises(RuntimeError, match="stopped nothing"):
+        stop_after_facts(lake, SALES, raw)

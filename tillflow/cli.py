@@ -19,7 +19,7 @@ from tillflow.jobs.nightly import NIGHTLY_TABLES, rebuild_tables
 from tillflow.plans import QUERIES
 from tillflow.sources.dataset import Dataset
 from tillflow.sources.lake import Lake
-from tillflow.sources.topics import FileTopics, KafkaTopics
+from tillflow.sources.topics import ExportedTopics, FileTopics, KafkaTopics
 from tillflow.streaming.refine import RunIdentity
 from tillflow.streaming.runner import DEFAULT_TIMEOUT
 
@@ -42,7 +42,9 @@ def hourly(arguments: Namespace) -> None:
     """Run the hourly job, or some of its stages, over everything that has arrived since its last run."""
     identity = RunIdentity(arguments.job_id, arguments.task_name, arguments.run_id, arguments.run_start)
     switches = {name: getattr(arguments, name) for name in _HOURLY_SWITCHES}
-    job = HourlyJob(_lake(arguments), _topics(arguments), identity, arguments.timeout, **switches)
+    exported = arguments.export_of and arguments.topics
+    topics = ExportedTopics(arguments.topics, arguments.export_of) if exported else _topics(arguments)
+    job = HourlyJob(_lake(arguments), topics, identity, arguments.timeout, **switches)
     job.run(arguments.stage or STAGES)
 
 
@@ -124,6 +126,7 @@ def _topic_options(parser: ArgumentParser) -> None:
 
 def _hourly_options(parser: ArgumentParser) -> None:
     parser.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; can be repeated")
+    parser.add_argument("--export-of", metavar="ENV", help="--topics holds <entity>_topic.parquet of this environment")
     parser.add_argument("--job-id", type=int, default=RunIdentity.job_id)
     parser.add_argument("--task-name", default=RunIdentity.task_name)
     parser.add_argument("--run-id", type=int, default=RunIdentity.run_id)

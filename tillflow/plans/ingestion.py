@@ -17,7 +17,7 @@ from tillflow.session import scratch_folder
 from tillflow.sources.dataset import Dataset
 from tillflow.sources.lake import Lake
 from tillflow.sources.replay import replay_topics
-from tillflow.sources.topics import FileTopics
+from tillflow.sources.topics import ExportedTopics, FileTopics
 from tillflow.streaming import ingest
 from tillflow.streaming.runner import drain
 
@@ -26,7 +26,7 @@ from tillflow.streaming.runner import drain
 def ingest_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the four topics side by side and return the raw tables, stacked."""
     lake = Lake.scratch(spark, "ingest")
-    ingest.ingest(lake, FileTopics(folder))
+    ingest.ingest(lake, ExportedTopics(folder))
     return stack_feeds({feed: ingest.raw_table(lake, feed).read() for feed in FEEDS}).drop("processed_time")
 
 

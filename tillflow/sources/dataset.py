@@ -18,7 +18,7 @@ from tillflow.schemas import Columns, ddl
 from tillflow.session import prepare
 from tillflow.sources.files import Folder
 from tillflow.sources.tables import no_rows
-from tillflow.sources.topics import FileTopics
+from tillflow.sources.topics import ExportedTopics
 
 _ARCHIVE_NAMES = {"before": "before_image", "after": "after_image"}
 
@@ -30,7 +30,7 @@ class Dataset:
         self.spark = prepare(spark)
         self.folder = folder
         self.env = env
-        self.topics = FileTopics(folder)
+        self.topics = ExportedTopics(folder, env)
 
     def raw(self, feed: Feed) -> DataFrame:
         """A topic's messages with key and value as text."""

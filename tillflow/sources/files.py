@@ -5,6 +5,9 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Left to itself, a file stream skips without a word whatever is dated over a week before the newest file it has seen.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
 
 class Folder:
     """A folder, reached through the Hadoop file system of the session. Names are relative to it."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.feeds import Feed
 from tillflow.schemas import MESSAGE, ddl
-from tillflow.sources.files import Folder
+from tillflow.sources.files import ANY_FILE_AGE, Folder
 
 
 class Subscriber(Protocol):
@@ -46,8 +46,7 @@ class KafkaTopics:
 
 @dataclass(frozen=True)
 class FileTopics:
-    """Topics kept as Parquet under ``folder``: a subfolder named after each topic, or ``<entity>_topic.parquet``
-    where the folder is an export of a single environment.
+    """Topics kept as Parquet under ``folder``, in a subfolder named after each topic.
 
     Messages published here have no partition, offset or time, which only a broker can give them.
     """
@@ -55,13 +54,30 @@ class FileTopics:
     folder: str
 
     def subscribe(self, spark: SparkSession, feed: Feed, env: str) -> DataFrame:
-        has_topic = Folder(spark, self.folder).has(feed.topic(env))
-        # A stream refuses the path of a single file but takes a pattern, which here matches a file or a folder.
-        name = feed.topic(env) if has_topic else f"{{{feed.entity}_topic.parquet}}"
-        return spark.readStream.schema(ddl(MESSAGE)).parquet(f"{self.folder}/{name}")
+        return _message_files(spark, self.folder, feed.topic(env))
 
     def publish(self, messages: DataFrame, feed: Feed, env: str) -> None:
         messages.write.mode("append").parquet(f"{self.folder}/{feed.topic(env)}")
 
     def published(self, spark: SparkSession, feed: Feed, env: str) -> DataFrame:
         return spark.read.parquet(f"{self.folder}/{feed.topic(env)}")
+
+
+@dataclass(frozen=True)
+class ExportedTopics:
+    """An export of the topics of the environment ``env``, each as ``<entity>_topic.parquet`` in ``folder``."""
+
+    folder: str
+    env: str = "prod"
+
+    def subscribe(self, spark: SparkSession, feed: Feed, env: str) -> DataFrame:
+        if env != self.env:
+            raise ValueError(f"{self.folder} is an export of {self.env}, not of {env}")
+        return _message_files(spark, self.folder, f"{feed.entity}_topic.parquet")
+
+
+def _message_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    if not Folder(spark, folder).has(name):
+        raise FileNotFoundError(f"There is no topic {name} in {folder}")
+    # A stream refuses the path of a single file but takes a pattern, which here matches a file or a folder.
+    return spark.readStream.schema(ddl(MESSAGE)).options(**ANY_FILE_AGE).parquet(f"{folder}/{{{name}}}")

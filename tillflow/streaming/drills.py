@@ -33,3 +33,5 @@ def stop_after_facts(lake: Lake, feed: FactFeed, raw: DataFrame) -> None:
     except StreamingQueryException as failure:
         if _PLANNED_STOP not in str(failure):
             raise
+    else:
+        raise RuntimeError("The drill stopped nothing, because no batch was waiting")

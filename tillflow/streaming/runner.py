@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import time
 from collections.abc import Callable, Iterable
 from datetime import timedelta
@@ -14,6 +13,8 @@ from tillflow.sources.files import Folder
 
 DEFAULT_TIMEOUT = timedelta(hours=12)
 
+_POLL_SECONDS = 1
+
 
 def start_batches(
     rows: DataFrame,
@@ -47,9 +48,10 @@ def drain(queries: StreamingQuery | Iterable[StreamingQuery], timeout: timedelta
     try:
         for query in [queries] if isinstance(queries, StreamingQuery) else queries:
             started.append(query)
-        for query in started:
-            if not query.awaitTermination(max(1, math.ceil(deadline - time.monotonic()))):
-                raise TimeoutError(f"Stream {query.id} did not finish within {timeout}")
+        running = started
+        while running := [query for query in running if not query.awaitTermination(_POLL_SECONDS)]:
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"Stream {running[0].id} did not finish within {timeout}")
     finally:
         for query in started:
             query.stop()
