@@ -33,6 +33,16 @@ def test_anything_but_one_json_object_has_no_fields(spark):
     assert dict(zip(payloads, parsed(spark, payloads))) == dict.fromkeys(payloads, {})
 
 
+def test_a_payload_cannot_close_what_it_is_read_in(spark):
+    tails = ['],"x":[1', '],"complete":true} junk', ',{"_seal":"1"}]} junk', '],"sent":[{"_seal":"1"},{"id": 1}']
+    payloads = ['{"id": 1}' + tail for tail in tails] + ['1],"sent":[{"_seal":"1"},{"id": 1},{"_seal":"1"}]}']
+    assert dict(zip(payloads, parsed(spark, payloads))) == dict.fromkeys(payloads, {})
+
+
+def test_a_repeated_key_beside_a_wrong_type_leaves_the_other_fields_standing(spark):
+    assert parsed(spark, ['{"id":1,"note":1,"note":2,"size":"x","name":4}']) == [{"id": 1}]
+
+
 def test_a_payload_that_is_cut_off_anywhere_has_no_fields(spark):
     whole = '{"id": 1, "part": {"id": 2, "day": "2026-01-05"}, "name": "a}]", "time": "2026-01-05 10:00:00"}'
     pieces = [whole[:end] for end in range(len(whole))] + [whole[start:] for start in range(1, len(whole))]

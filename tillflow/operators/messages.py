@@ -50,23 +50,28 @@ def parse_payloads(raw: DataFrame, fields: Columns, keep: Iterable[str] = ()) ->
     """
     keep = list(keep)
     typed = [f"{_typed(name, kind)} AS {name}" for name, kind in fields.items()]
-    return read_json_objects(raw, sql_type(_as_sent(fields)), [*keep, "msg_value"]).selectExpr(*keep, *typed)
+    return read_json_objects(raw, _as_sent(fields), [*keep, "msg_value"]).selectExpr(*keep, *typed)
 
 
-def read_json_objects(raw: DataFrame, object_type: str, keep: Iterable[str] = ()) -> DataFrame:
-    """The ``keep`` columns and ``payload``: ``msg_value`` as a struct or map, null unless it is one JSON object.
+def read_json_objects(raw: DataFrame, fields: Columns | None, keep: Iterable[str] = ()) -> DataFrame:
+    """The ``keep`` columns and ``payload``: ``msg_value`` as a struct of ``fields``, or without them as a map of
+    texts. It is null unless the value is one JSON object.
 
-    Spark stops reading at an object's closing brace, so the value is put in an array, inside an outer object whose
-    last field is only reached if nothing trails it. Spark also reports a wrong type and a nested syntax error alike;
-    the few values it reports are parsed once more to tell the two apart. Unpacking through a generator keeps later
-    filters from repeating the parse for every field that they test.
+    Spark stops reading at an object's closing brace, so the value is put in an array between two seals. They hold its
+    hash, which a value that closes the array itself cannot supply. Spark also reports a wrong type and a nested syntax
+    error alike; the few values it reports are parsed once more to tell the two apart. Unpacking through a generator
+    keeps later filters from repeating the parse for every field that they test.
     """
     keep = list(keep)
-    enclosed = F.concat(F.lit('{"sent":['), "msg_value", F.lit('],"complete":true}'))
-    parsed = F.from_json(enclosed, f"sent array<{object_type}>, complete boolean, flawed string", _STRICT_JSON)
-    well_formed = "complete AND size(sent) = 1 AND (flawed IS NULL OR try_parse_json(flawed) IS NOT NULL)"
-    unpacked = raw.select(*keep, F.inline(F.array(parsed)))
-    return unpacked.selectExpr(*keep, f"IF({well_formed}, get(sent, 0), NULL) AS payload")
+    object_type = sql_type(fields | {"_seal": "string"}) if fields else "map<string, string>"
+    hashed = raw.withColumn("seal", F.xxhash64("msg_value").cast("string"))
+    seal = F.concat(F.lit('{"_seal":"'), "seal", F.lit('"}'))
+    enclosed = F.concat(F.lit('{"sent":['), seal, F.lit(","), "msg_value", F.lit(","), seal, F.lit("]}"))
+    parsed = F.from_json(enclosed, f"sent array<{object_type}>, flawed string", _STRICT_JSON)
+    sealed = "size(sent) = 3 AND get(sent, 0)['_seal'] = get(sent, 2)['_seal'] AND get(sent, 2)['_seal'] = seal"
+    well_formed = f"{sealed} AND (flawed IS NULL OR try_parse_json(flawed) IS NOT NULL)"
+    unpacked = hashed.select(*keep, "seal", F.inline(F.array(parsed)))
+    return unpacked.selectExpr(*keep, f"IF({well_formed}, get(sent, 1), NULL) AS payload")
 
 
 def _as_sent(kind: str | Columns) -> str | Columns:

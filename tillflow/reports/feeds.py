@@ -57,7 +57,7 @@ def schema_drift(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     once under a null name, which gives the feed's total from the same pass.
     """
     shapes = (
-        read_json_objects(stack_feeds(raw), "map<string, string>", ["entity", "msg_time"])
+        read_json_objects(stack_feeds(raw), None, ["entity", "msg_time"])
         .groupBy(
             "entity",
             F.map_keys("payload").alias("names"),

@@ -28,6 +28,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # The JVM never compiles a longer method, and the code that parses an employee change comes close.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A payload that repeats a key is still one well-formed object.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Times are stored as plain integers, whose statistics let a scan skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
