@@ -80,7 +80,8 @@ def window_bounds(window: str = "window") -> list[Column]:
 
 def from_epoch_millis(text: Column) -> Column:
     """Epoch milliseconds given as text. Null unless it is all digits and small enough to be a time."""
-    return F.when(text.rlike(r"\A0*[0-9]{1,15}\z"), F.timestamp_millis(text.try_cast("bigint")))
+    micros = F.try_multiply(text.try_cast("bigint"), F.lit(1000))
+    return F.when(text.rlike(r"\A[0-9]+\z"), F.timestamp_micros(micros))
 
 
 def processed_time(as_of: datetime | None = None) -> Column:

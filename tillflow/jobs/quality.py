@@ -92,7 +92,7 @@ def audit_runs(lake: Lake, messages: DataFrame, job_runs: DataFrame) -> None:
     A message belongs to the first run that starts at or after its arrival. A run without messages counts zeros.
     """
     runs = _numbered_runs(job_runs)
-    kept = latest_per_key(_with_run(messages, runs), ["run_id", "sales_id"], LOG_ORDER)
+    kept = latest_per_key(_with_run(materialize(messages), runs), ["run_id", "sales_id"], LOG_ORDER)
     records = (
         runs.join(count_quality(kept, SALES, "run_id"), "run_id", "left")
         .fillna(0, list(quality_counts(SALES)))
@@ -118,15 +118,14 @@ def _numbered_runs(job_runs: DataFrame) -> DataFrame:
 
 
 def _with_run(messages: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add ``run_id`` by a join on the day, so that a message is compared only with the runs that cover its day.
-
-    Messages from before the first run are looked up under that run's day.
-    """
-    covered_days = F.sequence(time_slice(F.coalesce("previous_start", "start"), DAY), time_slice("start", DAY))
-    coverage = runs.select("run_id", "previous_start", "start", F.explode(covered_days).alias("day"))
-    first_day = runs.agg(time_slice(F.min("start"), DAY)).scalar()
+    """Add ``run_id`` by a join on the day: a message is compared with that day's runs and the first one after it."""
+    days = messages.select(time_slice("msg_time", DAY).alias("day")).distinct()
+    dated = runs.select(time_slice("start", DAY).alias("day"), F.struct("start", "run_id", "previous_start").alias("run"))
+    # Going back in time, each day's own row comes before its runs, when the last run seen is the first after that day.
+    backwards = Window.orderBy(F.desc("day"), F.desc_nulls_first("run")).rowsBetween(Window.unboundedPreceding, 0)
+    coverage = dated.unionByName(days, allowMissingColumns=True).withColumn("run", F.last("run", True).over(backwards))
     return (
-        messages.withColumn("day", F.greatest(time_slice("msg_time", DAY), first_day))
-        .join(coverage, "day")
+        messages.withColumn("day", time_slice("msg_time", DAY))
+        .join(coverage.select("day", "run.*"), "day")
         .where("msg_time <= start AND (previous_start IS NULL OR msg_time > previous_start)")
     )
