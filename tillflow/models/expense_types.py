@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.clock import instant
+from tillflow.feeds import EXPENSES
 from tillflow.functions.text import label_or
 from tillflow.operators.latest import top_per_key
 from tillflow.reports.payroll import PAY_DAY
@@ -41,6 +42,7 @@ def propose_types(expenses: DataFrame, learn_before: datetime) -> DataFrame:
     """Learn from the labelled expenses before a time, and predict a type for all others."""
     is_example = ((F.trim("expense_type") != "") & (F.col("event_time") < instant(learn_before))).eqNullSafe(True)
     expenses = expenses.withColumns({"is_example": is_example, "expense_type": label_or("expense_type", None)})
+    expenses = materialize(expenses.select(*EXPENSES.fields, "is_example"))
     predicted = predict(expenses.where("NOT is_example"), train(expenses.where("is_example")))
     return predicted.select("expense_id", "expense_type", "predicted_type")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillflow.feeds import Feed
 from tillflow.functions.dates import HOUR, month_start, periods, week_start
 from tillflow.operators.combine import stack_feeds
-from tillflow.operators.lookup import lookup_join
+from tillflow.operators.lookup import with_group_totals
 
 # HyperLogLog with 2^13 registers has a standard error of about 1.2%.
 _SKETCH_BITS = 13
@@ -86,10 +86,9 @@ def heavy_hitters(events: DataFrame, min_percent: float = 1) -> DataFrame:
     The counts are exact: ids are counted inside each task before the shuffle, which is faster than a sketch.
     """
     ids = events.selectExpr("stack(2, 'employee', employee_id, 'product', product_id) AS (dimension, hot_id)")
-    ids = ids.where("hot_id IS NOT NULL")
-    counts = ids.groupBy("dimension", "hot_id").agg(F.count("*").alias("estimated_rows"))
+    counts = ids.where("hot_id IS NOT NULL").groupBy("dimension", "hot_id").agg(F.count("*").alias("estimated_rows"))
     return (
-        lookup_join(counts, ids.groupBy("dimension").count(), ["dimension"])
+        with_group_totals(counts, ["dimension"], count=F.sum("estimated_rows"))
         .where(F.col("estimated_rows") * 100 >= F.col("count") * min_percent)
         .drop("count")
     )

@@ -153,10 +153,9 @@ def match_refunds(lines: DataFrame, reach: timedelta = 30 * DAY) -> DataFrame:
     Only sales that share those three with some refund are put in order.
     """
     keys = ["employee_id", "product_id", "sales_amount"]
-    refunds = materialize(
-        lines.where("sales_amount < 0").selectExpr(
-            "sales_id AS refund_id", "employee_id", "product_id", "-sales_amount AS sales_amount", "event_time"
-        )
+    lines = materialize(lines.select("sales_id", "region_id", "event_time", *keys))
+    refunds = lines.where("sales_amount < 0").selectExpr(
+        "sales_id AS refund_id", "employee_id", "product_id", "-sales_amount AS sales_amount", "event_time"
     )
     candidates = lookup_join(valid_rows(lines, SALES), refunds.select(*keys).distinct(), keys, "left_semi")
     paired = as_of_join(refunds, candidates, keys, ["event_time", "sales_id"], ["sales_id", "event_time"], "sale")
