@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of, select
-from tests.rows import events, expense, sale, values
+from tests.rows import change, change_log, events, expense, sale, values
 from tillflow.clock import instant
 from tillflow.feeds import EXPENSES, SALES
 from tillflow.models.attrition import score_attrition
 from tillflow.models.demand import TERMS, demand_factors, forecast_orders
 from tillflow.models.expense_types import propose_types
+from tillflow.models.poisson import fit_rates
 from tillflow.models.segments import segment_sellers
 from tillflow.plans import defaults, forecasts
 from tillflow.sources.dataset import Dataset
@@ -54,6 +55,21 @@ def test_the_forecast_beats_repeating_last_week(spark, folder):
     assert errors.forecast_orders < errors.baseline_orders
 
 
+@pytest.mark.parametrize("stray_date", ["2025-06-01", "2024-09-01"])
+def test_one_stray_sale_does_not_spoil_the_forecast(spark, large, stray_date):
+    sales = Dataset(spark, large).facts(SALES).unionByName(events(spark, SALES, sale(1, stray_date)))
+    forecast = forecast_orders(sales, defaults.FORECAST_ORIGIN).toPandas()
+    errors = forecast[["forecast_orders", "baseline_orders"]].sub(forecast.actual_orders, axis=0).abs().sum()
+    assert errors.forecast_orders < 0.7 * errors.baseline_orders
+
+
+def test_a_fit_that_has_not_converged_says_so(spark, small):
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        fit_rates(np.array([[1, 0], [1, 1]]), np.ones(2), np.array([1001, 1]), max_steps=2)
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        segment_sellers(Dataset(spark, small).facts(SALES), max_steps=1)
+
+
 def test_the_forecast_reports_what_happened_but_does_not_learn_from_it(spark, odd):
     origin, sales = defaults.FORECAST_ORIGIN, Dataset(spark, odd).facts(SALES)
     orders = Counter(select(odd, "SELECT region_id, event_time::DATE AS day FROM sales WHERE day IS NOT NULL"))
@@ -95,6 +111,12 @@ def test_leavers_were_given_higher_risks_than_stayers(spark, large):
     assert pairs_in_order / (leavers * stayers) >= 0.62
 
 
+def test_departments_never_share_a_rate(spark):
+    hires = [change(number, "I", "2025-01-01", department=f"team {number // 2}") for number in range(400)]
+    risks = values(score_attrition(change_log(spark, *hires, change(1, "D", "2025-02-01")), instant("2025-03-01")), "risk")
+    assert risks[0] == risks[-2] < risks[-1]
+
+
 def test_risks_are_learned_from_earlier_changes_only(spark, odd):
     cutoff, changes = defaults.ATTRITION_CUTOFF, Dataset(spark, odd).changes()
     expected = select(

@@ -1,7 +1,8 @@
 """Who is likely to leave: a constant-hazard model of exits by length of service, salary and department.
 
 Every state of every employee is a spell at risk that ends in an exit or not. Spark sums the spells' time and exits
-in cells of similar employees, at most about a hundred thousand of them, and the rates are fitted to those.
+per department and band of service and pay. The slopes are fitted to the bands, which are logarithmic and so number
+under 20,000. Each department then gets a factor, in a table, for leaving more or less often than the slopes predict.
 """
 
 from __future__ import annotations
@@ -18,49 +19,60 @@ from tillflow.functions.dates import DAY
 from tillflow.models.poisson import fit_rates
 from tillflow.operators import history
 from tillflow.operators.lookup import lookup_join
+from tillflow.session import materialize
 
 _MEASURES = ("service", "pay")
-_DEPARTMENT_BUCKETS = 64
 _RIDGE = 4.0
+# Every department starts with this many exits, as expected, so that a small one stays near the company's rate.
+_PRIOR_EXITS = 4
+# Sums of decimals do not depend on the order in which tasks add them.
+_EXACT = "decimal(28,12)"
 
 
 @dataclass(frozen=True)
 class HazardModel:
-    """The log of exits per day is a department's level plus a slope on each measure's distance from its centre."""
+    """The log of exits per day is a ``level`` plus a slope on each measure's distance from its centre."""
 
-    levels: list[float]
+    level: float
     centres: list[float]
     slopes: list[float]
 
-    def risk(self, at: datetime, horizon: timedelta) -> Column:
-        """The chance that an employee who is active ``at`` a time leaves within ``horizon``."""
-        cell = _cell(F.lit(at))
-        log_rate = F.lit(self.levels)[cell["team"]]
+    def daily_rate(self) -> Column:
+        log_rate = F.lit(self.level)
         for name, centre, slope in zip(_MEASURES, self.centres, self.slopes):
-            log_rate += F.coalesce(cell[name] - centre, F.lit(0.0)) * slope
-        return -F.expm1(-F.exp(log_rate) * (horizon / DAY))
+            log_rate += F.coalesce(F.col(name) - centre, F.lit(0.0)) * slope
+        return F.exp(log_rate)
 
 
-def fit_hazard(changes: DataFrame, until: datetime) -> HazardModel:
-    """Learn from ``changes``, all of which lie before ``until``, where the spells that are still open are cut off."""
+def spells_at_risk(changes: DataFrame, until: datetime) -> DataFrame:
+    """The ``days`` at risk and the ``exits`` of each cell. Spells that are still open are cut off ``until`` a time."""
     seconds = F.unix_seconds(F.coalesce("valid_to", F.lit(until))) - F.unix_seconds("event_time") + 1
-    cells = (
+    days = F.sum(seconds.cast("decimal(20,0)")).cast("double") / DAY.total_seconds()
+    return (
         history.link_states(history.employee_states(changes))
         .where("operation != 'D'")
         .withColumns(_cell(F.col("event_time")))
         .groupBy(*_MEASURES, "team")
-        .agg(F.sum(seconds.cast("decimal(20,0)")), F.count_if("is_del"))
-        .collect()
+        .agg(days.alias("days"), F.count_if("is_del").alias("exits"))
     )
-    table = np.array(cells, dtype=float).reshape(-1, len(_MEASURES) + 3)
-    *measures, team, exposure, exits = table[np.lexsort(table.T)].T
 
-    centres = [float(np.nansum(m * exposure) / max(exposure[~np.isnan(m)].sum(), 1)) for m in measures]
+
+def fit_hazard(spells: DataFrame) -> HazardModel:
+    bands = spells.groupBy(*_MEASURES).agg(F.sum(F.col("days").cast(_EXACT)), F.sum("exits")).collect()
+    table = np.array(bands, dtype=float).reshape(-1, len(_MEASURES) + 2)
+    *measures, exposure, exits = table[np.lexsort(table.T)].T
+
+    centres = [float(np.nansum(m * exposure) / (exposure[~np.isnan(m)].sum() or 1)) for m in measures]
     centred = [np.nan_to_num(m - centre) for m, centre in zip(measures, centres)]
-    design = np.column_stack([np.ones(len(table)), *centred, np.eye(_DEPARTMENT_BUCKETS)[team.astype(int)]])
-    constant, *effects = fit_rates(design, exposure / DAY.total_seconds(), design.T @ exits, _RIDGE).tolist()
-    slopes, departments = effects[: len(_MEASURES)], effects[len(_MEASURES) :]
-    return HazardModel([constant + effect for effect in departments], centres, slopes)
+    design = np.column_stack([np.ones(len(table)), *centred])
+    level, *slopes = fit_rates(design, exposure, design.T @ exits, _RIDGE).tolist()
+    return HazardModel(level, centres, slopes)
+
+
+def department_factors(spells: DataFrame, model: HazardModel) -> DataFrame:
+    """Each ``team`` with the ``factor`` by which its exits exceed those that the model expects."""
+    expected = F.sum((F.col("days") * model.daily_rate()).cast(_EXACT)).cast("double")
+    return spells.groupBy("team").agg(((F.sum("exits") + _PRIOR_EXITS) / (expected + _PRIOR_EXITS)).alias("factor"))
 
 
 def score_attrition(changes: DataFrame, at: datetime, horizon: timedelta = 42 * DAY) -> DataFrame:
@@ -73,20 +85,19 @@ def score_attrition(changes: DataFrame, at: datetime, horizon: timedelta = 42 *
         .selectExpr("employee_id", "true AS has_left")
         .distinct()
     )
-    risk = fit_hazard(known, at).risk(at, horizon)
-    scored = history.active_employees(known).select("employee_id", risk.alias("risk"))
+    spells = materialize(spells_at_risk(known, at))
+    model = fit_hazard(spells)
+    staff = history.active_employees(known).withColumns(_cell(F.lit(at)))
+    risk = -F.expm1(-model.daily_rate() * F.coalesce("factor", F.lit(1.0)) * (horizon / DAY))
+    scored = lookup_join(staff, department_factors(spells, model), ["team"]).select("employee_id", risk.alias("risk"))
     return lookup_join(scored, leavers, ["employee_id"]).fillna(False, ["has_left"])
 
 
 def _cell(at: Column) -> dict[str, Column]:
-    """Log-scale bands of days of service (23) and salary (68), null where unknown, and a hash of the department."""
-
-    def band(value: Column, low: int, high: int, per_doubling: int) -> Column:
-        within = F.when(value < low, low).when(value > high, high).otherwise(value)
-        return F.floor(F.log2(within) * per_doubling)
-
+    """Logarithmic bands of days of service and of salary, null where unknown, and the department's plain name."""
+    served = F.datediff(at, "joining_date")
     return {
-        "service": band(F.datediff(at, "joining_date"), 2**4, 2**15, per_doubling=2),
-        "pay": band(F.col("salary"), 1_000, 100_000_000, per_doubling=4),
-        "team": F.pmod(F.hash(F.lower(F.trim("department"))), F.lit(_DEPARTMENT_BUCKETS)),
+        "service": F.floor(F.log2(F.when(served < 0, 0).otherwise(served) + 16) * 2),
+        "pay": F.floor(F.log2("salary") * 4),
+        "team": F.coalesce(F.lower(F.trim("department")), F.lit("")),
     }

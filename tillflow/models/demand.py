@@ -30,7 +30,6 @@ class CalendarModel:
 
     factors: dict[str, float]
     day_counts: dict[str, int]
-    first_day: date | None
 
     def expected_orders(self, day: Column) -> Column:
         return prod(F.when(applies(day), self.factors[term]).otherwise(1.0) for term, applies in TERMS.items())
@@ -41,32 +40,43 @@ def daily_orders(sales: DataFrame) -> DataFrame:
     return dated.agg(F.count("*").alias("orders"))
 
 
-def fit_calendar(days: DataFrame) -> CalendarModel:
-    """The Poisson fit to company-wide ``daily_orders``, in which days without orders count as 0.
+def fit_calendar(days: DataFrame, count_empty_days: bool = True) -> CalendarModel:
+    """The Poisson fit to company-wide ``daily_orders``. With ``count_empty_days`` those in between count as 0.
 
     Spark reduces the orders to one total per term and the days to one count per combination of terms.
     """
     applies = F.array(*[rule(F.col("event_date")) for rule in TERMS.values()])
+    span = F.sequence(F.min("event_date"), F.max("event_date")) if count_empty_days else F.collect_set("event_date")
     cells = (
         days.agg(
             F.array(*[total(F.when(applies[index], F.col("orders"))) for index in range(len(TERMS))]).alias("totals"),
-            F.sequence(F.min("event_date"), F.max("event_date")).alias("span"),
+            span.alias("span"),
         )
         .selectExpr("totals", "explode(span) AS event_date")
         .groupBy("totals", applies.alias("applies"))
-        .agg(F.count("*").alias("days"), F.min("event_date").alias("first_day"))
+        .agg(F.count("*").alias("days"))
         .collect()
     )
     if not cells:
-        return CalendarModel(dict.fromkeys(TERMS, 1.0), dict.fromkeys(TERMS, 0), None)
+        return CalendarModel(dict.fromkeys(TERMS, 1.0), dict.fromkeys(TERMS, 0))
 
     cells.sort(key=lambda cell: cell.applies)
     design = np.array([cell.applies for cell in cells], dtype=int)
     exposure = np.array([cell.days for cell in cells])
     day_counts = design.T @ exposure
     factors = np.where(day_counts > 0, np.exp(fit_rates(design, exposure, np.array(cells[0].totals))), 1.0)
-    first_day = min(cell.first_day for cell in cells)
-    return CalendarModel(dict(zip(TERMS, factors.tolist())), dict(zip(TERMS, day_counts.tolist())), first_day)
+    return CalendarModel(dict(zip(TERMS, factors.tolist())), dict(zip(TERMS, day_counts.tolist())))
+
+
+def trading_days(days: DataFrame) -> list[int]:
+    """The days, counted from the epoch, with at least a tenth of the orders of the day that the median order is on.
+
+    A stray date, or a closure, says nothing about demand. The calendar bounds the number of days.
+    """
+    totals = sorted(map(tuple, days.groupBy(F.unix_date("event_date")).sum("orders").collect()))
+    sizes = np.sort([orders for _, orders in totals])
+    typical = sizes[np.searchsorted(np.cumsum(sizes), sizes.sum() / 2)] if totals else 0
+    return [day for day, orders in totals if 10 * orders >= typical]
 
 
 def demand_factors(sales: DataFrame) -> DataFrame:
@@ -80,12 +90,14 @@ def demand_factors(sales: DataFrame) -> DataFrame:
 def forecast_orders(sales: DataFrame, origin: date, horizon: int = 14, half_life: int = 42) -> DataFrame:
     """Each region's forecast for the ``horizon`` days from ``origin``, learned only from the sales before it.
 
-    The forecast is the calendar model times the region's share of it, in which a day's weight halves every
-    ``half_life`` days. Beside it stand the actual orders and a baseline: the same weekday of the last known week.
+    The forecast is the calendar model of the ``trading_days`` times the region's share of it, in which a day's weight
+    halves every ``half_life`` days. Beside it stand the actual orders and a baseline: the same weekday of the last
+    known week.
     """
     days = materialize(daily_orders(sales))
     day, orders = F.col("event_date"), F.col("orders")
-    model = fit_calendar(days.where(day < origin))
+    known_days = F.transform(F.lit(trading_days(days.where(day < origin))).cast("array<int>"), F.date_from_unix_date)
+    model = fit_calendar(days.where(F.array_contains(known_days, day)), count_empty_days=False)
 
     def weight(past_day: Column) -> Column:
         # Whole numbers, so that their sum does not depend on the order in which tasks add them.
@@ -94,7 +106,6 @@ def forecast_orders(sales: DataFrame, origin: date, horizon: int = 14, half_life
     def orders_on(offsets: range) -> Column:
         return F.array(*[total(F.when(day == origin + timedelta(days=offset), orders)) for offset in offsets])
 
-    known_days = F.sequence(F.lit(model.first_day).cast("date"), F.lit(origin - timedelta(days=1)))
     company = F.aggregate(known_days, F.lit(0.0), lambda sum_, past: sum_ + weight(past) * model.expected_orders(past))
     return (
         days.groupBy("region_id")

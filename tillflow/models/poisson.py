@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 
 
-def fit_rates(design: np.ndarray, exposure: np.ndarray, totals: np.ndarray, penalty: float = 0.0) -> np.ndarray:
+def fit_rates(
+    design: np.ndarray, exposure: np.ndarray, totals: np.ndarray, penalty: float = 0.0, max_steps: int = 100
+) -> np.ndarray:
     """The maximum-likelihood coefficients of ``count = exposure * exp(design @ coefficients)``, by Newton's method.
 
     The first column of ``design`` is the constant. ``totals`` is ``design.T @ counts``, which is all that the
-    likelihood needs of the counts. ``penalty`` is a ridge on every coefficient but the first.
+    likelihood needs of the counts. ``penalty`` is a ridge on every coefficient but the first. A fit that has not
+    converged after ``max_steps`` gives a ``RuntimeWarning``.
     """
     ridge = np.r_[0.0, np.full(design.shape[1] - 1, penalty)]
     coefficients = np.zeros(design.shape[1])
     if totals[0] > 0 and exposure.sum() > 0:
         coefficients[0] = np.log(totals[0] / exposure.sum())
-    for _ in range(100):
+    for _ in range(max_steps):
         expected = exposure * np.exp(design @ coefficients)
         slope = totals - design.T @ expected - ridge * coefficients
         curvature = design.T @ (design * expected[:, None]) + np.diag(ridge)
         step = np.linalg.lstsq(curvature, slope, rcond=None)[0]
         longest = np.abs(step).max()
         coefficients += step / max(1.0, longest)
-        if longest < 1e-12:
-            break
+        if longest < 1e-10:
+            return coefficients
+    warnings.warn(f"The Poisson fit has not converged after {max_steps} steps", RuntimeWarning, stacklevel=2)
     return coefficients

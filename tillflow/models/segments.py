@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,11 +16,12 @@ _SELLERS_PER_TASK = 200_000
 _MIN_TASKS = 8
 
 
-def segment_sellers(sales: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+def segment_sellers(sales: DataFrame, segments: int = 5, seed: int = 0, max_steps: int = 50) -> DataFrame:
     """Each seller's orders, mean order value, share of bulk orders and ``segment``, numbered from 1 by rising volume.
 
     The starting centres depend on how rows are partitioned, so the partitioning is fixed by the sellers themselves.
-    The same sales then give the same segments on any cluster.
+    The same sales then give the same segments on any cluster. A fit that uses up its ``max_steps`` gives a
+    ``RuntimeWarning``.
     """
     sellers = materialize(
         sales.groupBy("employee_id").agg(
@@ -37,8 +40,10 @@ def segment_sellers(sales: DataFrame, segments: int = 5, seed: int = 0) -> DataF
     points = sellers.withColumn("features", array_to_vector(F.array(*standardized)))
     arranged = points.repartition(max(_MIN_TASKS, count // _SELLERS_PER_TASK), "employee_id")
     # The default solver fails where there are fewer distinct sellers than segments.
-    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row")
+    k_means = KMeans(k=segments, seed=seed, maxIter=max_steps, tol=0.01, solver="row")
     model = k_means.fit(arranged.sortWithinPartitions("employee_id"))
+    if model.summary.numIter >= max_steps:
+        warnings.warn(f"The segments have not converged within {max_steps} steps", RuntimeWarning, stacklevel=2)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [sorted(centres).index(centre) + 1 for centre in centres]
