@@ -40,6 +40,8 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -50,7 +52,7 @@ def test_two_hourly_runs_fill_every_table(run, read, topics, capsys):
     assert read("brz.sales_quarantine", "sales_id") == [2]
     assert read("brz.expenses_quarantine", "expense_id") == [None]
     assert read("slv.sales_metrics", "run_id", "unix_seconds(job_start_ts)") == [(1, 1767787200), (2, 1767787200)]
-    assert read("slv.employee_dimension", "employee_id", "is_curr", "is_del") == [(1, False, True)]
+    assert read("brz.employee_dimension", "employee_id", "is_curr", "is_del") == [(1, False, True)]
     assert read("gld.hourly_sales", "hour(window_start)", "total_orders") == [(10, 1), (13, 1)]
     assert read("gld.hourly_sales_late_rows", "late_rows") == [0, 1]
     assert read("gld.hourly_expenses", "hour(window_start)", "total_spend") == [(10, 10)]
@@ -60,8 +62,40 @@ def test_two_hourly_runs_fill_every_table(run, read, topics, capsys):
 
     run("sql", "SELECT concat(city, ' made ', profit) FROM gld_daily_profit")
     assert "Oakton made 280" in capsys.readouterr().out
+    run("compact")
     run("obsolete")
-    assert "slv/employee_dimension/version=0/" in capsys.readouterr().out
+    assert "slv/sales/batch_id=0/event_date=2026-01-05" in capsys.readouterr().out
+
+
+def test_any_reader_finds_the_current_rows_by_name(spark, run, topics):
+    prefix = f"t{uuid.uuid4().hex}_"
+
+    def hourly_then_read(name, *expressions):
+        run("hourly", "--topics", topics, "--catalog", "spark_catalog", "--schema-prefix", prefix, "--format", "orc")
+        return values(spark.table(f"spark_catalog.{prefix}{name}"), *expressions)
+
+    assert hourly_then_read("gld.hourly_profit", "profit") == [90]
+    send(topics, EMPLOYEES, change(1, "D", "2026-01-06"))
+    send(topics, SALES, sale(5, "2026-01-06 12:00"), sale(6, None))
+    assert hourly_then_read("gld.hourly_profit", "profit") == [90, 90]
+    assert hourly_then_read("gld.week_to_date_profit", "city", "profit") == [("Oakton", 280)]
+
+    other = spark.newSession()
+    assert values(other.table(f"{prefix}brz.employee_dimension"), "is_curr", "is_del") == [(False, True)]
+    assert values(other.table(f"{prefix}slv.sales"), "sales_id", "day(event_date)") == [(1, 5), (3, 5), (5, 6), (6, None)]
+    assert all(path.endswith(".orc") for path in other.table(f"{prefix}brz.sales_raw").inputFiles())
+
+
+def test_a_resent_sale_adds_no_pair_session_order_or_sliding_revenue(run, read, topics):
+    live = ("--table", "gld.commission_matches", "--table", "gld.seller_sessions", "--table", "gld.sliding_revenue")
+    for later in ([sale(1, "10:00"), sale(3, "13:00"), sale(9, "2026-01-09")], []):
+        run("hourly", "--topics", topics, "--stage", "ingest", "--stage", "refine")
+        run("live", *live)
+        send(topics, SALES, *later)
+    assert read("slv.sales", "sales_id") == [1, 1, 3, 3, 9]
+    assert read("gld.commission_matches", "expense_id", "sales_id") == [(1, 1)]
+    assert read("gld.seller_sessions", "total_orders") == [1, 1]
+    assert read("gld.sliding_revenue", "max(total_revenue)") == [200]
 
 
 def test_a_run_without_new_messages_changes_nothing_but_the_snapshot(lake, run, topics):

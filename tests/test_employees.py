@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table
 from tests.rows import arrive, change, change_log, forget_last_commit, raw_messages, values
@@ -76,3 +77,17 @@ def test_an_older_change_neither_overwrites_nor_revives_an_employee(lake):
     forget_last_commit(lake, "current_employees")
     run(on(4, "U"), on(4, "U", 2), on(6, "I", 3))
     assert values(employees.read_staff(lake), "employee_id", "salary") == [(1, 5), (3, 6)]
+
+
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [(employees.start_dimension, employees.dimension_table), (employees.start_history, employees.history_table)],
+)
+def test_a_batch_writes_only_the_employees_that_it_changes(lake, start, table):
+    def everyone(event, step):
+        return change_log(lake.spark, event).withColumn("employee_id", F.expr(f"explode(sequence(1L, 100000L, {step}L))"))
+
+    for changes in (everyone(on(1, "I"), 1), everyone(on(2, "U"), 500)):
+        drain(start(lake, arrive(lake, changes)))
+    assert table(lake).read_batch(table(lake).next_number() - 1).count() == 400
+    assert table(lake).rows().count() == 100_200

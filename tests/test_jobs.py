@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from unittest.mock import patch
+
+import pytest
 
 from tests.rows import at, change, change_log, events, expense, frame, raw_messages, sale, values
 from tillflow.feeds import EXPENSES, SALES
@@ -12,6 +15,7 @@ from tillflow.operators.messages import parse_payloads
 from tillflow.operators.summaries import stack_ledger
 from tillflow.plans.ingestion import high_water_mark
 from tillflow.schemas import LOG_POSITION, PRODUCT_PRICE
+from tillflow.sources.tables import MergeTable
 from tillflow.streaming.refine import fact_rows
 
 
@@ -67,6 +71,28 @@ def test_corrections_insert_move_and_delete_sales_and_can_be_merged_again(lake):
     assert table.read(["2026-01-01"]).inputFiles() == untouched
 
 
+def merge(lake, *messages):
+    raw = raw_messages(lake.spark, *messages)
+    corrections.merge_corrections(lake, parse_payloads(raw, SALES.fields, LOG_POSITION))
+    return values(corrections.current_sales_table(lake).read(), "sales_id", "sales_amount")
+
+
+def test_a_resend_does_not_revive_a_voided_sale_but_a_later_correction_does(lake):
+    originals = [sale(1, "10:00"), sale(2, "10:00"), sale(3, "10:00")]
+    assert merge(lake, *originals[:2]) == [(1, 100), (2, 100)]
+    assert merge(lake, sale(1, "10:00", 0), sale(2, "11:00", 0), sale(3, "10:00", 0), sale(4, region_id=None)) == []
+    assert merge(lake, *originals, sale(4)) == [(4, 100)]
+    assert merge(lake, sale(2, "11:01", 70)) == [(2, 70), (4, 100)]
+
+
+def test_an_interrupted_merge_is_completed_by_the_next(lake):
+    merge(lake, sale(1))
+    with patch.object(MergeTable, "publish", side_effect=OSError("made-up failure")), pytest.raises(OSError):
+        merge(lake, sale(1, "2026-01-06", 5))
+    assert values(corrections.current_sales_table(lake).read(), "sales_amount") == [100]
+    assert merge(lake, sale(2)) == [(1, 5), (2, 100)]
+
+
 def test_each_quarantined_sale_is_recovered_or_kept_once(lake):
     fixable = [sale(1, region_id=None), sale(2, amount=None, quantity=3), sale(3, amount=None, region_id=None)]
     hopeless = [sale(4, "08:00", None, region_id=None), sale(5, amount=-5, region_id=None)]

@@ -60,7 +60,7 @@ def test_commissions_and_sales_wait_for_each_other_as_long_as_they_can_match(lak
         drain(sellers.start_commission_matching(lake, stream(lake, SALES, *sales), stream(lake, EXPENSES, *expenses)))
 
     run([sale(1, "07:59"), sale(2, "08:00"), sale(3, "12:00", employee_id=2)], [(11, "09:59"), (12, "10:00")])
-    assert values(sellers.waiting_table(lake).read(), "fact_id") == [2, 3, 12]
+    assert values(sellers.waiting_table(lake).read().dropna(), "fact_id") == [1, 2, 3, 12]
 
     forget_last_commit(lake, "commission_matches")
     run([sale(4, "10:00")], [(13, "10:00")])
@@ -68,6 +68,17 @@ def test_commissions_and_sales_wait_for_each_other_as_long_as_they_can_match(lak
     assert pairs == [(11, 1), (11, 2), (12, 2), (12, 4), (13, 2), (13, 4)]
 
 
+def test_a_sale_waits_for_a_slow_expense_feed_and_no_longer(lake):
+    def run(sales, expenses):
+        drain(sellers.start_commission_matching(lake, stream(lake, SALES, *sales), stream(lake, EXPENSES, *expenses)))
+        return values(sellers.waiting_table(lake).read().dropna(), "fact_id")
+
+    assert run([sale(1, "08:00"), sale(2, "20:00")], [expense(10, "07:00")]) == [1, 2]
+    assert run([], [expense(11, "09:00", expense_type="Commission"), expense(12, "12:00")]) == [1, 2]
+    assert run([], [expense(13, "12:00:01")]) == [2]
+    assert values(sellers.commission_table(lake).read(), "expense_id", "sales_id") == [(11, 1)]
+
+
 def test_commission_matches_do_not_depend_on_runs_while_nothing_is_late(lake, odd):
     facts = {feed.entity: Dataset(lake.spark, odd).facts(feed) for feed in (SALES, EXPENSES)}
     for sales, expenses in replay_in_runs(lake, "event_time", ["2025-10-01", "2025-11-01", "2025-11-15"], **facts):

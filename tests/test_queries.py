@@ -20,6 +20,7 @@ WITHOUT_SQL = {
     "approx_order_value_quantiles",
     "approx_rolling_sellers",
     "attrition_risk_model",
+    "compact_fact_tables",
     "daily_orders_forecast",
     "demand_factor_model",
     "expense_type_model",

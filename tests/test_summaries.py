@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from tests.rows import events, expense, forget_last_commit, region, sale, stream, values
 from tillflow.feeds import EVENT_ORDER, EXPENSES, REGIONS, SALES
 from tillflow.operators.summaries import conform_regions, current_cities
-from tillflow.streaming import summaries
+from tillflow.streaming import sellers
 from tillflow.streaming.runner import drain
 from tillflow.streaming.summaries import DAILY_PROFIT, HOURLY_EXPENSES, HOURLY_PROFIT, HOURLY_SALES, SLIDING_REVENUE
 
@@ -17,14 +19,13 @@ RUNS = (
     [sale(4, "10:20"), sale(5, "11:20"), sale(3, "13:30"), sale(6, "14:00")],
     [sale(7, "20:00")],
 )
+OLD_TIMES = ("1969-12-30", "1970-01-01", "10:00")
 
 
 @pytest.mark.parametrize("bounded_state", [False, True])
 def test_hourly_sales_leave_out_late_and_resent_sales(lake, bounded_state):
     for sales in RUNS:
-        run = summaries.start_hourly_sales(lake, stream(lake, SALES, *sales), None, bounded_state)
-        drain(run)
-        HOURLY_SALES.record_late_rows(lake, run)
+        HOURLY_SALES.update(lake, stream(lake, SALES, *sales), bounded_state=bounded_state)
 
     hours = HOURLY_SALES.table(lake).read()
     assert values(hours, "hour(window_start)", "total_orders") == [(10, 1), (11, 1), (13, 1), (14, 1)]
@@ -35,17 +36,18 @@ def test_hourly_sales_leave_out_late_and_resent_sales(lake, bounded_state):
 def test_hourly_profit_counts_whatever_reaches_an_open_hour_unless_deduplicated(lake, deduplicate, revenue):
     for sales in RUNS:
         facts = stream(lake, SALES, *sales), stream(lake, EXPENSES)
-        drain(summaries.start_profit(lake, HOURLY_PROFIT, *facts, None, deduplicate))
+        HOURLY_PROFIT.update(lake, *facts, count_once=deduplicate)
     hours = HOURLY_PROFIT.table(lake).read()
     assert values(hours, "hour(window_start)", "total_revenue") == list(zip([10, 11, 13, 14], revenue))
 
 
 def test_a_replayed_batch_publishes_no_hour_twice(lake):
     def run(*expenses):
-        drain(summaries.start_hourly_expenses(lake, stream(lake, EXPENSES, *expenses), None))
+        HOURLY_EXPENSES.update(lake, stream(lake, EXPENSES, *expenses))
 
     run(expense(1, "09:00"), expense(2, "12:00", 30))
     forget_last_commit(lake, HOURLY_EXPENSES.name)
+    forget_last_commit(lake, f"{HOURLY_EXPENSES.name}_admission")
     run(expense(2, "12:01", 99), expense(3, "12:30", 5), expense(4, "15:00"))
     hours = HOURLY_EXPENSES.table(lake).read()
     assert values(hours, "hour(window_start)", *HOURLY_EXPENSES.measures) == [(9, 1, 10, 10.0), (12, 2, 35, 17.5)]
@@ -57,7 +59,7 @@ def test_a_day_is_final_twelve_hours_after_its_end_by_either_feed(lake):
 
     def run(sales, expenses):
         facts = stream(lake, SALES, *sales), stream(lake, EXPENSES, *expenses)
-        drain(summaries.start_profit(lake, DAILY_PROFIT, *facts, cities))
+        DAILY_PROFIT.update(lake, *facts, cities=cities)
         return values(DAILY_PROFIT.table(lake).read(), "region_id", "city", *DAILY_PROFIT.measures)
 
     sales = [sale(1), sale(2, region_id=99), sale(3, "2026-01-06 11:59:59.999999")]
@@ -70,6 +72,32 @@ def test_a_day_is_final_twelve_hours_after_its_end_by_either_feed(lake):
 
 def test_a_sale_lies_in_twenty_four_sliding_windows_across_runs(lake):
     for sales in ([sale(1, "10:30"), sale(2, "13:00", 50)], [sale(3, "2026-01-09")]):
-        drain(summaries.start_sliding_revenue(lake, stream(lake, SALES, *sales)))
+        SLIDING_REVENUE.update(lake, stream(lake, SALES, *sales))
     windows = values(SLIDING_REVENUE.table(lake).read(), "window_end", "total_revenue")
     assert [revenue for _, revenue in windows] == [100] * 3 + [150] * 21 + [50] * 3
+
+
+def test_a_repeat_moves_the_watermark_and_a_late_id_can_still_count(lake):
+    for sales in ([sale(1, "10:00"), sale(2, "13:00")], [sale(3, "09:00")], [sale(3, "13:10"), sale(1, "16:00")]):
+        HOURLY_SALES.update(lake, stream(lake, SALES, *sales))
+    assert values(HOURLY_SALES.table(lake).read(), "hour(window_start)", "total_orders") == [(10, 1), (13, 2)]
+
+
+def test_the_state_holds_only_open_windows(lake):
+    HOURLY_SALES.update(lake, stream(lake, SALES, *[sale(number, f"{number % 20:02}:00") for number in range(200)]))
+    checkpoint = lake.checkpoint(HOURLY_SALES.name)
+    assert values(lake.spark.read.format("state-metadata").load(checkpoint), "operatorName") == ["stateStoreSave"]
+    assert lake.spark.read.format("statestore").load(checkpoint).count() == 3
+
+
+@pytest.mark.parametrize("summary", [HOURLY_SALES, HOURLY_EXPENSES, HOURLY_PROFIT, DAILY_PROFIT, SLIDING_REVENUE])
+def test_facts_at_and_before_the_epoch_are_summarized(lake, summary):
+    makers = {SALES: sale, EXPENSES: expense}
+    summary.update(lake, *[stream(lake, feed, *map(makers[feed], range(3), OLD_TIMES)) for feed in summary.feeds])
+    starts = summary.table(lake).read().where("hour(window_start) = 0")
+    assert values(starts, "date", "unix_seconds(window_start)") == [(date(1969, 12, 30), -172_800), (date(1970, 1, 1), 0)]
+
+
+def test_sales_at_and_before_the_epoch_make_sessions(lake):
+    drain(sellers.start_sessions(lake, stream(lake, SALES, *map(sale, range(3), OLD_TIMES))))
+    assert values(sellers.session_table(lake).read(), "unix_seconds(first_time)") == [-172_800, 0]

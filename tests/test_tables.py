@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def test_a_replayed_batch_adds_nothing(lake, rows):
     table.append(rows((3, SECOND)), 1)
     table.append(rows((4, SECOND)), 1)
     assert values(table.read(), "id", "day", "batch_id") == [(1, FIRST, 0), (2, None, 0), (3, SECOND, 1)]
-    assert values(table.read_before(1), "id") == [1, 2]
+    assert values(table.read_batch(0), "id") == [1, 2]
     assert values(table.read_batch(1), "id") == [3]
 
 
@@ -101,7 +102,10 @@ def test_tables_read_the_same_without_their_obsolete_folders(lake, rows):
         snapshot.replace(rows((number, FIRST)))
 
     obsolete = merged.obsolete_folders() + snapshot.obsolete_folders()
-    assert obsolete == [f"{merged.path}/version=0/day={SECOND}", f"{snapshot.path}/version=0"]
-    for folder in obsolete:
-        shutil.rmtree(folder)
+    replaced_partition, *old_files = obsolete
+    assert replaced_partition == f"{merged.path}/version=0/day={SECOND}"
+    assert old_files == sorted(map(str, Path(snapshot.path).glob("version=0/part-*"))) != []
+    shutil.rmtree(replaced_partition)
+    for path in old_files:
+        Path(path).unlink()
     assert (values(merged.read(), "id"), values(snapshot.read(), "id")) == ([1, 3], [2])

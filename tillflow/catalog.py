@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from tillflow.feeds import FACT_FEEDS, FEEDS
-from tillflow.jobs import corrections, finance, producers, quality, sketches
+from pyspark.sql import SparkSession
+
+from tillflow.feeds import FACT_FEEDS
+from tillflow.jobs import corrections, finance, hourly, producers, quality, sketches
+from tillflow.session import scratch_root
+from tillflow.sources.files import Folder
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import NumberedTable, Table
-from tillflow.streaming import dedup, employees, ingest, refine, sellers, summaries, totals
+from tillflow.streaming import dedup, employees, sellers, summaries, totals
 
 
 def tables(lake: Lake) -> dict[str, Table]:
     """The lake's tables under their names, such as ``gld.daily_profit``, whether or not they have been written."""
     known = [
-        *(ingest.raw_table(lake, feed) for feed in FEEDS),
-        ingest.region_table(lake),
-        ingest.change_log_table(lake),
-        *(refine.fact_table(lake, feed) for feed in FACT_FEEDS),
-        *(refine.quarantine_table(lake, feed) for feed in FACT_FEEDS),
-        *(refine.quality_table(lake, feed) for feed in FACT_FEEDS),
-        *(summary.table(lake) for summary in (*summaries.TUMBLING, summaries.SLIDING_REVENUE)),
-        *(summary.lateness_table(lake) for summary in summaries.DEDUPLICATED),
-        employees.dimension_table(lake),
+        *hourly.hourly_tables(lake),
+        summaries.SLIDING_REVENUE.table(lake),
+        *(summary.lateness_table(lake) for summary in summaries.TUMBLING),
+        *(summary.admitted_table(lake) for summary in summaries.TUMBLING),
+        *(dedup.first_facts_table(lake, feed) for feed in FACT_FEEDS),
         employees.history_table(lake),
         employees.staff_table(lake),
         dedup.first_arrivals_table(lake),
@@ -40,6 +40,7 @@ def tables(lake: Lake) -> dict[str, Table]:
         quality.unrecovered_sales_table(lake),
         quality.run_audit_table(lake),
         corrections.current_sales_table(lake),
+        corrections.sale_state_table(lake),
         producers.counter_table(lake),
         sketches.sketch_table(lake),
     ]
@@ -53,6 +54,11 @@ def register_views(lake: Lake) -> None:
 
 
 def obsolete_folders(lake: Lake) -> list[str]:
-    """The folders that housekeeping may remove while no job is running."""
+    """The folders and files that housekeeping may remove while no job is running."""
     numbered = [table for table in tables(lake).values() if isinstance(table, NumberedTable)]
     return [folder for table in numbered for folder in table.obsolete_folders()]
+
+
+def scratch_folders(spark: SparkSession) -> list[str]:
+    """What jobs and queries have left in the shared folder. It may go once they and their results are done with."""
+    return [f"{scratch_root(spark)}/{name}" for name in Folder(spark, scratch_root(spark)).names("")]

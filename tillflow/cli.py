@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import catalog
 from tillflow.clock import instant
-from tillflow.feeds import FEEDS
+from tillflow.feeds import FACT_FEEDS, FEEDS
 from tillflow.jobs import producers
 from tillflow.jobs.hourly import STAGES, HourlyJob
 from tillflow.jobs.live import LIVE_TABLES, update_live_tables
 from tillflow.jobs.nightly import NIGHTLY_TABLES, rebuild_tables
 from tillflow.plans import QUERIES
 from tillflow.sources.dataset import Dataset
-from tillflow.sources.lake import Lake
+from tillflow.sources.lake import FORMATS, Lake
 from tillflow.sources.topics import ExportedTopics, FileTopics, KafkaTopics
-from tillflow.streaming.refine import RunIdentity
+from tillflow.streaming.refine import RunIdentity, fact_table
 from tillflow.streaming.runner import DEFAULT_TIMEOUT
 
 _HOURLY_SWITCHES = {
@@ -58,6 +58,12 @@ def nightly(arguments: Namespace) -> None:
     rebuild_tables(_lake(arguments), arguments.table or NIGHTLY_TABLES)
 
 
+def compact(arguments: Namespace) -> None:
+    """Compact the fact tables now, which the hourly job otherwise does after every 24 batches."""
+    for feed in FACT_FEEDS:
+        fact_table(_lake(arguments), feed).compact()
+
+
 def publish(arguments: Namespace) -> None:
     """Publish the archived events of a dataset folder to the topics of an environment."""
     data = Dataset(_session(), arguments.data)
@@ -84,7 +90,8 @@ def sql(arguments: Namespace) -> None:
 
 def obsolete(arguments: Namespace) -> None:
     """List the lake's folders that may be removed while no job is running."""
-    for folder in catalog.obsolete_folders(_lake(arguments)):
+    lake = _lake(arguments)
+    for folder in catalog.obsolete_folders(lake) + (catalog.scratch_folders(lake.spark) if arguments.scratch else []):
         print(folder)
 
 
@@ -102,11 +109,12 @@ def _parser() -> ArgumentParser:
     add(hourly, _lake_options, _topic_options, _timeout_option, _hourly_options)
     add(live, _lake_options, _timeout_option).add_argument("--table", action="append", choices=LIVE_TABLES)
     add(nightly, _lake_options).add_argument("--table", action="append", choices=NIGHTLY_TABLES)
+    add(compact, _lake_options)
     add(publish, _data_option, _topic_options).add_argument("--env", required=True, help="ends each topic's name")
     add(queries)
     add(query, _data_option, _result_options).add_argument("name", choices=QUERIES, metavar="NAME")
     add(sql, _lake_options, _result_options).add_argument("statement")
-    add(obsolete, _lake_options)
+    add(obsolete, _lake_options).add_argument("--scratch", action="store_true", help="also list scratch folders")
     return parser
 
 
@@ -114,6 +122,9 @@ def _lake_options(parser: ArgumentParser) -> None:
     parser.add_argument("--root", required=True, help="the folder of the lake's tables")
     parser.add_argument("--checkpoints", help="the folder of the streams' checkpoints (default: ROOT/_checkpoints)")
     parser.add_argument("--env", default="prod", help="the environment (default: prod)")
+    parser.add_argument("--format", choices=FORMATS, default=FORMATS[0], help="the file format of the tables")
+    parser.add_argument("--catalog", help="also keep the tables in this Spark catalog, as CATALOG.<layer>.<table>")
+    parser.add_argument("--schema-prefix", default="", help="goes before each layer's name in the catalog")
     parser.add_argument("--as-of", type=instant, help="the clock of the run, as an ISO time in UTC (default: now)")
 
 
@@ -162,7 +173,8 @@ def _session() -> SparkSession:
 
 def _lake(arguments: Namespace) -> Lake:
     checkpoints = arguments.checkpoints or f"{arguments.root}/_checkpoints"
-    return Lake(_session(), arguments.root, checkpoints, arguments.env, arguments.as_of)
+    naming = arguments.format, arguments.catalog, arguments.schema_prefix
+    return Lake(_session(), arguments.root, checkpoints, arguments.env, arguments.as_of, *naming)
 
 
 def _topics(arguments: Namespace) -> KafkaTopics | FileTopics:

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.feeds import LOG_ORDER, SALES
-from tillflow.operators.lookup import lookup_join, rows_with_ids
+from tillflow.operators.lookup import lookup_join
 from tillflow.operators.messages import parse_payloads
-from tillflow.operators.validation import latest_events, valid_rows
+from tillflow.operators.validation import is_invalid, latest_events
 from tillflow.schemas import LOG_POSITION
 from tillflow.session import materialize
+from tillflow.sources.compacting import UpdatedTable
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import MergeTable
 from tillflow.streaming.runner import start_batches
 
+_PRESENT = ["kept", "inserted", "updated"]
+
 
 def current_sales_table(lake: Lake) -> MergeTable:
     """``merge_action`` tells how a row came to be: 'kept' since the opening load, 'inserted' or 'updated'."""
@@ -23,36 +26,63 @@ def current_sales_table(lake: Lake) -> MergeTable:
     return lake.table(MergeTable, "slv.current_sales", columns, "event_date")
 
 
+def sale_state_table(lake: Lake) -> UpdatedTable:
+    """The last message that was applied to each sale, by which a merge finds the sale's date without reading others.
+
+    A removed sale stays here, as 'voided' or 'invalid', so that a resend of the original cannot bring it back.
+    ``replaces`` says whether the message displaced a row of the current sales, and ``replaced_date`` where that lay.
+    """
+    columns = SALES.fields | {"merge_action": "string", "replaces": "boolean", "replaced_date": "date"}
+    return lake.id_table(UpdatedTable, "slv.sale_states", columns, SALES.key)
+
+
 def open_current_sales(lake: Lake, sales: DataFrame) -> None:
     """Write the table's first version from facts with unique ids."""
-    opening = sales.withColumns({"merge_action": F.lit("kept"), "event_date": F.to_date("event_time")})
-    current_sales_table(lake).replace_partitions([], opening, 0)
+    opening = sales.selectExpr("*", "'kept' AS merge_action", "false AS replaces", "date(NULL) AS replaced_date")
+    states = sale_state_table(lake)
+    states.publish(states.draft(opening), 0)
+    _apply_pending(lake)
 
 
 def merge_corrections(lake: Lake, messages: DataFrame) -> None:
-    """Apply the last of the parsed ``messages`` of each sale, unless it is older than the stored row.
+    """Apply the last of the parsed ``messages`` of each sale, unless it is older than the one applied before.
 
     A valid message inserts or replaces its sale, moving it to another date if need be, and an invalid one deletes
-    it. Only the dates that gain or lose a row are read in full and written. They are swapped in together, so an
-    interrupted merge leaves the table as it was.
+    it. After a void, which has an amount of 0, only a later message applies. Only the dates that gain or lose a row
+    are read and written. They are swapped in together, and an interrupted merge is completed by the next.
     """
-    table = current_sales_table(lake)
-    source = materialize(latest_events(messages, SALES, LOG_ORDER).select(*SALES.fields))
-    matched = rows_with_ids(table.read(), source, "sales_id")
-    stored = materialize(matched.selectExpr("sales_id", "struct(event_time, event_date) AS stored"))
-    is_not_older = "stored.event_time IS NULL OR event_time >= stored.event_time"
-    applied = lookup_join(source, stored, ["sales_id"]).where(is_not_older)
-    leaving = applied.where("stored IS NOT NULL").select("sales_id", "stored.event_date")
-    arriving = valid_rows(applied, SALES).selectExpr(
-        *SALES.fields, "IF(stored IS NULL, 'inserted', 'updated') AS merge_action", "to_date(event_time) AS event_date"
+    states = sale_state_table(lake)
+    _apply_pending(lake)
+    number, source = states.next_number(), materialize(latest_events(messages, SALES, LOG_ORDER).select(*SALES.fields))
+    stored = states.earlier_rows(source, number).selectExpr("sales_id", "event_time AS since", "merge_action AS state")
+    replaces = F.col("state").isin(_PRESENT).eqNullSafe(True)
+    action = (
+        F.when(F.col("sales_amount") == 0, "voided")
+        .when(is_invalid(SALES), "invalid")
+        .when(replaces, "updated")
+        .otherwise("inserted")
     )
-
-    dates = table.partitions_of(leaving.unionByName(arriving, allowMissingColumns=True))
-    staying = lookup_join(table.read(dates), leaving.select("sales_id"), ["sales_id"], "left_anti")
-    table.replace_partitions(dates, staying.unionByName(arriving), table.next_number())
+    is_newer = "state IS NULL OR struct(event_time) > struct(since AS event_time)"
+    wins_tie = "event_time <=> since AND state != 'voided'"
+    applied = lookup_join(source, stored, ["sales_id"]).where(f"{is_newer} OR {wins_tie}")
+    changes = {"merge_action": action, "replaces": replaces, "replaced_date": F.to_date("since")}
+    states.append(applied.withColumns(changes), number)
+    _apply_pending(lake)
 
 
 def start_corrections(lake: Lake, raw: DataFrame) -> StreamingQuery:
     """Merge every new batch of raw sales messages. A replayed batch is merged again, which changes no sale."""
     messages = parse_payloads(raw, SALES.fields, LOG_POSITION)
     return start_batches(messages, lake.checkpoint("current_sales"), lambda batch, _: merge_corrections(lake, batch))
+
+
+def _apply_pending(lake: Lake) -> None:
+    """Give the current sales one version for every batch of states that they lack."""
+    table, states = current_sales_table(lake), sale_state_table(lake)
+    for version in range(table.next_number(), states.next_number()):
+        applied = states.read_batch(version)
+        leaving = applied.where("replaces").selectExpr("sales_id", "replaced_date AS event_date")
+        arriving = applied.where(F.col("merge_action").isin(_PRESENT)).withColumn("event_date", F.to_date("event_time"))
+        dates = table.partitions_of(leaving.unionByName(arriving.select(*leaving.columns))) if version else []
+        staying = lookup_join(table.read(dates), leaving.select("sales_id"), ["sales_id"], "left_anti")
+        table.replace_partitions(dates, staying.unionByName(arriving.select(*table.columns)), version)

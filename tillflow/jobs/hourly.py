@@ -3,34 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.feeds import EMPLOYEES, FACT_FEEDS, FEEDS, REGIONS, Feed
-from tillflow.jobs.finance import replace_week_snapshot
+from tillflow.clock import week_so_far
+from tillflow.feeds import EMPLOYEES, FACT_FEEDS, FEEDS, LOG_ORDER, REGIONS, Feed
+from tillflow.jobs.finance import replace_week_snapshot, week_snapshot_table
 from tillflow.session import in_parallel
 from tillflow.sources.lake import Lake
+from tillflow.sources.tables import Table
 from tillflow.sources.topics import Subscriber
 from tillflow.streaming import summaries
-from tillflow.streaming.employees import start_dimension, start_history
+from tillflow.streaming.employees import dimension_table, start_dimension, start_history
 from tillflow.streaming.ingest import (
     change_log_table,
     ingest,
     raw_table,
+    region_table,
     start_change_landing,
     start_region_load,
     stored_cities,
 )
-from tillflow.streaming.refine import Refinery, RunIdentity, fact_table
+from tillflow.streaming.refine import Refinery, RunIdentity, fact_table, quality_table, quarantine_table
 from tillflow.streaming.runner import DEFAULT_TIMEOUT, drain
 from tillflow.streaming.summaries import Summary
 
 STAGES = ("ingest", "refine", "employees", "summaries", "week")
 
 
+def hourly_tables(lake: Lake) -> list[Table]:
+    """The tables that the job keeps for others to read."""
+    return [
+        *(raw_table(lake, feed) for feed in FEEDS),
+        region_table(lake),
+        change_log_table(lake),
+        dimension_table(lake),
+        *(table(lake, feed) for table in (fact_table, quarantine_table, quality_table) for feed in FACT_FEEDS),
+        *(summary.table(lake) for summary in summaries.TUMBLING),
+        week_snapshot_table(lake),
+    ]
+
+
 @dataclass(frozen=True)
 class HourlyJob:
     """One incremental pass over everything that has arrived since the last one.
@@ -62,6 +79,8 @@ class HourlyJob:
         ]
         for phase in phases:
             in_parallel(self.lake.spark, [stage for name, stage in phase.items() if name in stages])
+        for table in hourly_tables(self.lake):
+            table.announce()
 
     def ingest(self, feeds: Sequence[Feed] = FEEDS) -> None:
         """Topics to raw tables."""
@@ -73,7 +92,7 @@ class HourlyJob:
 
     def update_employees(self) -> None:
         """The change log to the type-2 dimension."""
-        start = start_history if self.full_history else start_dimension
+        start = start_history if self.full_history else partial(start_dimension, order=LOG_ORDER)
         drain(start(self.lake, change_log_table(self.lake).stream()), self.timeout)
 
     def summarize(self, tables: Sequence[Summary] = summaries.TUMBLING) -> None:
@@ -82,7 +101,10 @@ class HourlyJob:
 
     def snapshot_week(self) -> None:
         """Facts and regions to the week-to-date snapshot."""
-        sales, expenses = (fact_table(self.lake, feed).read() for feed in FACT_FEEDS)
+        monday, today = week_so_far(self.lake.as_of)
+        dates = {str(monday + timedelta(days=day)) for day in range((today - monday).days + 1)}
+        tables = [fact_table(self.lake, feed) for feed in FACT_FEEDS]
+        sales, expenses = (table.read() if table.identifier else table.read_partitions(dates) for table in tables)
         replace_week_snapshot(self.lake, sales, expenses, stored_cities(self.lake))
 
     def _start_refining(self, feed: Feed) -> StreamingQuery:
@@ -97,18 +119,13 @@ class HourlyJob:
         return refinery.start(raw)
 
     def _update_summary(self, summary: Summary) -> None:
-        run = self._start_summary(summary)
-        drain(run, self.timeout)
-        if summary in summaries.DEDUPLICATED:
-            summary.record_late_rows(self.lake, run)
-
-    def _start_summary(self, summary: Summary) -> StreamingQuery:
-        sales, expenses = (fact_table(self.lake, feed) for feed in FACT_FEEDS)
-        cities = stored_cities(self.lake)
-        if summary is summaries.HOURLY_SALES:
-            return summaries.start_hourly_sales(self.lake, sales.stream(), cities, self.bounded_state)
-        if summary is summaries.HOURLY_EXPENSES:
-            return summaries.start_hourly_expenses(self.lake, expenses.stream(), cities, self.bounded_state)
-        return summaries.start_profit(
-            self.lake, summary, sales.stream(), expenses.stream(), cities, self.deduplicate_profit, self.bounded_state
-        )
+        with ExitStack() as reading:
+            tables = [fact_table(self.lake, feed) for feed in summary.feeds]
+            summary.update(
+                self.lake,
+                *[reading.enter_context(table.unread_by(summary.name)) for table in tables],
+                cities=stored_cities(self.lake),
+                count_once=self.deduplicate_profit,
+                bounded_state=self.bounded_state,
+                timeout=self.timeout,
+            )

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
+from contextlib import ExitStack
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,31 +14,49 @@ from tillflow.feeds import EMPLOYEES, EXPENSES, FACT_FEEDS, SALES, FactFeed, Fee
 from tillflow.jobs.corrections import start_corrections
 from tillflow.operators.messages import parse_payloads
 from tillflow.sources.lake import Lake
-from tillflow.streaming.dedup import start_first_arrivals, start_resend_filter
+from tillflow.streaming.dedup import first_facts_table, start_first_arrivals, start_first_facts, start_resend_filter
 from tillflow.streaming.employees import start_staff_mirror
 from tillflow.streaming.ingest import raw_table
 from tillflow.streaming.refine import fact_table
 from tillflow.streaming.runner import DEFAULT_TIMEOUT, drain
 from tillflow.streaming.sellers import start_commission_matching, start_sessions
-from tillflow.streaming.summaries import start_sliding_revenue
+from tillflow.streaming.summaries import SLIDING_REVENUE
 from tillflow.streaming.totals import start_quality_alerts, start_weekly_profit
 
-LIVE_TABLES: dict[str, Callable[[Lake], StreamingQuery]] = {
+_FROM_MESSAGES: dict[str, Callable[[Lake], StreamingQuery]] = {
     "slv.current_employees": lambda lake: start_staff_mirror(lake, _raw(lake, EMPLOYEES)),
     "slv.current_sales": lambda lake: start_corrections(lake, _raw(lake, SALES)),
     "slv.sales_first_arrivals": lambda lake: start_first_arrivals(lake, _events(lake, SALES)),
     "slv.sales_without_resends": lambda lake: start_resend_filter(lake, _events(lake, SALES)),
-    "gld.commission_matches": lambda lake: start_commission_matching(lake, _facts(lake, SALES), _facts(lake, EXPENSES)),
     "gld.quality_alerts": lambda lake: start_quality_alerts(lake, {feed: _raw(lake, feed) for feed in FACT_FEEDS}),
-    "gld.seller_sessions": lambda lake: start_sessions(lake, _facts(lake, SALES)),
-    "gld.sliding_revenue": lambda lake: start_sliding_revenue(lake, _facts(lake, SALES)),
     "gld.weekly_profit": lambda lake: start_weekly_profit(lake, _events(lake, SALES), _events(lake, EXPENSES)),
 }
+# A fact table holds a resent id again, so these read each id's first fact.
+_FROM_FIRST_FACTS: dict[str, tuple[Callable[..., StreamingQuery], tuple[FactFeed, ...]]] = {
+    "gld.commission_matches": (start_commission_matching, FACT_FEEDS),
+    "gld.seller_sessions": (start_sessions, (SALES,)),
+    "gld.sliding_revenue": (SLIDING_REVENUE.start, (SALES,)),
+}
+
+LIVE_TABLES = (*_FROM_MESSAGES, *_FROM_FIRST_FACTS)
 
 
-def update_live_tables(lake: Lake, names: Iterable[str] = LIVE_TABLES, timeout: timedelta = DEFAULT_TIMEOUT) -> None:
+def update_live_tables(lake: Lake, names: Collection[str] = LIVE_TABLES, timeout: timedelta = DEFAULT_TIMEOUT) -> None:
     """Bring the named tables up to date, side by side. Raises if one fails or time runs out."""
-    drain((LIVE_TABLES[name](lake) for name in names), timeout)
+    from_facts = {name: _FROM_FIRST_FACTS[name] for name in names if name not in _FROM_MESSAGES}
+    _update_first_facts(lake, {feed for _, feeds in from_facts.values() for feed in feeds}, timeout)
+    with ExitStack() as reading:
+        starts = [partial(_FROM_MESSAGES[name], lake) for name in names if name in _FROM_MESSAGES]
+        for name, (start, feeds) in from_facts.items():
+            unread = [first_facts_table(lake, feed).unread_by(name.partition(".")[2]) for feed in feeds]
+            starts.append(partial(start, lake, *map(reading.enter_context, unread)))
+        drain((start() for start in starts), timeout)
+
+
+def _update_first_facts(lake: Lake, feeds: Collection[FactFeed], timeout: timedelta) -> None:
+    with ExitStack() as reading:
+        unread = {feed: fact_table(lake, feed).unread_by(f"{feed.entity}_first_facts") for feed in feeds}
+        drain((start_first_facts(lake, feed, reading.enter_context(unread[feed])) for feed in feeds), timeout)
 
 
 def _raw(lake: Lake, feed: Feed) -> DataFrame:
@@ -45,7 +65,3 @@ def _raw(lake: Lake, feed: Feed) -> DataFrame:
 
 def _events(lake: Lake, feed: Feed) -> DataFrame:
     return parse_payloads(_raw(lake, feed), feed.payload)
-
-
-def _facts(lake: Lake, feed: FactFeed) -> DataFrame:
-    return fact_table(lake, feed).stream()

@@ -120,7 +120,8 @@ def _numbered_runs(job_runs: DataFrame) -> DataFrame:
 def _with_run(messages: DataFrame, runs: DataFrame) -> DataFrame:
     """Add ``run_id`` by a join on the day: a message is compared with that day's runs and the first one after it."""
     days = messages.select(time_slice("msg_time", DAY).alias("day")).distinct()
-    dated = runs.select(time_slice("start", DAY).alias("day"), F.struct("start", "run_id", "previous_start").alias("run"))
+    run = F.struct("start", "run_id", "previous_start")
+    dated = runs.select(time_slice("start", DAY).alias("day"), run.alias("run"))
     # Going back in time, each day's own row comes before its runs, when the last run seen is the first after that day.
     backwards = Window.orderBy(F.desc("day"), F.desc_nulls_first("run")).rowsBetween(Window.unboundedPreceding, 0)
     coverage = dated.unionByName(days, allowMissingColumns=True).withColumn("run", F.last("run", True).over(backwards))

@@ -17,7 +17,7 @@ from tillflow.functions.text import surrogate_key
 from tillflow.operators.latest import earliest_per_key, latest_per_key
 from tillflow.operators.lookup import lookup_join
 from tillflow.operators.timeline import SLICE_WIDTH, as_of_lookup, with_neighbours
-from tillflow.schemas import EMPLOYEE
+from tillflow.schemas import EMPLOYEE, LOG_POSITION
 
 VERSION_KEY = ("employee_id", "event_time", "operation")
 # Copies of one message can differ where one of them was damaged. What is stored then comes from the more complete one.
@@ -27,7 +27,8 @@ STATE_ORDER = (*EVENT_ORDER, "operation", *EMPLOYEE)
 def flatten_changes(events: DataFrame) -> DataFrame:
     """Spread the ``before`` and ``after`` images over prefixed columns. A null image gives six nulls."""
     images = [f"{image}.{field} AS {image}_{field}" for image in ("before", "after") for field in EMPLOYEE]
-    return events.selectExpr("event_id", "employee_id", *images, "operation", "event_time", "ingestion_time")
+    arrival = ["ingestion_time", *_log_position(events)]
+    return events.selectExpr("event_id", "employee_id", *images, "operation", "event_time", *arrival)
 
 
 def applicable_changes(changes: DataFrame) -> DataFrame:
@@ -38,7 +39,8 @@ def applicable_changes(changes: DataFrame) -> DataFrame:
 def employee_states(changes: DataFrame) -> DataFrame:
     """Each applicable change with the attributes that it leaves the employee with, under their plain names."""
     attributes = [f"after_{field} AS {field}" for field in EMPLOYEE]
-    return applicable_changes(changes).selectExpr("employee_id", *attributes, "operation", *EVENT_ORDER)
+    order = [*EVENT_ORDER, *_log_position(changes)]
+    return applicable_changes(changes).selectExpr("employee_id", *attributes, "operation", *order)
 
 
 def with_adjacent_changes(changes: DataFrame, columns: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> DataFrame:
@@ -46,9 +48,9 @@ def with_adjacent_changes(changes: DataFrame, columns: Sequence[str], order: Seq
     return with_neighbours(changes, ["employee_id"], order, time_slice("event_time", SLICE_WIDTH), columns)
 
 
-def last_states(changes: DataFrame) -> DataFrame:
+def last_states(changes: DataFrame, order: Sequence[str] = STATE_ORDER) -> DataFrame:
     """Each employee's state after their last change, exits included."""
-    return latest_per_key(employee_states(changes), ["employee_id"], STATE_ORDER)
+    return latest_per_key(employee_states(changes), ["employee_id"], order)
 
 
 def active_employees(changes: DataFrame) -> DataFrame:
@@ -129,9 +131,9 @@ def full_history(changes: DataFrame) -> DataFrame:
     return versions(link_states(employee_states(changes)))
 
 
-def first_hires(changes: DataFrame) -> DataFrame:
+def first_hires(changes: DataFrame, order: Sequence[str] = STATE_ORDER) -> DataFrame:
     """Each employee's state after their earliest insert."""
-    return earliest_per_key(employee_states(changes).where("operation = 'I'"), ["employee_id"], STATE_ORDER)
+    return earliest_per_key(employee_states(changes).where("operation = 'I'"), ["employee_id"], order)
 
 
 def open_versions(states: DataFrame) -> DataFrame:
@@ -162,7 +164,12 @@ def close_versions(dimension: DataFrame, states: DataFrame) -> DataFrame:
     return closed.select(*dimension.columns)
 
 
-def apply_changes(dimension: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(dimension: DataFrame, changes: DataFrame, order: Sequence[str] = STATE_ORDER) -> DataFrame:
     """The dimension after one batch, of which only each employee's last change applies, however old it is."""
-    last = last_states(changes)
+    last = last_states(changes, order)
     return close_versions(dimension, last).unionByName(open_versions(last))
+
+
+def _log_position(changes: DataFrame) -> list[str]:
+    """The columns of a change's place in its topic, which archived changes lack."""
+    return [name for name in LOG_POSITION if name in changes.columns]

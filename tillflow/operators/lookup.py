@@ -25,16 +25,15 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 def rows_with_ids(
     stored: DataFrame, batch: DataFrame, key: str, broadcast_limit: int = BROADCAST_ID_LIMIT
 ) -> DataFrame:
-    """The rows of a large ``stored`` table whose integer ``key`` occurs in ``batch``, which is read twice.
-
-    Ids are issued in rising order, so the batch's range of ids lets the scan skip most of the table. The batch is
-    counted too: up to ``broadcast_limit`` ids are broadcast, which spares the table a shuffle.
-    """
+    """The rows of a large ``stored`` table whose integer ``key`` occurs in ``batch``, which is counted first."""
     ids = batch.select(key).dropna()
-    count, lowest, highest = ids.agg(F.count(key), F.min(key), F.max(key)).first()
-    in_range = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    wanted = F.broadcast(ids) if count <= broadcast_limit else ids.distinct()
-    return in_range.join(wanted, key, "left_semi").select(*stored.columns)
+    return semi_join(stored, ids, ids.count(), broadcast_limit)
+
+
+def semi_join(stored: DataFrame, ids: DataFrame, count: int, broadcast_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
+    """The rows with one of ``count`` ids. Up to ``broadcast_limit`` are broadcast, which spares the rows a shuffle."""
+    wanted = F.broadcast(ids) if count <= broadcast_limit else ids.distinct().hint("rebalance")
+    return stored.join(wanted, ids.columns, "left_semi").select(*stored.columns)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

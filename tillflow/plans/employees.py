@@ -46,19 +46,19 @@ def scd2_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
 
 @query
 def scd2_apply_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The opening dimension after the employee topic as one batch, without storing it: a dry run of a merge."""
-    return history.apply_changes(scd2_bootstrap(spark, folder), _topic_changes(spark, folder))
+    """The archive's dimension after the employee topic as one batch, without storing it: a dry run of a merge."""
+    return history.apply_changes(_archived_dimension(spark, folder), _topic_changes(spark, folder))
 
 
 @query
 def scd2_expire(spark: SparkSession, folder: str) -> DataFrame:
-    """The versions of the opening dimension that the employee topic's updates would end."""
+    """The versions of the archive's dimension that the employee topic's updates would end."""
     return _closed_by_topic(spark, folder).where("NOT is_del")
 
 
 @query
 def scd2_soft_delete(spark: SparkSession, folder: str) -> DataFrame:
-    """The versions of the opening dimension that the employee topic's exits would mark as deleted."""
+    """The versions of the archive's dimension that the employee topic's exits would mark as deleted."""
     return _closed_by_topic(spark, folder).where("is_del")
 
 
@@ -167,10 +167,15 @@ def payroll_reconciliation(
     return payroll.reconcile(data.facts(EXPENSES, since=min(pay_dates, default=None)), data.changes(), pay_dates)
 
 
+def _archived_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The dimension after all archived changes."""
+    return history.full_history(Dataset(spark, folder).changes()).drop("operation", "valid_from", "valid_to")
+
+
 def _topic_changes(spark: SparkSession, folder: str) -> DataFrame:
     return parse_changes(Dataset(spark, folder).raw(EMPLOYEES))
 
 
 def _closed_by_topic(spark: SparkSession, folder: str) -> DataFrame:
     last_states = history.last_states(_topic_changes(spark, folder))
-    return history.close_versions(scd2_bootstrap(spark, folder), last_states).where("NOT is_curr")
+    return history.close_versions(_archived_dimension(spark, folder).where("is_curr"), last_states).where("NOT is_curr")

@@ -13,6 +13,7 @@ from tillflow.operators.combine import stack, stack_feeds
 from tillflow.plans import defaults
 from tillflow.plans.registry import query
 from tillflow.reports.feeds import newest_messages
+from tillflow.schemas import LOG_POSITION
 from tillflow.session import scratch_folder
 from tillflow.sources.dataset import Dataset
 from tillflow.sources.lake import Lake
@@ -76,7 +77,7 @@ def land_employee_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the employee messages into the flat change log and return it."""
     lake = Lake.scratch(spark, "changes")
     drain(ingest.start_change_landing(lake, Dataset(spark, folder).raw_stream(EMPLOYEES)))
-    return ingest.change_log_table(lake).read().drop("ingestion_time", "processed_time")
+    return ingest.change_log_table(lake).read().drop("ingestion_time", *LOG_POSITION, "processed_time")
 
 
 @query

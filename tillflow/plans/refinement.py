@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.feeds import EXPENSES, SALES, FactFeed
-from tillflow.jobs import corrections, quality
+from tillflow.feeds import EXPENSES, FACT_FEEDS, SALES, FactFeed
+from tillflow.jobs import compaction, corrections, quality
 from tillflow.operators import validation
+from tillflow.operators.combine import stack_feeds
 from tillflow.plans import defaults
 from tillflow.plans.registry import query
 from tillflow.reports.expenses import label_spellings
+from tillflow.session import in_parallel
 from tillflow.sources.dataset import Dataset
 from tillflow.sources.lake import Lake
 from tillflow.sources.replay import replay_in_runs
@@ -123,6 +126,20 @@ def sales_corrections_merge(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.current_sales_table(lake).read().drop("event_date")
 
 
+@query
+def compact_fact_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the archives as one batch of facts per day, compact them and report each date's facts and files."""
+    data, lake = Dataset(spark, folder), Lake.scratch(spark, "compaction")
+
+    def compact(feed: FactFeed) -> DataFrame:
+        compaction.backfill_facts(lake, feed, data.events(feed))
+        report = compaction.compact_facts(lake, feed)
+        lake.reclaim(fact_table(lake, feed))
+        return report
+
+    return stack_feeds(dict(zip(FACT_FEEDS, in_parallel(spark, [partial(compact, feed) for feed in FACT_FEEDS]))))
+
+
 def _refine(spark: SparkSession, folder: str, feed: FactFeed) -> DataFrame:
     lake = Lake.scratch(spark, "refine")
     drain(Refinery(lake, feed).start(Dataset(spark, folder).raw_stream(feed)))

@@ -1,7 +1,7 @@
-SELECT surrogate_key, h.employee_id, employee_name, role, department, region_id, joining_date, salary,
-       h.event_time::DATE AS start_date, m.event_time::DATE AS end_date, m.operation IS NULL AS is_curr,
-       m.operation IS NOT DISTINCT FROM 'D' AS is_del
-FROM first_hires h LEFT JOIN last_change_messages m ON m.employee_id = h.employee_id AND m.operation != 'I'
+SELECT d.* REPLACE (coalesce(m.event_time::DATE, end_date) AS end_date, is_curr AND m.operation IS NULL AS is_curr,
+                    coalesce(m.operation = 'D', is_del) AS is_del)
+FROM archived_dimension d
+LEFT JOIN last_change_messages m ON m.employee_id = d.employee_id AND m.operation != 'I' AND d.is_curr
 UNION ALL
 SELECT sha256(concat_ws('||', employee_id, event_time, operation)), employee_id, unnest(after_image),
        event_time::DATE, NULL, true, false

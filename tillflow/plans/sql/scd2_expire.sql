@@ -1,4 +1,3 @@
-SELECT surrogate_key, employee_id, employee_name, role, department, region_id, joining_date, salary,
-       h.event_time::DATE AS start_date, m.event_time::DATE AS end_date, false AS is_curr, false AS is_del
-FROM first_hires h JOIN last_change_messages m USING (employee_id)
-WHERE m.operation = 'U'
+SELECT d.* REPLACE (m.event_time::DATE AS end_date, false AS is_curr, false AS is_del)
+FROM archived_dimension d JOIN last_change_messages m ON m.employee_id = d.employee_id
+WHERE d.is_curr AND m.operation = 'U'

@@ -40,7 +40,8 @@ region_messages AS (
     FROM payloads WHERE entity = 'regions'
 ),
 change_messages AS (
-    SELECT msg_partition, msg_offset, event_id, employee_id, images[1] AS before_image, images[2] AS after_image,
+    SELECT msg_partition, msg_offset, msg_time, event_id, employee_id,
+           images[1] AS before_image, images[2] AS after_image,
            CASE WHEN json_type(body->'operation') = 'VARCHAR' THEN body->>'operation' END AS operation,
            event_time, ingestion_time
     FROM (SELECT *, [{
@@ -108,6 +109,15 @@ changes AS (
 first_hires AS (
     SELECT * FROM changes WHERE operation = 'I' QUALIFY change_no = min(change_no) OVER (PARTITION BY employee_id)
 ),
+archived_dimension AS (
+    SELECT surrogate_key, employee_id, employee_name, role, department, region_id, joining_date, salary,
+           event_time::DATE AS start_date, (lead(event_time) OVER career)::DATE AS end_date,
+           end_date IS NULL AS is_curr, lead(operation) OVER career IS NOT DISTINCT FROM 'D' AS is_del
+    FROM (SELECT * FROM changes
+          QUALIFY change_no = max(change_no) OVER (PARTITION BY employee_id, event_time, operation))
+    WINDOW career AS (PARTITION BY employee_id ORDER BY change_no)
+    QUALIFY operation != 'D'
+),
 last_change_messages AS (
     SELECT * FROM change_messages
     WHERE employee_id IS NOT NULL AND event_time IS NOT NULL AND operation IN ('I', 'U', 'D')

@@ -2,23 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillflow.feeds import EXPENSES, FACT_FEEDS, REGIONS, SALES, FactFeed
+from tillflow.clock import instant
+from tillflow.feeds import EMPLOYEES, EXPENSES, FACT_FEEDS, REGIONS, SALES, FactFeed, Feed
+from tillflow.jobs.finance import week_snapshot_table
 from tillflow.jobs.hourly import HourlyJob
+from tillflow.operators.combine import stack
 from tillflow.operators.validation import latest_events
 from tillflow.plans import defaults
 from tillflow.plans.registry import query
+from tillflow.session import in_parallel, materialize
 from tillflow.sources.dataset import Dataset
 from tillflow.sources.lake import Lake
 from tillflow.sources.replay import append_in_runs, replay, replay_in_runs, replay_topics, split_by_arrival
-from tillflow.streaming import dedup, sellers, summaries, totals
-from tillflow.streaming.refine import fact_rows, fact_table
+from tillflow.streaming import dedup, sellers, totals
+from tillflow.streaming.employees import read_dimension
+from tillflow.streaming.refine import fact_rows, fact_table, quarantine_table
 from tillflow.streaming.runner import drain
-from tillflow.streaming.summaries import DAILY_PROFIT, HOURLY_EXPENSES, HOURLY_PROFIT, HOURLY_SALES, SLIDING_REVENUE
+from tillflow.streaming.summaries import (
+    DAILY_PROFIT,
+    HOURLY,
+    HOURLY_EXPENSES,
+    HOURLY_PROFIT,
+    HOURLY_SALES,
+    SLIDING_REVENUE,
+)
 
 
 @query
@@ -34,22 +49,71 @@ def medallion_incremental_runs(
     spark: SparkSession, folder: str, *, cuts: Sequence[str] = defaults.INCREMENTAL_CUTS
 ) -> DataFrame:
     """Run the stages from topics to hourly profit in several passes, each over new messages only; return the profit."""
-    data, lake = Dataset(spark, folder), Lake.scratch(spark, "hourly")
-    raw = {feed: data.raw(feed) for feed in FACT_FEEDS}
-    for topics in replay_topics(lake, raw, cuts, others=data.topics):
-        job = HourlyJob(lake, topics)
-        job.ingest([*FACT_FEEDS, REGIONS])
-        job.refine([*FACT_FEEDS, REGIONS])
+    lake = Lake.scratch(spark, "hourly")
+    for job in _refined_passes(lake, Dataset(spark, folder), cuts, *FACT_FEEDS, REGIONS):
         job.summarize([HOURLY_PROFIT])
     return HOURLY_PROFIT.table(lake).read().drop("date", "window_end", "profit_margin")
 
 
+@query
+def medallion_employee_dimension(
+    spark: SparkSession, folder: str, *, cuts: Sequence[str] = defaults.INCREMENTAL_CUTS
+) -> DataFrame:
+    """Run the stages from the employee topic to the type-2 dimension in several passes and return the dimension."""
+    lake = Lake.scratch(spark, "hourly")
+    for job in _refined_passes(lake, Dataset(spark, folder), cuts, EMPLOYEES):
+        job.update_employees()
+    return read_dimension(lake)
+
+
+@query
+def medallion_quarantine(
+    spark: SparkSession, folder: str, *, cuts: Sequence[str] = defaults.INCREMENTAL_CUTS
+) -> DataFrame:
+    """Ingest and refine sales and expenses in several passes and return what each pass put into quarantine."""
+    lake = Lake.scratch(spark, "hourly")
+    list(_refined_passes(lake, Dataset(spark, folder), cuts, *FACT_FEEDS))
+    sales, expenses = (
+        quarantine_table(lake, feed)
+        .read()
+        .withColumnsRenamed({feed.key: "record_id", feed.amount: "amount"})
+        .selectExpr("*", f"'{feed.entity}' AS entity", "int(batch_id + 1) AS run_no")
+        for feed in FACT_FEEDS
+    )
+    fields = ["employee_id", "region_id", "product_id", "quantity", "expense_type", "amount", "event_time"]
+    return sales.unionByName(expenses, allowMissingColumns=True).select("entity", "run_no", "record_id", *fields)
+
+
+@query
+def medallion_catalog_tables(
+    spark: SparkSession,
+    folder: str,
+    *,
+    catalog: str = "spark_catalog",
+    table_format: str = "parquet",
+    cuts: Sequence[str] = defaults.INCREMENTAL_CUTS,
+    as_of: datetime = defaults.HOURLY_CLOCK,
+) -> DataFrame:
+    """Run the whole hourly job on catalog tables in several passes; return the weekly snapshot as read after each."""
+    data, place = Dataset(spark, folder), Lake.scratch(spark, "catalog")
+    # Every call gets schemas of its own, so that it meets no table of an earlier one.
+    naming = table_format, catalog, f"run_{uuid.uuid4().hex}_"
+    raw = {feed: data.raw(feed) for feed in (*FACT_FEEDS, EMPLOYEES)}
+    snapshots = []
+    for topics, clock in zip(replay_topics(place, raw, cuts, others=data.topics), map(instant, [*cuts, as_of])):
+        lake = Lake(spark, place.root, place.checkpoints, place.env, clock, *naming)
+        HourlyJob(lake, topics).run()
+        snapshot = spark.table(week_snapshot_table(lake).identifier)
+        snapshots.append(materialize(snapshot.select(F.lit(clock.date()).alias("run_date"), "*")))
+    return stack(snapshots)
+
+
 @query
 def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the sales facts and return the final hours of the sales summary."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "summary")
     (sales,) = _streamed_facts(lake, data, SALES)
-    drain(summaries.start_hourly_sales(lake, sales, data.cities()))
+    HOURLY_SALES.update(lake, sales, cities=data.cities())
     return HOURLY_SALES.table(lake).read()
 
 
@@ -58,7 +122,7 @@ def stream_hourly_expenses(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the expense facts and return the final hours of the expense summary."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "summary")
     (expenses,) = _streamed_facts(lake, data, EXPENSES)
-    drain(summaries.start_hourly_expenses(lake, expenses, data.cities()))
+    HOURLY_EXPENSES.update(lake, expenses, cities=data.cities())
     return HOURLY_EXPENSES.table(lake).read()
 
 
@@ -67,7 +131,7 @@ def stream_hourly_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Stream sales and expense facts together and return the final hours of the profit summary."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "summary")
     sales, expenses = _streamed_facts(lake, data, SALES, EXPENSES)
-    drain(summaries.start_profit(lake, HOURLY_PROFIT, sales, expenses, data.cities()))
+    HOURLY_PROFIT.update(lake, sales, expenses, cities=data.cities())
     return HOURLY_PROFIT.table(lake).read()
 
 
@@ -76,7 +140,7 @@ def stream_daily_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Stream sales and expense facts together and return the final days of the profit summary."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "summary")
     sales, expenses = _streamed_facts(lake, data, SALES, EXPENSES)
-    drain(summaries.start_profit(lake, DAILY_PROFIT, sales, expenses, data.cities()))
+    DAILY_PROFIT.update(lake, sales, expenses, cities=data.cities())
     return DAILY_PROFIT.table(lake).read()
 
 
@@ -85,23 +149,30 @@ def stream_sliding_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the sales facts and return each region's orders and revenue of the last 24 hours, hour by hour."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark, "summary")
     (sales,) = _streamed_facts(lake, data, SALES)
-    drain(summaries.start_sliding_revenue(lake, sales))
+    SLIDING_REVENUE.update(lake, sales)
     return SLIDING_REVENUE.table(lake).read().drop("date", "city")
 
 
 @query
 def stream_late_data(spark: SparkSession, folder: str, *, cuts: Sequence[str] = defaults.LATE_DATA_CUTS) -> DataFrame:
     """Summarize hourly sales over several runs, ignoring repeats and facts that come too late; return the hours."""
-    events, lake = Dataset(spark, folder).events(SALES), Lake.scratch(spark, "late")
-    arrivals = split_by_arrival(events, "ingestion_time", cuts)
-    batches = [fact_rows(lake, SALES, latest_events(arrived, SALES)) for arrived in arrivals]
-    for (facts,) in append_in_runs(spark, {fact_table(lake, SALES): batches}):
-        run = summaries.start_hourly_sales(lake, facts, cities=None)
-        drain(run)
-        HOURLY_SALES.record_late_rows(lake, run)
+    lake = Lake.scratch(spark, "late")
+    for streams in _facts_in_runs(lake, Dataset(spark, folder), cuts, SALES):
+        HOURLY_SALES.update(lake, streams[SALES])
     return HOURLY_SALES.table(lake).read().select("window_start", "region_id", "total_orders", "total_revenue")
 
 
+@query
+def stream_late_rows(spark: SparkSession, folder: str, *, cuts: Sequence[str] = defaults.LATE_DATA_CUTS) -> DataFrame:
+    """Run the three hourly summaries over several runs and return how many facts each run left out as late."""
+    lake = Lake.scratch(spark, "late")
+    for streams in _facts_in_runs(lake, Dataset(spark, folder), cuts, *FACT_FEEDS):
+        in_parallel(spark, [partial(summary.update, lake, *map(streams.get, summary.feeds)) for summary in HOURLY])
+    tallies = [summary.lateness_table(lake).read().withColumn("summary", F.lit(summary.name)) for summary in HOURLY]
+    counts = ["watermark", "incoming_rows", "late_rows"]
+    return stack(tallies).selectExpr("int(batch_id + 1) AS run_no", "summary", *counts)
+
+
 @query
 def stream_dedup_sales(spark: SparkSession, folder: str, *, cuts: Sequence[str] = defaults.ARCHIVE_CUTS) -> DataFrame:
     """Stream the sale events over several runs and return the first valid arrival of each sale."""
@@ -162,3 +233,27 @@ def stream_commission_match(spark: SparkSession, folder: str) -> DataFrame:
 def _streamed_facts(lake: Lake, data: Dataset, *feeds: FactFeed) -> list[DataFrame]:
     """The archive's facts as one stream per feed, with all of them waiting."""
     return replay(lake, **{feed.entity: data.facts(feed).select(*feed.fields) for feed in feeds})
+
+
+def _facts_in_runs(
+    lake: Lake, data: Dataset, cuts: Sequence[str], *feeds: FactFeed
+) -> Iterator[dict[FactFeed, DataFrame]]:
+    """The fact tables as streams, with the facts of one more period of the archive at every step."""
+    batches = {
+        fact_table(lake, feed): [
+            fact_rows(lake, feed, latest_events(arrived, feed))
+            for arrived in split_by_arrival(data.events(feed), "ingestion_time", cuts)
+        ]
+        for feed in feeds
+    }
+    return (dict(zip(feeds, streams)) for streams in append_in_runs(lake.spark, batches))
+
+
+def _refined_passes(lake: Lake, data: Dataset, cuts: Sequence[str], *feeds: Feed) -> Iterator[HourlyJob]:
+    """The hourly job after it has ingested and refined one more period of messages. Regions all come in the first."""
+    raw = {feed: data.raw(feed) for feed in feeds if feed is not REGIONS}
+    for topics in replay_topics(lake, raw, cuts, others=data.topics):
+        job = HourlyJob(lake, topics)
+        job.ingest(feeds)
+        job.refine(feeds)
+        yield job

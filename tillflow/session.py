@@ -72,9 +72,13 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def scratch_root(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/tillflow"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark).rstrip('/')}/tillflow/{purpose}-{uuid.uuid4().hex}"
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

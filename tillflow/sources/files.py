@@ -1,7 +1,9 @@
-"""The few file operations that tables need, on any file system that Spark can write to. None of them deletes."""
+"""The few file operations that tables need, on any file system that Spark can write to."""
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -14,11 +16,12 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def create(self) -> None:
-        self._files.mkdirs(self._inside(""))
+    def create(self, name: str = "") -> None:
+        if not self.has(name):
+            self._files.mkdirs(self._inside(name))
 
     def has(self, name: str = "") -> bool:
         """Whether the folder holds ``name``, or without one, whether it exists."""
@@ -29,6 +32,16 @@ class Folder:
         entries = self._files.listStatus(self._inside(within)) if self.has(within) else []
         return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
+    def count_numbered(self, prefix: str) -> int:
+        """How many entries there are that are numbered from 0 on after ``prefix``, by a search instead of a listing."""
+        beyond = 1
+        while self.has(f"{prefix}{beyond - 1}"):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda number: not self.has(f"{prefix}{number}"))
+
+    def remove(self, name: str) -> None:
+        self._files.delete(self._inside(name), True)
+
     def rename(self, name: str, new_name: str) -> None:
         if self.has(new_name):
             raise FileExistsError(f"{self.path}/{new_name}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import TypeVar
 
@@ -11,9 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.functions.dates import processed_time
 from tillflow.schemas import Columns
 from tillflow.session import prepare, scratch_folder
-from tillflow.sources.tables import Table
+from tillflow.sources.compacting import ID_RANGE, CompactingTable, IdTable
+from tillflow.sources.files import Folder
+from tillflow.sources.tables import NumberedTable, Table
 
 AnyTable = TypeVar("AnyTable", bound=Table)
+AnyIdTable = TypeVar("AnyIdTable", bound=IdTable)
+
+# The formats that keep nulls, empty texts and microseconds. Avro needs Spark's package for it.
+FORMATS = ("parquet", "orc", "avro")
 
 
 @dataclass(frozen=True)
@@ -22,6 +28,9 @@ class Lake:
 
     Tables are named ``<layer>.<table>`` and lie in ``<root>/<env>/<layer>/<table>``. The layers are ``brz`` for raw
     and rejected rows, ``slv`` for validated ones and ``gld`` for summaries. ``as_of`` stands in for the real clock.
+
+    With a ``catalog``, such as ``spark_catalog``, every table is also kept there as ``<catalog>.<layer>.<table>``.
+    Environments that share a catalog each need a ``schema_prefix``, which goes before the layer.
     """
 
     spark: SparkSession
@@ -29,20 +38,33 @@ class Lake:
     checkpoints: str
     env: str = "prod"
     as_of: datetime | None = None
+    table_format: str = "parquet"
+    catalog: str | None = None
+    schema_prefix: str = ""
 
     def __post_init__(self) -> None:
+        if self.table_format not in FORMATS:
+            raise ValueError(f"Unknown table format {self.table_format}; choose from {FORMATS}")
         prepare(self.spark)
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str, env: str = "prod", as_of: datetime | None = None) -> Lake:
+    @staticmethod
+    def scratch(spark: SparkSession, purpose: str, **settings: object) -> ScratchLake:
         """A new, empty lake in the cluster's shared folder."""
-        folder = scratch_folder(spark, purpose)
-        return cls(spark, f"{folder}/tables", f"{folder}/checkpoints", env, as_of)
+        return ScratchLake(spark, purpose=purpose, **settings)
 
     def table(
-        self, kind: type[AnyTable], name: str, columns: Columns, partition: str | None = None, **options: str
+        self, kind: type[AnyTable], name: str, columns: Columns, partition: str | None = None, **traits: object
     ) -> AnyTable:
-        return kind(self.spark, name, f"{self.root}/{self.env}/{name.replace('.', '/')}", columns, partition, options)
+        """The table of that ``name``. ``traits`` are further fields of its ``kind``."""
+        path = f"{self.root}/{self.env}/{name.replace('.', '/')}"
+        if self.catalog and name.startswith(("brz.", "slv.", "gld.")):
+            traits["identifier"] = f"{self.catalog}.{self.schema_prefix}{name}"
+        if issubclass(kind, CompactingTable):
+            traits["checkpoints"] = self.checkpoint("")
+        return kind(self.spark, name, path, columns, partition, file_format=self.table_format, **traits)
+
+    def id_table(self, kind: type[AnyIdTable], name: str, columns: Columns, key: str, **traits: object) -> AnyIdTable:
+        return self.table(kind, name, columns | {ID_RANGE: "int"}, ID_RANGE, key=key, **traits)
 
     def checkpoint(self, job: str) -> str:
         return f"{self.checkpoints}/{self.env}/{job}"
@@ -50,3 +72,26 @@ class Lake:
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Add ``processed_time`` by the lake's clock."""
         return rows.withColumn("processed_time", processed_time(self.as_of))
+
+
+@dataclass(frozen=True)
+class ScratchLake(Lake):
+    """A lake in a folder that it has just made for itself. It is the only kind in which files are ever removed."""
+
+    root: str = field(init=False)
+    checkpoints: str = field(init=False)
+    purpose: str = "lake"
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        folder = scratch_folder(self.spark, self.purpose)
+        object.__setattr__(self, "root", f"{folder}/tables")
+        object.__setattr__(self, "checkpoints", f"{folder}/checkpoints")
+
+    def reclaim(self, table: NumberedTable) -> None:
+        """Remove the obsolete folders of one of this lake's tables."""
+        if not table.path.startswith(f"{self.root}/"):
+            raise ValueError(f"{table.path} is not in this lake")
+        own = Folder(self.spark, self.root)
+        for folder in table.obsolete_folders():
+            own.remove(folder.removeprefix(f"{self.root}/"))

@@ -59,7 +59,7 @@ def replay_topics(lake: Lake, raw: Mapping[Feed, DataFrame], cuts: Cuts, others:
 
 
 def _inbox(lake: Lake, name: str, rows: DataFrame) -> BatchTable:
-    return lake.table(BatchTable, f"replay.{name}", dict(rows.dtypes), **SMALL_ROW_GROUPS)
+    return lake.table(BatchTable, f"replay.{name}", dict(rows.dtypes), options=SMALL_ROW_GROUPS)
 
 
 @dataclass(frozen=True)

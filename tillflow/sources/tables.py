@@ -1,4 +1,4 @@
-"""Parquet tables, one class for each way of writing them. A table that was never written reads as empty.
+"""Tables of files, one class for each way of writing them. A table that was never written reads as empty.
 
 Every table has a single writer, the job that owns it. A batch write goes to a hidden draft folder that is renamed
 once it is complete, so readers never see half of it and a failed one leaves the table as it was. Nothing is deleted
@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 from typing import ClassVar
@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.schemas import Columns, ddl, sql_type
 from tillflow.session import in_parallel
-from tillflow.sources.files import Folder
+from tillflow.sources.files import ANY_FILE_AGE, Folder
+from tillflow.sources.names import NULL_PARTITION, CatalogEntry
 
 # For rows that cost far more to process than to read, such as JSON text: lets even a small batch use every core.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
@@ -36,7 +37,10 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class Table(ABC):
-    """A folder of Parquet files with declared ``columns``. ``options`` go to the Parquet writer."""
+    """A folder of files with declared ``columns``. ``options`` go to the writer of the ``file_format``.
+
+    With an ``identifier`` the table is also kept in Spark's catalog under that name, and is read through it.
+    """
 
     spark: SparkSession
     name: str
@@ -44,39 +48,74 @@ class Table(ABC):
     columns: Columns
     partition: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    file_format: str = "parquet"
+    identifier: str | None = None
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as it is now."""
 
+    def announce(self) -> None:
+        """Bring the table's entry in the catalog, if it is to have one, in line with its folders."""
+        if self.identifier:
+            self._entry.refresh()
+
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    @cached_property
+    def _entry(self) -> CatalogEntry:
+        self._folder.create()
+        entry, layout = self._new_entry(), self._catalog_layout
+        entry.create(self._stored if layout else self.columns, self.file_format, layout, self._catalog_location())
+        return entry
+
+    def _catalog_location(self) -> str:
+        return self.path
+
+    def _new_entry(self) -> CatalogEntry:
+        return CatalogEntry(self.spark, self.identifier, self.path)
+
+    @property
+    def _catalog_layout(self) -> list[str]:
+        return []
+
     @property
     def _stored(self) -> Columns:
         return self.columns
 
+    def _by_name(self) -> DataFrame:
+        self.announce()
+        return self.spark.table(self.identifier).selectExpr(*(self._stored if self._catalog_layout else self.columns))
+
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self._stored)
-        reader = self.spark.read.schema(ddl(self._stored)).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{name}" for name in folders]).selectExpr(*self._stored)
+        paths = [f"{self.path}/{name}" for name in folders]
+        files = self.spark.read.load(paths, self.file_format, ddl(self._stored), basePath=self.path)
+        return files.selectExpr(*self._stored)
 
-    def _stream_new_files(self) -> DataFrame:
+    def _stream_new_files(self, pattern: str = "") -> DataFrame:
+        """A stream of the files in the table, or in its folders that match a ``pattern``."""
         self._folder.create()
-        return self.spark.readStream.schema(ddl(self._stored)).parquet(self.path).selectExpr(*self.columns)
+        reader = self.spark.readStream.options(**ANY_FILE_AGE)
+        if self.identifier:
+            return reader.table(self._entry.identifier).selectExpr(*self.columns)
+        files = reader.load(f"{self.path}/{pattern}", self.file_format, ddl(self._stored), basePath=self.path)
+        return files.selectExpr(*self.columns)
 
 
 class StreamTable(Table):
     """A table that a stream appends to through Spark's file sink, which records each batch exactly once."""
 
     def start_appending(self, rows: DataFrame, checkpoint: str) -> StreamingQuery:
+        self.announce()
         writer = rows.selectExpr(*self.columns).writeStream.options(checkpointLocation=checkpoint, **self.options)
-        return writer.trigger(availableNow=True).start(self.path, "parquet", "append", self.partition)
+        return writer.trigger(availableNow=True).start(self.path, self.file_format, "append", self.partition)
 
     def read(self) -> DataFrame:
-        return self._read_folders([""] if self._folder.has() else [])
+        return self._by_name() if self.identifier else self._read_folders([""] if self._folder.has() else [])
 
     def stream(self) -> DataFrame:
         """The rows appended since the reading query last ran."""
@@ -84,7 +123,7 @@ class StreamTable(Table):
 
 
 class NumberedTable(Table):
-    """A table whose writes are numbered, each with a folder of its own."""
+    """A table whose writes are numbered from 0 without gaps, each with a folder of its own that stays for good."""
 
     COUNTER: ClassVar[str] = "version"
 
@@ -92,38 +131,72 @@ class NumberedTable(Table):
         return self._folder.has(self._name(number))
 
     def next_number(self) -> int:
-        return max(self._numbers(), default=-1) + 1
+        return self._folder.count_numbered(f"{self.COUNTER}=")
 
     def draft(self, rows: DataFrame) -> str:
-        """Write rows where no reader looks, and return the name to ``publish`` them by.
+        """Write rows where no reader looks, and return the name to ``publish`` them by."""
+        return self.draft_as_it_is(self._arranged(rows.selectExpr(*self.columns)))
 
-        Rebalancing gives a small partition one file, not one per task, and spreads a large one over many tasks.
-        """
-        name, rows = f"{_DRAFT}{uuid.uuid4().hex}", rows.selectExpr(*self.columns)
-        if self.partition:
-            rows = rows.hint("rebalance", self.partition)
-        rows.write.options(**self.options).parquet(f"{self.path}/{name}", partitionBy=self.partition)
+    def draft_as_it_is(self, rows: DataFrame) -> str:
+        """Like ``draft``, for rows that already lie in the tasks that are to write them."""
+        self._write(rows, name := self._new_draft(), [self.partition] if self.partition else [])
         return name
 
+    def drafts(self) -> list[str]:
+        return self._folder.names(_DRAFT)
+
     def publish(self, draft: str, number: int) -> None:
+        if number and not self.has(number - 1):
+            raise FileNotFoundError(f"{self.path} lacks {self._name(number - 1)}, which has to come first")
         self._folder.rename(draft, self._name(number))
+        self.announce()
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows in the given folders of the table."""
+        return self._read_folders(folders).drop(self.COUNTER)
+
+    def announce(self) -> None:
+        if self.identifier:
+            self._entry.set_partitions({name: f"{self.path}/{at}" for name, at in self._catalog_partitions().items()})
 
     def obsolete_folders(self) -> list[str]:
         """The drafts of failed writes and whatever later writes have replaced. Ask while no job writes the table."""
-        return [f"{self.path}/{name}" for name in (*self._folder.names(_DRAFT), *self._replaced())]
+        return [f"{self.path}/{name}" for name in (*self.drafts(), *self._replaced())]
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file, not one per task, and spreads a large one over many tasks."""
+        return rows.hint("rebalance", self.partition) if self.partition else rows
+
+    def _write(self, rows: DataFrame, name: str, partitions: Sequence[str] = ()) -> None:
+        rows.write.save(f"{self.path}/{name}", self.file_format, partitionBy=list(partitions) or None, **self.options)
+
+    def _new_draft(self) -> str:
+        return f"{_DRAFT}{uuid.uuid4().hex}"
 
     def _replaced(self) -> list[str]:
         return []
 
     def _read_one(self, number: int) -> DataFrame:
-        return self._read_folders([self._name(number)] if self.has(number) else []).drop(self.COUNTER)
+        return self.read_folders([self._name(number)] if self.has(number) else [])
 
-    def _numbers(self) -> list[int]:
-        return sorted(int(name.partition("=")[2]) for name in self._folder.names(f"{self.COUNTER}="))
+    def _partition_folders(self, numbers: Iterable[int]) -> list[str]:
+        """The folders that hold the files of these writes."""
+        written = map(self._name, numbers)
+        if not self.partition:
+            return list(written)
+        return [f"{within}/{name}" for within in written for name in self._folder.names(self.partition, within)]
+
+    def _catalog_partitions(self) -> dict[str, str]:
+        """The partitions that the catalog is to list, each with its folder."""
+        return {name: name for name in self._partition_folders(range(self.next_number()))}
 
     def _name(self, number: int) -> str:
         return f"{self.COUNTER}={number}"
 
+    @property
+    def _catalog_layout(self) -> list[str]:
+        return [self.COUNTER, self.partition] if self.partition else [self.COUNTER]
+
     @property
     def _stored(self) -> Columns:
         return self.columns | {self.COUNTER: "bigint"}
@@ -140,16 +213,11 @@ class BatchTable(NumberedTable):
 
     def read(self) -> DataFrame:
         """All rows, with their ``batch_id`` as a last column."""
-        return self._read_folders([""] if self._folder.has() else [])
+        return self._by_name() if self.identifier else self._read_folders([""] if self._folder.has() else [])
 
     def read_batch(self, batch_id: int) -> DataFrame:
         return self._read_one(batch_id)
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The table as it was when the batch began, however often that is replayed."""
-        earlier = self.read() if batch_id > 0 else no_rows(self.spark, self._stored)
-        return earlier.where(f"batch_id < {batch_id:d}").drop("batch_id")
-
     def stream(self) -> DataFrame:
         """The rows appended since the reading query last ran."""
         return self._stream_new_files()
@@ -165,24 +233,41 @@ class SnapshotTable(NumberedTable):
         """The last version, or the given one, as for the state that an earlier batch left behind."""
         return self._read_one(self.next_number() - 1 if version is None else version)
 
+    def announce(self) -> None:
+        if self.partition:
+            super().announce()
+        elif self.identifier:
+            self._entry.move_to(self._catalog_location())
+
+    def _catalog_location(self) -> str:
+        shows_version = self.has(0) and not self.partition
+        return f"{self.path}/{self._name(self.next_number() - 1)}" if shows_version else self.path
+
     def _replaced(self) -> list[str]:
-        """The version before the last stays, because a batch that is replayed starts from it."""
-        return [self._name(version) for version in self._numbers()[:-2]]
+        """The contents of old versions. The one before the last stays, because a replayed batch starts from it."""
+        versions, data = map(self._name, range(self.next_number() - 2)), self.partition or "part-"
+        return [f"{within}/{name}" for within in versions for name in self._folder.names(data, within)]
+
+    def _catalog_partitions(self) -> dict[str, str]:
+        return {name: name for name in self._partition_folders(range(self.next_number())[-1:])}
+
+    @property
+    def _catalog_layout(self) -> list[str]:
+        return super()._catalog_layout if self.partition else []
 
 
 class MergeTable(NumberedTable):
     """A partitioned table in which a merge replaces some partitions, all at once, and leaves the rest untouched.
 
-    Overwriting Parquet partitions in place shows readers half a merge and loses rows if it is interrupted. So a
+    Overwriting partitions in place shows readers half a merge and loses rows if it is interrupted. So a
     version holds only the partitions that its merge wrote, and a small index of the version that holds each partition.
     """
 
     INDEX = "_partitions.json"
-    NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of the whole table, or of the given partitions."""
-        return self._read_folders(self._current_folders(partitions)).drop(self.COUNTER)
+        return self.read_folders(self._current_folders(partitions))
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
@@ -191,7 +276,7 @@ class MergeTable(NumberedTable):
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in: calendar dates or hash buckets, so few whatever the row count."""
         values = rows.select(self.partition).distinct().selectExpr(f"CAST({self.partition} AS string)")
-        return [self.NULL_PARTITION if value is None else value for (value,) in values.collect()]
+        return [NULL_PARTITION if value is None else value for (value,) in values.collect()]
 
     def replace_partitions(self, partitions: Iterable[str], rows: DataFrame, version: int) -> None:
         """Put ``rows`` in the place of ``partitions``, which may thereby end up empty, and of any that they lie in."""
@@ -213,9 +298,10 @@ class MergeTable(NumberedTable):
         return [f"{self._name(index[value])}/{self.partition}={value}" for value in values]
 
     def _replaced(self) -> list[str]:
-        versions = map(self._name, self._numbers())
-        written = {f"{within}/{name}" for within in versions for name in self._folder.names(self.partition, within)}
-        return sorted(written - set(self._current_folders()))
+        return sorted(set(self._partition_folders(range(self.next_number()))) - set(self._current_folders()))
+
+    def _catalog_partitions(self) -> dict[str, str]:
+        return {name: name for name in self._current_folders()}
 
 
 def write_in_order(spark: SparkSession, outputs: Mapping[BatchTable | SnapshotTable, DataFrame], batch_id: int) -> None:

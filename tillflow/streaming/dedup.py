@@ -1,41 +1,48 @@
 """Letting each sale through once, across batches and restarts.
 
 Spark's own streaming deduplication keeps an arbitrary one of the copies within a batch, and sends all of them to one
-task. These jobs pick each batch's first arrivals with a group limit and check them against ids kept in Parquet, which
+task. These jobs pick each batch's first arrivals with a group limit and check them against ids kept in a table, which
 a scheduled run does not have to load back into a state store either.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.feeds import SALES
+from tillflow.feeds import SALES, FactFeed
 from tillflow.functions.dates import HOUR
 from tillflow.operators.latest import earliest_per_key
-from tillflow.operators.lookup import lookup_join, rows_with_ids
+from tillflow.operators.lookup import lookup_join
 from tillflow.operators.validation import valid_rows
+from tillflow.sources.compacting import IdTable
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import BatchTable, SnapshotTable, write_in_order
 from tillflow.streaming.runner import start_batches
 
+_ARRIVAL = ("ingestion_time", "event_id")
 
-def first_arrivals_table(lake: Lake) -> BatchTable:
-    return lake.table(BatchTable, "slv.sales_first_arrivals", SALES.payload)
+
+def first_arrivals_table(lake: Lake) -> IdTable:
+    return lake.id_table(IdTable, "slv.sales_first_arrivals", SALES.payload, SALES.key)
 
 
 def start_first_arrivals(lake: Lake, events: DataFrame) -> StreamingQuery:
     """Append the first valid event of every sale. The table is its own memory, so no event is too late."""
-    table = first_arrivals_table(lake)
+    return _start_appending_unseen(lake, first_arrivals_table(lake), valid_rows(events, SALES), _ARRIVAL)
 
-    def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        seen = rows_with_ids(table.read_before(batch_id).select("sales_id"), batch, "sales_id")
-        table.append(lookup_join(_first_per_sale(batch), seen, ["sales_id"], "left_anti"), batch_id)
 
-    return start_batches(valid_rows(events, SALES), lake.checkpoint("sales_first_arrivals"), append_unseen, table.has)
+def first_facts_table(lake: Lake, feed: FactFeed) -> IdTable:
+    return lake.id_table(IdTable, f"slv.{feed.entity}_first_facts", feed.fields, feed.key)
+
+
+def start_first_facts(lake: Lake, feed: FactFeed, facts: DataFrame) -> StreamingQuery:
+    """Append each id of a fact table once, for the streams that must not take a resend for a new fact."""
+    return _start_appending_unseen(lake, first_facts_table(lake, feed), facts, ["processed_time", *feed.fields])
 
 
 def resend_filter_table(lake: Lake) -> BatchTable:
@@ -62,12 +69,16 @@ def start_resend_filter(lake: Lake, events: DataFrame, memory: timedelta = 2 * H
         seen = recent.unionByName(batch.selectExpr("sales_id", "ingestion_time AS last_seen"))
         horizon = seen.agg(F.max(last_seen) - F.lit(memory)).scalar()
         remembered = seen.where(last_seen > horizon).groupBy("sales_id").agg(F.max(last_seen).alias("last_seen"))
-        passed = _first_per_sale(batch).join(recent, "sales_id", "left").where(passes)
+        passed = earliest_per_key(batch, ["sales_id"], _ARRIVAL).join(recent, "sales_id", "left").where(passes)
         write_in_order(lake.spark, {state: remembered, table: passed}, batch_id)
 
     checkpoint = lake.checkpoint("sales_without_resends")
     return start_batches(valid_rows(events, SALES), checkpoint, append_unless_recent, table.has)
 
 
-def _first_per_sale(events: DataFrame) -> DataFrame:
-    return earliest_per_key(events, ["sales_id"], ["ingestion_time", "event_id"])
+def _start_appending_unseen(lake: Lake, table: IdTable, rows: DataFrame, order: Sequence[str]) -> StreamingQuery:
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        seen = table.earlier_rows(batch, batch_id).select(table.key)
+        table.append(lookup_join(earliest_per_key(batch, [table.key], order), seen, [table.key], "left_anti"), batch_id)
+
+    return start_batches(rows, lake.checkpoint(table.name.partition(".")[2]), append_unseen, table.has)

@@ -1,83 +1,76 @@
 """Three tables kept from the stream of employee changes: the dimension, the full history and the current staff.
 
-Each is split into hash buckets of employees, and a batch reads and rewrites only the buckets that it touches.
+A batch looks up and writes the rows of the employees that it changes, and no others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.feeds import EMPLOYEES, LOG_ORDER
 from tillflow.operators import history
 from tillflow.operators.latest import latest_per_key
-from tillflow.operators.lookup import lookup_join
 from tillflow.operators.messages import parse_payloads
 from tillflow.schemas import EMPLOYEE, LOG_POSITION
 from tillflow.session import materialize
+from tillflow.sources.compacting import UpdatedTable
 from tillflow.sources.lake import Lake
-from tillflow.sources.tables import MergeTable
+from tillflow.sources.tables import no_rows
 from tillflow.streaming.runner import start_batches
 
-# Part of the stored layout: tables must be rebuilt if it changes. It does not limit parallelism, as a large bucket
-# is written and read in many files.
-BUCKETS = 16
-
 _STATE = {"employee_id": "bigint"} | EMPLOYEE | {"operation": "string", "event_time": "timestamp"}
+_ARRIVED_STATE = _STATE | {"ingestion_time": "timestamp", "event_id": "string"}
 _FLAGS = {"is_curr": "boolean", "is_del": "boolean"}
 
 
-def dimension_table(lake: Lake) -> MergeTable:
-    """Current versions lie in the shelves ``current-<bucket>``. A closed version never changes again, so it moves
-    to ``closed-<batch>``, which no later batch reads or writes.
-    """
+def dimension_table(lake: Lake) -> UpdatedTable:
+    """A closed version never changes again, so it is written once."""
     validity = {"start_date": "date", "end_date": "date"} | _FLAGS
     columns = {"surrogate_key": "string", "employee_id": "bigint"} | EMPLOYEE | validity
-    return lake.table(MergeTable, "slv.employee_dimension", columns | {"shelf": "string"}, "shelf")
+    return lake.id_table(UpdatedTable, "brz.employee_dimension", columns, "employee_id", final="NOT is_curr")
 
 
 def read_dimension(lake: Lake) -> DataFrame:
-    return dimension_table(lake).read().drop("shelf")
+    return dimension_table(lake).rows()
 
 
-def start_dimension(lake: Lake, changes: DataFrame) -> StreamingQuery:
+def start_dimension(lake: Lake, changes: DataFrame, order: Sequence[str] = history.STATE_ORDER) -> StreamingQuery:
     """Maintain the type-2 dimension with at most one new version per employee and batch.
 
     While the dimension is empty a batch only opens each employee's first insert. After that each employee's last
-    change in a batch applies. For a history that keeps every change, see ``start_history``.
+    change in a batch, by ``order``, applies. For a history that keeps every change, see ``start_history``.
     """
     table = dimension_table(lake)
-    current_shelf = F.concat(F.lit("current-"), _bucket())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if not table.partitions():
-            touched, rows = [], history.open_versions(history.first_hires(batch))
+        if table.read_partitions().isEmpty():
+            rows = history.open_versions(history.first_hires(batch, order))
         else:
-            touched = table.partitions_of(history.applicable_changes(batch).withColumn("shelf", current_shelf))
-            rows = history.apply_changes(table.read(touched).drop("shelf"), batch)
-        shelf = F.when(F.col("is_curr"), current_shelf).otherwise(f"closed-{batch_id}")
-        table.replace_partitions(touched, rows.withColumn("shelf", shelf), batch_id)
+            rows = history.apply_changes(table.earlier_rows(batch, batch_id).where("is_curr"), batch, order)
+        table.append(rows, batch_id)
 
-    return start_batches(changes, lake.checkpoint("employee_dimension"), merge, table.has)
+    return start_batches(history.applicable_changes(changes), lake.checkpoint("employee_dimension"), merge, table.has)
 
 
-def history_table(lake: Lake) -> MergeTable:
+def history_table(lake: Lake) -> UpdatedTable:
     """Exits and arrival details are stored too, because a late change has to find its place among them."""
-    columns = _STATE | {"ingestion_time": "timestamp", "event_id": "string", "valid_to": "timestamp"} | _FLAGS
-    return lake.table(MergeTable, "slv.employee_history", columns | {"bucket": "int"}, "bucket")
+    columns = _ARRIVED_STATE | {"valid_to": "timestamp"} | _FLAGS
+    return lake.id_table(UpdatedTable, "slv.employee_history", columns, "employee_id")
 
 
 def read_history(lake: Lake) -> DataFrame:
-    return history.versions(history_table(lake).read())
+    return history.versions(history_table(lake).rows())
 
 
 def open_history(lake: Lake, changes: DataFrame) -> None:
-    """Write the history of an archive of changes, as the first version of the table."""
+    """Write the history of an archive of changes, as the first batch of the table."""
     table = history_table(lake)
-    if table.next_number() > 0:
+    if table.has(0):
         raise FileExistsError(f"{table.path} is already open; stream further changes into it")
-    table.replace_partitions([], _bucketed(history.link_states(history.employee_states(changes))), 0)
+    table.append(history.link_states(history.employee_states(changes)), 0)
 
 
 def start_history(lake: Lake, changes: DataFrame) -> StreamingQuery:
@@ -85,26 +78,23 @@ def start_history(lake: Lake, changes: DataFrame) -> StreamingQuery:
     late change splits a stored version and a resent one has no effect.
     """
     table = history_table(lake)
+    table.append(no_rows(lake.spark, table.columns), 0)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = materialize(_bucketed(history.employee_states(batch)))
-        touched = table.partitions_of(fresh)
-        stored, changed = table.read(touched), fresh.select("employee_id").distinct()
-        earlier = lookup_join(stored, changed, ["employee_id"], "left_semi").select(*fresh.columns)
-        others = lookup_join(stored, changed, ["employee_id"], "left_anti")
-        relinked = history.link_states(earlier.unionByName(fresh))
-        table.replace_partitions(touched, others.unionByName(relinked), batch_id + 1)
+        fresh = materialize(history.employee_states(batch).select(*_ARRIVED_STATE))
+        earlier = table.earlier_rows(fresh, batch_id + 1).select(*_ARRIVED_STATE)
+        table.append(history.link_states(earlier.unionByName(fresh)), batch_id + 1)
 
     return start_batches(changes, lake.checkpoint("employee_history"), merge, lambda batch_id: table.has(batch_id + 1))
 
 
-def staff_table(lake: Lake) -> MergeTable:
+def staff_table(lake: Lake) -> UpdatedTable:
     """An exit stays as a row, so that an older change that arrives after it cannot bring the employee back."""
-    return lake.table(MergeTable, "slv.current_employees", _STATE | LOG_POSITION | {"bucket": "int"}, "bucket")
+    return lake.id_table(UpdatedTable, "slv.current_employees", _STATE | LOG_POSITION, "employee_id")
 
 
 def read_staff(lake: Lake) -> DataFrame:
-    staff = staff_table(lake).read().where("operation != 'D'")
+    staff = staff_table(lake).rows().where("operation != 'D'")
     return staff.selectExpr("employee_id", *EMPLOYEE, "event_time AS changed_at")
 
 
@@ -112,20 +102,10 @@ def start_staff_mirror(lake: Lake, raw: DataFrame) -> StreamingQuery:
     """Keep each employee's newest change by event time, in whatever order and however often changes arrive."""
     table = staff_table(lake)
     changes = history.applicable_changes(parse_payloads(raw, EMPLOYEES.fields, LOG_POSITION))
-    states = _bucketed(changes.select("employee_id", "after.*", "operation", *LOG_ORDER))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = materialize(batch)
-        touched = table.partitions_of(fresh)
-        newest = latest_per_key(table.read(touched).unionByName(fresh), ["employee_id"], LOG_ORDER)
-        table.replace_partitions(touched, newest, batch_id)
-
-    return start_batches(states, lake.checkpoint("current_employees"), merge, table.has)
-
-
-def _bucket() -> Column:
-    return F.pmod(F.hash("employee_id"), F.lit(BUCKETS))
-
+        fresh = materialize(batch.select("employee_id", "after.*", "operation", *LOG_ORDER))
+        known = table.earlier_rows(fresh, batch_id).unionByName(fresh)
+        table.append(latest_per_key(known, ["employee_id"], LOG_ORDER), batch_id)
 
-def _bucketed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", _bucket())
+    return start_batches(changes, lake.checkpoint("current_employees"), merge, table.has)

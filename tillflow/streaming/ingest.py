@@ -20,7 +20,7 @@ from tillflow.streaming.runner import DEFAULT_TIMEOUT, drain
 
 
 def raw_table(lake: Lake, feed: Feed) -> StreamTable:
-    return lake.table(StreamTable, f"brz.{feed.entity}_raw", RAW_MESSAGE | PROCESSED, **SMALL_ROW_GROUPS)
+    return lake.table(StreamTable, f"brz.{feed.entity}_raw", RAW_MESSAGE | PROCESSED, options=SMALL_ROW_GROUPS)
 
 
 def region_table(lake: Lake) -> StreamTable:
@@ -37,7 +37,7 @@ def change_log_table(lake: Lake) -> StreamTable:
         "event_time": "timestamp",
         "ingestion_time": "timestamp",
     }
-    return lake.table(StreamTable, "brz.employee_changes", columns | PROCESSED)
+    return lake.table(StreamTable, "brz.employee_changes", columns | LOG_POSITION | PROCESSED)
 
 
 def start_ingestion(lake: Lake, topics: Subscriber, feed: Feed) -> StreamingQuery:
@@ -63,8 +63,8 @@ def stored_cities(lake: Lake) -> DataFrame:
 
 
 def parse_changes(raw: DataFrame) -> DataFrame:
-    """Raw employee messages as a flat change log."""
-    return flatten_changes(parse_payloads(raw, EMPLOYEES.payload))
+    """Raw employee messages as a flat change log, with their places in the topic."""
+    return flatten_changes(parse_payloads(raw, EMPLOYEES.payload, LOG_POSITION))
 
 
 def start_change_landing(lake: Lake, raw: DataFrame) -> StreamingQuery:

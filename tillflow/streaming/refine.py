@@ -23,6 +23,7 @@ from tillflow.operators.validation import (
     with_normal_labels,
 )
 from tillflow.schemas import CALENDAR, LOG_POSITION, PROCESSED
+from tillflow.sources.compacting import CompactingTable
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import BatchTable, write_in_order
 from tillflow.streaming.runner import start_batches
@@ -38,8 +39,8 @@ class RunIdentity:
     started: datetime | None = None
 
 
-def fact_table(lake: Lake, feed: FactFeed) -> BatchTable:
-    return lake.table(BatchTable, f"slv.{feed.entity}", feed.fields | CALENDAR | PROCESSED, "event_date")
+def fact_table(lake: Lake, feed: FactFeed) -> CompactingTable:
+    return lake.table(CompactingTable, f"slv.{feed.entity}", feed.fields | CALENDAR | PROCESSED, "event_date")
 
 
 def quarantine_table(lake: Lake, feed: FactFeed) -> BatchTable:

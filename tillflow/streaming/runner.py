@@ -55,8 +55,3 @@ def drain(queries: StreamingQuery | Iterable[StreamingQuery], timeout: timedelta
     finally:
         for query in started:
             query.stop()
-
-
-def late_rows(query: StreamingQuery) -> int:
-    """How many rows a finished run left out for being behind its watermark."""
-    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)

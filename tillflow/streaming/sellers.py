@@ -15,6 +15,7 @@ from tillflow.operators.summaries import order_totals, stack_ledger
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import BatchTable, SnapshotTable, StreamTable, write_in_order
 from tillflow.streaming.runner import start_batches
+from tillflow.streaming.watermarks import in_real_time, watermarked
 
 
 def session_table(lake: Lake) -> StreamTable:
@@ -37,10 +38,10 @@ def start_sessions(
     seller who never pauses costs one row per task.
     """
     sessions = (
-        sales.where("event_time IS NOT NULL")
-        .withWatermark("event_time", duration_text(lateness))
+        watermarked(sales, lateness)
         .groupBy("employee_id", F.session_window("event_time", duration_text(idle)))
         .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"), *order_totals())
+        .transform(in_real_time, "first_time", "last_time")
     )
     return session_table(lake).start_appending(sessions, lake.checkpoint("seller_sessions"))
 
@@ -59,7 +60,10 @@ def commission_table(lake: Lake) -> BatchTable:
 
 
 def waiting_table(lake: Lake) -> SnapshotTable:
-    """The sales and commissions that can still find a partner after each batch, under its id as the version."""
+    """The sales and commissions that can still find a partner after each batch, under its id as the version.
+
+    One row of each kind has no id and holds the newest time of its feed.
+    """
     columns = {
         "kind": "string",
         "fact_id": "bigint",
@@ -76,21 +80,28 @@ def start_commission_matching(
 ) -> StreamingQuery:
     """Append every commission with each sale that its employee made up to ``reach`` before it, once.
 
-    A row waits until any partner would have to be more than ``lateness`` behind the newest row. A stream-stream join
-    would pass a whole backlog through its state store and could not split a busy seller. So every batch is joined as
-    a table, together with the waiting rows, and only those that go on waiting are kept.
+    Each id must come once. A row waits until any partner would be more than ``lateness`` behind the newest row of
+    the partner's own feed, so a feed that lags loses nothing. A stream-stream join would pass a whole backlog through
+    its state store and could not split a busy seller. So every batch is joined as a table, together with the waiting
+    rows, and only those that go on waiting are kept.
     """
     pairs, waiting = commission_table(lake), waiting_table(lake)
-    commissions = expenses.where(has_label("expense_type", "commission"))
-    entries = stack_ledger(sales, commissions, keep=["employee_id"]).select(*waiting.columns).dropna()
-    time = F.col("event_time")
-    last_partner_time = F.when(F.col("kind") == SALES.kind, time + F.lit(reach)).otherwise(time)
+    # Other expenses match nothing, for lack of an employee, but still move the clock of their feed.
+    earner = F.when(has_label("expense_type", "commission"), F.col("employee_id"))
+    entries = stack_ledger(sales, expenses.withColumn("employee_id", earner), keep=["employee_id"])
+    entries = entries.select(*waiting.columns).dropna(subset="event_time")
+    time, is_sale = F.col("event_time"), F.col("kind") == SALES.kind
 
     def match(batch: DataFrame, batch_id: int) -> None:
         earlier = waiting.read(batch_id - 1).withColumn("is_new", F.lit(False))
         rows = batch.withColumn("is_new", F.lit(True)).unionByName(earlier)
-        still_waiting = rows.where(last_partner_time >= rows.agg(F.max(time) - F.lit(lateness)).scalar())
-        write_in_order(lake.spark, {waiting: still_waiting, pairs: _new_pairs(rows, reach)}, batch_id)
+        clocks = rows.groupBy("kind").agg(F.max(time).alias("event_time"))
+        newest = clocks.agg(F.map_from_entries(F.collect_list(F.struct("kind", time)))).scalar()
+        partner_clock = F.when(is_sale, newest[EXPENSES.kind] - F.lit(reach)).otherwise(newest[SALES.kind])
+        candidates = rows.dropna(subset="employee_id")
+        still_waiting = candidates.where(F.isnull(partner_clock) | (time >= partner_clock - F.lit(lateness)))
+        outputs = {waiting: still_waiting.unionByName(clocks, True), pairs: _new_pairs(candidates, reach)}
+        write_in_order(lake.spark, outputs, batch_id)
 
     return start_batches(entries, lake.checkpoint("commission_matches"), match, pairs.has)
 

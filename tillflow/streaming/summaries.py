@@ -1,18 +1,21 @@
 """Streaming summaries that append each event-time window once, when no more facts can arrive for it.
 
 A window is final once the newest fact lies its lateness bound past the window's end. Facts that come later than
-that, or are dated no later than the epoch, stay in the fact tables, where the batch reports find them.
+that stay in the fact tables, where the batch reports find them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.feeds import EXPENSES, FACT_FEEDS, SALES, FactFeed
 from tillflow.functions.dates import DAY, HOUR, duration_text
 from tillflow.operators.summaries import (
     expense_summary,
@@ -23,51 +26,118 @@ from tillflow.operators.summaries import (
     stack_ledger,
     with_city,
 )
-from tillflow.schemas import PROCESSED, PROFIT, Columns
+from tillflow.schemas import PROFIT, Columns
+from tillflow.sources.compacting import IdTable
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import BatchTable, StreamTable
-from tillflow.streaming.runner import late_rows
+from tillflow.streaming.admission import Admission, lateness_table
+from tillflow.streaming.runner import DEFAULT_TIMEOUT, drain
+from tillflow.streaming.watermarks import in_real_time, watermarked
 
 _WINDOW = {"date": "date", "window_start": "timestamp", "window_end": "timestamp"}
 _REGION = {"region_id": "bigint", "city": "string"}
+_LEDGER = {
+    "kind": "string",
+    "fact_id": "bigint",
+    "region_id": "bigint",
+    "event_time": "timestamp",
+    "sales_amount": "bigint",
+    "expense_amount": "bigint",
+}
 
 
 @dataclass(frozen=True, eq=False)
 class Summary:
-    """A summary table: its name, measures, window width and how late a fact may be."""
+    """A summary table: how it aggregates the facts of its ``feeds`` into ``measures``, and how late a fact may be.
+
+    ``counts_once`` says whether an id that comes again in a later batch is ignored, and ``tallies`` whether late facts
+    are counted even where it is not.
+    """
 
     name: str
+    feeds: tuple[FactFeed, ...]
+    aggregate: Callable[[DataFrame, timedelta], DataFrame]
     measures: Columns
-    width: timedelta
-    lateness: timedelta
+    width: timedelta = HOUR
+    lateness: timedelta = 2 * HOUR
+    counts_once: bool = False
+    tallies: bool = False
 
     def table(self, lake: Lake) -> StreamTable:
         return lake.table(StreamTable, f"gld.{self.name}", _WINDOW | _REGION | self.measures)
 
     def lateness_table(self, lake: Lake) -> BatchTable:
-        return lake.table(BatchTable, f"gld.{self.name}_late_rows", {"late_rows": "bigint"} | PROCESSED)
-
-    def record_late_rows(self, lake: Lake, run: StreamingQuery) -> None:
-        """Note how many rows a finished run left out as late, under its last batch. An idle run leaves no note."""
-        batches = [batch.batchId for batch in run.recentProgress if "addBatch" in batch.durationMs]
-        if batches:
-            note = lake.spark.range(1, numPartitions=1).select(F.lit(late_rows(run)).cast("bigint").alias("late_rows"))
-            self.lateness_table(lake).append(lake.stamp(note), max(batches))
-
-    def watermarked(self, facts: DataFrame) -> DataFrame:
-        return facts.where("event_time IS NOT NULL").withWatermark("event_time", duration_text(self.lateness))
-
-    def start_appending(self, lake: Lake, windows: DataFrame, cities: DataFrame | None) -> StreamingQuery:
-        """With ``cities`` unknown regions drop out; without, every region is published and ``city`` is null."""
-        if cities is None:
-            named = windows.withColumn("city", F.lit(None).cast("string"))
+        return lateness_table(lake, self.name)
+
+    def admitted_table(self, lake: Lake) -> IdTable:
+        """The facts that came in time, which are also the memory of the ids that were counted."""
+        columns = self._input_columns | {"is_first": "boolean"}
+        return lake.id_table(IdTable, f"slv.{self.name}_admitted", columns, self._keys[-1])
+
+    def update(
+        self,
+        lake: Lake,
+        *streams: DataFrame,
+        cities: DataFrame | None = None,
+        count_once: bool = False,
+        bounded_state: bool = False,
+        timeout: timedelta = DEFAULT_TIMEOUT,
+    ) -> None:
+        """Take the waiting facts from one stream per feed, and append the windows that have become final.
+
+        One watermark covers all feeds, so the fastest sets the pace. With ``cities`` unknown regions drop out;
+        without, ``city`` is null. ``count_once`` ignores repeated ids in any summary. With ``bounded_state`` ids are
+        not stored but held in the stream's state, and forgotten once they are older than the lateness bound.
+        """
+        facts = (stack_ledger(*streams) if len(self.feeds) > 1 else streams[0]).select(*self._input_columns)
+        admission = Admission(lake, self.name, self.lateness)
+        if not (count_once or self.counts_once):
+            starts = [partial(self.start, lake, facts, cities)]
+            starts += [partial(admission.start_tally, facts, self.width)] if self.tallies else []
+            drain((start() for start in starts), timeout)
+        elif bounded_state:
+            drain(admission.start_tally(facts), timeout)
+            firsts = watermarked(facts, self.lateness).dropDuplicatesWithinWatermark(self._keys)
+            drain(self._start(lake, firsts, cities), timeout)
         else:
-            named = with_city(windows, cities)
+            drain(admission.start_marking(facts, self.admitted_table(lake), self._keys), timeout)
+            with self.admitted_table(lake).unread_by(self.name) as admitted:
+                # Naming the time keeps the filter after the watermark, which repeats have to move as well.
+                firsts = watermarked(admitted, self.lateness).where("is_first OR event_time IS NULL")
+                drain(self._start(lake, firsts, cities), timeout)
+
+    def start(self, lake: Lake, facts: DataFrame, cities: DataFrame | None = None) -> StreamingQuery:
+        """Append the final windows of all ``facts``, without looking for repeats or counting the late ones."""
+        return self._start(lake, watermarked(facts, self.lateness), cities)
+
+    def _start(self, lake: Lake, facts: DataFrame, cities: DataFrame | None) -> StreamingQuery:
+        windows = in_real_time(self.aggregate(facts, self.width), "window_start", "window_end")
+        windows = windows.withColumn("date", F.to_date("window_start"))
+        named = windows.selectExpr("*", "string(NULL) AS city") if cities is None else with_city(windows, cities)
         return self.table(lake).start_appending(named, lake.checkpoint(self.name))
 
+    @property
+    def _keys(self) -> list[str]:
+        return ["kind", "fact_id"] if len(self.feeds) > 1 else [self.feeds[0].key]
+
+    @property
+    def _input_columns(self) -> Columns:
+        columns = _LEDGER if len(self.feeds) > 1 else self.feeds[0].fields
+        return {name: kind for name, kind in columns.items() if name not in ("employee_id", "expense_type")}
+
+
+def _sliding_orders(sales: DataFrame, width: timedelta) -> DataFrame:
+    """Sales are summed per hour first, so it is the hours and not the sales that are copied into many windows each."""
+    hours = sales.groupBy(F.window("event_time", duration_text(HOUR)), "region_id").agg(*order_totals())
+    hours = hours.withColumn("event_time", F.window_time("window")).drop("window")
+    sums = [F.sum(name).alias(name) for name in ("total_orders", "total_revenue")]
+    return per_window(hours, sums, width, slide=HOUR).withColumn("aov", F.expr("total_revenue / total_orders"))
+
 
 HOURLY_SALES = Summary(
     "hourly_sales",
+    (SALES,),
+    sales_summary,
     {
         "total_orders": "bigint",
         "uniq_prods_sold": "bigint",
@@ -76,80 +146,24 @@ HOURLY_SALES = Summary(
         "aov": "double",
         "avg_uts_per_order": "double",
     },
-    width=HOUR,
-    lateness=2 * HOUR,
+    counts_once=True,
 )
 HOURLY_EXPENSES = Summary(
     "hourly_expenses",
+    (EXPENSES,),
+    expense_summary,
     {"total_expenses": "bigint", "total_spend": "bigint", "avg_expense_per_event": "double"},
-    width=HOUR,
-    lateness=2 * HOUR,
+    counts_once=True,
 )
-HOURLY_PROFIT = Summary("hourly_profit", PROFIT, width=HOUR, lateness=2 * HOUR)
-DAILY_PROFIT = Summary("daily_profit", PROFIT, width=DAY, lateness=12 * HOUR)
+HOURLY_PROFIT = Summary("hourly_profit", FACT_FEEDS, profit_summary, PROFIT, tallies=True)
+DAILY_PROFIT = Summary("daily_profit", FACT_FEEDS, profit_summary, PROFIT, width=DAY, lateness=12 * HOUR)
 SLIDING_REVENUE = Summary(
     "sliding_revenue",
+    (SALES,),
+    _sliding_orders,
     {"total_orders": "bigint", "total_revenue": "bigint", "aov": "double"},
     width=DAY,
-    lateness=2 * HOUR,
 )
 
-TUMBLING = (HOURLY_SALES, HOURLY_EXPENSES, HOURLY_PROFIT, DAILY_PROFIT)
-# These judge every fact by the watermark before summing it, so they know exactly how many were late.
-DEDUPLICATED = (HOURLY_SALES, HOURLY_EXPENSES)
-
-
-def start_hourly_sales(
-    lake: Lake, sales: DataFrame, cities: DataFrame | None, bounded_state: bool = False
-) -> StreamingQuery:
-    """Orders, products, units, revenue and means per hour and region. A resent sale counts once."""
-    once = _count_once(HOURLY_SALES.watermarked(sales), ["sales_id"], bounded_state)
-    return HOURLY_SALES.start_appending(lake, sales_summary(once, HOURLY_SALES.width), cities)
-
-
-def start_hourly_expenses(
-    lake: Lake, expenses: DataFrame, cities: DataFrame | None, bounded_state: bool = False
-) -> StreamingQuery:
-    """The number, sum and mean of expenses per hour and region. A resent expense counts once."""
-    once = _count_once(HOURLY_EXPENSES.watermarked(expenses), ["expense_id"], bounded_state)
-    return HOURLY_EXPENSES.start_appending(lake, expense_summary(once, HOURLY_EXPENSES.width), cities)
-
-
-def start_profit(
-    lake: Lake,
-    summary: Summary,
-    sales: DataFrame,
-    expenses: DataFrame,
-    cities: DataFrame | None,
-    deduplicate: bool = False,
-    bounded_state: bool = False,
-) -> StreamingQuery:
-    """``HOURLY_PROFIT`` or ``DAILY_PROFIT``. One watermark covers both feeds, so the faster one sets the pace.
-
-    An id that comes again in a later batch counts again, unless ``deduplicate`` is set.
-    """
-    ledger = summary.watermarked(stack_ledger(sales, expenses))
-    if deduplicate:
-        ledger = _count_once(ledger, ["kind", "fact_id"], bounded_state)
-    return summary.start_appending(lake, profit_summary(ledger, summary.width), cities)
-
-
-def start_sliding_revenue(lake: Lake, sales: DataFrame, cities: DataFrame | None = None) -> StreamingQuery:
-    """Orders and revenue of the last 24 hours, every hour.
-
-    Sales are summed per hour first, so it is the hours and not the sales that are copied into 24 windows each.
-    """
-    hour = F.window("event_time", duration_text(HOUR))
-    hours = SLIDING_REVENUE.watermarked(sales).groupBy(hour, "region_id").agg(*order_totals())
-    hours = hours.withColumn("event_time", F.window_time("window")).drop("window")
-    sums = [F.sum(name).alias(name) for name in ("total_orders", "total_revenue")]
-    days = per_window(hours, sums, SLIDING_REVENUE.width, slide=HOUR)
-    return SLIDING_REVENUE.start_appending(lake, days.withColumn("aov", F.expr("total_revenue / total_orders")), cities)
-
-
-def _count_once(facts: DataFrame, keys: list[str], bounded_state: bool) -> DataFrame:
-    """Drop ids seen before: ever, or with ``bounded_state`` within the lateness bound, after which they are forgotten.
-
-    Fact tables hold an id at most once per batch, so no id is frequent here.
-    """
-    return facts.dropDuplicatesWithinWatermark(keys) if bounded_state else facts.dropDuplicates(keys)
+HOURLY = (HOURLY_SALES, HOURLY_EXPENSES, HOURLY_PROFIT)
+TUMBLING = (*HOURLY, DAILY_PROFIT)

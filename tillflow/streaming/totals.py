@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.feeds import EVENT_ORDER, EXPENSES, FACT_FEEDS, SALES, FactFeed
+from tillflow.feeds import EVENT_ORDER, EXPENSES, SALES, FactFeed
 from tillflow.functions.dates import week_start
 from tillflow.functions.money import profit_columns
 from tillflow.operators.combine import stack, stack_feeds
 from tillflow.operators.latest import latest_per_key
-from tillflow.operators.lookup import lookup_join, rows_with_ids
+from tillflow.operators.lookup import lookup_join
 from tillflow.operators.messages import parse_payloads
 from tillflow.operators.summaries import ledger_entries
 from tillflow.operators.validation import is_invalid
 from tillflow.schemas import PROFIT
 from tillflow.session import materialize
+from tillflow.sources.compacting import IdTable
 from tillflow.sources.lake import Lake
-from tillflow.sources.tables import BatchTable, MergeTable
+from tillflow.sources.tables import MergeTable
 from tillflow.streaming.runner import start_batches
 
 _FACT_KEY = ["kind", "fact_id"]
@@ -31,7 +32,7 @@ def weekly_profit_table(lake: Lake) -> MergeTable:
     return lake.table(MergeTable, "gld.weekly_profit", columns, "week_start_date")
 
 
-def fact_version_table(lake: Lake) -> BatchTable:
+def fact_version_table(lake: Lake) -> IdTable:
     """Each batch's last version of every sale and expense, from which a correction learns what it replaces."""
     columns = {
         "kind": "string",
@@ -44,7 +45,7 @@ def fact_version_table(lake: Lake) -> BatchTable:
         "ingestion_time": "timestamp",
         "event_id": "string",
     }
-    return lake.table(BatchTable, "slv.fact_versions", columns)
+    return lake.id_table(IdTable, "slv.fact_versions", columns, "fact_id")
 
 
 def start_weekly_profit(lake: Lake, sale_events: DataFrame, expense_events: DataFrame) -> StreamingQuery:
@@ -64,7 +65,8 @@ def start_weekly_profit(lake: Lake, sale_events: DataFrame, expense_events: Data
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         log.append(latest_per_key(batch, _FACT_KEY, EVENT_ORDER), batch_id)
-        deltas = _weekly_deltas(log.read_batch(batch_id), log.read_before(batch_id))
+        fresh = log.read_batch(batch_id)
+        deltas = _weekly_deltas(fresh, log.earlier_rows(fresh, batch_id))
         _add_to(weeks, deltas, ["week_start_date", "region_id"], with_profit, batch_id)
 
     return start_batches(versions, lake.checkpoint("weekly_profit"), merge, weeks.has)
@@ -73,10 +75,7 @@ def start_weekly_profit(lake: Lake, sale_events: DataFrame, expense_events: Data
 def _weekly_deltas(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
     """What each fresh version adds to its week, and takes from the week of the version that it displaces."""
     version = F.struct(*EVENT_ORDER, "region_id", "sales_amount", "expense_amount", "is_fact")
-    # Each kind is looked up on its own, because each has its own range of ids.
-    kinds = [F.col("kind") == feed.kind for feed in FACT_FEEDS]
-    displaced = stack(rows_with_ids(earlier.where(kind), fresh.where(kind), "fact_id") for kind in kinds)
-    standing = latest_per_key(displaced, _FACT_KEY, EVENT_ORDER)
+    standing = latest_per_key(earlier, _FACT_KEY, EVENT_ORDER)
     return (
         lookup_join(fresh.withColumn("new", version), standing.select(*_FACT_KEY, version.alias("old")), _FACT_KEY)
         .where("old IS NULL OR new > old")
