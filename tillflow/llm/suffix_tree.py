@@ -35,8 +35,9 @@ from tillflow.llm.words import gram_hashes, mix, spaced_words
 _CORE_WORDS = 5
 _CELLS_PER_GROUP = 16
 _MOST_CELLS = 2**20
-# A cell is crowded when it holds this many times its share, which is a quarter of a group.
-_CROWDED = 4
+# Tasks report the cells that hold over this many times their share. None with twice as much can then go unnoticed,
+# which keeps a subtree under a quarter of a group.
+_CROWDED = 2
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 35, group_bytes: int = 16 * 2**20) -> DataFrame:
@@ -52,7 +53,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35, group_bytes:
     @F.arrow_udf(f"n_words long, spans {SPANS}, kept binary")
     def cut(column: pa.Array, spans: pa.Array) -> pa.Array:
         texts, runs = column.to_pylist(), list(span_lists(spans))
-        fields = [spaced_words(texts).counts, pa.array(runs, ARROW_SPANS), pa.array(map(_without, texts, runs), "binary")]
+        fields = [
+            spaced_words(texts).counts, pa.array(runs, ARROW_SPANS), pa.array(map(_without, texts, runs), "binary")
+        ]
         return pa.StructArray.from_arrays(fields, ["n_words", "spans", "kept"])
 
     return with_fields(search.with_spans(docs), cut(utf8(), "spans")).withColumn("kept", F.col("kept").cast("string"))
@@ -118,7 +121,9 @@ class SuffixTreeSearch(RepeatSearch):
     def symbols(self, texts: Sequence[bytes]) -> Symbols:
         words = spaced_words(texts)
         hashes = words.hashes()
-        return Symbols(words.data, words.bounds, gram_hashes(hashes, range(self.core)), hashes, words.starts, words.ends)
+        return Symbols(
+            words.data, words.bounds, gram_hashes(hashes, range(self.core)), hashes, words.starts, words.ends
+        )
 
     def spelling(self, text: bytes) -> bytes:
         return b" ".join(text.split())
@@ -133,6 +138,7 @@ class SuffixTreeSearch(RepeatSearch):
         would have fitted.
         """
         lengths, cells = self.core - 1, min(_CELLS_PER_GROUP * groups, _MOST_CELLS)
+        crowded_share = _CROWDED / (_CELLS_PER_GROUP * groups)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros((lengths, cells), np.int64)
@@ -140,14 +146,15 @@ class SuffixTreeSearch(RepeatSearch):
                 _, anchors, _ = self.anchors(symbols, frequencies)
                 for row, prefixes in zip(counts, _prefix_hashes(symbols, anchors, lengths)):
                     np.add.at(row, prefixes % cells, 1)
-            used = np.flatnonzero(counts)
-            yield pa.record_batch({"cell": used, "count": counts.ravel()[used]})
+            total = counts[:1].sum()
+            full = np.flatnonzero(counts > crowded_share * total)
+            yield pa.record_batch({"cell": np.append(full, counts.size), "count": np.append(counts.take(full), total)})
 
         partial_counts = fragments.mapInArrow(count, "cell long, count long")
         summed = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-        counts = np.zeros((lengths, cells), np.int64)
-        counts.ravel()[summed["cell"].to_numpy()] = summed["count"].to_numpy()
-        return PrefixPartition(counts > _CROWDED * counts[:1].sum() / (_CELLS_PER_GROUP * groups), groups)
+        counts = np.zeros(lengths * cells + 1, np.int64)
+        counts[summed["cell"].to_numpy()] = summed["count"].to_numpy()
+        return PrefixPartition(counts[:-1].reshape(lengths, cells) > crowded_share * counts[-1], groups)
 
     def encode(self, suffixes: list[Suffix]) -> bytes:
         after, before, *origins = zip(*suffixes)
