@@ -164,7 +164,9 @@ class RepeatSearch(ABC):
             expected = frequencies.text_bytes * (1 + 2 * self.window / (self.window - self.core + 2))
             groups = group_count(spark, expected, self.group_bytes)
             send = partial(self._send, frequencies, self.partitioner(fragments, frequencies, groups))
-            passes.append(materialize(exchange(fragments, send, partial(self._receive, limit), _FINDINGS)))
+            # What a task settles depends on the order of its rows, which must be the same if the task is run again.
+            ordered = fragments.sortWithinPartitions("id", "text_hash", "start", F.length("text"))
+            passes.append(materialize(exchange(ordered, send, partial(self._receive, limit), _FINDINGS)))
             fragments, limit = passes[-1].where("text IS NOT NULL").drop("end"), 2 * limit
         found = reduce(DataFrame.unionByName, passes).where("text IS NULL")
         spans = found.groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
