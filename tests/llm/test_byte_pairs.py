@@ -38,7 +38,9 @@ def oracle() -> tiktoken.Encoding:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_odd_texts_get_the_published_ids_and_come_back(spark, name):
     spaces = "".join(f"a{space}{space} {space}b" for space in "\x1c\x1f\x85\xa0\u180e\u2028\u3000\u200b\ufeff\0")
-    texts = [*ODD_TEXTS, "one", spaces, "<|endoftext|>", "it's  I'LL they've   \n\n x ", "ab" * 20_000, "word " * 300_000]
+    texts = [
+        *ODD_TEXTS, "one", spaces, "<|endoftext|>", "it's  I'LL they've   \n\n x ", "ab" * 20_000, "word " * 300_000
+    ]
     codec, oracle = BytePairCodec.from_file(name), published(name)
     encoded = documents(spark, [(None, text) for text in texts]).withColumn("ids", codec.encode())
     rows = encoded.select("text", "ids", codec.decode("ids")).collect()
@@ -63,7 +65,9 @@ def test_unknown_ids_decode_to_null_and_an_empty_table_to_nothing(spark, codec):
 
 
 @settings(deadline=None)
-@given(st.text("aeinst", min_size=1, max_size=60) | st.text("=-", min_size=1, max_size=200) | st.text("éü東", min_size=1))
+@given(
+    st.text("aeinst", min_size=1, max_size=60) | st.text("=-", min_size=1, max_size=200) | st.text("éü東", min_size=1)
+)
 def test_merging_a_pre_token_follows_the_ranks(codec, oracle, piece):
     assert codec.encode_pre_token(piece.encode()) == oracle.encode_ordinary(piece)
 

@@ -32,7 +32,9 @@ def least_cost(observed: list[str | None], repair: Repair) -> int:
         legal = [*opening, *["user", "assistant"] * 10]
         places = [sum(gaps[: count + 1]) for count in range(len(gaps))]
         messages = legal.index("assistant", places[-1]) + 1
-        naming = sum((repair.relabel if role else repair.guess) * (role != legal[at]) for role, at in zip(observed, places))
+        naming = sum(
+            (repair.relabel if role else repair.guess) * (role != legal[at]) for role, at in zip(observed, places)
+        )
         used = len(set(places))
         costs.append(naming + repair.merge * (len(places) - used) + repair.insert * (messages - used))
     return min(costs)
@@ -55,7 +57,9 @@ def test_each_kind_of_edit_and_odd_row(spark):
         *[(None, 0, "assistant", "c"), (None, 0, "user", "b"), (None, 0, "system", "a")],
     ]
     chats = format_chats(with_clashes(turns(spark, rows), ["chat", "part", "cost"]), template=BRIEF)
-    assert {row.conv_id: (row.text, row.n_merged, row.n_relabelled, row.n_inserted, row.cost) for row in chats.collect()} == {
+    assert {
+        row.conv_id: (row.text, row.n_merged, row.n_relabelled, row.n_inserted, row.cost) for row in chats.collect()
+    } == {
         1: ("<user>a+b;<assistant>c;", 1, 0, 0, 2),
         2: ("<user>;<assistant>a;", 0, 0, 1, 3),
         3: ("<user>a;<assistant>b;", 0, 1, 0, 4),
@@ -86,6 +90,8 @@ def test_parts_of_a_long_conversation_cost_what_the_whole_does(spark):
 
 def test_the_report_keeps_every_turn_and_an_empty_table_gives_nothing(spark, small):
     chats = formatted_chats(spark, small).collect()
-    assert sum(chat.n_turns for chat in chats) == spark.read.parquet(f"{small}/conversations.parquet").distinct().count()
+    assert sum(chat.n_turns for chat in chats) == spark.read.parquet(
+        f"{small}/conversations.parquet"
+    ).distinct().count()
     assert all(is_legal(chat.roles) for chat in chats)
     assert format_chats(turns(spark, [])).collect() == []

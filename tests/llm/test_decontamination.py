@@ -36,7 +36,10 @@ def test_overlaps_are_those_of_all_alignments_however_full_the_filter(spark, mon
     source = random.Random(filter_bits)
     items = [prose(source, length, 5000) for length in (6, 7, 8, 12, 13, 14, 20, 30)]
     quotes = [edited(source, item, edits) for item in items for edits in (0, 1, 1, 2, 2, 3, 4)]
-    texts = [f"{prose(source, source.randint(0, 9))} {quote.upper()}, {prose(source, source.randint(0, 9))}" for quote in quotes]
+    texts = [
+        f"{prose(source, source.randint(0, 9))} {quote.upper()}, {prose(source, source.randint(0, 9))}"
+        for quote in quotes
+    ]
     rows = [*enumerate([*texts, *ODD_TEXTS]), (0, items[4]), (0, items[4]), (None, " ".join(items))]
     listed = [*enumerate(items), (3, items[3]), (20, None), (21, "")]
 
@@ -50,14 +53,18 @@ def test_overlaps_are_those_of_all_alignments_however_full_the_filter(spark, mon
 def test_any_two_replaced_words_are_caught_and_three_are_not(spark):
     words = [f"q{place}" for place in range(13)]
     replaced = [{first, second} for first in range(13) for second in range(first)] + [{0, 1, 2}, {10, 11, 12}]
-    rows = [(len(places), " ".join("x" if at in places else word for at, word in enumerate(words))) for places in replaced]
+    rows = [
+        (len(places), " ".join("x" if at in places else word for at, word in enumerate(words))) for places in replaced
+    ]
     marked = find_contamination(documents(spark, rows), benchmark(spark, [(None, " ".join(words))]))
-    assert in_any_order(marked.select("doc_id", "contaminated", "item_ids").distinct()) == [(2, True, []), (3, False, [])]
+    assert in_any_order(
+        marked.select("doc_id", "contaminated", "item_ids").distinct()
+    ) == [(2, True, []), (3, False, [])]
 
 
 def test_empty_tables_long_texts_and_clashing_columns(spark):
     item = prose(random.Random(0), 20, 10**6)
-    docs = with_clashes(documents(spark, [(1, "filler " * 400_000 + item)]), ["seed", "id", "contaminated"])
+    docs = with_clashes(documents(spark, [(1, "filler " * 400_000 + item)]), ["seed", "id", "contaminated", "a.b"])
     row = find_contamination(docs, benchmark(spark, [(7, item)])).first()
     assert (row.seed, row.id, row.contaminated, row.item_ids) == ("seed", "id", True, [7])
     assert not find_contamination(docs, benchmark(spark, [])).first().contaminated

@@ -48,11 +48,15 @@ NOTICES = {
 def test_notices_get_their_licences(spark):
     found = {row.text: row for row in scan_licenses(documents(spark, [(None, text) for text in NOTICES])).collect()}
     for text, licenses in NOTICES.items():
-        assert (found[text].licenses, found[text].license) == (licenses, next(iter(licenses), None)), found[text].sentence_ids
+        assert (
+            found[text].licenses, found[text].license
+        ) == (licenses, next(iter(licenses), None)), found[text].sentence_ids
 
 
 def test_an_unknown_legal_sentence_is_reported_in_its_place(spark):
-    (row,) = scan_licenses(documents(spark, [(1, "© 2020 Nobody. Nice day. Ask for a licence! All rights reserved.")])).collect()
+    (row,) = scan_licenses(
+        documents(spark, [(1, "© 2020 Nobody. Nice day. Ask for a licence! All rights reserved.")])
+    ).collect()
     assert row.sentence_ids == ["Copyright", "Unknown", "AllRightsReserved"]
 
 

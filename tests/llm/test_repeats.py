@@ -48,10 +48,14 @@ def test_repeated_bytes_are_those_of_a_count_of_all_windows(spark, window, group
     rows = mixed_corpus(window)
     texts = [(text or "").encode() for _, text in rows]
     expected = [
-        (*row, spans, bytes(outside(text, spans))) for row, text, spans in zip(rows, texts, repeated_spans(texts, window))
+        (*row, spans, bytes(outside(text, spans))) for row, text, spans in zip(
+            rows, texts, repeated_spans(texts, window)
+        )
     ]
     result = remove_repeated_bytes(documents(spark, rows), window, group_bytes).collect()
-    assert in_any_order((r.doc_id, r.text, list(map(tuple, r.spans)), bytes(r.kept)) for r in result) == in_any_order(expected)
+    assert in_any_order(
+        (r.doc_id, r.text, list(map(tuple, r.spans)), bytes(r.kept)) for r in result
+    ) == in_any_order(expected)
 
 
 @pytest.mark.parametrize("window, group_bytes", [(35, 2**24), (12, 3000), (3, 2**24), (1, 2**24)])
@@ -114,7 +118,9 @@ def test_a_line_in_every_document_does_not_make_a_large_group(spark):
     source = random.Random(3)
     line = prose(source, 25, 10**6)
     rows = [(n, f"{prose(source, 20, 10**6)} {line} {prose(source, 20, 10**6)}") for n in range(1500)]
-    search, fragments = SuffixTreeSearch(35, 5, 2**24), keyed_texts(documents(spark, rows)).selectExpr("id", "text_hash", "0", "text")
+    search, fragments = SuffixTreeSearch(35, 5, 2**24), keyed_texts(documents(spark, rows)).selectExpr(
+        "id", "text_hash", "0", "text"
+    )
     frequencies = measure_frequencies(fragments, lambda texts: search.symbols(texts).cores)
     symbols = search.symbols([text.encode() for _, text in rows])
     groups = search.partitioner(fragments, frequencies, 20)(symbols, search.anchors(symbols, frequencies)[1])

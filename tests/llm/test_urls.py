@@ -47,7 +47,9 @@ def test_a_block_reaches_all_aliases_but_not_an_explicit_allow(spark):
         None: ('<link rel="canonical" href="http://a.org/1">', "allow"),
     }
     hops = [(f"http://hop.org/{hop}", str(hop + 1)) for hop in range(20)]
-    redirects = [*hops, ("http://hop.org/20", "http://shop.com/3"), ("http://hop.org/9", "/2"), ("http://b.org/4", None)]
+    redirects = [
+        *hops, ("http://hop.org/20", "http://shop.com/3"), ("http://hop.org/9", "/2"), ("http://b.org/4", None)
+    ]
     result = judged(spark, [(url, html) for url, (html, _) in pages.items()], redirects=redirects)
     assert in_any_order(result.select("url", "verdict", "blocked_alias")) == in_any_order(
         (url, verdict, "mirror.net/es/x" if verdict == "block" else None) for url, (_, verdict) in pages.items()
@@ -55,7 +57,13 @@ def test_a_block_reaches_all_aliases_but_not_an_explicit_allow(spark):
 
 
 def test_allow_wins_a_tie_and_broken_rules_are_ignored(spark):
-    rules = [("block", "a.org", "/"), ("allow", "A.org", "/"), ("block", None, "/x"), (None, "a.org", "/x"), ("block", "org", None)]
+    rules = [
+        ("block", "a.org", "/"),
+        ("allow", "A.org", "/"),
+        ("block", None, "/x"),
+        (None, "a.org", "/x"),
+        ("block", "org", None),
+    ]
     assert judged(spark, [("http://a.org/x", None)], rules).first().verdict == "allow"
     assert judged(spark, [("http://a.org/x", None)], []).first().verdict == "allow"
 
@@ -64,12 +72,16 @@ def test_links_resolve_as_in_a_browser(spark):
     targets = ["g", "./g/", "/g?y", "//h/g", "?y", "#s", ".", "..", "../../../g", "a/../b", "ftp://h/x"]
     pairs = [(base, target) for base in ("http://a/b/c/d?q", "http://a") for target in targets]
     links = spark.createDataFrame(pairs, "base string, target string")
-    assert [row[0] for row in links.select(resolve(F.col("base"), F.col("target"))).collect()] == [urljoin(*pair) for pair in pairs]
+    assert [
+        row[0] for row in links.select(resolve(F.col("base"), F.col("target"))).collect()
+    ] == [urljoin(*pair) for pair in pairs]
 
 
 def test_empty_tables_and_clashing_columns(spark):
     assert judged(spark, []).count() == 0
-    pages = with_clashes(spark.createDataFrame([("http://a.net/es/",)], "url string"), ["address", "verdict", "host", "target"])
+    pages = with_clashes(
+        spark.createDataFrame([("http://a.net/es/",)], "url string"), ["address", "verdict", "host", "target", "a.b"]
+    )
     row = filter_urls(pages, rule_table(spark, URL_RULES)).first()
     assert (row.address, row.target, row.host, row.verdict) == ("address", "target", "a.net", "block")
 

@@ -22,7 +22,9 @@ def edited(random_source: random.Random, text: str, edits: int) -> str:
     words = text.split(" ")
     for _ in range(edits):
         place = random_source.randrange(len(words))
-        words[place : place + random_source.randint(0, 1)] = [f"e{random_source.randrange(10**6)}"][: random_source.randint(0, 2)]
+        words[
+            place : place + random_source.randint(0, 1)
+        ] = [f"e{random_source.randrange(10**6)}"][: random_source.randint(0, 2)]
     return " ".join(words)
 
 
@@ -31,14 +33,23 @@ def mixed_corpus(seed: int, originals: int = 40) -> list[Document]:
     source = random.Random(seed)
     passages = [prose(source, length) for length in (8, 20, 36, 60, 130)]
     texts = [
-        source.choice(" \n\t").join([prose(source, source.randint(0, 90)), source.choice([*passages, "", ""]), prose(source, 30)])
+        source.choice(" \n\t").join(
+            [prose(source, source.randint(0, 90)), source.choice([*passages, "", ""]), prose(source, 30)]
+        )
         for _ in range(originals)
     ]
     texts += [edited(source, source.choice(texts[:12]), source.randint(0, 6)) for _ in range(originals)]
     texts += [texts[0].upper(), f"{passages[4]} é {passages[4]}", *ODD_TEXTS]
     source.shuffle(texts)
     twice, nameless = prose(source, 150), prose(source, 120)
-    return [*enumerate(texts, 10), (5, twice), (5, twice), (11, prose(source, 50)), (None, nameless), (None, f"{nameless} end")]
+    return [
+        *enumerate(texts, 10),
+        (5, twice),
+        (5, twice),
+        (11, prose(source, 50)),
+        (None, nameless),
+        (None, f"{nameless} end"),
+    ]
 
 
 def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:

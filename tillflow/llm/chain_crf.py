@@ -64,7 +64,9 @@ def forward_backward(potentials: np.ndarray, steps: np.ndarray, lengths: np.ndar
     return marginals, transitions * steps
 
 
-def fit_chain_model(chains: Chains, labels: np.ndarray, label_count: int, feature_count: int, passes: int) -> ChainModel:
+def fit_chain_model(
+    chains: Chains, labels: np.ndarray, label_count: int, feature_count: int, passes: int
+) -> ChainModel:
     """Climb the penalised conditional log-likelihood of the items' ``labels`` by a fixed number of AdaGrad steps."""
     model = ChainModel(np.zeros((label_count, feature_count), np.float32), np.zeros((label_count, label_count)))
     truth = np.arange(label_count)[:, None] == labels

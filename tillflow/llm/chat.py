@@ -115,7 +115,9 @@ class Template:
         return "".join(pieces)
 
 
-def cheapest_paths(start: str, layers: Sequence[Sequence[tuple[str, str, int, Move]]]) -> dict[str, tuple[int, list[Move]]]:
+def cheapest_paths(
+    start: str, layers: Sequence[Sequence[tuple[str, str, int, Move]]]
+) -> dict[str, tuple[int, list[Move]]]:
     """Take one move of each layer, given as state before, state after, cost and name. The first of equals wins."""
     costs, choices = {start: 0}, []
     for moves in layers:
@@ -209,4 +211,6 @@ def _parts_of_long_chats(rows: DataFrame, repair: Repair, part_turns: int) -> Da
     parts = materialize(parts.withColumn("crossings", crossings("turns.role", "is_last")))
     tables = parts.groupBy("chat").agg(F.sort_array(F.collect_list(F.struct("part", "crossings"))).alias("tables"))
     routes = tables.select("chat", F.posexplode(route("tables.crossings")).alias("part", "crossing"))
-    return lookup_join(parts, routes, ["chat", "part"]).select("chat", "part", "turns", "crossing.before", "crossing.after")
+    return lookup_join(parts, routes, ["chat", "part"]).select(
+        "chat", "part", "turns", "crossing.before", "crossing.after"
+    )

@@ -134,7 +134,9 @@ def _training_sample(labelled: DataFrame, size: int, excerpt_chars: int) -> list
     language_size = F.create_map(*[F.lit(value) for row in counts for value in row])[F.col("lang")]
     place = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40 * language_size
     start = F.greatest((F.length("text") - excerpt_chars) / 2, F.lit(0)).cast("int") + 1
-    drawn = labelled.select(place.alias("place"), "lang", utf8(F.substring("text", start, excerpt_chars)).alias("excerpt"))
+    drawn = labelled.select(
+        place.alias("place"), "lang", utf8(F.substring("text", start, excerpt_chars)).alias("excerpt")
+    )
     drawn = drawn.where(F.col("place") < size).distinct().orderBy("place", "lang").limit(size)
     return [(row.lang, bytes(row.excerpt)) for row in drawn.collect()]
 

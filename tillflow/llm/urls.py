@@ -41,7 +41,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     edges = pages.select("url", F.lit(None).cast("string").alias("target")).limit(0)
     for some in links:
         edges = edges.unionByName(some)
-    edges = edges.select(_address("url").alias("address"), _address(resolve(F.col("url"), F.col("target"))).alias("other"))
+    edges = edges.select(
+        _address("url").alias("address"), _address(resolve(F.col("url"), F.col("target"))).alias("other")
+    )
     aliases = materialize(connected_components(edges.dropna(), "address", "other").toDF("address", "component"))
 
     addresses = pages.select(_address("url").alias("address")).unionByName(aliases.select("address"))
@@ -62,7 +64,7 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """Each page's ``url`` with every ``target`` of its canonical links and refresh tags, outside comments and scripts."""
+    """Each page's ``url`` with the ``target`` of every canonical link and refresh tag outside comments and scripts."""
     markup = pages.where(F.col("html").rlike("(?i)canonical|refresh"))
     markup = markup.select("url", F.regexp_replace("html", _INERT_MARKUP, " ").alias("html"))
     targets = F.concat(*[F.regexp_extract_all("html", F.lit(pattern)) for pattern in (_CANONICAL, _REFRESH)])
