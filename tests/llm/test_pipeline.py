@@ -36,7 +36,7 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path, item):
         8: f"{host} {item}",
     }
     rows = [(doc_id, text, "xx" if doc_id > 1 else None, None, len(text or "")) for doc_id, text in texts.items()]
-    extra = ["score", "kept", "spans", "contaminated", "others"]
+    extra = ["score", "kept", "spans", "contaminated", "others", "a.b"]
     docs = start = with_clashes(spark.createDataFrame([*rows, rows[0]], COLUMNS), extra)
 
     survivors = []

@@ -35,7 +35,9 @@ def shingles(text: str | None, size: int) -> set:
 
 def spots(text: str | None) -> set:
     words, common = re.findall(r"[^\W_]+", (text or "").casefold()), SIGNATURES.common_words.split()
-    chains = [(word, *[w for w in words[at:] if w not in common][:2]) for at, word in enumerate(words) if word in common]
+    chains = [
+        (word, *[w for w in words[at:] if w not in common][:2]) for at, word in enumerate(words) if word in common
+    ]
     counts = Counter([chain for chain in chains if len(chain) > 1] or words)
     return {(signature, number) for signature, count in counts.items() for number in range(count)}
 
@@ -62,7 +64,18 @@ def test_components_are_those_of_all_pairs(spark, words, threshold, block_size):
     rows = mixed_corpus(words, 70)
     sets = [shingles(text, words) for _, text in rows]
     expected = [(*row, len(own), *found) for row, own, found in zip(rows, sets, components(rows, sets, threshold))]
-    assert in_any_order(near_duplicate_classes(documents(spark, rows), words, threshold, block_size)) == in_any_order(expected)
+    assert in_any_order(
+        near_duplicate_classes(documents(spark, rows), words, threshold, block_size)
+    ) == in_any_order(expected)
+
+
+@pytest.mark.parametrize("block_size", [256, 3])
+def test_links_are_counted_once_however_many_tiles_a_pair_shares(spark, block_size):
+    rows = mixed_corpus(4, 90)
+    sets = [shingles(text, 3) for _, text in rows]
+    links = [sum(10 * len(own & other) >= 7 * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
+    result = near_duplicate_classes(documents(spark, rows), 3, 0.7, block_size, count_links=True)
+    assert in_any_order(result.select("doc_id", "n_links")) == in_any_order(zip([row[0] for row in rows], links))
 
 
 def test_a_large_group_around_the_threshold_is_split_without_losing_a_link(spark):
@@ -86,26 +99,28 @@ def test_the_report_matches_all_pairs(spark, small):
 
 def test_one_row_of_each_class_stays(spark):
     nine, ten = "a b c d e f g h i", "a b c d e f g h i j"
-    rows = [(4, ten), (3, nine), (3, nine), (3, ten), (None, ten), (9, "a b c d e f g h"), (None, "x"), (7, None), (8, None)]
-    kept = drop_near_duplicates(with_clashes(documents(spark, rows), ["digest", "component_id"]), 1, 0.9)
-    assert kept.columns == ["doc_id", "text", "digest", "component_id"]
+    rows = [
+        (4, ten), (3, nine), (3, nine), (3, ten), (None, ten), (9, "a b c d e f g h"), (None, "x"), (7, None), (8, None)
+    ]
+    kept = drop_near_duplicates(with_clashes(documents(spark, rows), ["digest", "component_id", "a.b"]), 1, 0.9)
+    assert kept.columns == ["doc_id", "text", "digest", "component_id", "a.b"]
     assert in_any_order(kept.select("doc_id")) == [(3,), (7,), (8,), (9,), (None,)]
 
 
 @pytest.mark.parametrize("classify", [near_duplicate_classes, similar_document_classes])
 def test_empty_tables_and_clashing_columns(spark, classify):
     assert classify(documents(spark, [])).count() == 0
-    names = ["handle", "digest", "leader", "size", "root"]
+    names = ["handle", "digest", "leader", "size", "root", "a.b"]
     long_text = prose(random.Random(0), 250_000, 10**6)
     docs = with_clashes(documents(spark, [(2, long_text), (1, f"{long_text} more")]), [*names, "component_id"])
-    assert in_any_order(classify(docs).select("component_id", *names)) == [(1, *names)] * 2
+    assert in_any_order(classify(docs).select("component_id", *map("`{}`".format, names))) == [(1, *names)] * 2
 
 
 @given(st.lists(st.sets(st.integers(0, 11), min_size=1), max_size=25), st.sampled_from(["0.5", "0.8", "0.9", "1"]))
 def test_both_local_joins_connect_what_all_pairs_do(sets, threshold):
     sets, threshold = sorted(sets, key=len), Fraction(threshold)
     for join in (ShingleJoin(threshold, 256, 1), SignatureJoin(threshold, 256, SIGNATURES)):
-        assert join.match([np.array(sorted(tokens)) for tokens in sets]).members == linked_groups(sets, threshold)
+        assert join.connect([np.array(sorted(tokens)) for tokens in sets]) == linked_groups(sets, threshold)
 
 
 def test_the_index_skips_entries_that_lie_too_late_in_their_set():
@@ -126,8 +141,12 @@ def test_overlaps_are_derived_from_a_close_set():
 @pytest.mark.parametrize("threshold", [0.8, 0.4])
 def test_fingerprint_classes_are_those_of_all_pairs(spark, threshold):
     rows = mixed_corpus(2, 70)
-    expected = [(*row, *found) for row, found in zip(rows, components(rows, [spots(text) for _, text in rows], threshold))]
-    assert in_any_order(similar_document_classes(documents(spark, rows), threshold, SIGNATURES, 8)) == in_any_order(expected)
+    expected = [
+        (*row, *found) for row, found in zip(rows, components(rows, [spots(text) for _, text in rows], threshold))
+    ]
+    assert in_any_order(
+        similar_document_classes(documents(spark, rows), threshold, SIGNATURES, 8)
+    ) == in_any_order(expected)
 
 
 def test_likeness_is_the_jaccard_similarity_of_the_chains(spark):
@@ -135,7 +154,9 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark):
     texts = [prose(source, source.randint(10, 400), 30) for _ in range(30)]
     pairs = [(text, edited(source, text, 8)) for text in texts] + [(a, b) for a in ODD_TEXTS for b in ODD_TEXTS]
     fingerprints = SIGNATURES.fingerprint("a"), SIGNATURES.fingerprint("b")
-    rows = spark.createDataFrame(pairs, "a string, b string").select("*", likeness(*fingerprints), likeness(*fingerprints, 0.8))
+    rows = spark.createDataFrame(pairs, "a string, b string").select(
+        "*", likeness(*fingerprints), likeness(*fingerprints, 0.8)
+    )
     for first, second, exact, pruned in rows.collect():
         union = spots(first) | spots(second)
         assert exact == (len(spots(first) & spots(second)) / len(union) if union else 1)
@@ -144,14 +165,18 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark):
 
 def test_a_frame_without_common_words_leaves_the_fingerprint_alone():
     story = b"The council was quick to approve a new bridge over the old river crossing"
-    plain, framed = SpotSignatures().multisets([story, b"Home | Sport | Login\n" + story.upper() + b"\nImprint | Contact"])
+    plain, framed = SpotSignatures().multisets(
+        [story, b"Home | Sport | Login\n" + story.upper() + b"\nImprint | Contact"]
+    )
     assert len(plain) == 5 and plain.tolist() == framed.tolist()
 
 
 @given(st.sets(st.integers(0, 300)), st.sets(st.integers(0, 300)), st.integers(0, 10))
 def test_pruning_changes_no_overlap_that_is_large_enough(first, second, needed):
     shared = len(first & second)
-    assert pruned_overlap(np.array(sorted(first)), np.array(sorted(second)), needed) == (shared if shared >= needed else 0)
+    assert pruned_overlap(
+        np.array(sorted(first)), np.array(sorted(second)), needed
+    ) == (shared if shared >= needed else 0)
 
 
 @pytest.mark.parametrize("threshold", ["0.3", "0.8", "0.97"])

@@ -46,6 +46,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*[value.alias(name) for name, value in row_key().items()], utf8().alias("text"))
 
 
+def other_columns(docs: DataFrame) -> Column:
+    """All columns but the text, whatever their names, as one struct."""
+    return F.struct(*[F.col(f"`{name.replace('`', '``')}`") for name in docs.drop("text").columns])
+
+
 def unused_name() -> str:
     """A name for a working column that no input has."""
     return f"_{uuid.uuid4().hex}"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,19 +18,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.corpus import in_slices, unused_name, utf8
+from tillflow.llm.corpus import in_slices, other_columns, unused_name, utf8
 from tillflow.llm.frequency import Frequencies
-from tillflow.llm.set_join import Classes, SetJoin, as_fraction, ranked_tokens, text_digest
+from tillflow.llm.set_join import SetJoin, as_fraction, ranked_tokens, text_digest
 from tillflow.llm.words import Words, gram_hashes, run_starts, spaced_words
 
 
-def near_duplicate_classes(docs: DataFrame, words: int = 5, threshold: float = 0.8, block_size: int = 256) -> DataFrame:
-    """Add ``n_shingles``, ``component_id`` and ``component_size``.
+def near_duplicate_classes(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, block_size: int = 256, count_links: bool = False
+) -> DataFrame:
+    """Add ``n_shingles``, ``component_id``, ``component_size`` and, with ``count_links``, ``n_links``.
 
     A document's set holds its distinct runs of ``words`` words, with A-Z lower-cased, or all its words as one if it
     has fewer. Documents link at a Jaccard similarity of ``threshold`` or more, and a component is named after its
     smallest ``doc_id``, which is null only if all are. A null or blank text has an empty set and links with nothing.
-    Shingles are compared by 56-bit hashes. ``block_size`` bounds memory and does not affect the result.
+    Shingles are compared by 56-bit hashes. ``block_size`` bounds memory and does not affect the result. Counting links
+    compares every two different texts of a group of near copies, where components alone take linear work.
     """
     join = ShingleJoin(as_fraction(threshold), block_size, words)
 
@@ -38,7 +41,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, threshold: float = 0
     def set_size(texts: pa.Array) -> pa.Array:
         return pa.array([size for some in in_slices(texts.to_pylist()) for size in join.sizes(some)], pa.int64())
 
-    return join.with_classes(docs, _has_words(), n_shingles=set_size(utf8()))
+    return join.with_classes(docs, _has_words(), count_links, n_shingles=set_size(utf8()))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, block_size: int = 256) -> DataFrame:
@@ -51,10 +54,10 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     firsts = classes.where("digest = first_digest").select(
         F.struct(F.col("component_id").alias("doc_id"), "digest").alias(key), F.lit(True).alias(first)
     )
-    other_columns = F.xxhash64(F.to_json(F.struct(*[docs[name] for name in docs.drop("text").columns])))
+    tie_break = F.xxhash64(F.to_json(other_columns(docs)))
     return (
         docs.withColumn(key, F.struct("doc_id", text_digest().alias("digest")))
-        .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(other_columns)))
+        .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(tie_break)))
         .where(F.col(place) == 1)
         .join(firsts, key, "left")
         .where(F.col(first) | ~_has_words())
@@ -142,17 +145,16 @@ class ShingleJoin(SetJoin):
         words, _, shingles = self._shingles(texts)
         return [len(tokens) for tokens in self._sets(words, shingles)]
 
-    def match(self, sets: Sequence[np.ndarray]) -> Classes:
-        classes, index, overlaps = Classes(len(sets)), SkippingIndex(self), []
+    def pairs(self, sets: Sequence[np.ndarray], wanted: Callable[[int, int], bool]) -> Iterator[tuple[int, int]]:
+        index, overlaps = SkippingIndex(self), []
         for member, tokens in enumerate(map(np.ndarray.tolist, sets)):
-            overlaps.append(Overlaps(set(tokens)))
+            overlaps.append(own := Overlaps(set(tokens)))
             for other in sorted(index.candidates(tokens), reverse=True):
-                if other in classes.members[member]:
+                if not wanted(member, other):
                     continue
-                if overlaps[member].measure(overlaps[other]) >= self.least_overlap(len(tokens), len(sets[other])):
-                    classes.unite(member, other)
+                if own.measure(overlaps[other]) >= self.least_overlap(len(tokens), len(sets[other])):
+                    yield member, other
             index.add(member, tokens)
-        return classes
 
     def _shingles(self, texts: Sequence[bytes]) -> tuple[Words, np.ndarray, np.ndarray]:
         """The words, their hashes, and the hash of the shingle that starts at each."""
@@ -166,7 +168,7 @@ class ShingleJoin(SetJoin):
 
     def _sets(self, words: Words, tokens: np.ndarray) -> list[np.ndarray]:
         counts = np.maximum(words.counts - self.words + 1, words.counts > 0)
-        ordered = (np.sort(tokens[start : start + count]) for start, count in zip(words.bounds.tolist(), counts.tolist()))
+        ordered = (np.sort(tokens[start : start + count]) for start, count in zip(words.bounds, counts))
         return [tokens[run_starts(tokens)] for tokens in ordered]
 
 

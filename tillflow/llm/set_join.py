@@ -8,17 +8,18 @@
 4. A large neighbourhood is cut into blocks that all get one *pivot* text. What connects to the pivot is one class, so
    a group of near copies costs linear work. Only the loose rest is compared with every block.
 
-Equal texts have one handle and count as one set throughout.
+Equal texts have one handle and count as one set throughout. Links can also be counted, but then no pair may be skipped.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -36,11 +37,13 @@ from tillflow.operators.lookup import lookup_join, rows_with_ids
 from tillflow.session import materialize
 
 # In how many ``lists`` of a ``length`` and ``leader`` a set has a partner, and how many it ``needs`` to have a match.
-_MEETINGS = pa.schema(dict.fromkeys(["handle", "size", "needs", "leader", "length", "lists"], pa.int64()))
+# An uncounted list has its token for a leader, and the entry says how large a partner it can ``reach``.
+_MEETINGS = pa.schema(dict.fromkeys(["handle", "size", "needs", "leader", "length", "reach", "lists"], pa.int64()))
 # A text of a neighbourhood, the text that stands for its local class, and whether the pivot is in that class.
 _MATCHES = pa.schema(
     {"leader": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "root": pa.binary(), "attached": pa.bool_()}
 )
+_LINK_COUNTS = pa.schema({"digest": pa.binary(), "n_links": pa.int64()})
 _UNCOUNTED = 0
 _TOKENS_PER_SPARE = 20
 _POSTINGS_PER_RUN = 500_000
@@ -61,17 +64,13 @@ def as_fraction(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10_000)
 
 
-class Classes:
-    """Disjoint sets over the numbers below ``count``."""
-
-    def __init__(self, count: int) -> None:
-        self.members = [{number} for number in range(count)]
+@dataclass(frozen=True)
+class Neighbourhoods:
+    """The ``members`` of each leader, and the ``texts`` of those members by their digest."""
 
-    def unite(self, first: int, second: int) -> None:
-        smaller, larger = sorted((self.members[first], self.members[second]), key=len)
-        larger |= smaller
-        for member in smaller:
-            self.members[member] = larger
+    frequencies: Frequencies
+    members: DataFrame
+    texts: DataFrame
 
 
 @dataclass(frozen=True)
@@ -93,11 +92,11 @@ class SetJoin(ABC):
         """Each text's distinct tokens as ascending numbers, which are smaller for rarer tokens."""
 
     @abstractmethod
-    def match(self, sets: Sequence[np.ndarray]) -> Classes:
-        """Join a few sets, which come in ascending size."""
+    def pairs(self, sets: Sequence[np.ndarray], wanted: Callable[[int, int], bool]) -> Iterator[tuple[int, int]]:
+        """Join a few sets, which come in ascending size. A pair is compared only if it is ``wanted`` at that moment."""
 
     def indexes(self, sizes: np.ndarray) -> list[np.ndarray]:
-        """The numbers of the inverted indexes that sets of these sizes post to. Similar sets must have one in common."""
+        """The inverted indexes that sets of these sizes post to, by number. Similar sets must share one."""
         return [np.zeros_like(sizes)]
 
     def least_overlap(self, size: int, other_size: int) -> int:
@@ -109,49 +108,61 @@ class SetJoin(ABC):
         """The size of the smallest set that can be similar to one of this size."""
         return -(-self.threshold.numerator * size // self.threshold.denominator)
 
-    def with_classes(self, docs: DataFrame, has_tokens: Column, **columns: Column) -> DataFrame:
-        """Add ``columns``, ``component_id``, the smallest ``doc_id`` of the class, and ``component_size``, its rows."""
-        classes = self.classes(docs.where(has_tokens)).drop("first_digest")
+    def connect(self, sets: Sequence[np.ndarray]) -> list[set[int]]:
+        """The class of each of a few sets. Two that are already connected are not compared."""
+        classes = [{member} for member in range(len(sets))]
+        for pair in self.pairs(sets, lambda member, other: other not in classes[member]):
+            smaller, larger = sorted((classes[member] for member in pair), key=len)
+            larger |= smaller
+            for member in smaller:
+                classes[member] = larger
+        return classes
+
+    def with_classes(
+        self, docs: DataFrame, has_tokens: Column, count_links: bool = False, **columns: Column
+    ) -> DataFrame:
+        """Add ``columns`` and those of ``classes``. A document without tokens is a class of its own."""
+        classes = self.classes(docs.where(has_tokens), count_links).drop("first_digest")
         classified = attach(docs.withColumns(columns), classes, {"digest": text_digest()})
-        return classified.withColumn("component_id", F.coalesce("component_id", "doc_id")).fillna({"component_size": 1})
+        alone = {"component_size": 1} | ({"n_links": 0} if count_links else {})
+        return classified.withColumn("component_id", F.coalesce("component_id", "doc_id")).fillna(alone)
 
-    def classes(self, docs: DataFrame) -> DataFrame:
-        """For the ``digest`` of each distinct text: ``component_id``, ``component_size`` and ``first_digest``, which
-        tells the class's first document from others with the same id.
+    def classes(self, docs: DataFrame, count_links: bool = False) -> DataFrame:
+        """For the ``digest`` of each distinct text: the smallest ``doc_id`` of its class as ``component_id``, that
+        document's ``first_digest``, the class's rows as ``component_size`` and, if asked for, the text's ``n_links``.
         """
-        first = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest")
-        texts = docs.select("doc_id", text_digest().alias("digest")).groupBy("digest")
+        neighbourhoods = self._gather(docs)
+        roots = connected_components(self._links(neighbourhoods), "digest", "root").toDF("digest", "root")
+        texts = docs.groupBy(text_digest().alias("digest"))
         texts = texts.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        roots = connected_components(self.links(docs), "digest", "root").toDF("digest", "root")
         texts = materialize(lookup_join(texts, roots, ["digest"]).withColumn("root", F.coalesce("root", "digest")))
+
+        first = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest")
         totals = texts.groupBy("root").agg(F.min(first).alias("first"), F.sum("copies").alias("component_size"))
-        return lookup_join(texts, totals, ["root"]).selectExpr(
-            "digest", "first.doc_id AS component_id", "component_size", "first.digest AS first_digest"
-        )
+        columns = ["digest", "first.doc_id AS component_id", "first.digest AS first_digest", "component_size"]
+        if count_links:
+            texts = lookup_join(texts, self._link_counts(neighbourhoods, texts.select("digest", "copies")), ["digest"])
+            columns.append("coalesce(n_links, 0) + copies - 1 AS n_links")
+        return lookup_join(texts, totals, ["root"]).selectExpr(*columns)
 
-    def links(self, docs: DataFrame) -> DataFrame:
-        """Pairs of ``digest`` and ``root`` that connect exactly the texts which chains of similar ones connect."""
+    def _gather(self, docs: DataFrame) -> Neighbourhoods:
         spark = prepare_for_text(docs.sparkSession)
         texts = docs.select(F.xxhash64(utf8()).alias("handle"), utf8().alias("text"))
         frequencies = measure_frequencies(texts, self.counted)
         share = 1 - float(self.threshold) + 1 / _TOKENS_PER_SPARE
         groups = group_count(spark, share * frequencies.text_bytes / _TEXT_BYTES_PER_TOKEN, _POSTINGS_PER_GROUP)
         meetings = materialize(exchange(texts, partial(self._post, frequencies, groups), self._meet, _MEETINGS))
-        members = materialize(_neighbourhoods(meetings))
-
-        candidates = rows_with_ids(texts, members, "handle").withColumn("digest", text_digest())
-        candidates = materialize(candidates.distinct())
-        members = members.join(candidates.drop("text"), "handle")
-        compare = partial(self._compare, frequencies, candidates.drop("handle"))
-        matches = compare(self._blocks_with_pivot(members))
-        rest = materialize(self._loose_against_all(matches))
-        return (matches if rest.isEmpty() else matches.unionByName(compare(rest))).select("digest", "root")
+        members = materialize(_members(meetings))
+        texts = materialize(rows_with_ids(texts, members, "handle").distinct().withColumn("digest", text_digest()))
+        return Neighbourhoods(frequencies, members.join(texts.drop("text"), "handle"), texts.drop("handle"))
 
     def _spares(self, sizes: np.ndarray) -> np.ndarray:
         """By how many tokens a prefix exceeds the least. Similar sets share that many more of their prefixes."""
         return sizes * self.threshold.numerator // (self.threshold.denominator * _TOKENS_PER_SPARE)
 
-    def _postings(self, frequencies: Frequencies, groups: int, handles: Sequence[int], texts: Sequence[bytes]) -> np.ndarray:
+    def _postings(
+        self, frequencies: Frequencies, groups: int, handles: Sequence[int], texts: Sequence[bytes]
+    ) -> np.ndarray:
         """The group, list, handle, size and position of every prefix token.
 
         The list of a frequent token may be too long for a task. Its entries go to negative groups, which leave the
@@ -163,12 +174,12 @@ class SetJoin(ABC):
         lengths = np.minimum(sizes - self.least_size(sizes) + 1 + self._spares(sizes), sizes)
         tokens = np.concatenate([tokens[:length] for tokens, length in zip(sets, lengths.tolist())])
         owners, positions = ragged(lengths)
-        frequent, anywhere = tokens >> 63 > 0, -1 - handles[0] % groups
+        frequent, owner_handles = tokens >> 63 > 0, np.array(list(distinct))[owners]
         postings = []
         for index in self.indexes(sizes):
             keys = (mix(tokens + index[owners].view(np.uint64)) >> 1).view(np.int64)
-            places = np.where(frequent, anywhere, keys % groups), np.where(frequent, keys, keys >> 31)
-            postings.append([*places, np.array(list(distinct))[owners], sizes[owners], positions])
+            targets = np.where(frequent, -1 - owner_handles % groups, keys % groups)
+            postings.append([targets, np.where(frequent, keys, keys >> 31), owner_handles, sizes[owners], positions])
         return np.hstack(postings)
 
     def _post(self, frequencies: Frequencies, groups: int, rows: Iterable[tuple]) -> Iterator[tuple[int, bytes]]:
@@ -182,8 +193,8 @@ class SetJoin(ABC):
 
     def _meet(self, group: int, packets: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
         if group < 0:
-            for keys, handles, sizes, _ in (unpack(packet)[0] for packet in packets):
-                yield self._meetings(handles, sizes, keys, np.full_like(keys, _UNCOUNTED))
+            for keys, handles, sizes, positions in (unpack(packet)[0] for packet in packets):
+                yield self._meetings(handles, sizes, keys, _UNCOUNTED, self._reach(sizes, positions))
             return
         postings = np.hstack([unpack(packet)[0] for packet in packets])
         postings = postings[:, np.lexsort(postings[[1, 3, 2, 0]])]
@@ -193,23 +204,65 @@ class SetJoin(ABC):
         breaks = run_starts(keys)
         breaks[1:] |= sizes[:-1] < self.least_size(sizes[1:])
         firsts, lists = np.flatnonzero(breaks), np.cumsum(breaks) - 1
-        yield self._meetings(handles, sizes, np.minimum.reduceat(handles, firsts)[lists], np.bincount(lists)[lists])
+        yield self._meetings(handles, sizes, np.minimum.reduceat(handles, firsts)[lists], np.bincount(lists)[lists], 0)
 
-    def _has_partner(self, keys: np.ndarray, sizes: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """Which entries, in order of list and size, have another within the sizes that their position leaves open."""
+    def _reach(self, sizes: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The size of the largest set that can be similar if these are among the first tokens that the two share."""
         numerator, denominator = self.threshold.as_integer_ratio()
         most_overlap = sizes - np.maximum(positions - self._spares(sizes), 0)
-        largest = most_overlap * (numerator + denominator) // numerator - sizes
-        lists = np.cumsum(run_starts(keys)) << 36
+        return most_overlap * (numerator + denominator) // numerator - sizes
+
+    def _has_partner(self, keys: np.ndarray, sizes: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Which entries, in order of list and size, have another within their reach."""
+        reach, lists = self._reach(sizes, positions), np.cumsum(run_starts(keys)) << 36
         lowest = np.searchsorted(lists + sizes, lists + self.least_size(sizes))
-        return np.searchsorted(lists + sizes, lists + largest, "right") - lowest > (sizes <= largest)
+        return np.searchsorted(lists + sizes, lists + reach, "right") - lowest > (sizes <= reach)
 
-    def _meetings(self, handles: np.ndarray, sizes: np.ndarray, leaders: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
-        rows = np.stack([handles, sizes, 1 + self._spares(self.least_size(sizes)), leaders, lengths])
-        rows = rows[:, np.lexsort((lengths, leaders, handles))]
+    def _meetings(self, handles: np.ndarray, sizes: np.ndarray, *of_list: np.ndarray | int) -> pa.RecordBatch:
+        """Count equal rows. ``of_list`` is each entry's leader, length and reach."""
+        rows = np.stack(np.broadcast_arrays(handles, sizes, 1 + self._spares(self.least_size(sizes)), *of_list))
+        rows = rows[:, np.lexsort(rows[[4, 3, 0]])]
         firsts = np.flatnonzero(run_starts(*rows))
         return pa.record_batch([*rows[:, firsts], np.diff(firsts, append=len(handles))], schema=_MEETINGS)
 
+    def _links(self, neighbourhoods: Neighbourhoods) -> DataFrame:
+        """Pairs of ``digest`` and ``root`` that connect exactly the texts which chains of similar ones connect."""
+
+        def local_classes(leader: int, sets: Sequence, digests: Sequence, pivots: Sequence) -> Iterator[tuple]:
+            pivot = pivots.index(True) if any(pivots) else None
+            for tokens, digest, is_pivot, members in zip(sets, digests, pivots, self.connect(sets)):
+                attached = None if is_pivot is None else pivot in members
+                yield leader, len(tokens), digest, digests[min(members)], attached
+
+        compare = partial(self._in_tiles, neighbourhoods, local_classes, _MATCHES)
+        matches = compare(self._blocks_with_pivot(neighbourhoods.members))
+        rest = materialize(self._block_pairs(matches.where("attached IS NOT NULL").drop("root").distinct()))
+        if not rest.isEmpty():
+            matches = matches.unionByName(compare(rest.selectExpr("leader", "tile", "digest", "false AS is_pivot")))
+        return matches.select("digest", "root")
+
+    def _link_counts(self, neighbourhoods: Neighbourhoods, copies: DataFrame) -> DataFrame:
+        """For each ``digest``, the rows of other texts that it links to. A pair counts under one leader only."""
+
+        def local_counts(leader: int, sets: Sequence, digests: Sequence, *seats: Sequence) -> Iterator[tuple]:
+            sides, earlier_leaders, weights = seats
+            earlier_leaders, counts = list(map(set, earlier_leaders)), Counter()
+
+            def counts_here(one: int, other: int) -> bool:
+                return sides[one] + sides[other] == 0 and earlier_leaders[one].isdisjoint(earlier_leaders[other])
+
+            for one, other in self.pairs(sets, counts_here):
+                counts[digests[one]] += weights[other]
+                counts[digests[other]] += weights[one]
+            return iter(counts.items())
+
+        before = Window.partitionBy("digest").orderBy("leader").rowsBetween(Window.unboundedPreceding, -1)
+        members = neighbourhoods.members.withColumn("earlier_leaders", F.collect_list("leader").over(before))
+        seats = self._block_pairs(members.join(copies, "digest").withColumn("attached", F.lit(False)))
+        seats = seats.select("leader", "tile", "digest", "side", "earlier_leaders", "copies")
+        counts = self._in_tiles(neighbourhoods, local_counts, _LINK_COUNTS, seats)
+        return counts.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+
     def _blocks(self) -> Column:
         """The number of blocks that a group of sets needs."""
         return F.ceil(F.greatest(F.count("*") / self.block_size, F.sum("size") / _TOKENS_PER_BLOCK))
@@ -218,59 +271,61 @@ class SetJoin(ABC):
         """Seat every member in one block of its neighbourhood, and the most typical one in all of them."""
         typical = F.struct(F.col("lists") / F.col("size"), "digest")
         plans = members.groupBy("leader").agg(self._blocks().alias("blocks"), F.max(typical)["digest"].alias("pivot"))
+        tiles = "IF(digest = pivot, sequence(0, blocks - 1), array(pmod(xxhash64(leader, digest), blocks)))"
         return lookup_join(members, plans, ["leader"]).selectExpr(
-            "leader",
-            "explode(IF(digest = pivot, sequence(0, blocks - 1), array(pmod(xxhash64(leader, digest), blocks)))) AS tile",
-            "IF(blocks > 1, digest = pivot, NULL) AS is_pivot",
-            "digest",
+            "leader", f"explode({tiles}) AS tile", "digest", "IF(blocks > 1, digest = pivot, NULL) AS is_pivot"
         )
 
-    def _loose_against_all(self, matches: DataFrame) -> DataFrame:
-        """Seat the members of split neighbourhoods so that each block of loose ones meets every other block once."""
-        members = matches.where("attached IS NOT NULL").drop("root").distinct()
-        sides = members.groupBy("leader", "attached").agg(self._blocks().alias("blocks"))
-        plans = sides.groupBy("leader").agg(F.expr("sum(IF(attached, 0, blocks)) AS loose"), F.sum("blocks").alias("blocks"))
+    def _block_pairs(self, members: DataFrame) -> DataFrame:
+        """Seat the members so that each block of those not ``attached`` meets every block in one ``tile``.
+
+        The two blocks of a tile have ``side`` -1 and 1, and a block that meets itself has 0.
+        """
+        kinds = members.groupBy("leader", "attached").agg(self._blocks().alias("blocks"))
+        loose = F.expr("sum(IF(attached, 0, blocks)) AS loose")
+        plans = kinds.groupBy("leader").agg(loose, F.sum("blocks").alias("blocks")).where("loose > 0")
         block = "IF(attached, loose, 0) + pmod(xxhash64(digest), IF(attached, blocks - loose, loose)) AS block"
+        tile = "least(block, other) * blocks + greatest(block, other) AS tile"
         return (
-            lookup_join(members, plans.where("loose > 0"), ["leader"], "inner")
+            lookup_join(members, plans, ["leader"], "inner")
             .selectExpr("*", block, "explode(sequence(0, IF(attached, loose, blocks) - 1)) AS other")
-            .selectExpr(
-                "leader", "least(block, other) * blocks + greatest(block, other) AS tile", "false AS is_pivot", "digest"
-            )
+            .selectExpr("*", tile, "int(sign(block - other)) AS side")
         )
 
-    def _compare(self, frequencies: Frequencies, texts: DataFrame, seats: DataFrame) -> DataFrame:
-        """Run the local join on the texts of every tile."""
+    def _in_tiles(
+        self, neighbourhoods: Neighbourhoods, work: Callable[..., Iterator[tuple]], schema: pa.Schema, seats: DataFrame
+    ) -> DataFrame:
+        """Call ``work`` for every ``leader`` and ``tile`` with its sets, by size, and their seats' other columns."""
+        frequencies = neighbourhoods.frequencies
 
-        def matches(rows: Iterable[tuple]) -> Iterator[tuple]:
+        def results(rows: Iterable[tuple]) -> Iterator[tuple]:
             for (leader, _), seated in groupby(rows, itemgetter(0, 1)):
-                _, _, pivots, digests, tile = zip(*seated)
-                if len(tile) == 1 and pivots[0] is None:
-                    continue
-                sets = [tokens for some in in_slices(tile) for tokens in self.token_sets(some, frequencies)]
-                sets, pivots, digests = zip(*sorted(zip(sets, pivots, digests), key=lambda seat: len(seat[0])))
-                pivot = pivots.index(True) if any(pivots) else None
-                for tokens, split, digest, members in zip(sets, pivots, digests, self.match(sets).members):
-                    yield leader, len(tokens), digest, digests[min(members)], None if split is None else pivot in members
+                _, _, *columns, texts = zip(*seated)
+                sets = chain(*(self.token_sets(some, frequencies) for some in in_slices(texts)))
+                yield from work(leader, *zip(*sorted(zip(sets, *columns), key=lambda seat: len(seat[0]))))
 
         def join_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in in_slices(matches(rows_of(batches))):
-                yield record_batch(rows, _MATCHES)
+            for rows in in_slices(results(rows_of(batches))):
+                yield record_batch(rows, schema)
 
-        tiles = seats.join(texts, "digest").select("leader", "tile", "is_pivot", "digest", "text")
+        tiles = seats.join(neighbourhoods.texts, "digest").select(*seats.columns, "text")
         tiles = tiles.repartition("leader", "tile").sortWithinPartitions("leader", "tile", "digest")
-        return materialize(tiles.mapInArrow(join_tiles, from_arrow_schema(_MATCHES)))
+        return materialize(tiles.mapInArrow(join_tiles, from_arrow_schema(schema)))
 
 
-def _neighbourhoods(meetings: DataFrame) -> DataFrame:
+def _members(meetings: DataFrame) -> DataFrame:
     """The sets of each leader, with the number of ``lists`` in which they have any partner.
 
     Similar sets meet in ``needs`` lists at least. So each may stay away from one fewer than that, and both pick their
     longest.
     """
-    entries = meetings.where(F.col("length") == _UNCOUNTED).drop("length").withColumnRenamed("leader", "token").distinct()
-    long_lists = entries.groupBy("token").agg(F.min("handle").alias("leader"), F.count("*").alias("length"))
-    counted = lookup_join(entries, long_lists, ["token"]).drop("token").unionByName(meetings).where("length > 1")
+    uncounted = meetings.where(F.col("length") == _UNCOUNTED)
+    entries = uncounted.drop("length").withColumnRenamed("leader", "token").distinct()
+    long_lists = entries.groupBy("token").agg(
+        F.min("handle").alias("leader"), F.count("*").alias("length"), F.min("size").alias("smallest")
+    )
+    in_reach = lookup_join(entries, long_lists, ["token"]).where("reach >= smallest")
+    counted = in_reach.select(*meetings.columns).unionByName(meetings).where("length > 1")
     own = Window.partitionBy("handle")
     so_far = F.sum("lists").over(own.orderBy(F.desc("length"), "leader"))
     return (

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.corpus import in_slices, utf8
 from tillflow.llm.frequency import Frequencies
-from tillflow.llm.set_join import Classes, SetJoin, as_fraction, ranked_tokens
+from tillflow.llm.set_join import SetJoin, as_fraction, ranked_tokens
 from tillflow.llm.words import GOLDEN, folded_words, mix, ragged, run_starts
 
 # Articles, forms of "to be", and the commonest conjunctions and prepositions of English, German, French and Spanish.
@@ -142,20 +142,19 @@ class SignatureJoin(SetJoin):
         hashed = (mix(_numbered(multiset)) for multiset in self.signatures.multisets(texts))
         return [np.sort(ranked_tokens(hashes, frequencies.levels(hashes))) for hashes in hashed]
 
-    def match(self, sets: Sequence[np.ndarray]) -> Classes:
-        classes, lists = Classes(len(sets)), defaultdict(list)
+    def pairs(self, sets: Sequence[np.ndarray], wanted: Callable[[int, int], bool]) -> Iterator[tuple[int, int]]:
+        lists = defaultdict(list)
         partitions = self.partitions(np.array([len(tokens) for tokens in sets])).tolist()
         for member, (tokens, partition) in enumerate(zip(sets, partitions)):
             rarest = tokens[: len(tokens) - self.least_size(len(tokens)) + 1].tolist()
             consulted = [lists.get((index, token), ()) for index in (partition, partition - 1) for token in rarest]
             for other in set().union(*consulted):
-                if other in classes.members[member]:
+                if not wanted(member, other):
                     continue
                 if pruned_overlap(tokens, sets[other], self.least_overlap(len(tokens), len(sets[other]))):
-                    classes.unite(member, other)
+                    yield member, other
             for token in rarest:
                 lists[partition, token].append(member)
-        return classes
 
     @cached_property
     def _boundaries(self) -> np.ndarray:
