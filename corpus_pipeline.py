@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.byte_pairs import BytePairCodec
-from tillflow.llm.corpus import prepare_for_text, read_table
+from tillflow.llm.corpus import other_columns, prepare_for_text, read_table
 from tillflow.llm.decontamination import find_contamination
 from tillflow.llm.jaccard_join import drop_near_duplicates
 from tillflow.llm.language import fit_language_identifier, has_letter
@@ -24,7 +24,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop documents that are null, have no letter, or have no language that makes up half of their words.
 
     The model learns from the documents that have a ``lang``, and the others get the predicted one. If none has, there
-    is nothing to judge by, and every document with a letter stays.
+    is nothing to learn from, and every document with a letter stays.
     """
     identifier = fit_language_identifier(docs)
     if not identifier.languages:
@@ -82,7 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Keep all columns but the text in ``others``, where those that an operator adds cannot replace them."""
-    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{name}`") for name in docs.drop("text").columns]).alias("others"))
+    return docs.select("doc_id", "text", other_columns(docs).alias("others"))
 
 
 def _restore(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
