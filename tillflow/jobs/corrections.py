@@ -14,7 +14,7 @@ from tillflow.schemas import LOG_POSITION
 from tillflow.session import materialize
 from tillflow.sources.compacting import UpdatedTable
 from tillflow.sources.lake import Lake
-from tillflow.sources.tables import MergeTable
+from tillflow.sources.tables import MergeTable, no_rows
 from tillflow.streaming.runner import start_batches
 
 _PRESENT = ["kept", "inserted", "updated"]
@@ -38,10 +38,8 @@ def sale_state_table(lake: Lake) -> UpdatedTable:
 
 def open_current_sales(lake: Lake, sales: DataFrame) -> None:
     """Write the table's first version from facts with unique ids."""
-    opening = sales.selectExpr("*", "'kept' AS merge_action", "false AS replaces", "date(NULL) AS replaced_date")
-    states = sale_state_table(lake)
-    states.publish(states.draft(opening), 0)
-    _apply_pending(lake)
+    opening = sales.withColumns({"merge_action": F.lit("kept"), "event_date": F.to_date("event_time")})
+    current_sales_table(lake).replace_partitions([], opening, 0)
 
 
 def merge_corrections(lake: Lake, messages: DataFrame) -> None:
@@ -52,7 +50,7 @@ def merge_corrections(lake: Lake, messages: DataFrame) -> None:
     are read and written. They are swapped in together, and an interrupted merge is completed by the next.
     """
     states = sale_state_table(lake)
-    _apply_pending(lake)
+    _catch_up(lake)
     number, source = states.next_number(), materialize(latest_events(messages, SALES, LOG_ORDER).select(*SALES.fields))
     stored = states.earlier_rows(source, number).selectExpr("sales_id", "event_time AS since", "merge_action AS state")
     replaces = F.col("state").isin(_PRESENT).eqNullSafe(True)
@@ -67,7 +65,7 @@ def merge_corrections(lake: Lake, messages: DataFrame) -> None:
     applied = lookup_join(source, stored, ["sales_id"]).where(f"{is_newer} OR {wins_tie}")
     changes = {"merge_action": action, "replaces": replaces, "replaced_date": F.to_date("since")}
     states.append(applied.withColumns(changes), number)
-    _apply_pending(lake)
+    _catch_up(lake)
 
 
 def start_corrections(lake: Lake, raw: DataFrame) -> StreamingQuery:
@@ -76,13 +74,16 @@ def start_corrections(lake: Lake, raw: DataFrame) -> StreamingQuery:
     return start_batches(messages, lake.checkpoint("current_sales"), lambda batch, _: merge_corrections(lake, batch))
 
 
-def _apply_pending(lake: Lake) -> None:
-    """Give the current sales one version for every batch of states that they lack."""
+def _catch_up(lake: Lake) -> None:
+    """Bring the two tables level: the opening sales get their states, and every later batch of states its version."""
     table, states = current_sales_table(lake), sale_state_table(lake)
+    if table.has(0) and not states.has(0):
+        opening = table.read().select("sales_id", "event_time", "merge_action")
+        states.append(opening.unionByName(no_rows(lake.spark, states.columns), allowMissingColumns=True), 0)
     for version in range(table.next_number(), states.next_number()):
         applied = states.read_batch(version)
         leaving = applied.where("replaces").selectExpr("sales_id", "replaced_date AS event_date")
         arriving = applied.where(F.col("merge_action").isin(_PRESENT)).withColumn("event_date", F.to_date("event_time"))
-        dates = table.partitions_of(leaving.unionByName(arriving.select(*leaving.columns))) if version else []
+        dates = table.partitions_of(leaving.unionByName(arriving.select(*leaving.columns)))
         staying = lookup_join(table.read(dates), leaving.select("sales_id"), ["sales_id"], "left_anti")
         table.replace_partitions(dates, staying.unionByName(arriving.select(*table.columns)), version)
