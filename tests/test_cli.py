@@ -82,7 +82,9 @@ def test_any_reader_finds_the_current_rows_by_name(spark, run, topics):
 
     other = spark.newSession()
     assert values(other.table(f"{prefix}brz.employee_dimension"), "is_curr", "is_del") == [(False, True)]
-    assert values(other.table(f"{prefix}slv.sales"), "sales_id", "day(event_date)") == [(1, 5), (3, 5), (5, 6), (6, None)]
+    assert values(
+        other.table(f"{prefix}slv.sales"), "sales_id", "day(event_date)"
+    ) == [(1, 5), (3, 5), (5, 6), (6, None)]
     assert all(path.endswith(".orc") for path in other.table(f"{prefix}brz.sales_raw").inputFiles())
 
 

@@ -50,7 +50,9 @@ def test_compaction_changes_no_row_and_leaves_compact_dates_alone(own_lake):
     table = own_lake.table(CompactingTable, "slv.facts", DATED, "day")
     add(table, (1, FIRST), (2, None), (3, SECOND))
     add(table, (1, FIRST), (4, None))
-    rows, untouched = values(table.read_partitions(), *DATED, "batch_id"), table.read_partitions([str(SECOND)]).inputFiles()
+    rows, untouched = values(
+        table.read_partitions(), *DATED, "batch_id"
+    ), table.read_partitions([str(SECOND)]).inputFiles()
 
     with patch.object(Folder, "rename", side_effect=OSError("made-up failure")), pytest.raises(OSError):
         table.compact()
@@ -114,7 +116,9 @@ def test_ids_of_any_size_and_spread_are_found(lake):
     table = lake.id_table(IdTable, "slv.ids", PAIR, "id")
     ids = [-(2**63), 2**63 - 1, *(3**power for power in range(39)), *(number << 21 for number in range(40))]
     add(table, *[(number, 0) for number in ids])
-    assert values(table.earlier_rows(frame(lake.spark, PAIR, [(number, 1) for number in ids[:-5]]), 1), "id") == sorted(ids[:-5])
+    assert values(
+        table.earlier_rows(frame(lake.spark, PAIR, [(number, 1) for number in ids[:-5]]), 1), "id"
+    ) == sorted(ids[:-5])
 
 
 def test_an_update_displaces_all_but_final_rows_before_and_after_compaction(own_lake):
@@ -141,8 +145,14 @@ def test_only_a_scratch_lake_removes_files_and_only_its_own(spark, lake):
 
 
 def test_a_backfill_keeps_an_id_once_per_day_of_arrival(lake):
-    backfill_facts(lake, SALES, events(lake.spark, SALES, sale(1), sale(1, "11:00", 5), sale(1) | {"ingestion_time": at("2026-02-01")}))
-    assert values(compact_facts(lake, SALES), "fact_rows", "total_amount", "files_before", "files_after") == [(2, 105, 2, 1)]
+    backfill_facts(
+        lake,
+        SALES,
+        events(lake.spark, SALES, sale(1), sale(1, "11:00", 5), sale(1) | {"ingestion_time": at("2026-02-01")}),
+    )
+    assert values(
+        compact_facts(lake, SALES), "fact_rows", "total_amount", "files_before", "files_after"
+    ) == [(2, 105, 2, 1)]
 
 
 @pytest.mark.parametrize("folder", ["odd"], indirect=True)

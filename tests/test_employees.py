@@ -85,7 +85,9 @@ def test_an_older_change_neither_overwrites_nor_revives_an_employee(lake):
 )
 def test_a_batch_writes_only_the_employees_that_it_changes(lake, start, table):
     def everyone(event, step):
-        return change_log(lake.spark, event).withColumn("employee_id", F.expr(f"explode(sequence(1L, 100000L, {step}L))"))
+        return change_log(lake.spark, event).withColumn(
+            "employee_id", F.expr(f"explode(sequence(1L, 100000L, {step}L))")
+        )
 
     for changes in (everyone(on(1, "I"), 1), everyone(on(2, "U"), 500)):
         drain(start(lake, arrive(lake, changes)))

@@ -113,7 +113,9 @@ def test_leavers_were_given_higher_risks_than_stayers(spark, large):
 
 def test_departments_never_share_a_rate(spark):
     hires = [change(number, "I", "2025-01-01", department=f"team {number // 2}") for number in range(400)]
-    risks = values(score_attrition(change_log(spark, *hires, change(1, "D", "2025-02-01")), instant("2025-03-01")), "risk")
+    risks = values(
+        score_attrition(change_log(spark, *hires, change(1, "D", "2025-02-01")), instant("2025-03-01")), "risk"
+    )
     assert risks[0] == risks[-2] < risks[-1]
 
 

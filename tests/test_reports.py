@@ -142,7 +142,9 @@ def test_a_flash_sale_needs_five_orders_and_two_and_a_half_times_the_median(spar
 
 
 def test_a_sale_belongs_to_the_post_that_began_at_or_before_it(spark):
-    changes = change_log(spark, change(1, "I", "10:00"), change(1, "U", "11:00", department="web"), change(1, "D", "12:00"))
+    changes = change_log(
+        spark, change(1, "I", "10:00"), change(1, "U", "11:00", department="web"), change(1, "D", "12:00")
+    )
     sold = [sale(1, "09:59"), sale(2, "10:00"), sale(3, "11:00"), sale(4, "12:00")]
     versions = sales.with_seller_version(events(spark, SALES, *sold), changes)
     assert values(versions, "sales_id", "seller_status", "department") == [
@@ -181,7 +183,9 @@ def test_a_message_belongs_to_the_first_run_at_or_after_it_however_far_off(lake)
 def test_breaking_even_or_a_day_without_facts_ends_a_loss_streak(spark):
     spent = [expense(day, f"2025-01-0{day}", 10 * day) for day in (1, 2, 3, 4, 6, 7, 8)]
     streaks = profit.loss_streaks(ledger(spark, [sale(1, "2025-01-03", 30)], spent))
-    assert values(streaks, "day(first_date)", "loss_days", "total_loss", "worst_day_loss") == [(1, 2, 30, 20), (6, 3, 210, 80)]
+    assert values(
+        streaks, "day(first_date)", "loss_days", "total_loss", "worst_day_loss"
+    ) == [(1, 2, 30, 20), (6, 3, 210, 80)]
 
 
 def test_running_profit_restarts_on_monday_and_trails_twenty_eight_days(spark):
@@ -191,7 +195,9 @@ def test_running_profit_restarts_on_monday_and_trails_twenty_eight_days(spark):
 
 
 def test_a_week_is_compared_with_the_same_days_of_the_last(spark):
-    sold = [sale(1, "2025-12-30 23:59", 40), sale(2, "2025-12-31"), sale(3, "2026-01-06 23:59", 50), sale(4, "2026-01-07")]
+    sold = [
+        sale(1, "2025-12-30 23:59", 40), sale(2, "2025-12-31"), sale(3, "2026-01-06 23:59", 50), sale(4, "2026-01-07")
+    ]
     facts = ledger(spark, sold, [expense(1, "2026-01-05")])
     compared = profit.week_over_week(facts, at("2026-01-06"))
     assert values(compared, "revenue", "last_revenue", "profit_change", "revenue_growth") == [(50, 40, 0, 0.25)]
@@ -218,7 +224,15 @@ def test_movement_and_headcount_follow_states_and_not_operations(spark):
 def test_each_kind_of_break_in_a_chain_of_changes(spark):
     hire = change(1, "I", "02:00")
     sound = change(1, "U", "04:00", department="Web") | {"before": hire["after"]}
-    rows = [change(1, "D", "00:00"), change(1, "D", "01:00"), hire, hire, change(1, "I", "03:00"), sound, change(1, "D", "05:00")]
+    rows = [
+        change(1, "D", "00:00"),
+        change(1, "D", "01:00"),
+        hire,
+        hire,
+        change(1, "I", "03:00"),
+        sound,
+        change(1, "D", "05:00"),
+    ]
     assert values(workforce.chain_breaks(change_log(spark, *rows)), "hour(event_time)", "problem") == [
         (0, "missing_insert"),
         (1, "after_delete"),
@@ -226,7 +240,9 @@ def test_each_kind_of_break_in_a_chain_of_changes(spark):
         (5, "image_mismatch"),
     ]
     trail = workforce.field_changes(change_log(spark, sound, sound))
-    assert values(trail, "field_name", "old_value", "new_value", "is_immutable") == [("department", "Sales", "Web", True)]
+    assert values(
+        trail, "field_name", "old_value", "new_value", "is_immutable"
+    ) == [("department", "Sales", "Web", True)]
 
 
 def test_a_cohort_loses_an_employee_for_good_at_the_first_exit_after_the_hire(spark):
@@ -281,7 +297,11 @@ def test_every_message_has_one_outcome(spark):
 def test_a_sale_exactly_one_bound_behind_is_late_and_a_resend_in_a_later_hour_repeats(spark):
     later = {"ingestion_time": at("11:00")}
     sold = events(spark, SALES, sale(1), sale(1, "09:00", 7, **later), sale(2, "09:00:01", 20, region_id=4, **later))
-    assert values(feeds.lateness_losses(sold, [30, 60, 120]), "delay_minutes", "late_revenue") == [(30, 27), (60, 7), (120, 0)]
-    assert values(feeds.reconcile_revenue(sold), "region_id", "appended_revenue", "repeat_revenue") == [(1, 107, 7), (4, 20, 0)]
+    assert values(
+        feeds.lateness_losses(sold, [30, 60, 120]), "delay_minutes", "late_revenue"
+    ) == [(30, 27), (60, 7), (120, 0)]
+    assert values(
+        feeds.reconcile_revenue(sold), "region_id", "appended_revenue", "repeat_revenue"
+    ) == [(1, 107, 7), (4, 20, 0)]
     orphans = feeds.orphan_references({SALES: sold}, {"region": frame(spark, {"region_id": "bigint"}, [(1,)])})
     assert values(orphans, "dimension", "missing_id", "total_amount") == [("region", 4, 20)]

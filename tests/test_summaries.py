@@ -95,7 +95,9 @@ def test_facts_at_and_before_the_epoch_are_summarized(lake, summary):
     makers = {SALES: sale, EXPENSES: expense}
     summary.update(lake, *[stream(lake, feed, *map(makers[feed], range(3), OLD_TIMES)) for feed in summary.feeds])
     starts = summary.table(lake).read().where("hour(window_start) = 0")
-    assert values(starts, "date", "unix_seconds(window_start)") == [(date(1969, 12, 30), -172_800), (date(1970, 1, 1), 0)]
+    assert values(starts, "date", "unix_seconds(window_start)") == [
+        (date(1969, 12, 30), -172_800), (date(1970, 1, 1), 0)
+    ]
 
 
 def test_sales_at_and_before_the_epoch_make_sessions(lake):
