@@ -80,7 +80,9 @@ class SpacedSeeds:
                         "seed": values[hits],
                         "place": places[hits],
                         "length": words.counts[texts],
-                        "context": pa.ListArray.from_arrays(np.arange(len(hits) + 1) * around.shape[1], context.ravel()),
+                        "context": pa.ListArray.from_arrays(
+                            np.arange(len(hits) + 1) * around.shape[1], context.ravel()
+                        ),
                     }
                     yield pa.record_batch(columns)
 
@@ -112,31 +114,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The hits with an overlap around them, and its ``start`` and ``end`` in the document.
 
-    Each hit gets two bit masks over its context: where both texts have a word, and where that word is the same.
+    A place where either text has ended counts as a whole window of differences. Both lists pass through a generator,
+    so that each is worked out once and not copied into every expression that uses it.
     """
-    width, whole = seeds.lead + seeds.window, 2**seeds.window - 1
 
-    def bits(condition: str) -> Column:
-        return F.expr(" + ".join(f"IF({condition.format(place)}, {2**place}L, 0L)" for place in range(width)))
+    def difference(word: Column, item_word: Column) -> Column:
+        return F.when((word == 0) | (item_word == 0), seeds.window).otherwise((word != item_word).cast("int"))
+
+    size = F.least("item_length", F.lit(seeds.window)).cast("int")
+    allowed = F.when(size == seeds.window, seeds.substitutions).otherwise(0)
+
+    def overlaps(shift: Column) -> Column:
+        return F.aggregate(F.slice("differences", shift + 1, size), F.lit(0), lambda total, one: total + one) <= allowed
 
-    compared = hits.withColumns(
-        {
-            "both": bits("context[{0}] <> 0 AND item_context[{0}] <> 0"),
-            "same": bits("context[{0}] <> 0 AND context[{0}] = item_context[{0}]"),
-        }
-    )
-    starts = [
-        F.when(
-            (F.shiftright("both", shift).bitwiseAND(whole) == whole)
-            & (F.bit_count(F.shiftright("same", shift).bitwiseAND(whole)) >= seeds.window - seeds.substitutions),
-            shift,
-        )
-        for shift in range(seeds.lead + 1)
-    ]
-    whole_item = F.when(F.bit_count("same") == F.col("item_length"), F.expr("bit_count((same & -same) - 1)"))
     origin = F.col("place") - seeds.lead
-    end = origin + F.greatest(whole_item, *starts) + F.least("item_length", F.lit(seeds.window))
-    return compared.withColumns({"start": origin + F.least(whole_item, *starts), "end": end}).where("start IS NOT NULL")
+    return (
+        hits.withColumn("differences", F.explode(F.array(F.zip_with("context", "item_context", difference))))
+        .withColumn("shifts", F.explode(F.array(F.filter(F.lit(list(range(seeds.lead + 1))), overlaps))))
+        .where(F.size("shifts") > 0)
+        .withColumns({"start": origin + F.array_min("shifts"), "end": origin + F.array_max("shifts") + size})
+    )
 
 
 def _covered(spans: Column) -> Column:
