@@ -26,7 +26,9 @@ def speech(source: random.Random, lang: str, words: int) -> str:
 def labelled(spark):
     source = random.Random(0)
     rows = [(speech(source, lang, 80), lang) for lang in SYLLABLES for _ in range(40)]
-    return spark.createDataFrame([*rows, rows[0], (None, "aa"), ("123", "cc"), ("kako", None)], "text string, lang string")
+    return spark.createDataFrame(
+        [*rows, rows[0], (None, "aa"), ("123", "cc"), ("kako", None)], "text string, lang string"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -61,10 +63,19 @@ def test_odd_and_very_long_texts(spark, identifier):
     rows = [(1, None), (2, ""), (3, "12 + 34 🙂"), (4, "KAKOTU"), (4, "KAKOTU"), (None, late_majority)]
     found = identifier.identify(with_clashes(documents(spark, rows), ["score", "lang"]))
     assert in_any_order(found.selectExpr("doc_id", "lang_pred", "round(score * 4) / 4", "lang")) == in_any_order(
-        [*[(doc_id, "und", 0.0, "lang") for doc_id in (1, 2, 3)], *[(4, "aa", 1.0, "lang")] * 2, (None, "bb", 0.75, "lang")]
+        [
+            *[(doc_id, "und", 0.0, "lang") for doc_id in (1, 2, 3)],
+            *[(4, "aa", 1.0, "lang")] * 2,
+            (None, "bb", 0.75, "lang"),
+        ]
     )
 
 
+def test_a_filter_on_the_score_does_not_label_the_words_again(spark, identifier, capsys):
+    identifier.identify(documents(spark, [(1, "kako")])).where("score > 0.5").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_the_fit_does_not_depend_on_the_order_of_rows(labelled, identifier):
     again = fit_language_identifier(labelled.repartition(5))
     assert again.languages == ("aa", "bb") and np.array_equal(again.model.weights, identifier.model.weights)

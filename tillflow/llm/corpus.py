@@ -68,9 +68,9 @@ def attach(rows: DataFrame, findings: DataFrame, key: Mapping[str, Column]) -> D
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add every field of ``struct`` as a column."""
+    """Add every field of ``struct`` as a column. A generator keeps a later filter from working it out once more."""
     name = unused_name()
-    rows = rows.withColumn(name, struct)
+    rows = rows.withColumn(name, F.explode(F.array(struct)))
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
