@@ -179,7 +179,7 @@ def stream_dedup_sales(spark: SparkSession, folder: str, *, cuts: Sequence[str]
     lake = Lake.scratch(spark, "dedup")
     for (events,) in replay_in_runs(lake, "ingestion_time", cuts, sales=Dataset(spark, folder).events(SALES)):
         drain(dedup.start_first_arrivals(lake, events))
-    return dedup.first_arrivals_table(lake).read().drop("batch_id")
+    return dedup.first_arrivals_table(lake).rows()
 
 
 @query
