@@ -90,7 +90,7 @@ class ScratchLake(Lake):
 
     def reclaim(self, table: NumberedTable) -> None:
         """Remove the obsolete folders of one of this lake's tables."""
-        if not table.path.startswith(f"{self.root}/"):
+        if not table.path.startswith(f"{self.root}/") or ".." in table.path.removeprefix(self.root):
             raise ValueError(f"{table.path} is not in this lake")
         own = Folder(self.spark, self.root)
         for folder in table.obsolete_folders():
