@@ -8,11 +8,10 @@ merged from their bytes, which form a linked list, while a heap holds the adjace
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 from array import array
-from collections.abc import Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Iterator, Mapping
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -28,8 +27,22 @@ from tillflow.llm.perfect_hash import PerfectHashTable
 # The pattern that splits text into pre-tokens for the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PRE_TOKENS = 2**18
-_LONGEST_REMEMBERED = 64
+_REMEMBERED_PRE_TOKENS = 2**19
+_LONGEST_REMEMBERED = 32
+
+
+class _Remembered(dict):
+    """The encodings of the first short pre-tokens that a task meets, which are mostly the frequent ones."""
+
+    def __init__(self, encode: Callable[[bytes], list[int]]) -> None:
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, pre_token: str) -> bytes:
+        packed = array("i", self._encode(pre_token.encode())).tobytes()
+        if len(self) < _REMEMBERED_PRE_TOKENS and len(pre_token) <= _LONGEST_REMEMBERED:
+            self[pre_token] = packed
+        return packed
 
 
 class BytePairCodec:
@@ -41,14 +54,14 @@ class BytePairCodec:
         self._pattern = regex.compile(pattern)
         self._whole = PerfectHashTable(ranks)
         self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
-        self._merges = {
-            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
+        # By the ids of a left and a right part, the token that they make.
+        self._merges: list[dict[int, int]] = [{} for _ in self._tokens]
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in ranks and token[cut:] in ranks:
+                    self._merges[ranks[token[:cut]]][ranks[token[cut:]]] = rank
 
     @classmethod
     def from_file(cls, name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> BytePairCodec:
@@ -61,13 +74,10 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def encode_all(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            remembered = lru_cache(_REMEMBERED_PRE_TOKENS)(self._packed_ids)
+            packed_ids = _Remembered(self.encode_pre_token).__getitem__
             for column in columns:
-                encoded = []
-                for data in column.to_pylist():
-                    pre_tokens = self._pattern.findall(data.decode(errors="replace"))
-                    ordinary = max(map(len, pre_tokens), default=0) <= _LONGEST_REMEMBERED
-                    encoded.append(b"".join(map(remembered if ordinary else self._packed_ids, pre_tokens)))
+                texts = (data.decode(errors="replace") for data in column.to_pylist())
+                encoded = [b"".join(map(packed_ids, self._pattern.findall(text, concurrent=False))) for text in texts]
                 ids = np.frombuffer(b"".join(encoded), np.int32)
                 yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, encoded)]) // ids.itemsize, ids)
 
@@ -89,29 +99,31 @@ class BytePairCodec:
         whole = self._whole.get(piece)
         return self._merge(piece) if whole is None else [whole]
 
-    def _packed_ids(self, pre_token: str) -> bytes:
-        return array("i", self.encode_pre_token(pre_token.encode())).tobytes()
-
     def _merge(self, piece: bytes) -> list[int]:
         """Merge the pair of lowest rank, the leftmost of equals, until no pair is a token.
 
-        A part is known by its first byte. A pair in the heap is stale if its left part has gone or the two parts no
-        longer make that token.
+        A part is known by its first byte, and ``makes`` holds the token that it forms with the next part. The heap
+        holds rank and place as one number, which is stale if the part no longer makes that token.
         """
-        merged, size = self._merges.get, len(piece)
-        ids = [self._byte_ids[byte] for byte in piece]
-        following, preceding = list(range(1, size + 1)), list(range(-1, size))
-        heap = [(rank, at) for at in range(size - 1) if (rank := merged(ids[at] << 32 | ids[at + 1])) is not None]
-        heapq.heapify(heap)
+        merges, size = self._merges, len(piece)
+        ids = list(map(self._byte_ids.__getitem__, piece))
+        makes = [*map(dict.get, map(merges.__getitem__, ids), ids[1:]), None]
+        following, preceding = [*range(1, size + 1)], [*range(-1, size)]
+        heap = [token * size + place for place, token in enumerate(makes) if token is not None]
+        heapify(heap)
         while heap:
-            token, left = heapq.heappop(heap)
-            right = following[left]
-            if right == size or merged(ids[left] << 32 | ids[right]) != token:
+            token, left = divmod(heappop(heap), size)
+            if makes[left] != token:
                 continue
-            before, after = preceding[left], following[right]
-            ids[left], ids[right], following[left], preceding[after] = token, -1, after, left
-            if before >= 0 and (rank := merged(ids[before] << 32 | token)) is not None:
-                heapq.heappush(heap, (rank, before))
-            if after < size and (rank := merged(token << 32 | ids[after])) is not None:
-                heapq.heappush(heap, (rank, left))
-        return [token for token in ids if token >= 0]
+            right, before = following[left], preceding[left]
+            after = following[left] = following[right]
+            ids[left], preceding[after] = token, left
+            ids[right] = makes[right] = None
+            made = makes[left] = merges[token].get(ids[after]) if after < size else None
+            if made is not None:
+                heappush(heap, made * size + left)
+            if before >= 0:
+                made = makes[before] = merges[ids[before]].get(token)
+                if made is not None:
+                    heappush(heap, made * size + before)
+        return [token for token in ids if token is not None]
