@@ -15,6 +15,7 @@ from tillflow.llm.corpus import SLICE_BYTES, in_slices, rows_of
 _CELL_BITS = 22
 _FREQUENT_CELLS = 2**17
 _REPEATS_IN_SLICE = 4
+# The cell beyond the last counts the bytes of text.
 _TOTAL = 2**_CELL_BITS
 
 
@@ -36,12 +37,14 @@ class Frequencies:
 def measure_frequencies(texts: DataFrame, hashes_of: Callable[[Sequence[bytes]], np.ndarray]) -> Frequencies:
     """Count, over every binary ``text``, the hashes that recur within a slice, and keep the most frequent.
 
-    Counts are summed in each task and then by cell, so the driver gets one row per cell at most.
+    Counts are summed in each task and then by cell, and only the fullest cells are collected.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, total = np.zeros(2**_CELL_BITS, np.int64), 0
-        pieces = (text[at : at + SLICE_BYTES] for (text,) in rows_of(batches) for at in range(0, len(text), SLICE_BYTES))
+        pieces = (
+            text[at : at + SLICE_BYTES] for (text,) in rows_of(batches) for at in range(0, len(text), SLICE_BYTES)
+        )
         for gathered in in_slices(pieces):
             hashes = np.sort(hashes_of(gathered))
             later = hashes[_REPEATS_IN_SLICE - 1 :]
@@ -51,12 +54,11 @@ def measure_frequencies(texts: DataFrame, hashes_of: Callable[[Sequence[bytes]],
         yield pa.record_batch({"cell": np.append(cells, _TOTAL), "count": np.append(counts[cells], total)})
 
     partial_counts = texts.select("text").mapInArrow(count, "cell long, count long")
-    summed = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(_TOTAL + 1, np.int64)
-    counts[summed["cell"].to_numpy()] = summed["count"].to_numpy()
-    frequent, levels = _fullest(counts[:_TOTAL]), np.zeros(_TOTAL, np.uint8)
-    levels[frequent] = np.log2(counts[frequent]) + 1
-    return Frequencies(levels, int(counts[_TOTAL]))
+    summed = partial_counts.groupBy("cell").agg(F.sum("count").alias("count"))
+    fullest = summed.orderBy(F.col("cell") != _TOTAL, F.desc("count"), "cell").limit(1 + _FREQUENT_CELLS).toArrow()
+    cells, counts, levels = fullest["cell"].to_numpy(), fullest["count"].to_numpy(), np.zeros(2**_CELL_BITS, np.uint8)
+    levels[cells[1:]] = np.log2(counts[1:]) + 1
+    return Frequencies(levels, int(counts[:1].sum()))
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
