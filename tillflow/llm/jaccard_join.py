@@ -12,6 +12,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -78,12 +79,12 @@ class SkippingIndex:
     """Inverted lists over the prefixes of sets that are added in ascending size."""
 
     def __init__(self, join: SetJoin) -> None:
-        self._join = join
+        self._least_size, self._least_overlap = join.least_size, cache(join.least_overlap)
         self._lists: dict[int, list[_Block]] = defaultdict(list)
 
     def add(self, member: int, tokens: list[int]) -> None:
         size = len(tokens)
-        for position, token in enumerate(tokens[: size - self._join.least_overlap(size, size) + 1]):
+        for position, token in enumerate(tokens[: size - self._least_overlap(size, size) + 1]):
             blocks = self._lists[token]
             if not blocks or blocks[-1].size != size:
                 blocks.append(_Block(size))
@@ -94,36 +95,39 @@ class SkippingIndex:
     def candidates(self, tokens: list[int]) -> set[int]:
         """The members that share a token with the set early enough in both for them to be similar."""
         size, found = len(tokens), set()
-        least_size = self._join.least_size(size)
+        least_size = self._least_size(size)
         for position, token in enumerate(tokens[: size - least_size + 1]):
             for block in reversed(self._lists.get(token, ())):
                 if block.size < least_size:
                     break
-                needed = self._join.least_overlap(size, block.size)
+                needed = self._least_overlap(size, block.size)
                 if size - position >= needed:
                     found.update(block.members[: bisect_right(block.positions, block.size - needed)])
         return found
 
 
 class Overlaps:
-    """The sizes of the intersections of one set with others, derived from those of a close set where it has them."""
+    """The sizes of the intersections of one set with others.
+
+    A set that finds a close one takes it as its guide. From then on it asks the guide, which works out each overlap
+    once for all its followers, and corrects the answer by the tokens in which the two differ.
+    """
 
     def __init__(self, tokens: set[int]) -> None:
         self.tokens = tokens
         self.known: dict[Overlaps, int] = {}
-        self._guide: Overlaps | None = None
-        self._added, self._dropped = tokens, set()
+        self._guide, self._added, self._dropped = self, set(), set()
 
     def measure(self, other: Overlaps) -> int:
-        if self._guide and other in self._guide.known:
-            overlap = self._guide.known[other] + len(self._added & other.tokens) - len(self._dropped & other.tokens)
-        else:
-            overlap = len(self.tokens & other.tokens)
-        self.known[other] = other.known[self] = overlap
-        # A change of guide costs two full passes, so it has to halve the difference.
-        if 2 * (len(self.tokens) + len(other.tokens) - 2 * overlap) < len(self._added) + len(self._dropped):
-            self._guide, self._added, self._dropped = other, self.tokens - other.tokens, other.tokens - self.tokens
-        return overlap
+        guide = other._guide
+        if self._guide is self and 4 * self._exact(guide) >= 3 * max(len(self.tokens), len(guide.tokens)):
+            self._guide, self._added, self._dropped = guide, self.tokens - guide.tokens, guide.tokens - self.tokens
+        return self._guide._exact(other) + len(self._added & other.tokens) - len(self._dropped & other.tokens)
+
+    def _exact(self, other: Overlaps) -> int:
+        if other not in self.known:
+            self.known[other] = len(self.tokens & other.tokens)
+        return self.known[other]
 
 
 @dataclass(frozen=True)

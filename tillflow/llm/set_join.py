@@ -108,10 +108,10 @@ class SetJoin(ABC):
         """The size of the smallest set that can be similar to one of this size."""
         return -(-self.threshold.numerator * size // self.threshold.denominator)
 
-    def connect(self, sets: Sequence[np.ndarray]) -> list[set[int]]:
-        """The class of each of a few sets. Two that are already connected are not compared."""
-        classes = [{member} for member in range(len(sets))]
-        for pair in self.pairs(sets, lambda member, other: other not in classes[member]):
+    def connect(self, sets: Sequence[np.ndarray], sides: Sequence[int] | None = None) -> list[set[int]]:
+        """The class of each of a few sets. Only those are compared that are not connected yet and face each other."""
+        classes, sides = [{member} for member in range(len(sets))], sides or [0] * len(sets)
+        for pair in self.pairs(sets, lambda one, other: sides[one] == -sides[other] and other not in classes[one]):
             smaller, larger = sorted((classes[member] for member in pair), key=len)
             larger |= smaller
             for member in smaller:
@@ -228,17 +228,19 @@ class SetJoin(ABC):
     def _links(self, neighbourhoods: Neighbourhoods) -> DataFrame:
         """Pairs of ``digest`` and ``root`` that connect exactly the texts which chains of similar ones connect."""
 
-        def local_classes(leader: int, sets: Sequence, digests: Sequence, pivots: Sequence) -> Iterator[tuple]:
+        def local_classes(leader: int, sets: Sequence, digests: Sequence, *seats: Sequence) -> Iterator[tuple]:
+            sides, pivots = seats
             pivot = pivots.index(True) if any(pivots) else None
-            for tokens, digest, is_pivot, members in zip(sets, digests, pivots, self.connect(sets)):
+            for tokens, digest, is_pivot, members in zip(sets, digests, pivots, self.connect(sets, sides)):
                 attached = None if is_pivot is None else pivot in members
                 yield leader, len(tokens), digest, digests[min(members)], attached
 
         compare = partial(self._in_tiles, neighbourhoods, local_classes, _MATCHES)
         matches = compare(self._blocks_with_pivot(neighbourhoods.members))
-        rest = materialize(self._block_pairs(matches.where("attached IS NOT NULL").drop("root").distinct()))
+        rest = self._block_pairs(matches.where("attached IS NOT NULL").drop("root").distinct())
+        rest = materialize(rest.selectExpr("leader", "tile", "digest", "side", "false AS is_pivot"))
         if not rest.isEmpty():
-            matches = matches.unionByName(compare(rest.selectExpr("leader", "tile", "digest", "false AS is_pivot")))
+            matches = matches.unionByName(compare(rest))
         return matches.select("digest", "root")
 
     def _link_counts(self, neighbourhoods: Neighbourhoods, copies: DataFrame) -> DataFrame:
@@ -249,7 +251,7 @@ class SetJoin(ABC):
             earlier_leaders, counts = list(map(set, earlier_leaders)), Counter()
 
             def counts_here(one: int, other: int) -> bool:
-                return sides[one] + sides[other] == 0 and earlier_leaders[one].isdisjoint(earlier_leaders[other])
+                return sides[one] == -sides[other] and earlier_leaders[one].isdisjoint(earlier_leaders[other])
 
             for one, other in self.pairs(sets, counts_here):
                 counts[digests[one]] += weights[other]
@@ -272,8 +274,9 @@ class SetJoin(ABC):
         typical = F.struct(F.col("lists") / F.col("size"), "digest")
         plans = members.groupBy("leader").agg(self._blocks().alias("blocks"), F.max(typical)["digest"].alias("pivot"))
         tiles = "IF(digest = pivot, sequence(0, blocks - 1), array(pmod(xxhash64(leader, digest), blocks)))"
+        is_pivot = "IF(blocks > 1, digest = pivot, NULL) AS is_pivot"
         return lookup_join(members, plans, ["leader"]).selectExpr(
-            "leader", f"explode({tiles}) AS tile", "digest", "IF(blocks > 1, digest = pivot, NULL) AS is_pivot"
+            "leader", f"explode({tiles}) AS tile", "digest", "0 AS side", is_pivot
         )
 
     def _block_pairs(self, members: DataFrame) -> DataFrame:
