@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.corpus import attach
+from tillflow.operators.combine import stack
 from tillflow.operators.components import connected_components
 from tillflow.operators.lookup import lookup_join
 from tillflow.session import materialize, prepare
@@ -36,14 +37,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     part of an address. A null url, or one without ``://``, has an empty host and path, no aliases, and is allowed.
     """
     prepare(pages.sparkSession)
-    links = [page_links(pages)] if "html" in pages.columns else []
-    links += [] if redirects is None else [redirects.select("url", "target")]
-    edges = pages.select("url", F.lit(None).cast("string").alias("target")).limit(0)
-    for some in links:
-        edges = edges.unionByName(some)
-    edges = edges.select(
-        _address("url").alias("address"), _address(resolve(F.col("url"), F.col("target"))).alias("other")
-    )
+    sources = [page_links(pages if "html" in pages.columns else pages.withColumn("html", F.lit(""))), redirects]
+    links = stack(source.select("url", "target") for source in sources if source is not None)
+    resolved = links.select("url", F.explode(F.array(resolve(F.col("url"), F.col("target")))).alias("target"))
+    edges = materialize(resolved.select(_address("url").alias("address"), _address("target").alias("other")))
     aliases = materialize(connected_components(edges.dropna(), "address", "other").toDF("address", "component"))
 
     addresses = pages.select(_address("url").alias("address")).unionByName(aliases.select("address"))
@@ -116,8 +113,7 @@ def _part(url: Column | str, group: int) -> Column:
 
 def _address(url: Column | str) -> Column:
     """Host, path and query; null without ``://``."""
-    whole = F.when(F.contains(url, F.lit("://")), F.array(url))
-    return F.transform(whole, lambda once: F.concat(url_host(once), url_path(once), _part(once, 3)))[0]
+    return F.when(F.contains(url, F.lit("://")), F.concat(url_host(url), url_path(url), _part(url, 3)))
 
 
 def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
