@@ -200,17 +200,40 @@ def _parts_of_long_chats(rows: DataFrame, repair: Repair, part_turns: int) -> Da
         roles = [*roles, END] if is_last else roles
         return [(state, end, cost) for state in FOLLOWERS for end, (cost, _) in repair.cheapest(roles, state).items()]
 
-    @F.udf(_CROSSINGS, useArrow=True)
-    def route(tables: list[list[tuple]]) -> list[tuple]:
-        return cheapest_paths(START, [[(*crossing, tuple(crossing)) for crossing in table] for table in tables])[END][1]
-
     placed = ranked(rows.distinct().withColumn("weight", F.lit(1)), ["chat"], [F.col("turn")], "weight")
     parts = placed.groupBy("chat", F.expr(f"(place - 1) DIV {part_turns:d}").alias("part")).agg(
         F.sort_array(F.collect_list("turn")).alias("turns"), F.expr("bool_or(place = group_size)").alias("is_last")
     )
     parts = materialize(parts.withColumn("crossings", crossings("turns.role", "is_last")))
-    tables = parts.groupBy("chat").agg(F.sort_array(F.collect_list(F.struct("part", "crossings"))).alias("tables"))
-    routes = tables.select("chat", F.posexplode(route("tables.crossings")).alias("part", "crossing"))
-    return lookup_join(parts, routes, ["chat", "part"]).select(
-        "chat", "part", "turns", "crossing.before", "crossing.after"
-    )
+    routes = _routes(parts, max(part_turns, 2))
+    return lookup_join(parts, routes, ["chat", "part"]).select("chat", "part", "turns", "before", "after")
+
+
+def _routes(parts: DataFrame, bundle_size: int) -> DataFrame:
+    """The states ``before`` and ``after`` each part on the cheapest way through the ``crossings`` of its chat.
+
+    Parts are taken in bundles. Where a chat has several, the bundles are first routed in the same way as parts.
+    """
+
+    def layers(tables: list[list[tuple]]) -> list[list[tuple]]:
+        return [[(*crossing, tuple(crossing)) for crossing in table] for table in tables]
+
+    @F.udf(_CROSSINGS, useArrow=True)
+    def combine(tables: list[list[tuple]]) -> list[tuple]:
+        moves = layers(tables)
+        return [(state, end, cost) for state in FOLLOWERS for end, (cost, _) in cheapest_paths(state, moves).items()]
+
+    @F.udf(_CROSSINGS, useArrow=True)
+    def route(tables: list[list[tuple]], before: str, after: str) -> list[tuple]:
+        return cheapest_paths(before, layers(tables))[after][1]
+
+    in_order = F.sort_array(F.collect_list(F.struct("part", "crossings")))["crossings"].alias("tables")
+    bundles = materialize(parts.groupBy("chat", F.expr(f"part DIV {bundle_size:d}").alias("bundle")).agg(in_order))
+    if bundles.where("bundle > 0").isEmpty():
+        bundles = bundles.withColumns({"before": F.lit(START), "after": F.lit(END)})
+    else:
+        as_parts = bundles.select("chat", F.col("bundle").alias("part"), combine("tables").alias("crossings"))
+        outer = _routes(as_parts, bundle_size).withColumnRenamed("part", "bundle")
+        bundles = materialize(lookup_join(bundles, outer, ["chat", "bundle"]))
+    steps = bundles.select("chat", "bundle", F.posexplode(route("tables", "before", "after")).alias("place", "step"))
+    return steps.selectExpr("chat", f"bundle * {bundle_size:d} + place AS part", "step.before", "step.after")

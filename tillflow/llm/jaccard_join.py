@@ -34,7 +34,7 @@ def near_duplicate_classes(
     has fewer. Documents link at a Jaccard similarity of ``threshold`` or more, and a component is named after its
     smallest ``doc_id``, which is null only if all are. A null or blank text has an empty set and links with nothing.
     Shingles are compared by 56-bit hashes. ``block_size`` bounds memory and does not affect the result. Counting links
-    compares every two different texts of a group of near copies, where components alone take linear work.
+    compares every two different texts of a group of near copies, which components alone mostly avoid.
     """
     join = ShingleJoin(as_fraction(threshold), block_size, words)
 
