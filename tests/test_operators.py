@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import at, frame, values
+from tillflow.operators import timeline
 from tillflow.operators.combine import keyed_upsert
 from tillflow.operators.components import connected_components
 from tillflow.operators.latest import earliest_per_key, latest_per_key
 from tillflow.operators.lookup import rows_with_ids
-from tillflow.operators.ranking import ranked
-from tillflow.operators.timeline import as_of_join, as_of_lookup, with_neighbours
+from tillflow.operators.ranking import in_ranges, ranked
+from tillflow.operators.timeline import as_of_join, as_of_lookup, with_adjacent_rows, with_neighbours
 
 TIMED = {"id": "bigint", "key": "bigint", "time": "timestamp"}
 PAIR = {"key": "bigint", "value": "bigint"}
@@ -37,8 +38,8 @@ def test_null_sorts_first_and_null_keys_are_one_group(spark):
 @pytest.mark.parametrize(
     "join",
     [
-        lambda *sides: as_of_join(*sides, ["key"], ["time", "id"], ["id"], "state", timedelta(seconds=1)),
-        lambda *sides: as_of_join(*sides, ["key"], ["time", "id"], ["id"], "state", timedelta(minutes=3)),
+        lambda *sides: as_of_join(*sides, ["key"], ["time", "id"], ["id"], "state", ranges=90),
+        lambda *sides: as_of_join(*sides, ["key"], ["time", "id"], ["id"], "state", ranges=5),
         lambda *sides: as_of_lookup(*sides, "key", ["time", "id"], ["id"], "state", few=1000),
         lambda *sides: as_of_lookup(*sides, "key", ["time", "id"], ["id"], "state", few=4),
     ],
@@ -73,6 +74,37 @@ def test_neighbours_are_found_across_slices(spark, slice_size):
     assert neighbours(F.expr("next.id > id + 3")) == sorted(row for row in expected if row[2] and row[2] > row[0] + 3)
 
 
+@pytest.mark.parametrize("few", [4, 1000])
+def test_adjacent_rows_are_the_same_with_or_without_a_busy_key(spark, few):
+    rows = timed_rows(6, 200)
+    in_order = sorted(rows, key=lambda row: (row[2] is not None, row[2], row[0]))
+    expected = []
+    for key in {key for _, key, _ in rows}:
+        ids = [number for number, other, _ in in_order if other == key]
+        expected += zip(ids, [None, *ids], [*ids[1:], None])
+
+    linked = with_adjacent_rows(frame(spark, TIMED, rows), ["key"], ["time", "id"], ["id"], few, ranges=20)
+    assert linked.columns == [*TIMED, "previous", "next"]
+    assert values(linked, "id", "previous.id", "next.id") == sorted(expected)
+
+
+def test_a_third_of_all_rows_at_one_instant_of_one_key_is_split(spark, monkeypatch):
+    fullest = []
+
+    def measured(*arguments):
+        ranged = in_ranges(*arguments)
+        fullest.append(max(values(ranged.groupBy("_range").count(), "count")))
+        return ranged
+
+    monkeypatch.setattr(timeline, "in_ranges", measured)
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key", "timestamp'2026-01-01' AS time")
+    linked = with_adjacent_rows(rows, ["key"], ["time", "id"], ["id"], few=1000, ranges=30)
+    assert linked.where("previous.id = id - 3").count() == linked.where("next IS NOT NULL").count() == 9_999
+    joined = as_of_join(rows, rows.where("id IN (3, 6)"), ["key"], ["time", "id"], ["id"], "state", ranges=30)
+    assert joined.where("state.id = 6").count() == joined.where("state IS NOT NULL").count() == 10_000
+    assert len(fullest) == 2 and max(fullest) < 2_000
+
+
 def test_ranks_and_running_totals_continue_across_ranges(spark):
     rng = random.Random(4)
     rows = [(number, rng.choice([0, 0, 0, 1, 2]), rng.choice([0, 5, 5, 5, 2**40])) for number in range(30_000)]

@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.feeds import EVENT_ORDER
-from tillflow.functions.dates import time_slice
 from tillflow.functions.text import surrogate_key
 from tillflow.operators.latest import earliest_per_key, latest_per_key
 from tillflow.operators.lookup import lookup_join
-from tillflow.operators.timeline import SLICE_WIDTH, as_of_lookup, with_neighbours
+from tillflow.operators.timeline import as_of_lookup, with_adjacent_rows
 from tillflow.schemas import EMPLOYEE, LOG_POSITION
 
 VERSION_KEY = ("employee_id", "event_time", "operation")
@@ -45,7 +44,7 @@ def employee_states(changes: DataFrame) -> DataFrame:
 
 def with_adjacent_changes(changes: DataFrame, columns: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """Add the ``columns`` of the same employee's ``previous`` and ``next`` change."""
-    return with_neighbours(changes, ["employee_id"], order, time_slice("event_time", SLICE_WIDTH), columns)
+    return with_adjacent_rows(changes, ["employee_id"], order, columns)
 
 
 def last_states(changes: DataFrame, order: Sequence[str] = STATE_ORDER) -> DataFrame:

@@ -11,15 +11,23 @@ from tillflow.operators.lookup import lookup_join
 from tillflow.session import materialize
 
 
+def in_ranges(rows: DataFrame, order: Sequence[Column | str], ranges: int | None = None) -> DataFrame:
+    """Add ``_range``, which rises along ``order`` and cuts the rows into even parts however skewed their values are.
+
+    There are ``ranges`` at most, or by default as many as the session has shuffle partitions. They are materialized
+    because sampling would draw other bounds on a second evaluation.
+    """
+    spread = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
+    return materialize(spread.withColumn("_range", F.spark_partition_id()))
+
+
 def ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], weight: str) -> DataFrame:
     """Add each row's ``place`` in its group from 1 and the ``running_weight`` up to and including it, along with
     ``group_size`` and ``group_weight``. Group columns and weights must not be null.
 
-    The rows are range-partitioned, so that ranges are even however skewed the groups and values are. Each range
-    ranks its own rows and adds the totals of the ranges before it; those totals are one row per range and group.
-    The ranges are materialized because sampling would draw other bounds on a second evaluation.
+    Each range ranks its own rows and adds the totals of the ranges before it, which are one row per range and group.
     """
-    ranged = materialize(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = in_ranges(rows, [*groups, *order])
 
     whole_group = Window.partitionBy(*groups)
     ranges_so_far = whole_group.orderBy("_range")

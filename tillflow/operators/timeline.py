@@ -1,26 +1,22 @@
 """Looking backwards and forwards along each key's ordered rows, without putting a whole key in one task.
 
-A window partitioned by key alone would sort all rows of a busy key on one core. These operators cut every key's
-rows into slices and work inside the slices first. Only the rows at the ends of a slice then meet those of the key's
-other slices, so the largest group is one slice, or two rows for each slice.
+A window partitioned by key alone would sort all rows of a busy key on one core. These operators cut the rows into
+slices and work inside the slices first; only what lies at the ends of a slice then meets the other slices. Timelines
+are cut by their number of rows and not by the clock, so a burst or a tie in time is split like any other stretch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.dates import time_slice
 from tillflow.operators.latest import latest_per_key
 from tillflow.operators.lookup import lookup_join
+from tillflow.operators.ranking import in_ranges
 from tillflow.session import materialize
 
-# Narrow enough that the busiest key's slice fits one task, and wide enough that the ends of years of slices do too.
-SLICE_WIDTH = timedelta(minutes=1)
-
 
 def with_neighbours(
     rows: DataFrame,
@@ -56,6 +52,26 @@ def with_neighbours(
     )
 
 
+def with_adjacent_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    few: int = 100_000,
+    ranges: int | None = None,
+) -> DataFrame:
+    """What ``with_neighbours`` returns, for rows that have no natural slices of a bounded size.
+
+    The rows are counted first. If no key has more than a ``few``, one window does. Otherwise they are cut into even
+    ``ranges``, which part any two rows that differ in ``order``.
+    """
+    if rows.groupBy(*keys).count().where(F.col("count") > few).isEmpty():
+        seen, along = F.struct(*columns), Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns({"previous": F.lag(seen).over(along), "next": F.lead(seen).over(along)})
+    ranged = in_ranges(rows, [*keys, *order], ranges)
+    return with_neighbours(ranged, keys, order, F.col("_range"), columns).drop("_range")
+
+
 def as_of_join(
     rows: DataFrame,
     states: DataFrame,
@@ -63,43 +79,38 @@ def as_of_join(
     order: Sequence[str],
     columns: Sequence[str],
     name: str,
-    slice_width: timedelta = SLICE_WIDTH,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add the struct ``name`` to every row: the ``columns`` of its key's last state at or before the row's time.
 
     ``order`` sorts the states; its first column is the time, which both sides have. The struct is null where there
-    is no such state, and null keys and times match nothing. Both sides are merged into one timeline, so the work
-    is a sort however many rows and states a key has. Of the states that share a time only the last goes into it.
+    is no such state, and null keys and times match nothing. Both sides are merged into one timeline, which is cut
+    into even ``ranges``, so the work is a sort however many rows and states a key or an instant has. Of the states that
+    share a time only the last goes into it.
     """
     time = order[0]
     in_force = latest_per_key(states.dropna(subset=[*keys, time]), [*keys, time], order)
-    timeline = (
-        rows.withColumn("_is_row", F.lit(True))
-        .unionByName(in_force.select(*keys, time, F.struct(*columns).alias(name)), allowMissingColumns=True)
-        .withColumn("_slice", _slice_or_spread(rows, time, slice_width))
+    # States have no ``_row``, so they sort before the rows of their instant.
+    timeline = rows.withColumn("_row", F.hash(*rows.columns)).unionByName(
+        in_force.select(*keys, time, F.struct(*columns).alias(name)), allowMissingColumns=True
     )
+    ranged = in_ranges(timeline, [*keys, time, "_row"], ranges)
 
-    # Inside a slice, carry each state forward to the rows after it and to the slice's last entry.
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time, "_is_row")
-    sliced = timeline.withColumns(
-        {
-            name: F.last(name, ignorenulls=True).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)),
-            "_ends_slice": F.lead(F.lit(False), default=True).over(in_slice),
-        }
-    ).where("_is_row OR _ends_slice")
-
-    # Only those last entries meet per key, and each learns the state that its slice opened with.
-    earlier_ends = (
-        Window.partitionBy(*keys, F.when(~F.col("_ends_slice"), F.col("_slice")))
-        .orderBy("_slice")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    opened = sliced.withColumn("_opening", F.when(F.col("_ends_slice"), F.last(name, True).over(earlier_ends)))
+    # One row per range says with which state, and of which key, the ranges before it ended.
+    key = F.struct(*keys)
+    closing = F.max_by(F.struct(key.alias("key"), name), F.when(F.isnull("_row"), F.struct(*keys, time)))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    closings = ranged.groupBy("_range").agg(closing.alias("closing"))
+    openings = closings.select("_range", F.last("closing", ignorenulls=True).over(earlier).alias("_opening"))
 
-    # It hands that state to the rows that came before any state of their own slice.
-    from_end = Window.partitionBy(*keys, "_slice").orderBy(F.desc("_ends_slice"))
-    opening = F.first("_opening").over(from_end.rowsBetween(Window.unboundedPreceding, 0))
-    return opened.withColumn(name, F.coalesce(name, opening)).where("_is_row").select(*rows.columns, name)
+    so_far = Window.partitionBy(*keys, "_range").orderBy(time, "_row").rowsBetween(Window.unboundedPreceding, 0)
+    carried_in = F.when(F.col("_opening.key") == key, F.col("_opening")[name])
+    return (
+        lookup_join(ranged, openings, ["_range"])
+        .withColumn(name, F.coalesce(F.last(name, ignorenulls=True).over(so_far), carried_in))
+        .where("_row IS NOT NULL")
+        .select(*rows.columns, name)
+    )
 
 
 def as_of_lookup(
@@ -135,8 +146,3 @@ def _join_spans(
     is_within = (time >= F.col("_since")) & (F.isnull("_until") | (time < F.col("_until")))
     matched = rows.join(spans.hint("rebalance"), (F.col(key) == F.col("_key")) & is_within, "left")
     return matched.select(*rows.columns, name)
-
-
-def _slice_or_spread(rows: DataFrame, time: str, width: timedelta) -> Column:
-    """The time's slice. Rows without a time are spread over slices that lie before every real one."""
-    return F.coalesce(time_slice(time, width), F.hash(*rows.columns) - F.lit(2**62))
