@@ -92,3 +92,12 @@ def test_the_report_judges_every_page(spark, small):
     for row in rows:
         fitting = [(h + p, v) for v, h, p in URL_RULES if f".{row.host}".endswith(f".{h}") and row.path.startswith(p)]
         assert (row.rule, row.verdict) == max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
+
+
+def test_a_busy_host_with_thousands_of_rules_gets_the_longest_that_fits(spark):
+    pages = spark.range(30_000).selectExpr("id", "concat('http://blogs.example.com/u', id, '/post') AS url")
+    per_user = spark.range(0, 30_000, 3).selectExpr("'block'", "'blogs.example.com'", "concat('/u', id, '/')")
+    rules = rule_table(spark, [("allow", "blogs.example.com", "/u")]).union(per_user)
+    longest = "concat('blogs.example.com/u', IF(id % 3 = 0, concat(id, '/'), ''))"
+    right = filter_urls(pages, rules).where(f"rule = {longest} AND verdict = IF(id % 3 = 0, 'block', 'allow')")
+    assert right.count() == 30_000

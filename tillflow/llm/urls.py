@@ -119,19 +119,24 @@ def _address(url: Column | str) -> Column:
 def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``rule`` and ``verdict`` of every ``address`` that one fits.
 
-    An address is looked up under each of its domains. Those with more labels than any rule has are left out.
+    An address is looked up under each of its domains, but for those with more labels than any rule has. Its path is cut
+    to each length that the domain's rules have, so it meets only the rules that fit, however many share its host.
     """
-    rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
-        "verdict", F.translate("host", _UPPER, _UPPER.lower()).alias("domain"), F.col("path").alias("start")
+    rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).groupBy(
+        F.translate("host", _UPPER, _UPPER.lower()).alias("domain"), F.col("path").alias("start")
     )
+    rules = materialize(rules.agg(F.min("verdict").alias("verdict")))
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("start")).alias("lengths"))
     most_labels = rules.agg(F.max(_labels("domain"))).first()[0] or 1
     url = F.concat(F.lit("://"), "address")
     parts = addresses.select("address", url_host(url).alias("host"), url_path(url).alias("path"))
     depths = parts.withColumn("depth", F.explode(F.sequence(F.lit(1), F.least(_labels("host"), F.lit(most_labels)))))
+    domains = depths.selectExpr("address", "path", "substring_index(host, '.', -depth) AS domain")
+    starts = lookup_join(domains, lengths, ["domain"], "inner").selectExpr(
+        "address", "domain", "explode(transform(filter(lengths, n -> n <= length(path)), n -> left(path, n))) AS start"
+    )
     return (
-        depths.selectExpr("address", "path", "substring_index(host, '.', -depth) AS domain")
-        .join(rules, "domain")
-        .where("startswith(path, start)")
+        starts.join(rules, ["domain", "start"])
         .selectExpr("address", "domain || start AS rule", "verdict")
         .groupBy("address")
         .agg(F.min(F.struct(-F.length("rule"), "verdict", "rule")).alias("best"))
