@@ -30,8 +30,16 @@ def overlapped_words(text: str | None, item: str | None) -> set[int]:
     }
 
 
-@pytest.mark.parametrize("filter_bits", [28, 6])
-def test_overlaps_are_those_of_all_alignments_however_full_the_filter(spark, monkeypatch, filter_bits):
+def by_all_alignments(rows, items) -> list[tuple]:
+    expected = []
+    for doc_id, text in rows:
+        found = {item_id: words for item_id, item in items if (words := overlapped_words(text, item))}
+        expected.append((doc_id, text, bool(found), sorted(found.keys() - {None}), len(set().union(*found.values()))))
+    return in_any_order(expected)
+
+
+@pytest.mark.parametrize("filter_bits, few", [(28, 32), (6, 32), (28, 0)])
+def test_overlaps_are_those_of_all_alignments_however_full_the_filter(spark, monkeypatch, filter_bits, few):
     monkeypatch.setattr(decontamination, "_MOST_FILTER_BITS", filter_bits)
     source = random.Random(filter_bits)
     items = [prose(source, length, 5000) for length in (6, 7, 8, 12, 13, 14, 20, 30)]
@@ -42,12 +50,31 @@ def test_overlaps_are_those_of_all_alignments_however_full_the_filter(spark, mon
     ]
     rows = [*enumerate([*texts, *ODD_TEXTS]), (0, items[4]), (0, items[4]), (None, " ".join(items))]
     listed = [*enumerate(items), (3, items[3]), (20, None), (21, "")]
+    marked = find_contamination(documents(spark, rows), benchmark(spark, listed), few=few)
+    assert in_any_order(marked) == by_all_alignments(rows, listed)
 
-    expected = []
-    for doc_id, text in rows:
-        found = {item_id: words for item_id, item in listed if (words := overlapped_words(text, item))}
-        expected.append((doc_id, text, bool(found), sorted(found), len(set().union(*found.values()))))
-    assert in_any_order(find_contamination(documents(spark, rows), benchmark(spark, listed))) == in_any_order(expected)
+
+def test_the_hits_on_a_template_are_looked_up_and_not_paired(spark, monkeypatch):
+    source = random.Random(2)
+    templates = ["which of the following is not an example of", "read the text below and then pick the one best answer"]
+
+    def around(text: str) -> str:
+        return f"{prose(source, source.randint(0, 4), 9)} {text} {prose(source, source.randint(0, 6), 9)}"
+
+    listed = [*enumerate(around(template) for template in templates * 30), (None, around(templates[0]))]
+    quotes = [edited(source, item, source.randint(0, 2)) for _, item in listed]
+    rows = list(enumerate(map(around, templates * 15 + quotes)))
+
+    verified, partners = decontamination._verified, []
+
+    def measured(doc_seeds, test_seeds, seeds):
+        partners.extend(row["count"] for row in test_seeds.groupBy("seed").count().collect())
+        return verified(doc_seeds, test_seeds, seeds)
+
+    monkeypatch.setattr(decontamination, "_verified", measured)
+    marked = find_contamination(documents(spark, rows), benchmark(spark, listed), few=3)
+    assert in_any_order(marked) == by_all_alignments(rows, listed)
+    assert max(partners) == 3
 
 
 def test_any_two_replaced_words_are_caught_and_three_are_not(spark):

@@ -4,11 +4,15 @@ A spaced seed is a mask that hashes some positions of a stretch of words and ign
 "PatternHunter", 2002), so a replaced word under a gap leaves the hash as it was. The seeds of both sides are joined,
 each with the words around it, and every hit is verified on those words. A Bloom filter of bounded size keeps nearly
 all seeds of the training side out of that join.
+
+Benchmarks are often written from a template, whose phrases stand in thousands of items and in countless documents. Such
+a *common* seed is not joined, since that would pair them all. The windows around it are hashed once for each way to
+leave out the words that may differ, and are verified by a lookup of those hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -19,6 +23,8 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.corpus import attach, column_slices, keyed_texts, prepare_for_text, row_key, rows_of, utf8
 from tillflow.llm.words import folded_words, gram_hashes, ragged
+from tillflow.operators.combine import stack
+from tillflow.operators.lookup import lookup_join
 from tillflow.session import materialize
 
 _FILTER_BITS_PER_SEED = 256
@@ -89,30 +95,40 @@ class SpacedSeeds:
         return texts.mapInArrow(seeds, _SEEDS)
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), few: int = 32
+) -> DataFrame:
     """Add ``contaminated``, the ``item_ids`` of the ``benchmark`` texts that the document overlaps, in ascending
     order, and ``n_overlap_words``, the number of its words that lie in such overlaps.
 
     Words are runs of letters and digits, so case, punctuation and spacing make no difference. Null and empty texts
-    overlap nothing on either side. An item without an ``item_id`` contaminates but is not listed.
+    overlap nothing on either side. An item without an ``item_id`` contaminates but is not listed. A seed that occurs
+    more than a ``few`` times in the benchmark counts as common, which changes the plan but not the result.
     """
     prepare_for_text(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long"), F.xxhash64("text"), utf8()).distinct()
-    test_seeds = materialize(
-        seeds.of(items).selectExpr("seed", "id AS item_id", "length AS item_length", "context AS item_context")
-    )
-    hits = seeds.of(keyed_texts(docs), _bloom_filter(test_seeds)).join(test_seeds, "seed")
-    overlaps = _verified(hits, seeds).groupBy("id", "text_hash").agg(
+    test_seeds = materialize(seeds.of(items).drop("text_hash").withColumnRenamed("id", "item_id"))
+    doc_seeds = seeds.of(keyed_texts(docs), _bloom_filter(test_seeds))
+    common = materialize(test_seeds.groupBy("seed").count().where(F.col("count") > few).select("seed"))
+    if common.isEmpty():
+        found = _verified(doc_seeds, test_seeds, seeds)
+    else:
+        sides = materialize(doc_seeds), test_seeds
+        found = stack(
+            verify(*[side.join(common, "seed", how) for side in sides], seeds)
+            for verify, how in ((_verified, "left_anti"), (_looked_up, "left_semi"))
+        )
+    overlaps = found.groupBy("id", "text_hash").agg(
         F.lit(True).alias("contaminated"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        _covered(F.collect_set(F.struct("start", "end"))).alias("n_overlap_words"),
+        _covered(F.collect_set("span")).alias("n_overlap_words"),
     )
     marked = attach(docs, materialize(overlaps), row_key()).fillna({"contaminated": False, "n_overlap_words": 0})
     return marked.withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<long>")))
 
 
-def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """The hits with an overlap around them, and its ``start`` and ``end`` in the document.
+def _verified(doc_seeds: DataFrame, test_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The document, ``item_id`` and ``span`` of every hit that has an overlap around it.
 
     A place where either text has ended counts as a whole window of differences. Both lists pass through a generator,
     so that each is worked out once and not copied into every expression that uses it.
@@ -127,15 +143,62 @@ def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     def overlaps(shift: Column) -> Column:
         return F.aggregate(F.slice("differences", shift + 1, size), F.lit(0), lambda total, one: total + one) <= allowed
 
-    origin = F.col("place") - seeds.lead
+    hits = doc_seeds.join(
+        test_seeds.selectExpr("seed", "item_id", "length AS item_length", "context AS item_context"), "seed"
+    )
     return (
         hits.withColumn("differences", F.explode(F.array(F.zip_with("context", "item_context", difference))))
         .withColumn("shifts", F.explode(F.array(F.filter(F.lit(list(range(seeds.lead + 1))), overlaps))))
         .where(F.size("shifts") > 0)
-        .withColumns({"start": origin + F.array_min("shifts"), "end": origin + F.array_max("shifts") + size})
+        .select("id", "text_hash", "item_id", _span(seeds, F.array_min("shifts"), F.array_max("shifts") + size))
+    )
+
+
+def _looked_up(doc_seeds: DataFrame, test_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """What ``_verified`` finds, with spans and items in separate rows, and without pairing the hits of a seed.
+
+    Each hash of the benchmark names the set of items that have it, so a document meets a set's items only once.
+    """
+    item_windows = _windows(test_seeds, seeds).where(F.col("size") == F.least("length", F.lit(seeds.window)))
+    item_hashes = materialize(_gapped_hashes(item_windows, ["item_id"], seeds).distinct())
+    sets = materialize(item_hashes.groupBy("gapped").agg(F.bit_xor(F.xxhash64("item_id")).alias("item_set")))
+    members = item_hashes.join(sets, "gapped").select("item_set", "item_id").distinct()
+
+    matches = _gapped_hashes(_windows(doc_seeds, seeds), ["id", "text_hash", "span"], seeds).join(sets, "gapped")
+    matches = materialize(matches.drop("gapped").distinct())
+    listed = matches.drop("span").distinct().join(members.hint("rebalance"), "item_set")
+    return listed.unionByName(matches, allowMissingColumns=True).drop("item_set")
+
+
+def _windows(seeded: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Add the ``size``, ``span`` and ``words`` of every stretch around a seed that a window or a short item can be."""
+    shift, size = F.col("shift"), F.col("size")
+    return (
+        seeded.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(seeds.lead))))
+        .withColumn("size", F.explode(F.sequence(seeds.window - shift, F.lit(seeds.window))))
+        .select("*", _span(seeds, shift, shift + size), F.slice("context", shift + 1, size).alias("words"))
+        .where("NOT array_contains(words, 0)")
     )
 
 
+def _gapped_hashes(windows: DataFrame, owner: Sequence[str], seeds: SpacedSeeds) -> DataFrame:
+    """The ``owner`` columns with one ``gapped`` hash of the words for each choice of those that may be replaced."""
+    choices = [
+        [int(at not in gaps) for at in range(seeds.window)]
+        for gaps in combinations(range(seeds.window), seeds.substitutions)
+    ]
+    unchanged = F.array(F.array_repeat(F.lit(1), F.size("words")))
+    masks = F.when(F.size("words") == seeds.window, F.from_json(F.lit(str(choices)), "array<array<int>>"))
+    masked = windows.select(*owner, "words").distinct().withColumn("mask", F.explode(masks.otherwise(unchanged)))
+    return masked.select(*owner, F.xxhash64(F.zip_with("words", "mask", lambda word, bit: word * bit)).alias("gapped"))
+
+
+def _span(seeds: SpacedSeeds, start: Column, end: Column) -> Column:
+    """Two places in a seed's context, as places in its text."""
+    origin = F.col("place") - seeds.lead
+    return F.struct((origin + start).alias("start"), (origin + end).alias("end")).alias("span")
+
+
 def _covered(spans: Column) -> Column:
     """The number of words in the union of the spans."""
 
