@@ -1,10 +1,16 @@
-"""Shuffling records in compressed packets, where one Spark row per record would cost more than the work on it."""
+"""Shuffling records in compressed packets, where one Spark row per record would cost more than the work on it.
+
+A packet holds what a task has for one group. Groups grow in number with the corpus while a task's memory does not, so
+packets range from many thousands of records down to one. The numbers of a small packet are left uncompressed, since
+compressing so few would cost many times the work on them.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby, pairwise
+import struct
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate, chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -15,32 +21,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillflow.llm.corpus import in_slices, record_batch, rows_of
+from tillflow.llm.words import run_starts
 
 _PACKETS = pa.schema({"group": pa.int32(), "packet": pa.binary()})
+# The length of the byte strings, that of the stored numbers, and how many rows and columns there are.
+_HEADER = "<IIIB"
+_HEADER_BYTES = struct.calcsize(_HEADER)
+_FEW_ROWS = 8
 
 
 def pack(columns: Sequence[Sequence[int]], pieces: Sequence[bytes] = ()) -> bytes:
     """Equally long columns of signed 64-bit numbers and a list of byte strings, as one packet."""
-    numbers = np.concatenate([np.asarray(column, np.int64) for column in (*columns, list(map(len, pieces)))])
-    # Bytes of equal significance are stored together, because most of the high ones are zero.
-    head = zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-    body = b"".join(pieces)
-    sizes = np.array([len(body), len(head), len(columns), len(columns[0])], "<u4")
-    return sizes.tobytes() + head + zstandard.compress(body, 5)
+    height, lengths, body = len(columns[0]), list(map(len, pieces)), b"".join(pieces)
+    if height <= _FEW_ROWS:
+        head = struct.pack(f"<{height * len(columns) + len(lengths)}q", *chain(*zip(*columns), lengths))
+    else:
+        numbers = np.concatenate([np.asarray(column, "<i8") for column in (*columns, lengths)])
+        # Bytes of equal significance are stored together, because most of the high ones are zero.
+        head = zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    header = struct.pack(_HEADER, len(body), len(head), height, len(columns))
+    return header + head + (zstandard.compress(body, 5) if body else b"")
 
 
 def unpack(packet: bytes) -> tuple[np.ndarray, list[bytes]]:
-    _, head, width, height = np.frombuffer(packet, "<u4", 4).tolist()
-    planes = np.frombuffer(zstandard.decompress(packet[16 : 16 + head]), np.uint8).reshape(8, -1)
-    numbers = np.frombuffer(planes.T.tobytes(), np.int64)
-    body = zstandard.decompress(packet[16 + head :])
-    cuts = [0, *np.cumsum(numbers[width * height :]).tolist()]
-    return numbers[: width * height].reshape(width, height), [body[start:end] for start, end in pairwise(cuts)]
+    size, stored, height, width = struct.unpack_from(_HEADER, packet)
+    head, cells = packet[_HEADER_BYTES : _HEADER_BYTES + stored], height * width
+    if height <= _FEW_ROWS:
+        numbers = np.frombuffer(head, "<i8")
+        columns = numbers[:cells].reshape(height, width).T
+    else:
+        planes = np.frombuffer(zstandard.decompress(head), np.uint8).reshape(8, -1)
+        numbers = np.frombuffer(planes.T.tobytes(), "<i8")
+        columns = numbers[:cells].reshape(width, height)
+    body = zstandard.decompress(packet[_HEADER_BYTES + stored :]) if size else b""
+    return columns, [body[start:end] for start, end in pairwise(accumulate(numbers[cells:].tolist(), initial=0))]
 
 
 def piece_bytes(packet: bytes) -> int:
     """The total length of a packet's byte strings, without unpacking it."""
-    return int.from_bytes(packet[:4], "little")
+    return struct.unpack_from(_HEADER, packet)[0]
+
+
+def pack_by_group(groups: np.ndarray, columns: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Each run of equal ``groups`` with the packet of its rows. Small packets are all cut from one buffer."""
+    width, rows = len(columns), np.asarray(columns, "<i8").T.tobytes()
+    starts = np.flatnonzero(run_starts(groups)).tolist()
+    for group, (start, end) in zip(groups[starts].tolist(), pairwise([*starts, len(groups)])):
+        if end - start <= _FEW_ROWS:
+            head = rows[8 * width * start : 8 * width * end]
+            yield group, struct.pack(_HEADER, 0, len(head), end - start, width) + head
+        else:
+            yield group, pack(columns[:, start:end])
+
+
+def unpack_together(packets: Iterable[bytes], width: int) -> np.ndarray:
+    """The columns of packets that hold no byte strings, with their rows in no particular order."""
+    small, large = bytearray(), []
+    for packet in packets:
+        if struct.unpack_from(_HEADER, packet)[2] <= _FEW_ROWS:
+            small += packet[_HEADER_BYTES :]
+        else:
+            large.append(unpack(packet)[0])
+    return np.hstack([np.frombuffer(small, "<i8").reshape(-1, width).T, *large])
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillflow.llm.corpus import attach, column_slices, in_slices, prepare_for_text, record_batch, rows_of, utf8
-from tillflow.llm.exchange import exchange, group_count, pack, unpack
+from tillflow.llm.exchange import exchange, group_count, pack_by_group, unpack_together
 from tillflow.llm.frequency import Frequencies, measure_frequencies
 from tillflow.llm.words import mix, ragged, run_starts
 from tillflow.operators.components import connected_components
@@ -45,6 +45,7 @@ _MATCHES = pa.schema(
 )
 _LINK_COUNTS = pa.schema({"digest": pa.binary(), "n_links": pa.int64()})
 _UNCOUNTED = 0
+_POSTING_WIDTH = 4
 _TOKENS_PER_SPARE = 20
 _POSTINGS_PER_RUN = 500_000
 _POSTINGS_PER_GROUP = 500_000
@@ -188,15 +189,15 @@ class SetJoin(ABC):
             postings = np.hstack(run)
             postings = postings[:, np.lexsort(postings[[1, 4, 2, 0]])]
             postings = postings[:, run_starts(*postings)]
-            for packet in np.split(postings, np.flatnonzero(run_starts(postings[0])), axis=1)[1:]:
-                yield int(packet[0, 0]), pack(packet[1:])
+            yield from pack_by_group(postings[0], postings[1:])
 
     def _meet(self, group: int, packets: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
         if group < 0:
-            for keys, handles, sizes, positions in (unpack(packet)[0] for packet in packets):
+            for some in in_slices(packets):
+                keys, handles, sizes, positions = unpack_together(some, _POSTING_WIDTH)
                 yield self._meetings(handles, sizes, keys, _UNCOUNTED, self._reach(sizes, positions))
             return
-        postings = np.hstack([unpack(packet)[0] for packet in packets])
+        postings = unpack_together(packets, _POSTING_WIDTH)
         postings = postings[:, np.lexsort(postings[[1, 3, 2, 0]])]
         keys, handles, sizes, positions = postings[:, run_starts(*postings)]
         kept = self._has_partner(keys, sizes, positions)
