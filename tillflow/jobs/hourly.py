@@ -8,12 +8,13 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.clock import week_so_far
 from tillflow.feeds import EMPLOYEES, FACT_FEEDS, FEEDS, LOG_ORDER, REGIONS, Feed
 from tillflow.jobs.finance import replace_week_snapshot, week_snapshot_table
-from tillflow.session import in_parallel
+from tillflow.session import in_parallel, materialize
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import Table
 from tillflow.sources.topics import Subscriber
@@ -97,7 +98,9 @@ class HourlyJob:
 
     def summarize(self, tables: Sequence[Summary] = summaries.TUMBLING) -> None:
         """Facts and regions to the hourly and daily summaries, with a note of how many facts came too late."""
-        in_parallel(self.lake.spark, [partial(self._update_summary, summary) for summary in tables])
+        # A stream works out the static side of a join anew in every micro-batch.
+        cities = materialize(stored_cities(self.lake))
+        in_parallel(self.lake.spark, [partial(self._update_summary, summary, cities) for summary in tables])
 
     def snapshot_week(self) -> None:
         """Facts and regions to the week-to-date snapshot."""
@@ -118,13 +121,13 @@ class HourlyJob:
         )
         return refinery.start(raw)
 
-    def _update_summary(self, summary: Summary) -> None:
+    def _update_summary(self, summary: Summary, cities: DataFrame) -> None:
         with ExitStack() as reading:
             tables = [fact_table(self.lake, feed) for feed in summary.feeds]
             summary.update(
                 self.lake,
                 *[reading.enter_context(table.unread_by(summary.name)) for table in tables],
-                cities=stored_cities(self.lake),
+                cities=cities,
                 count_once=self.deduplicate_profit,
                 bounded_state=self.bounded_state,
                 timeout=self.timeout,

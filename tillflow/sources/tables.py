@@ -304,12 +304,20 @@ class MergeTable(NumberedTable):
         return {name: name for name in self._current_folders()}
 
 
-def write_in_order(spark: SparkSession, outputs: Mapping[BatchTable | SnapshotTable, DataFrame], batch_id: int) -> None:
+def write_in_order(
+    spark: SparkSession,
+    outputs: Mapping[BatchTable | SnapshotTable, DataFrame],
+    batch_id: int,
+    fills_cache: BatchTable | None = None,
+) -> None:
     """Write what a batch has for several tables, skipping those that an earlier attempt completed.
 
     The rows are written side by side but come into view in the order given, so the last table vouches for all.
+    Where they share cached rows, the table that ``fills_cache`` is written first, or each write would compute them.
     """
     missing = [table for table in outputs if not table.has(batch_id)]
-    drafts = in_parallel(spark, [partial(table.draft, outputs[table]) for table in missing])
-    for table, draft in zip(missing, drafts):
-        table.publish(draft, batch_id)
+    drafts = {table: table.draft(outputs[table]) for table in missing if table is fills_cache}
+    others = [table for table in missing if table not in drafts]
+    drafts.update(zip(others, in_parallel(spark, [partial(table.draft, outputs[table]) for table in others])))
+    for table in missing:
+        table.publish(drafts[table], batch_id)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.functions.dates import time_slice
 from tillflow.operators.lookup import lookup_join
 from tillflow.schemas import PROCESSED
+from tillflow.session import cached_on_disk
 from tillflow.sources.compacting import IdTable
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import BatchTable, write_in_order
@@ -57,14 +58,15 @@ class Admission:
 
         def mark(batch: DataFrame, batch_id: int) -> None:
             time, newest = F.col("event_time"), self._newest_before(batch_id)
-            on_time = batch.where(F.isnull(newest) | (time > self._watermark(newest)))
-            seen = admitted.earlier_rows(on_time, batch_id).where("is_first").selectExpr(*keys, "true AS seen")
-            marked = lookup_join(on_time.withColumn("place", place), seen, keys)
-            outputs = {
-                admitted: marked.withColumn("is_first", F.expr("place = 1 AND seen IS NULL")),
-                tally: self._tally(batch, time, newest),
-            }
-            write_in_order(self.lake.spark, outputs, batch_id)
+            with cached_on_disk(batch):
+                on_time = batch.where(F.isnull(newest) | (time > self._watermark(newest)))
+                seen = admitted.earlier_rows(on_time, batch_id).where("is_first").selectExpr(*keys, "true AS seen")
+                marked = lookup_join(on_time.withColumn("place", place), seen, keys)
+                outputs = {
+                    admitted: marked.withColumn("is_first", F.expr("place = 1 AND seen IS NULL")),
+                    tally: self._tally(batch, time, newest),
+                }
+                write_in_order(self.lake.spark, outputs, batch_id, fills_cache=tally)
 
         return start_batches(facts.dropna(subset="event_time"), self._checkpoint, mark, tally.has)
 

@@ -109,17 +109,16 @@ class Refinery:
 
     def _refine(self, messages: DataFrame, batch_id: int) -> None:
         lake, feed = self.lake, self.feed
+        quality = quality_table(lake, feed)
         kept = with_normal_labels(self._deduplicate(messages), feed).persist()
         try:
-            # Fill the cache first, or each of the three writes would work out the same rows on its own executors.
-            kept.count()
             rejected = rejected_rows(kept, feed, feed.null_amount_is_fault or self.quarantine_unknown)
             outputs = {
                 fact_table(lake, feed): fact_rows(lake, feed, kept, self.calendar_weeks),
                 self.quarantine: lake.stamp(rejected).hint("rebalance"),
-                quality_table(lake, feed): self._quality_record(kept),
+                quality: self._quality_record(kept),
             }
-            write_in_order(lake.spark, outputs, batch_id)
+            write_in_order(lake.spark, outputs, batch_id, fills_cache=quality)
         finally:
             kept.unpersist()
 
