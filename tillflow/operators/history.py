employee_full_history: drop two needless shuffles of whole rows

Symptom: Building and reading the employee history shuffled 71 MB for 10.5 MB of changes.
Evidence: In the tool's event log, 17 MB went to removing resends only to count each employee's changes, and 7 MB to joining the stored history with itself although it had a single batch.
Fix: Count changes by employee id before resends are removed, recounting distinct versions only if someone is busy, and look for displaced rows only in id ranges that lie in more than one folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 389 -> 287 s, shuffle 0.72 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.16 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 73 -> 38 MB; at 6 GB of input CPU 696 -> 641 s, shuffle 4.33 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 0.96 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 201 -> 185 MB; with hot keys, at 1 GB of input CPU 432 -> 423 s, shuffle 1.08 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.29 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -42,9 +42,14 @@ def employee_states(changes: DataFrame) -> DataFrame:
     return applicable_changes(changes).selectExpr("employee_id", *attributes, "operation", *order)
 
 
-def with_adjacent_changes(changes: DataFrame, columns: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> DataFrame:
-    """Add the ``columns`` of the same employee's ``previous`` and ``next`` change."""
-    return with_adjacent_rows(changes, ["employee_id"], order, columns)
+def with_adjacent_changes(
+    changes: DataFrame, columns: Sequence[str], order: Sequence[str] = EVENT_ORDER, once_per: Sequence[str] = ()
+) -> DataFrame:
+    """Add the ``columns`` of the same employee's ``previous`` and ``next`` change.
+
+    Of changes that are equal in the columns ``once_per``, which must include ``employee_id``, only the last is kept.
+    """
+    return with_adjacent_rows(changes, ["employee_id"], order, columns, once_per=once_per)
 
 
 def last_states(changes: DataFrame, order: Sequence[str] = STATE_ORDER) -> DataFrame:
@@ -102,8 +107,7 @@ def link_states(states: DataFrame) -> DataFrame:
 
     Resent changes count once, so the result depends neither on arrival order nor on how changes were batched.
     """
-    once = latest_per_key(states, VERSION_KEY, STATE_ORDER)
-    linked = with_adjacent_changes(once, ["event_time", "operation"], STATE_ORDER)
+    linked = with_adjacent_changes(states, ["event_time", "operation"], STATE_ORDER, once_per=VERSION_KEY)
     return linked.selectExpr(
         *states.columns, "next.event_time AS valid_to", "next IS NULL AS is_curr", "next.operation <=> 'D' AS is_del"
     )

@@ -59,13 +59,20 @@ def with_adjacent_rows(
     columns: Sequence[str],
     few: int = 100_000,
     ranges: int | None = None,
+    once_per: Sequence[str] = (),
 ) -> DataFrame:
     """What ``with_neighbours`` returns, for rows that have no natural slices of a bounded size.
 
     The rows are counted first. If no key has more than a ``few``, one window does. Otherwise they are cut into even
-    ``ranges``, which part any two rows that differ in ``order``.
+    ``ranges``, which part any two rows that differ in ``order``. Of rows that are equal in the columns ``once_per``,
+    which must include the ``keys``, only the last is kept.
     """
-    if rows.groupBy(*keys).count().where(F.col("count") > few).isEmpty():
+    is_busy = _has_busy_key(rows, keys, few)
+    if once_per:
+        # Counting what ``latest_per_key`` leaves would shuffle whole rows, and repeats only matter to a busy key.
+        is_busy = is_busy and _has_busy_key(rows.select(*once_per).distinct(), keys, few)
+        rows = latest_per_key(rows, once_per, order)
+    if not is_busy:
         seen, along = F.struct(*columns), Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({"previous": F.lag(seen).over(along), "next": F.lead(seen).over(along)})
     ranged = in_ranges(rows, [*keys, *order], ranges)
@@ -137,6 +144,10 @@ def as_of_lookup(
     return joined.select(*rows.columns, name)
 
 
+def _has_busy_key(rows: DataFrame, keys: Sequence[str], few: int) -> bool:
+    return not rows.groupBy(*keys).count().where(F.col("count") > few).isEmpty()
+
+
 def _join_spans(
     rows: DataFrame, states: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], name: str
 ) -> DataFrame:

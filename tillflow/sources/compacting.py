@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -228,7 +228,14 @@ class UpdatedTable(IdTable):
     final: str = "false"
 
     def read(self) -> DataFrame:
-        return self._by_name() if self.identifier else self._standing(self.read_partitions())
+        """No row displaces another of its own folder, so only the ranges that lie in several folders are joined."""
+        if self.identifier:
+            return self._by_name()
+        rows = self.read_partitions().dropna(subset=self.key)
+        folders = {path.rpartition("/")[0] for path in rows.inputFiles()}
+        updated = [value for value, count in Counter(map(_value, folders)).items() if count > 1]
+        is_updated = F.col(ID_RANGE).cast("string").isin(updated)
+        return rows.where(~is_updated).unionByName(self._standing(rows.where(is_updated)))
 
     def earlier_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return self._standing(super().earlier_rows(batch, batch_id)).drop(ID_RANGE, self.COUNTER)
